@@ -6,8 +6,7 @@ The expressions read an alert's columns by their usual names.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trunkwatch.functions import strict_json
-from trunkwatch.functions.binding import let
+from trunkwatch.functions.strict_json import JsonColumn
 from trunkwatch.functions.text import contains_any, fill_in
 
 # What the language model is asked, and with which settings.
@@ -28,6 +27,8 @@ THREAT_KEYWORDS = {
     "MEDIUM": ("moderate",),
 }
 
+_STATISTICS = ("rolling_average", "rolling_deviation", "threshold", "upper_bound")
+
 
 def _two_decimals(name: str) -> Column:
     return F.format_string("%.2f", name)
@@ -38,15 +39,19 @@ def severity(above_twice_the_bound: Column) -> Column:
     return F.when(above_twice_the_bound, "CRITICAL").otherwise("WARNING")
 
 
+def alert_id(prefix: Column | str, window_end: Column | str) -> Column:
+    """An id that is the same whenever the alert is raised again."""
+    return F.xxhash64(prefix, window_end)
+
+
 def alert_message() -> Column:
     """The alert as JSON. Its consumers expect the statistics as strings with two decimals."""
-    statistics = ("rolling_average", "rolling_deviation", "threshold", "upper_bound")
     return F.to_json(
         F.struct(
             "country_prefix",
             "calls",
             "prev_calls",
-            *(_two_decimals(name).alias(name) for name in statistics),
+            *(_two_decimals(name).alias(name) for name in _STATISTICS),
             "is_anomaly",
             F.unix_millis("window_end").alias("timestamp"),
             "severity",
@@ -54,6 +59,20 @@ def alert_message() -> Column:
     )
 
 
+def parse_alert_message(message: Column) -> Column:
+    """An :func:`alert_message` as a struct with the columns of the alert feed; null for any other text."""
+    statistics = ", ".join(f"{name} string" for name in _STATISTICS)
+    alert = F.from_json(message, f"country_prefix string, calls long, prev_calls long, timestamp long, {statistics}")
+    window_end = F.timestamp_millis(alert["timestamp"])
+    row = F.struct(
+        alert_id(alert["country_prefix"], window_end).alias("alert_id"),
+        window_end.alias("window_end"),
+        *(alert[name].alias(name) for name in ("country_prefix", "calls", "prev_calls")),
+        *(alert[name].try_cast("double").alias(name) for name in _STATISTICS),
+    )
+    return F.when(alert["country_prefix"].isNotNull() & window_end.isNotNull(), row)
+
+
 def prompt() -> Column:
     """The question put to the language model about one alert."""
     statistics = _two_decimals("rolling_average"), _two_decimals("rolling_deviation")
@@ -75,26 +94,14 @@ def chat_request(question: Column) -> Column:
     )
 
 
-def parse_chat_reply(body: Column) -> Column:
-    """A struct of the first choice's ``content`` (null without a choice) and the ``tokens`` billed."""
-
-    def content(choice: Column) -> Column:
-        message = strict_json.as_object(choice, ["message"])["message"]
-        text = let(strict_json.as_object(message, ["content"])["content"], strict_json.as_text)
-        return F.when(choice.isNotNull(), F.coalesce(text, F.lit("")))
+def chat_content(reply: JsonColumn) -> Column:
+    """The text of a chat completion's first choice; null if there is no choice."""
+    return F.when(reply.has("choices[0]"), F.coalesce(reply.text("choices[0].message.content"), F.lit("")))
 
-    billed = ("prompt_tokens", "completion_tokens")
 
-    def tokens(usage: Column) -> Column:
-        return sum(F.coalesce(strict_json.as_integer(usage[kind]), F.lit(0)) for kind in billed)
-
-    return let(
-        strict_json.tokens(body, ["choices", "usage"]),
-        lambda reply: F.struct(
-            let(F.get(strict_json.as_array(reply["choices"]), 0), content).alias("content"),
-            let(strict_json.as_object(reply["usage"], billed), tokens).alias("tokens"),
-        ),
-    )
+def chat_tokens(reply: JsonColumn) -> Column:
+    """The tokens billed for a chat completion; anything missing or unreadable counts 0."""
+    return sum(F.coalesce(reply.integer(f"usage.{kind}"), F.lit(0)) for kind in ("prompt_tokens", "completion_tokens"))
 
 
 def threat_level(analysis: Column) -> Column:

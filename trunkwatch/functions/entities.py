@@ -5,7 +5,6 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from trunkwatch.functions import strict_json
 from trunkwatch.functions.text import contains_any
 
 # The entity model's labels and the result column of each.
@@ -48,17 +47,6 @@ def keyword_list(text: Column, label: str) -> Column:
     return F.when(keyword_found(text, label), F.array(F.lit(entity))).otherwise(no_entities())
 
 
-def parse_answer(body: Column) -> Column:
-    """The entity model's answer as a struct of one JSON token per label; null if it is no object."""
-    return strict_json.tokens(body, LABELS)
-
-
-def answer_list(answer: Column, label: str) -> Column:
-    """The label's entities in a parsed answer, as text; empty if the key is missing or no array."""
-    elements = strict_json.as_array(answer[label])
-    return F.coalesce(F.transform(elements, lambda element: strict_json.as_text(element)), no_entities())
-
-
 def span_list(spans: Column, label: str) -> Column:
     """The distinct texts with this label in an ordered array of ``label`` and ``span_text`` structs."""
     labelled = F.filter(spans, lambda span: span["label"] == label)

@@ -26,3 +26,8 @@ def is_foreign(address: Column | str) -> Column:
 def prefix(address: Column | str) -> Column:
     """The first four characters, plus sign included, which stand for a country and number range."""
     return F.substring(address, 1, PREFIX_LENGTH)
+
+
+def contradicts(address: Column | str, dialing_code: str) -> Column:
+    """Whether the number does not begin with the dialing code declared for it; null if none is."""
+    return ~F.startswith(address, F.concat(F.lit("+"), F.col(dialing_code).cast("string")))

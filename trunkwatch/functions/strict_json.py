@@ -1,136 +1,117 @@
-"""Reading JSON as RFC 8259 defines it, with built-in expressions only.
+"""Reading JSON as RFC 8259 defines it, on top of Spark's variant type.
 
-On its own ``from_json`` accepts text after the value, and it cannot tell a missing key from a null,
-``12`` from ``"12"`` or an array from a string that looks like one. The jobs route messages on
-exactly these differences, so this module offers two strict readers:
-
-* :func:`members` is the quick one, for when every value is wanted as text;
-* :func:`tokens` keeps each value's JSON type and spelling, for the accessors below it.
-
-A token is a string column. Numbers, booleans and null are held as ``~12~``, arrays and objects as
-JSON text with tokens inside, and strings as they are, or behind ``~~`` where they could be mistaken
-for one of the others. A missing key is SQL null. If a key occurs twice, the last one counts.
+``from_json`` cannot tell a missing key from a null, ``12`` from ``"12"`` or an array from a string
+that looks like one, and the jobs route messages on exactly these differences. A variant keeps them.
+This module adds what ``try_parse_json`` lacks: it rejects text after the value, lets the last of
+two equal keys count, and gives numbers back as they were written.
 """
 
 import secrets
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trunkwatch.functions.binding import let
-
-_STRICT_OPTIONS = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "unreadable",
-}
-_SEAL = secrets.token_hex(8)
-
-_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
-_LITERAL = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+|true|false|null"
-_PUNCTUATION = r"[\s,:{}\[\]]++"
-_PLAIN_STRING = r'"(?![~\[{\\])' + _STRING_BODY + '"'
-_KEY = rf'"{_STRING_BODY}"(?=\s*+:)'
-_NEXT_VALUE_TO_MARK = rf'\G((?:{_PLAIN_STRING}|{_PUNCTUATION}|{_KEY})*+)(?:({_LITERAL})(?!\s*+:)|"({_STRING_BODY})")'
+from trunkwatch.functions.binding import let, with_column_once
 
+# A key that no message can guess. It is appended after the text and found again only if the text was one whole value.
+_END_MARK = f"end{secrets.token_hex(8)}"
+_UP_TO_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-])*+)([-+.0-9eE]++)'
 
-def _string_struct(keys: Iterable[str]) -> str:
-    return "struct<" + ",".join(f"`{key}`:string" for key in keys) + ">"
 
+def is_blank(text: Column) -> Column:
+    """Whether the text is null or holds only the white space that JSON allows around a value."""
+    return F.coalesce(text.rlike(r"\A[ \t\r\n]*+\z"), F.lit(True))
 
-def _parse_between_seals(text: Column, keys: Iterable[str] | None) -> Column:
-    """Parse ``text`` as an object with these keys or, given none, as any value; null if it is not one.
-
-    The text is placed in an array between two seals that no message can guess. Both come out at
-    their places only if the text is one complete value with nothing after it.
-    """
-    if keys is None:
-        seal, element_type = f'"{_SEAL}"', "string"
-    else:
-        seal, element_type = f'{{"_seal":"{_SEAL}"}}', _string_struct([*keys, "_seal"])
-    sealed = F.concat(F.lit(f'{{"items":[{seal},'), text, F.lit(f",{seal}]}}"))
-
-    def unseal(parsed: Column) -> Column:
-        items = parsed["items"]
-        seals = items if keys is None else items["_seal"]
-        intact = (F.size(items) == 3) & (F.get(seals, 0) == _SEAL) & (F.get(seals, 2) == _SEAL)
-        return F.when(parsed["unreadable"].isNull() & intact, F.get(items, 1))
 
-    return let(F.from_json(sealed, f"items array<{element_type}>, unreadable string", _STRICT_OPTIONS), unseal)
+def begins_like_object(text: Column) -> Column:
+    """Whether the first character after any white space is an opening brace."""
+    return text.rlike(r"\A[ \t\r\n]*+\{")
 
 
-def strip(text: Column) -> Column:
-    """The text without the white space that JSON allows around a value."""
-    return F.btrim(text, F.lit(" \t\r\n"))
+def _is_string(value: Column) -> Column:
+    return F.schema_of_variant(value) == "STRING"
 
 
-def _is_braced(text: Column) -> Column:
-    """A cheap test that spares the parser most broken messages, each of which costs an exception."""
-    return strip(text).startswith("{") & strip(text).endswith("}")
+def _as_text(value: Column, null: str | None) -> Column:
+    kind = F.schema_of_variant(value)
+    return F.when(kind.isin("STRING", "BOOLEAN"), value.cast("string")).when(kind == "VOID", null).otherwise("")
 
 
-def members(text: Column, keys: Iterable[str]) -> Column:
-    """A struct of the object's top-level ``keys``, or null if the text is no JSON object.
+class JsonColumn:
+    """The JSON in a string column. :meth:`parse` reads it once per row; the other methods look into the result.
 
-    Strings are unescaped, other values read as compact JSON, and null or missing ones are null.
+    A ``path`` is a key of the top-level object, or leads on from there, as in ``choices[0].message``.
+    Keys match with exact case. Nothing is found in text that is not valid JSON.
     """
-    return F.when(_is_braced(text), _parse_between_seals(text, keys))
 
+    def __init__(self, name: str) -> None:
+        self.parsed_name = f"_parsed_{name.rpartition('.')[2]}"
+        self._text = name
 
-def tokens(text: Column, keys: Iterable[str]) -> Column:
-    """A struct with a token for each top-level key, or null if the text is no JSON object."""
-    marked = F.regexp_replace(text, _NEXT_VALUE_TO_MARK, '$1"~$2~$3"')
-    return F.when(_is_braced(text), _parse_between_seals(marked, keys))
+    def parse(self, rows: DataFrame, only_if: Column | bool = True) -> DataFrame:
+        """Add the column ``parsed_name``. Rows that fail ``only_if`` skip the parser and count as invalid."""
+        rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+        marked = F.when(F.lit(only_if), F.concat(F.lit("["), self._text, F.lit(f',{{"{_END_MARK}":0}}]')))
 
+        def unmark(pair: Column) -> Column:
+            is_whole = F.try_variant_get(pair, f"$[1].{_END_MARK}", "variant").isNotNull()
+            return F.when(is_whole, F.try_variant_get(pair, "$[0]", "variant"))
 
-def is_array_or_scalar(text: Column) -> Column:
-    """Whether the text is valid JSON other than an object; false for null."""
-    return F.when(text.rlike(r'\A\s*+[\["0-9tfn-]'), _parse_between_seals(text, None).isNotNull()).otherwise(False)
+        return with_column_once(rows, self.parsed_name, let(F.try_parse_json(marked), unmark))
 
+    def is_valid(self) -> Column:
+        """Whether the text is exactly one JSON value, of any kind; false for null."""
+        return F.col(self.parsed_name).isNotNull()
 
-def is_valid(text: Column) -> Column:
-    """Whether the text is exactly one JSON value; false for null."""
-    return members(text, ()).isNotNull() | is_array_or_scalar(text)
+    def is_object(self) -> Column:
+        """Whether the text is exactly one JSON object; false for null."""
+        return self.is_valid() & begins_like_object(F.col(self._text))
 
+    def has(self, path: str) -> Column:
+        """Whether there is a value at the path, even a JSON null."""
+        return self._get(path, "variant").isNotNull()
 
-def is_null(token: Column) -> Column:
-    """Whether the token is a JSON null."""
-    return token == "~null~"
+    def kind(self, path: str) -> Column:
+        """The value's Spark type, such as ``STRING``; ``VOID`` for a JSON null and null if there is no value."""
+        return F.schema_of_variant(self._get(path, "variant"))
 
+    def string(self, path: str) -> Column:
+        """The value if it is a JSON string, else null."""
+        return F.when(self.kind(path) == "STRING", self._get(path, "string"))
 
-def _is_container(token: Column) -> Column:
-    return token.startswith("{") | token.startswith("[")
+    def integer(self, path: str) -> Column:
+        """The value if it is a JSON integer that fits 64 bits, else null."""
+        return F.when(self.kind(path) == "BIGINT", self._get(path, "bigint"))
 
+    def text(self, path: str, null: str | None = "null") -> Column:
+        """Any value as text: scalars as written, arrays and objects as empty, a JSON null as ``null``."""
+        return F.coalesce(self.string(path), F.when(self.has(path), _as_text(self._as_written(path, "variant"), null)))
 
-def as_string(token: Column) -> Column:
-    """The token's value if it is a JSON string, else null."""
-    return F.when(token.startswith("~~"), F.substr(token, F.lit(3))).when(
-        ~token.startswith("~") & ~_is_container(token), token
-    )
+    def size(self, path: str) -> Column:
+        """The number of elements if the value is an array, else 0."""
+        return F.coalesce(F.array_size(self._get(path, "array<variant>")), F.lit(0))
 
+    def texts(self, path: str) -> Column:
+        """The elements as :meth:`text` gives them if the value is an array, else the empty list."""
 
-def as_text(token: Column, null: str | None = "null") -> Column:
-    """Any token as text: scalars as written, arrays and objects as empty, a JSON null as ``null``."""
-    return (
-        F.when(token.startswith("~~"), F.substr(token, F.lit(3)))
-        .when(is_null(token), null)
-        .when(token.startswith("~"), F.btrim(token, F.lit("~")))
-        .when(_is_container(token), "")
-        .otherwise(token)
-    )
+        def read(elements: Column) -> Column:
+            mixed = F.transform(self._as_written(path, "array<variant>"), lambda element: _as_text(element, "null"))
+            return F.when(~F.forall(elements, _is_string), mixed).otherwise(elements.cast("array<string>"))
 
+        return F.coalesce(let(self._get(path, "array<variant>"), read), F.array())
 
-def as_integer(token: Column) -> Column:
-    """The token's value if it is a JSON integer that fits 64 bits, else null."""
-    return F.when(token.rlike(r"\A~-?[0-9]+~\z"), F.btrim(token, F.lit("~")).try_cast("long"))
+    def members(self, keys: Iterable[str]) -> Column:
+        """A struct of top-level values: strings unescaped, others as compact JSON, null if null or missing."""
+        return F.when(self.is_object(), F.from_json(self._text, ", ".join(f"`{key}` string" for key in keys)))
 
+    def _get(self, path: str, data_type: str) -> Column:
+        return F.try_variant_get(self.parsed_name, f"$.{path}", data_type)
 
-def as_array(token: Column) -> Column:
-    """The tokens of an array's elements; null if the token is no array."""
-    return F.when(token == "[]", F.array()).when(token.startswith("["), F.from_json(token, "array<string>"))
+    def _as_written(self, path: str, data_type: str) -> Column:
+        """A second look, for the few values that are no strings, with numbers quoted to keep their spelling."""
+        quoted = F.regexp_replace(self._text, _UP_TO_NEXT_NUMBER, '$1"$2"')
+        return F.try_variant_get(F.try_parse_json(quoted), f"$.{path}", data_type)
 
 
-def as_object(token: Column, keys: Iterable[str]) -> Column:
-    """A struct with the tokens of a nested object's ``keys``; null if the token is no object."""
-    return F.when(token.startswith("{"), F.from_json(token, _string_struct(keys), _STRICT_OPTIONS))
+PAYLOAD = JsonColumn("payload")

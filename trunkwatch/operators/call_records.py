@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trunkwatch.functions import clock, phone, strict_json
+from trunkwatch.functions import clock, phone
 from trunkwatch.functions.binding import with_column_once
+from trunkwatch.functions.strict_json import PAYLOAD
 
 # The keys of a call message.
 CALL_FIELDS = (
@@ -29,18 +30,16 @@ WINDOW_SECONDS = 5 * clock.MINUTE
 
 
 def _dialing_code(name: str) -> Column:
-    """A JSON integer or a string of digits. Only a negative one takes a second look at its JSON type."""
+    """A JSON integer or a string of digits, if it fits 32 bits."""
     text = F.col("_call")[name]
-    negative = strict_json.as_integer(strict_json.tokens(F.col("payload"), [name])[name])
-    code = F.when(text.startswith("-"), negative).when(text.rlike(r"\A[0-9]+\z"), text.try_cast("long"))
-    return code.try_cast("int")
+    return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("long")).otherwise(PAYLOAD.integer(name)).try_cast("int")
 
 
-def parse_calls(records: DataFrame, fields: tuple[str, ...] = CALL_FIELDS) -> DataFrame:
-    """Add the call ``fields`` of each ``payload`` and whether it is ``readable``, that is, a JSON object."""
-    parsed = with_column_once(records, "_call", strict_json.members(F.col("payload"), fields))
-    typed = {name: _dialing_code(name) if name.endswith("dialing_code") else F.col("_call")[name] for name in fields}
-    return parsed.withColumns({"readable": F.col("_call").isNotNull(), **typed}).drop("_call")
+def parse_calls(records: DataFrame) -> DataFrame:
+    """Add the call fields of each ``payload`` and whether it is ``readable``, that is, a JSON object."""
+    parsed = with_column_once(PAYLOAD.parse(records), "_call", PAYLOAD.members(CALL_FIELDS))
+    typed = {name: _dialing_code(name) if "dialing_code" in name else F.col("_call")[name] for name in CALL_FIELDS}
+    return parsed.withColumns({"readable": F.col("_call").isNotNull(), **typed}).drop("_call", PAYLOAD.parsed_name)
 
 
 def international(calls: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def _add_centres(points: DataFrame, name: str, centres: Centres, k: int) -> Cent
     """Top the centres up to k by k-means++ with hashed draws, as far as distinct points allow."""
     while len(centres) < k:
         draw = (F.pmod(F.xxhash64(name, F.lit(len(centres))), F.lit(2**30)) + 0.5) / 2**30
-        weight = _nearest(centres)["squared"] if centres else F.lit(1.0)
+        weight = F.col("seed_weight") * (_nearest(centres)["squared"] if centres else 1.0)
         chosen = points.where(weight > 0).orderBy(weight / F.log(draw), name).first()
         if chosen is None:
             break
@@ -35,24 +35,29 @@ def _add_centres(points: DataFrame, name: str, centres: Centres, k: int) -> Cent
     return centres
 
 
-def _group_means(points: DataFrame, centres: Centres) -> Centres:
-    """The mean of each non-empty group. Decimal sums do not depend on the order of the rows."""
+def _group_means(points: DataFrame, name: str, centres: Centres) -> dict[str, list[float]]:
+    """The mean of each non-empty group, under its least name. Decimal sums do not depend on the order of the rows."""
     coordinates = points.withColumn("group", _nearest(centres)["group"]).select(
-        "group", F.posexplode("vector").alias("axis", "value")
+        "group", name, F.posexplode("vector").alias("axis", "value")
     )
     mean = F.sum(F.col("value").cast("decimal(28,16)")).cast("double") / F.count("*")
-    means: dict[int, list[float]] = {}
-    for group, _, value in sorted(coordinates.groupBy("group", "axis").agg(mean).collect()):
-        means.setdefault(group, []).append(value)
-    return list(means.values())
+    means: dict[str, list[float]] = {}
+    for _, _, least_name, value in sorted(coordinates.groupBy("group", "axis").agg(F.min(name), mean).collect()):
+        means.setdefault(least_name, []).append(value)
+    return means
 
 
 def cluster(points: DataFrame, name: str, k: int) -> DataFrame:
-    """Add each ``vector``'s ``group`` and its ``distance`` from the group's mean; ``name`` identifies a row."""
+    """Add each ``vector``'s ``cluster``, called by its least ``name``, and its ``distance`` from the cluster's mean.
+
+    The greater a point's positive ``seed_weight``, the likelier a cluster is to start from it.
+    """
     tried: list[Centres] = []
     centres = _add_centres(points, name, [], k)
     while centres not in tried:
         tried.append(centres)
-        centres = _add_centres(points, name, _group_means(points, centres), len(centres))
-    nearest = _nearest(centres)
-    return points.withColumns({"group": nearest["group"], "distance": F.sqrt(nearest["squared"])})
+        means = _group_means(points, name, centres)
+        centres = _add_centres(points, name, list(means.values()), len(centres))
+    nearest = _nearest(list(means.values()))
+    names = constant(list(means), "array<string>")
+    return points.withColumns({"cluster": names[nearest["group"]], "distance": F.sqrt(nearest["squared"])})

@@ -16,12 +16,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trunkwatch.functions import strict_json
+from trunkwatch.functions.strict_json import JsonColumn
 from trunkwatch.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 HTTP_OK = 200
+ANSWER = JsonColumn("reply.body")
 
 _REPLY_FIELDS = {"status": "int", "elapsed_ms": "bigint", "body": "string", "error_text": "string"}
 
@@ -35,17 +36,13 @@ class RequestLimits:
     timeout_ms: int
     max_in_flight: int
 
-    def answered(self, reply: Column) -> Column:
-        """Whether any HTTP answer came in time; false without a reply."""
-        return reply["status"].isNotNull() & (reply["elapsed_ms"] <= self.timeout_ms)
+    def answered(self) -> Column:
+        """Whether a row's ``reply`` is an HTTP answer that came in time; false without a reply."""
+        return F.col("reply.status").isNotNull() & (F.col("reply.elapsed_ms") <= self.timeout_ms)
 
-    def succeeded(self, reply: Column) -> Column:
-        """Whether an answer with status 200 came in time; false without a reply."""
-        return self.answered(reply) & (reply["status"] == HTTP_OK)
-
-    def is_good(self, reply: Column) -> Column:
-        """Whether an answer with status 200 and a JSON body came in time; false without a reply."""
-        return self.succeeded(reply) & strict_json.is_valid(reply["body"])
+    def parse_good_answers(self, rows: DataFrame) -> DataFrame:
+        """Parse ``ANSWER``, which is then valid just for the good replies: in time, with status 200 and JSON."""
+        return ANSWER.parse(rows, only_if=self.answered() & (F.col("reply.status") == HTTP_OK))
 
 
 MESSAGE_LIMITS = RequestLimits(timeout_ms=8_000, max_in_flight=200)
@@ -61,9 +58,13 @@ class Model(Protocol):
         """The same rows with a ``reply`` to each ``request``."""
 
 
-def logged_reply() -> Column:
-    """A row of a reply log as a ``reply``."""
-    return F.struct("status", "elapsed_ms", "body")
+def as_replies(log: DataFrame) -> DataFrame:
+    """The rows of a reply log, each with itself as its ``reply``."""
+    logged = (
+        (F.col(name) if name in log.columns else F.lit(None)).cast(data_type).alias(name)
+        for name, data_type in _REPLY_FIELDS.items()
+    )
+    return log.withColumn("reply", F.struct(*logged))
 
 
 @dataclass(frozen=True)
@@ -78,14 +79,10 @@ class RecordedModel:
     key: str
 
     def ask(self, rows: DataFrame, row_id: str, request: Column, limits: RequestLimits) -> DataFrame:
-        logged = [
-            (F.col(name) if name in self.log.columns else F.lit(None)).cast(data_type).alias(name)
-            for name, data_type in _REPLY_FIELDS.items()
-        ]
         first_replies = (
-            self.log.where(F.col(self.key).isNotNull())
+            as_replies(self.log.where(F.col(self.key).isNotNull()))
             .groupBy(F.col(self.key).alias(row_id))
-            .agg(F.min_by(F.struct(*logged), "reply_id").alias("reply"))
+            .agg(F.min_by("reply", "reply_id").alias("reply"))
         )
         return rows.join(first_replies, row_id, "left")
 

@@ -3,8 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trunkwatch.functions import strict_json
-from trunkwatch.functions.binding import with_column_once
+from trunkwatch.functions.strict_json import PAYLOAD
 from trunkwatch.functions.text import null_if_empty
 
 NOTE_KEYS = ("can", "note_type", "text")
@@ -12,37 +11,31 @@ UNKNOWN_TYPE = "UNKNOWN"
 KEYED_SOURCE = "csv_generator"
 
 
-def has_note_keys(message: Column) -> Column:
-    """Whether a struct of JSON tokens has account, type and text. A key that holds null is present."""
-    return message["can"].isNotNull() & message["note_type"].isNotNull() & message["text"].isNotNull()
+def has_note_keys() -> Column:
+    """Whether the parsed ``PAYLOAD`` has account, type and text. A key that holds null is present."""
+    return PAYLOAD.has("can") & PAYLOAD.has("note_type") & PAYLOAD.has("text")
 
 
-def _event_ms(stamp: Column) -> Column:
+def _event_ms() -> Column:
     """The note's own time if it is an integer, quoted or not; the arrival if it has none; else 0."""
-    text = strict_json.as_text(stamp)
-    stated = F.when(text.rlike(r"\A-?[0-9]+\z"), text.try_cast("long"))
-    return F.when(stamp.isNull(), F.unix_millis("arrived_at")).otherwise(F.coalesce(stated, F.lit(0)))
+    quoted = F.regexp_substr(PAYLOAD.string("timestamp"), F.lit(r"\A-?[0-9]+\z")).try_cast("long")
+    unstated = F.when(PAYLOAD.has("timestamp"), 0).otherwise(F.unix_millis("arrived_at"))
+    return F.coalesce(PAYLOAD.integer("timestamp"), quoted, unstated)
 
 
 def parse_notes(records: DataFrame) -> DataFrame:
     """Add the typed fields of each ``payload`` and whether it is a ``readable`` note at all."""
-    message, metadata = F.col("_message"), F.col("_metadata")
-    keys = [*NOTE_KEYS, "timestamp", "metadata"]
-    parsed = with_column_once(records, "_message", strict_json.tokens(F.col("payload"), keys)).withColumn(
-        "_metadata", strict_json.as_object(message["metadata"], ["source", "row_index", "generation_time"])
-    )
-    return parsed.withColumns(
-        {
-            "readable": has_note_keys(message),
-            "can": strict_json.as_text(message["can"]),
-            "note_type": strict_json.as_text(message["note_type"], null=UNKNOWN_TYPE),
-            "text": strict_json.as_text(message["text"]),
-            "event_ms": _event_ms(message["timestamp"]),
-            "source": strict_json.as_string(metadata["source"]),
-            "row_index": strict_json.as_integer(metadata["row_index"]),
-            "generation_time": strict_json.as_integer(metadata["generation_time"]),
-        }
-    ).drop("_message", "_metadata")
+    fields = {
+        "readable": has_note_keys(),
+        "can": PAYLOAD.text("can"),
+        "note_type": PAYLOAD.text("note_type", null=UNKNOWN_TYPE),
+        "text": PAYLOAD.text("text"),
+        "event_ms": _event_ms(),
+        "source": PAYLOAD.string("metadata.source"),
+        "row_index": PAYLOAD.integer("metadata.row_index"),
+        "generation_time": PAYLOAD.integer("metadata.generation_time"),
+    }
+    return PAYLOAD.parse(records).withColumns(fields).drop(PAYLOAD.parsed_name)
 
 
 def keyed_message() -> Column:

@@ -158,8 +158,8 @@ def score_deviations(counts: DataFrame, key: str = "country_prefix", rule: Spike
 
 
 def as_alerts(scored: DataFrame) -> DataFrame:
-    """The alerting windows, each with an ``alert_id`` that is the same whenever it is raised again."""
-    return scored.where("is_anomaly").select(F.xxhash64("country_prefix", "window_end").alias("alert_id"), "*")
+    """The alerting windows, each with its ``alert_id``."""
+    return scored.where("is_anomaly").select(alerts.alert_id("country_prefix", "window_end").alias("alert_id"), "*")
 
 
 def snapshot(counts: DataFrame, rule: SpikeRule = DEFAULT_RULE) -> DataFrame:

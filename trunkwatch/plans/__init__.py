@@ -1,8 +1,9 @@
 """The jobs and queries, by subject.
 
-A *job* takes its sources, outputs and models as arguments and returns a report of counts. A *query*
-is a function of ``(spark, data_dir)`` that returns a DataFrame computed from the tables in that
-folder; where it stands for a job, it runs the job from start to end into scratch folders.
+A *job* takes a session or a ``StreamJob``, then its sources, outputs and models, and returns a
+``Report`` of counts. A *query* is a function of ``(spark, data_dir)`` that returns a DataFrame computed
+from the tables in that folder; where it stands for a job, it runs the job from start to end into
+scratch folders. Any public function here with one of these shapes is offered by the command line.
 """
 
 import importlib
@@ -12,15 +13,31 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trunkwatch.streaming.job import Report
+
 Query = Callable[[SparkSession, str], DataFrame]
 
 
-def all_queries() -> dict[str, Query]:
-    """Every query of this package, by name."""
+def _find(has_shape: Callable[[inspect.Signature], bool]) -> dict[str, Callable]:
     modules = (importlib.import_module(found.name) for found in pkgutil.walk_packages(__path__, f"{__name__}."))
-    return {
+    found = {
         name: function
         for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+        if function.__module__ == module.__name__ and name[0] != "_" and has_shape(inspect.signature(function))
     }
+    return dict(sorted(found.items()))
+
+
+def all_queries() -> dict[str, Query]:
+    """Every query of this package, by name."""
+    return _find(lambda signature: list(signature.parameters) == ["spark", "data_dir"])
+
+
+def all_jobs() -> dict[str, Callable[..., Report]]:
+    """Every job of this package, by name."""
+
+    def is_job(signature: inspect.Signature) -> bool:
+        return signature.return_annotation == Report and next(iter(signature.parameters)) in ("spark", "job")
+
+    return _find(is_job)

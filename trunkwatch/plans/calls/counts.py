@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trunkwatch.functions import clock, phone
+from trunkwatch.functions.strict_json import PAYLOAD
 from trunkwatch.functions.text import fill_in
-from trunkwatch.operators.call_records import WINDOW_SECONDS, international, parse_calls, prefix_counts
+from trunkwatch.operators.call_records import WINDOW_SECONDS, international, prefix_counts
 from trunkwatch.operators.lateness import ALLOWANCE_SECONDS
 from trunkwatch.sources.endpoints import Sink, Source
 from trunkwatch.sources.tables import CALL_EVENTS, SIP_RAW
@@ -18,10 +19,12 @@ MISSING_ADDRESS = "+0000"
 
 def count_prefixes(job: StreamJob, source: Source, output: Sink, window_seconds: int = WINDOW_SECONDS) -> Report:
     """Count all calls, domestic ones too, per number prefix and window, straight from raw messages."""
-    calls = parse_calls(job.read(source, SIP_RAW.schema), ("from_address",))
-    prefix = phone.prefix(F.coalesce("from_address", F.lit(MISSING_ADDRESS)))
-    readable = job.counting(calls, read=True, calls=F.col("readable")).where("readable")
-    counts = count_by_arrival(job, readable.withColumn("country_prefix", prefix), ["country_prefix"], window_seconds)
+    messages = PAYLOAD.parse(job.read(source, SIP_RAW.schema))
+    as_json_text = PAYLOAD.members(["from_address"])["from_address"]
+    prefix = phone.prefix(F.coalesce(PAYLOAD.string("from_address"), as_json_text, F.lit(MISSING_ADDRESS)))
+    calls = messages.select("arrived_at", prefix.alias("country_prefix"), PAYLOAD.is_object().alias("readable"))
+    calls = job.counting(calls, read=True, calls=F.col("readable")).where("readable")
+    counts = count_by_arrival(job, calls, ["country_prefix"], window_seconds)
     line = fill_in("Country Prefix: {}, Call Count: {}", "country_prefix", "calls")
     return job.write(counts.withColumn("line", line), output, value="line")
 

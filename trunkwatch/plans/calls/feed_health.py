@@ -1,10 +1,10 @@
 """Whether data is flowing, complete and on time. The detector is blind wherever it is not."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trunkwatch.functions import clock, strict_json
-from trunkwatch.functions.binding import with_column_once
+from trunkwatch.functions import clock
+from trunkwatch.functions.strict_json import PAYLOAD
 from trunkwatch.operators import lateness
 from trunkwatch.operators.call_records import CALL_FIELDS, WINDOW_SECONDS
 from trunkwatch.operators.hot_keys import Lookup
@@ -37,19 +37,21 @@ def topic_throughput_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def call_field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each call field arrives missing, null, empty or filled, per UTC day."""
-    calls = with_column_once(SIP_RAW.read(spark, data_dir), "call", strict_json.tokens(F.col("payload"), CALL_FIELDS))
-    values = F.array(*(F.col("call")[name] for name in CALL_FIELDS))
-    value = F.col("value")
+    states = ("missing", "json_null", "empty", "filled")
+
+    def state(field: str) -> Column:
+        tests = ~PAYLOAD.has(field), PAYLOAD.kind(field) == "VOID", PAYLOAD.string(field) == "", F.lit(True)
+        return F.coalesce(*(F.when(applies, index) for index, applies in enumerate(tests)))
+
     counts = (
-        calls.where(F.col("call").isNotNull())
-        .select(clock.utc_date("arrived_at").alias("arrival_date"), F.posexplode(values).alias("field", "value"))
-        .groupBy("arrival_date", "field")
-        .agg(
-            F.count_if(value.isNull()).alias("missing"),
-            F.count_if(strict_json.is_null(value)).alias("json_null"),
-            F.count_if(value == "").alias("empty"),
-            F.count_if(~strict_json.is_null(value) & (value != "")).alias("filled"),
+        PAYLOAD.parse(SIP_RAW.read(spark, data_dir))
+        .where(PAYLOAD.is_object())
+        .select(
+            clock.utc_date("arrived_at").alias("arrival_date"),
+            F.posexplode(F.array(*map(state, CALL_FIELDS))).alias("field", "state"),
         )
+        .groupBy("arrival_date", "field")
+        .agg(*(F.count_if(F.col("state") == index).alias(name) for index, name in enumerate(states)))
     )
     return counts.withColumn("field", F.lit(list(CALL_FIELDS))[F.col("field")])
 

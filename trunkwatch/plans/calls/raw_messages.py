@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from trunkwatch.functions import compact_json, strict_json
 from trunkwatch.functions.binding import with_column_once
+from trunkwatch.functions.strict_json import PAYLOAD
 from trunkwatch.functions.text import fill_in
 from trunkwatch.operators.materialize import cached
-from trunkwatch.operators.note_records import NOTE_KEYS, has_note_keys
+from trunkwatch.operators.note_records import has_note_keys
 from trunkwatch.session import parallelism
 from trunkwatch.sources.endpoints import Sink, Source
 from trunkwatch.sources.tables import NOTE_MESSAGES, SIP_RAW
@@ -42,7 +43,8 @@ def raw_message_copy_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify(records: DataFrame) -> DataFrame:
     """One labelled ``line`` per non-null payload: JSON in compact form, anything else as it is."""
     payload, is_compact = F.col("payload"), F.col("is_compact")
-    checked = with_column_once(records.where(payload.isNotNull()), "is_compact", compact_json.is_plainly_compact(payload))
+    messages = records.where(payload.isNotNull())
+    checked = with_column_once(messages, "is_compact", compact_json.is_plainly_compact(payload))
     as_json = F.when(is_compact, payload).otherwise(compact_json.compact(F.when(~is_compact, payload)))
     return checked.withColumn("json", as_json).select(
         "record_id",
@@ -70,14 +72,10 @@ def summarise(records: DataFrame) -> DataFrame:
     Plain text passes through. Text that only begins like a JSON object is a damaged call record and
     gets no kind.
     """
-    payload, call, is_json = F.col("payload"), F.col("call"), F.col("is_json")
-    parsed = with_column_once(records.where(payload.isNotNull()), "call", strict_json.tokens(payload, SUMMARY_DEFAULTS))
-    fields = (
-        F.coalesce(strict_json.as_text(call[name], null=None), F.lit(default))
-        for name, default in SUMMARY_DEFAULTS.items()
-    )
-    is_plain_text = ~strict_json.strip(payload).startswith("{")
-    return parsed.withColumn("is_json", call.isNotNull() | strict_json.is_array_or_scalar(payload)).select(
+    payload, is_json = F.col("payload"), PAYLOAD.is_valid()
+    fields = (F.coalesce(PAYLOAD.text(name, null=None), F.lit(default)) for name, default in SUMMARY_DEFAULTS.items())
+    is_plain_text = ~strict_json.begins_like_object(payload)
+    return PAYLOAD.parse(records.where(payload.isNotNull())).select(
         "record_id",
         F.when(is_json, "CALL").when(is_plain_text, "NON-JSON").alias("kind"),
         F.when(is_json, fill_in(SUMMARY_LINE, *fields)).otherwise(fill_in("NON-JSON: {}", payload)).alias("summary"),
@@ -105,25 +103,23 @@ def call_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return output.read(spark, "record_id bigint, kind string, summary string")
 
 
-def _unusable(records: DataFrame, topic: str, message: Column, is_usable: Column) -> DataFrame:
+def _unusable(records: DataFrame, topic: str, is_usable: Column) -> DataFrame:
     payload = F.col("payload")
     reason = (
-        F.when(F.coalesce(strict_json.strip(payload), F.lit("")) == "", "empty")
-        .when(F.col("message").isNotNull(), "missing_field")
-        .when(strict_json.strip(payload).startswith("{"), "broken_json")
-        .when(strict_json.is_array_or_scalar(payload), "not_object")
+        F.when(strict_json.is_blank(payload), "empty")
+        .when(PAYLOAD.is_object(), "missing_field")
+        .when(PAYLOAD.is_valid(), "not_object")
+        .when(strict_json.begins_like_object(payload), "broken_json")
         .otherwise("not_json")
     )
-    rejected = with_column_once(records, "message", message).where(~is_usable)
+    rejected = PAYLOAD.parse(records).where(~is_usable)
     return rejected.select(F.lit(topic).alias("topic"), "record_id", reason.alias("reason"), "payload")
 
 
 def dead_letters(calls: DataFrame, notes: DataFrame) -> DataFrame:
     """The records of both topics that no job can use, with their ``topic`` and the ``reason``."""
-    payload, message = F.col("payload"), F.col("message")
-    return _unusable(calls, SIP_RAW.name, strict_json.members(payload, ()), message.isNotNull()).unionByName(
-        _unusable(notes, NOTE_MESSAGES.name, strict_json.tokens(payload, NOTE_KEYS), has_note_keys(message))
-    )
+    unusable_calls = _unusable(calls, SIP_RAW.name, PAYLOAD.is_object())
+    return unusable_calls.unionByName(_unusable(notes, NOTE_MESSAGES.name, has_note_keys()))
 
 
 def route_dead_letters(job: StreamJob, calls: Source, notes: Source, output: Sink) -> Report:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trunkwatch.functions import phone
 from trunkwatch.functions.alerts import alert_message
-from trunkwatch.operators.call_records import parse_calls
+from trunkwatch.functions.strict_json import PAYLOAD
 from trunkwatch.operators.lateness import ALLOWANCE_SECONDS
 from trunkwatch.operators.materialize import cached
 from trunkwatch.operators.spikes import DEFAULT_RULE, SpikeRule, as_alerts
@@ -36,20 +36,22 @@ def detect_call_spikes(
     a stored detector snapshot, without which a prefix cannot alert in its first ten windows.
     """
     history = RollingHistory(job, rule, warm_start)
-    readable, is_foreign = F.col("readable"), phone.is_foreign("from_address")
-    messages = parse_calls(job.read(source, SIP_RAW.schema), ("from_address",))
-    messages = job.counting(messages, read=True, unreadable=~readable, international=is_foreign)
     # Unreadable messages pass through the count as groups of one, so the topic is read and parsed only once.
-    keyed = messages.where(~readable | is_foreign).withColumns(
-        {"country_prefix": phone.prefix("from_address"), "reject": F.when(~readable, F.struct("record_id", "payload"))}
+    messages = PAYLOAD.parse(job.read(source, SIP_RAW.schema)).select(
+        "arrived_at",
+        phone.prefix(PAYLOAD.string("from_address")).alias("country_prefix"),
+        F.when(~PAYLOAD.is_object(), F.struct("record_id", "payload")).alias("reject"),
     )
+    is_rejected, is_foreign = F.col("reject").isNotNull(), phone.is_foreign("country_prefix")
+    messages = job.counting(messages, read=True, unreadable=is_rejected, international=is_foreign)
+    keyed = messages.where(is_rejected | is_foreign)
 
     def score(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as finished:
             if finished.count() == 0:
                 return
-            unreadable.write_batch(finished.where(F.col("reject").isNotNull()).select("reject.*"), batch_id)
-            with cached(history.score(finished.where(F.col("reject").isNull()), batch_id)) as scored:
+            unreadable.write_batch(finished.where(is_rejected).select("reject.*"), batch_id)
+            with cached(history.score(finished.where(~is_rejected), batch_id)) as scored:
                 _publish_alerts(job, scored, output, batch_id)
 
     return job.for_each_batch(count_by_arrival(job, keyed, ["country_prefix", "reject"], rule.window_seconds), score)

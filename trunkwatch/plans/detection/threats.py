@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from trunkwatch.functions import alerts as alert_text
 from trunkwatch.functions import clock
-from trunkwatch.functions.binding import with_column_once
 from trunkwatch.operators import spikes
 from trunkwatch.operators.call_records import prefix_counts
 from trunkwatch.operators.materialize import counted
-from trunkwatch.operators.models import ANALYST_LIMITS, Model, RecordedModel
+from trunkwatch.operators.models import ANALYST_LIMITS, ANSWER, Model, RecordedModel
 from trunkwatch.operators.spikes import DEFAULT_RULE, SpikeRule
 from trunkwatch.session import parallelism
 from trunkwatch.sources.endpoints import Sink, Source
@@ -55,15 +54,15 @@ def alert_chat_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def assess(alerts: DataFrame, analyst: Model) -> DataFrame:
     """Add the language model's ``analysis`` of each alert, its ``threat_level`` and the ``tokens`` it cost."""
     asked = analyst.ask(alerts, "alert_id", alert_text.chat_request(alert_text.prompt()), ANALYST_LIMITS)
-    answered = ANALYST_LIMITS.answered(F.col("reply"))
-    content = F.coalesce("answer.content", F.lit(UNREADABLE_ANSWER))
-    assessment = {
-        "analysis": F.when(answered, content).otherwise(NO_ANSWER),
-        "threat_level": F.when(answered, alert_text.threat_level(content)).otherwise(UNKNOWN_LEVEL),
-        "tokens": F.when(answered, F.col("answer.tokens")).otherwise(0),
-    }
-    parsed = with_column_once(asked, "answer", alert_text.parse_chat_reply(F.col("reply.body")))
-    return parsed.withColumns(assessment).drop("reply", "answer")
+    answered = ANALYST_LIMITS.answered()
+    content = F.coalesce(alert_text.chat_content(ANSWER), F.lit(UNREADABLE_ANSWER))
+    level = F.when(answered, alert_text.threat_level(F.col("analysis"))).otherwise(UNKNOWN_LEVEL)
+    return (
+        ANSWER.parse(asked, only_if=answered)
+        .withColumn("analysis", F.when(answered, content).otherwise(NO_ANSWER))
+        .withColumns({"threat_level": level, "tokens": alert_text.chat_tokens(ANSWER)})
+        .drop("reply", ANSWER.parsed_name)
+    )
 
 
 def assess_alert_stream(job: StreamJob, source: Source, analyst: Model, output: Sink) -> Report:

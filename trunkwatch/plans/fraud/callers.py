@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trunkwatch.functions import clock, phone
-from trunkwatch.functions.text import fill_in
 from trunkwatch.operators.ordered import SLICE, OrderedRows
 from trunkwatch.operators.ranking import most_frequent
 from trunkwatch.sources.tables import CALL_EVENTS
@@ -92,7 +91,7 @@ def sequential_dialing_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def caller_country_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per prefix, how often a caller's number contradicts the dialing code it declares: spoofed or mislabelled."""
     code = F.col("from_country_dialing_code")
-    false_claim = F.when(~F.col("from_address").startswith(fill_in("+{}", code)), code)
+    false_claim = F.when(phone.contradicts("from_address", "from_country_dialing_code"), code)
     claims = (
         CALL_EVENTS.read(spark, data_dir)
         .where(phone.is_number("from_address") & code.isNotNull())

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trunkwatch.functions import entities, strict_json
-from trunkwatch.functions.binding import with_column_once
+from trunkwatch.functions import entities
 from trunkwatch.functions.entities import LIST_COLUMNS, LISTS_SCHEMA
 from trunkwatch.functions.text import preview
 from trunkwatch.operators import note_csv
 from trunkwatch.operators.materialize import cached
 from trunkwatch.operators.models import (
+    ANSWER,
     FOLDER_LIMITS,
     HTTP_OK,
     MESSAGE_LIMITS,
@@ -33,24 +33,20 @@ _LOG_EVERY = 10
 _LOGGED_LABELS = ("SERVICE", "ISSUE", "AMOUNT", "PERSON")
 
 
-def with_answer(rows: DataFrame, limits: RequestLimits) -> DataFrame:
-    """Add the seven entity lists of each row's ``reply``, and whether it ``answered`` in time, with 200 and JSON."""
-    body = F.when(limits.succeeded(F.col("reply")), F.col("reply.body"))
-    answer = F.col("_answer")
-    lists = {name: entities.answer_list(answer, label) for label, name in LIST_COLUMNS.items()}
-    answered = answer.isNotNull() | strict_json.is_array_or_scalar(body)
-    parsed = with_column_once(rows, "_answer", entities.parse_answer(body))
-    return parsed.withColumns({**lists, "answered": answered}).drop("_answer")
-
-
 def tag_notes(notes: DataFrame, row_id: str, model: Model, limits: RequestLimits) -> DataFrame:
-    """Ask the model about each note's ``can``, ``note_type`` and ``text``; see :func:`with_answer`."""
-    return with_answer(model.ask(notes, row_id, F.to_json(F.struct(*NOTE_KEYS)), limits), limits)
+    """Ask the model about each note's ``can``, ``note_type`` and ``text``.
+
+    Adds the ``reply``, its seven entity lists, and whether the model ``answered`` in time, with 200 and JSON.
+    """
+    asked = model.ask(notes, row_id, F.to_json(F.struct(*NOTE_KEYS)), limits)
+    lists = {name: ANSWER.texts(label) for label, name in LIST_COLUMNS.items()}
+    tagged = limits.parse_good_answers(asked).withColumns({**lists, "answered": ANSWER.is_valid()})
+    return tagged.drop(ANSWER.parsed_name)
 
 
 def _enriched(notes: DataFrame, model: Model) -> DataFrame:
     reply = F.col("reply")
-    refused = MESSAGE_LIMITS.answered(reply) & (reply["status"] != HTTP_OK)
+    refused = MESSAGE_LIMITS.answered() & (reply["status"] != HTTP_OK)
     return tag_notes(notes, "record_id", model, MESSAGE_LIMITS).select(
         "record_id",
         "topic_partition",

@@ -3,21 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trunkwatch.functions import clock, strict_json
-from trunkwatch.functions.binding import let, with_column_once
-from trunkwatch.functions.entities import LIST_COLUMNS
+from trunkwatch.functions import clock
+from trunkwatch.functions.entities import LABELS
+from trunkwatch.functions.strict_json import PAYLOAD
 from trunkwatch.operators.hot_keys import Lookup
 from trunkwatch.operators.materialize import materialize
-from trunkwatch.operators.models import HTTP_OK, MESSAGE_LIMITS, logged_reply
+from trunkwatch.operators.models import ANSWER, HTTP_OK, MESSAGE_LIMITS, as_replies
 from trunkwatch.operators.ordered import OrderedRows
 from trunkwatch.operators.ranking import latency_percentiles
-from trunkwatch.plans.inference.enrichment import with_answer
 from trunkwatch.sources.tables import MODEL_REPLIES, NOTE_MESSAGES
 
 _HEALTH_WINDOW_SECONDS = 5 * clock.MINUTE
 _PROGRESS_EVERY = 100
 
 
+def _judged_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return MESSAGE_LIMITS.parse_good_answers(as_replies(MODEL_REPLIES.read(spark, data_dir)))
+
+
 def inference_health_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per five minutes by outcome, with the mean time of the good ones and the slowest of all."""
     elapsed, status, outcome = F.col("elapsed_ms"), F.col("status"), F.col("outcome")
@@ -25,11 +28,11 @@ def inference_health_windows(spark: SparkSession, data_dir: str) -> DataFrame:
         "timeouts": elapsed > MESSAGE_LIMITS.timeout_ms,
         "no_response": status.isNull(),
         "http_errors": status != HTTP_OK,
-        "bad_bodies": ~strict_json.is_valid(F.col("body")),
+        "bad_bodies": ~ANSWER.is_valid(),
         "ok": F.lit(True),
     }
     classes = (F.when(applies, name) for name, applies in first_that_applies.items())
-    replies = with_column_once(MODEL_REPLIES.read(spark, data_dir), "outcome", F.coalesce(*classes))
+    replies = _judged_replies(spark, data_dir).withColumn("outcome", F.coalesce(*classes))
     return replies.groupBy(clock.window_start("sent_at", _HEALTH_WINDOW_SECONDS).alias("window_start")).agg(
         F.count("*").alias("requests"),
         *(F.count_if(outcome == name).alias(name) for name in first_that_applies),
@@ -67,19 +70,17 @@ def inference_peak_in_flight(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _message_origins(messages: DataFrame) -> DataFrame:
     """When each message began its journey: at its own integer timestamp, or else on arrival."""
-    stated = let(strict_json.tokens(F.col("payload"), ["timestamp"])["timestamp"], strict_json.as_integer)
-    return messages.select("record_id", "topic_partition", F.coalesce(stated, F.unix_millis("arrived_at")).alias("origin"))
+    origin = F.coalesce(PAYLOAD.integer("timestamp"), F.unix_millis("arrived_at"))
+    return PAYLOAD.parse(messages).select("record_id", "topic_partition", origin.alias("origin"))
 
 
 def inference_running_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, last and end-to-end time at every hundredth good reply of a topic partition, and at its last."""
     origins = Lookup(_message_origins(NOTE_MESSAGES.read(spark, data_dir)), ["record_id"])
-    replies = MODEL_REPLIES.read(spark, data_dir).where(F.col("record_id").isNotNull())
+    replies = _judged_replies(spark, data_dir).where(F.col("record_id").isNotNull() & ANSWER.is_valid())
     finished = clock.plus_millis("sent_at", F.col("elapsed_ms"))
     good = materialize(
-        origins.join(replies, spread_by="reply_id")
-        .where(MESSAGE_LIMITS.is_good(logged_reply()))
-        .select(
+        origins.join(replies, spread_by="reply_id").select(
             "topic_partition",
             "reply_id",
             F.unix_micros(finished).alias("finished"),
@@ -101,18 +102,19 @@ def inference_running_latency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_version_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per model version and label: how often and how fast it answers, and how many entities it finds."""
-    replies = with_answer(MODEL_REPLIES.read(spark, data_dir).withColumn("reply", logged_reply()), MESSAGE_LIMITS)
-    sizes = replies.withColumns({name: F.size(name) for name in LIST_COLUMNS.values()})
+    sizes = _judged_replies(spark, data_dir).withColumns({label: ANSWER.size(label) for label in LABELS})
     per_label = (
         F.struct(
-            F.lit(label).alias("label"), F.sum(name).alias("entities"), F.count_if(F.col(name) > 0).alias("with_entity")
+            F.lit(label).alias("label"),
+            F.sum(label).alias("entities"),
+            F.count_if(F.col(label) > 0).alias("with_entity"),
         )
-        for label, name in LIST_COLUMNS.items()
+        for label in LABELS
     )
     versions = sizes.groupBy("model_version").agg(
         F.count("*").alias("requests"),
-        F.count_if("answered").alias("good"),
-        F.avg(F.when(F.col("answered"), F.col("elapsed_ms"))).alias("avg_good_ms"),
+        F.count_if(ANSWER.is_valid()).alias("good"),
+        F.avg(F.when(ANSWER.is_valid(), F.col("elapsed_ms"))).alias("avg_good_ms"),
         F.array(*per_label).alias("labels"),
     )
     return versions.select("*", F.inline("labels")).select(

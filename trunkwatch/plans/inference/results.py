@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trunkwatch.functions import clock, entities, strict_json
-from trunkwatch.functions.binding import with_column_once
+from trunkwatch.functions import clock
+from trunkwatch.functions.entities import LABELS
 from trunkwatch.operators.materialize import counted
-from trunkwatch.operators.models import HTTP_OK, MESSAGE_LIMITS, logged_reply
+from trunkwatch.operators.models import ANSWER, HTTP_OK, MESSAGE_LIMITS, as_replies
 from trunkwatch.sources.endpoints import Sink, Source
 from trunkwatch.sources.tables import MODEL_REPLIES, NOTE_MESSAGES
 from trunkwatch.streaming.job import Replay, Report, StreamJob, scratch_output
@@ -17,18 +17,14 @@ _IDS_PER_STRIPE = 2**20
 
 def store_reply_entities(spark: SparkSession, source: Source, output: Sink) -> Report:
     """Flatten the model's successful answers into one row per entity, for analysts."""
-    replies = source.read(spark, MODEL_REPLIES.schema).where(F.col("status") == HTTP_OK)
-    answers = with_column_once(replies, "answer", entities.parse_answer(F.col("body")))
+    replies = as_replies(source.read(spark, MODEL_REPLIES.schema).where(F.col("status") == HTTP_OK))
     ids = ["reply_id", "record_id", "line_id"]
-    lists = answers.select(*ids, "answer.*").unpivot(ids, list(entities.LABELS), "label", "list")
-    elements = lists.select(*ids, "label", F.posexplode(strict_json.as_array(F.col("list"))).alias("index", "element"))
-    flat = elements.select(
-        "reply_id",
-        "label",
-        (F.col("index") + 1).alias("position"),
-        strict_json.as_text(F.col("element")).alias("entity"),
-        "record_id",
-        "line_id",
+    flat = (
+        ANSWER.parse(replies)
+        .select(*ids, *(ANSWER.texts(label).alias(label) for label in LABELS))
+        .unpivot(ids, list(LABELS), "label", "list")
+        .select(*ids, "label", F.posexplode("list").alias("index", "entity"))
+        .select("reply_id", "label", (F.col("index") + 1).alias("position"), "entity", "record_id", "line_id")
     )
     flat, written = counted(flat, entities=True)
     output.write(flat)
@@ -66,8 +62,12 @@ def current_result_table(path: str, buckets: int = DEFAULT_BUCKETS) -> MergedTab
 
 def merge_inference_results(job: StreamJob, source: Source, table: str, buckets: int = DEFAULT_BUCKETS) -> Report:
     """Keep one current result per message while retries come in. A failure never replaces a success."""
-    replies = job.read(source, MODEL_REPLIES.schema).where(F.col("record_id").isNotNull()).drop("line_id", "error_text")
-    attempts = replies.withColumns({"attempts": F.lit(1), "needs_retry": ~MESSAGE_LIMITS.is_good(logged_reply())})
+    replies = as_replies(job.read(source, MODEL_REPLIES.schema).where(F.col("record_id").isNotNull()))
+    attempts = (
+        MESSAGE_LIMITS.parse_good_answers(replies)
+        .withColumns({"attempts": F.lit(1), "needs_retry": ~ANSWER.is_valid()})
+        .drop("line_id", "error_text", "reply", ANSWER.parsed_name)
+    )
     return job.for_each_batch(job.counting(attempts, merged=True), current_result_table(table, buckets).merge)
 
 

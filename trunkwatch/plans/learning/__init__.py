@@ -1 +1,9 @@
 """Models that are trained or applied on the cluster."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def is_held_out(row_id: str) -> Column:
+    """Whether a labelled row is among the fifth that is kept out of training, to measure the model on."""
+    return F.col(row_id) % 5 == 0

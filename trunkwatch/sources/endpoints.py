@@ -4,16 +4,13 @@ A table folder keeps every column of the rows it is given. A topic or text folde
 per row: the column that the job names as ``value``, or else the whole row as JSON.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from trunkwatch.operators.call_records import CALL_FIELDS, parse_calls
 from trunkwatch.sources import files
 
 START_POSITIONS = ("earliest", "latest")
@@ -44,12 +41,14 @@ class Sink(Protocol):
         """A writer that appends the stream."""
 
 
-def _require(name: str, value: str, allowed: tuple[str, ...]) -> None:
+def require_one_of(name: str, value: str, allowed: tuple[str, ...]) -> None:
+    """Refuse a setting that has none of the allowed values."""
     if value not in allowed:
         raise ValueError(f"{name} must be one of {', '.join(allowed)}, not {value!r}")
 
 
-def _message(value: str | None) -> Column:
+def as_message(value: str | None) -> Column:
+    """The one string that stands for a row: the named column, or else the whole row as JSON."""
     whole_row = F.to_json(F.struct("*"), {"ignoreNullFields": "false", "timeZone": "UTC"})
     return (F.col(value) if value else whole_row).alias("value")
 
@@ -68,8 +67,8 @@ class Folder:
     max_per_batch: int | None = None
 
     def __post_init__(self) -> None:
-        _require("format", self.format, ("parquet", "orc", "json", "text"))
-        _require("start", self.start, START_POSITIONS)
+        require_one_of("format", self.format, ("parquet", "orc", "json", "text"))
+        require_one_of("start", self.start, START_POSITIONS)
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         return spark.read.schema(schema).format(self.format).load(self.path).drop("batch")
@@ -82,7 +81,7 @@ class Folder:
         rows = reader.load(self.path)
         if self.start == "latest":
             first_run = f"{checkpoint}/first_run"
-            files.write_text_once(spark, first_run, "")
+            files.write_once(spark, first_run, b"")
             since = F.timestamp_millis(F.lit(files.modified_ms(spark, first_run)))
             rows = rows.where(F.col("_metadata.file_modification_time") > since)
         return rows.drop("batch")
@@ -98,84 +97,7 @@ class Folder:
         return self._shape(rows, value).writeStream.format(self.format).option("path", self.path)
 
     def _shape(self, rows: DataFrame, value: str | None) -> DataFrame:
-        return rows.select(_message(value)) if self.format == "text" else rows
-
-
-@dataclass(frozen=True)
-class KafkaTopic:
-    """A Kafka topic; needs Spark's Kafka connector. Writes are at least once, as the connector's are.
-
-    ``arrival`` says where ``arrived_at`` comes from: the ``broker`` timestamp, which a replay
-    reproduces, or the ``clock`` at the time of processing. ``max_per_batch`` limits the records per
-    micro-batch, and ``options`` go to the connector unchanged.
-    """
-
-    servers: str
-    topic: str
-    start: str = "earliest"
-    arrival: str = "broker"
-    max_per_batch: int | None = None
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
-
-    def __post_init__(self) -> None:
-        _require("start", self.start, START_POSITIONS)
-        _require("arrival", self.arrival, ("broker", "clock"))
-
-    def reader_options(self) -> dict[str, str]:
-        """The connector options for reading."""
-        options = {"kafka.bootstrap.servers": self.servers, "subscribe": self.topic, "startingOffsets": self.start}
-        if self.max_per_batch:
-            options["maxOffsetsPerTrigger"] = str(self.max_per_batch)
-        return {**options, **self.options}
-
-    def writer_options(self) -> dict[str, str]:
-        """The connector options for writing: all replicas acknowledge, and retries keep the order."""
-        return {
-            "kafka.bootstrap.servers": self.servers,
-            "topic": self.topic,
-            "kafka.acks": "all",
-            "kafka.enable.idempotence": "true",
-            **self.options,
-        }
-
-    def to_rows(self, records: DataFrame, schema: str) -> DataFrame:
-        """The connector's records in the layout of a topic table, decoded as calls if that has their fields.
-
-        ``record_id`` holds the offset above the partition number, so that it is unique in the topic
-        and ascends within a partition.
-        """
-        rows = records.select(
-            (F.shiftleft("offset", 16) + F.col("partition")).alias("record_id"),
-            F.col("partition").alias("topic_partition"),
-            F.col("timestamp").alias("record_ts"),
-            (F.current_timestamp() if self.arrival == "clock" else F.col("timestamp")).alias("arrived_at"),
-            F.make_valid_utf8(F.col("key").cast("string")).alias("record_key"),
-            F.make_valid_utf8(F.col("value").cast("string")).alias("payload"),
-        )
-        names = StructType.fromDDL(schema).names
-        if set(CALL_FIELDS) <= set(names):
-            rows = parse_calls(rows).where("readable")
-        return rows.select(names)
-
-    @staticmethod
-    def to_records(rows: DataFrame, value: str | None = None, key: str | None = None) -> DataFrame:
-        """Rows as the ``key`` and ``value`` that the connector sends, in UTF-8."""
-        return rows.select((F.col(key) if key else F.lit(None)).cast("string").alias("key"), _message(value))
-
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        return self.to_rows(spark.read.format("kafka").options(**self.reader_options()).load(), schema)
-
-    def stream(self, spark: SparkSession, schema: str, checkpoint: str) -> DataFrame:
-        return self.to_rows(spark.readStream.format("kafka").options(**self.reader_options()).load(), schema)
-
-    def write(self, rows: DataFrame, value: str | None = None, key: str | None = None) -> None:
-        self.to_records(rows, value, key).write.format("kafka").options(**self.writer_options()).save()
-
-    def write_batch(self, rows: DataFrame, batch_id: int, value: str | None = None) -> None:
-        self.write(rows, value)
-
-    def stream_writer(self, rows: DataFrame, value: str | None = None) -> DataStreamWriter:
-        return self.to_records(rows, value).writeStream.format("kafka").options(**self.writer_options())
+        return rows.select(as_message(value)) if self.format == "text" else rows
 
 
 @dataclass(frozen=True)
@@ -185,10 +107,10 @@ class Console:
     label: str = "value"
 
     def write(self, rows: DataFrame, value: str | None = None, key: str | None = None) -> None:
-        rows.select(_message(value).alias(self.label)).show(truncate=False)
+        rows.select(as_message(value).alias(self.label)).show(truncate=False)
 
     def write_batch(self, rows: DataFrame, batch_id: int, value: str | None = None) -> None:
         self.write(rows, value)
 
     def stream_writer(self, rows: DataFrame, value: str | None = None) -> DataStreamWriter:
-        return rows.select(_message(value).alias(self.label)).writeStream.format("console").option("truncate", False)
+        return rows.select(as_message(value).alias(self.label)).writeStream.format("console").option("truncate", False)

@@ -38,13 +38,13 @@ def make_folder(spark: SparkSession, path: str) -> None:
     system.mkdirs(location)
 
 
-def write_text_once(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small text file unless it exists."""
+def write_once(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file unless it exists."""
     system, location = _locate(spark, path)
     if not system.exists(location):
         stream = system.create(location, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -3,7 +3,7 @@
 import logging
 from collections import Counter
 from collections.abc import Callable
-from enum import Enum
+from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ _STATE_SETTINGS = {
 }
 
 
-class Mode(Enum):
+class Mode(StrEnum):
     """When a run ends.
 
     ``LIVE`` goes on until it is stopped. ``CATCH_UP`` processes what is there and stops, leaving
@@ -143,7 +143,7 @@ class StreamJob:
             # The signal may share the last micro-batch with data, but must not come before it.
             if self._has_rate_limit:
                 self._run_query(writer)
-            files.write_text_once(self.spark, end_signal, str(_END_OF_TIME_SECONDS))
+            files.write_once(self.spark, end_signal, str(_END_OF_TIME_SECONDS).encode())
         self._run_query(writer)
         return dict(self.report)
 
@@ -183,6 +183,14 @@ class Replay(StreamJob):
         super().__init__(spark, files.scratch_folder(spark, "checkpoint"), Mode.DRAIN)
 
 
+class _ScratchFolder(Folder):
+    """A folder that reads as empty if the job had nothing to write to it."""
+
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        files.make_folder(spark, self.path)
+        return super().read(spark, schema)
+
+
 def scratch_output(spark: SparkSession) -> Folder:
     """A new place for a job's output that lasts as long as the application."""
-    return Folder(f"{files.scratch_folder(spark, 'output')}/rows")
+    return _ScratchFolder(f"{files.scratch_folder(spark, 'output')}/rows")
