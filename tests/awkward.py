@@ -15,7 +15,9 @@ GATEWAY = "+9990000001"
 ADDRESSES = [GATEWAY] * 8 + ["+9990000002", "+8881", "+88", "+", "+15550001", "+15550002", " +777", "", "anon", None]
 NOT_OBJECTS = [None, "", " \t\n", "plain", "[1, 2]", "null", "12", '"x"', "{'a': 1}", ' {"can": "1"', '{"a":1} x', "{}"]
 ODD_VALUES = [None, "", " padded ", 17, -5, "-5", "007", True, [], {"b": [1], "a": None}, "[1]", "~x~", 'é "q" \\ 😀']
-TEXTS = [None, "", "  \n", "Paid $5 for HEADPHONES", "a problem, 20 Dollars", "x" * 49 + "😀😀", "complaint\nagain"]
+TEXTS = [None, "", " \u00a0\n", "Paid $5 for HEADPHONES", "a problem, 20 Dollars", "x" * 49 + "😀😀", "complaint\nagain"]
+ONE_NOTE_TWO_WAYS = ['{"can":"17","note_type":"A","text":"same"}', '{"text":"s\\u0061me","can":17,"note_type":"A"}']
+ENTITIES = ["Outage", "outage", "outage ", "TV", "é", "z", ""]
 AMOUNTS = ["$1,200.50", "45 Dollars", "twenty five dollars", "Ten dollars", "$5.5", " $5", "$5\n", "twenty ten dollars"]
 
 
@@ -23,11 +25,11 @@ def _near_bound(rng, minutes):
     return at(minutes=minutes, seconds=rng.choice([0, 0, 30, 150, 299]), microseconds=rng.choice([0, 0, -1, 1, 999]))
 
 
-def _log(rng, rows, id_column="record_id"):
+def _log(rng, rows):
     """Number rows in order of arrival, with gaps, and put half of them on one partition."""
     rows.sort(key=lambda row: row["arrived_at"])
     for number, row in enumerate(rows):
-        row.update({id_column: 7 * number - 20, "topic_partition": rng.choice([0, 0, 1, 2])})
+        row.update({"record_id": 7 * number - 20, "topic_partition": rng.choice([0, 0, 1, 2])})
     return rows
 
 
@@ -59,6 +61,9 @@ def call_events(rng):
             for _ in range({15: 40, 30: 14}.get(window, 2)):
                 callee = rng.choice([GATEWAY, GATEWAY, f"+7{day}{window}"])
                 call(_near_bound(rng, minutes), rng.choice(["+15550001"] * 5 + [None]), callee, "Originating")
+    for hour, callees in enumerate([["+5101"] * 10, [f"+5{number}1" for number in range(10, 35)], ["+5201"] * 30]):
+        for callee in callees:
+            call(_near_bound(rng, 4320 + hour * 60), "+15550002", callee, "Originating")
     number = 15_000
     for step in range(600):
         number += rng.choice([0, 1, 1, 1, 1, 1, 1, 2, -1]) if step < 300 else 1
@@ -82,10 +87,9 @@ def sip_raw(rng):
 
 
 def caller_reviews(rng):
-    addresses = [*ADDRESSES, "+15020", "+7015", "+600"]
+    addresses, verdicts = [*ADDRESSES, "+15020", "+7015", "+600"], ["fraud", "clean", "Fraud", None]
     return [
-        {"review_id": number, "address": rng.choice(addresses), "verdict": rng.choice(["fraud", "clean", "Fraud", None])}
-        for number in range(80)
+        {"review_id": number, "address": rng.choice(addresses), "verdict": rng.choice(verdicts)} for number in range(80)
     ]
 
 
@@ -132,7 +136,7 @@ def note_csv_lines(rng):
         " cleaned_TEXT_x\t,can,can,x_note_type",
         "CAN,cleaned_text_x",
         '"CAN",cleaned_text_x',
-        "﻿CAN,cleaned_text_x",
+        "\ufeffCAN,cleaned_text_x",
         "",
         None,
     ]
@@ -164,7 +168,7 @@ def note_export_files(rng):
 def note_messages(rng):
     def payload():
         if rng.random() < 0.3:
-            return rng.choice(['{"can":"17","note_type":"A","text":"same"}', '{"text":"s\\u0061me","can":17,"note_type":"A"}'])
+            return rng.choice(ONE_NOTE_TWO_WAYS)
         message = {
             "can": rng.choice(ODD_VALUES),
             "note_type": rng.choice(ODD_VALUES),
@@ -208,7 +212,8 @@ def model_replies(rng, messages, lines):
 
 def care_notes(rng):
     def time():
-        return rng.choice([None, at(days=rng.choice([-40, -7, -2, 0, 0, 0, 7, 14]), microseconds=rng.choice([0, -1, 1]))])
+        day = at(days=rng.choice([-40, -7, -2, 0, 0, 0, 7, 14]), microseconds=rng.choice([0, -1, 1]))
+        return rng.choice([None, None, day, day, at(days=40, hours=9)])
 
     return [
         {
@@ -230,7 +235,7 @@ def entity_spans(rng):
             "note_id": rng.choice([11, rng.randrange(450), rng.randrange(450)]),
             "start_pos": rng.randrange(4),
             "span_label": label,
-            "span_text": rng.choice(AMOUNTS if label == "AMOUNT" else ["Outage", "outage", "outage ", "TV", "é", "z", ""]),
+            "span_text": rng.choice(AMOUNTS if label == "AMOUNT" else ENTITIES),
         }
 
     return [span() for _ in range(1800)]

@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_tables
 from tests.support import ALL_TABLES, write_table
+from trunkwatch.operators.hot_keys import BROADCAST_LIMIT_SETTING
+from trunkwatch.session import default_settings
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +17,7 @@ def spark():
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # No result may depend on the session's zone. This one is off by half hours and changes to
         # daylight saving time within the week of the sample calls.
         .config("spark.sql.session.timeZone", "America/St_Johns")
@@ -46,3 +49,15 @@ def empty_dir(tmp_path_factory):
     for table in ALL_TABLES:
         write_table(folder, table, [])
     return str(folder)
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def without_broadcasts(spark):
+    """Makes joins take the path they would take with tables too large to broadcast."""
+    with default_settings(spark, {BROADCAST_LIMIT_SETTING: "-1", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

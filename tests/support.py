@@ -1,6 +1,6 @@
 """Writing small tables and comparing results."""
 
-import importlib
+import importlib.util
 import json
 import os
 import time
@@ -64,8 +64,23 @@ def call_rows(*calls):
     ]
 
 
+def is_foreign(address):
+    return address is not None and address.startswith("+") and not address.startswith("+1")
+
+
+def international_calls(folder):
+    return [call for call in read_table(folder, tables.CALL_EVENTS) if is_foreign(call["from_address"])]
+
+
 def json_lines(folder):
-    return [json.loads(line) for path in sorted(Path(folder).rglob("part-*")) for line in path.read_text().splitlines()]
+    parts = sorted(Path(folder).rglob("part-*"))
+    return [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
+
+
+def evaluate(spark, expression, values, data_type="string"):
+    """What an expression over the column ``value`` gives for each of the values."""
+    rows = spark.createDataFrame(list(enumerate(values)), f"number int, value {data_type}")
+    return [row["result"] for row in rows_of(rows.select("number", expression.alias("result")).orderBy("number"))]
 
 
 def _plain(value):
@@ -104,6 +119,6 @@ def assert_same_rows(actual, expected):
     actual = actual if isinstance(actual, list) else rows_of(actual)
     for got, wanted in zip(ordered(actual), ordered(expected), strict=False):
         assert list(got) == list(wanted)
-        close = {name: pytest.approx(value, rel=1e-9, abs=1e-9) for name, value in wanted.items() if type(value) is float}
-        assert got == {**wanted, **close}
+        floats = (name for name, value in wanted.items() if isinstance(value, float))
+        assert got == {**wanted, **{name: pytest.approx(wanted[name], rel=1e-9, abs=1e-9) for name in floats}}
     assert len(actual) == len(expected)

@@ -7,17 +7,33 @@ from trunkwatch.plans import all_queries
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if sql_of(query)]
+WITH_HOT_JOIN_KEYS = [
+    "alert_top_callers",
+    "callback_matches_stream",
+    "capture_zone_silences",
+    "fraud_contact_distance",
+    "inference_running_latency",
+    "note_csv_rejected_lines",
+    "note_reply_timeouts_stream",
+]
 
 
-@pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
-def test_query_matches_its_sql(spark, request, name, tables):
-    folder = request.getfixturevalue(tables)
+def assert_matches_sql(spark, name, folder):
     expected = run_sql(sql_of(QUERIES[name]), folder)
     assert expected, "the comparison would prove nothing"
     assert_same_rows(QUERIES[name](spark, folder), expected)
 
 
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_query_matches_its_sql(spark, name, data_dir):
+    assert_matches_sql(spark, name, data_dir)
+
+
+@pytest.mark.parametrize("name", WITH_HOT_JOIN_KEYS)
+def test_salted_joins_give_the_same_rows(spark, name, awkward_dir, without_broadcasts):
+    assert_matches_sql(spark, name, awkward_dir)
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_copes_with_empty_tables(spark, empty_dir, name):
     sql = sql_of(QUERIES[name])

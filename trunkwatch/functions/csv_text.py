@@ -40,8 +40,9 @@ def fields(record: Column) -> Column:
     """The fields of one standard CSV record, unquoted."""
 
     def unquote(field: Column) -> Column:
-        inside = F.regexp_replace(field, rf'\A"({_QUOTED_BODY})"?', "$1")
-        return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+        inside, after = (F.regexp_extract(field, rf'(?s)"({_QUOTED_BODY})"?(.*)', group) for group in (1, 2))
+        unescaped = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
+        return F.when(field.startswith('"'), unescaped).otherwise(field)
 
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1), unquote)
 

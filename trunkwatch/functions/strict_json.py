@@ -68,21 +68,21 @@ class JsonColumn:
         """Whether the text is exactly one JSON object; false for null."""
         return self.is_valid() & begins_like_object(F.col(self._text))
 
+    def value(self, path: str) -> Column:
+        """The value at the path as a variant; null if there is none."""
+        return self._get(path, "variant")
+
     def has(self, path: str) -> Column:
         """Whether there is a value at the path, even a JSON null."""
-        return self._get(path, "variant").isNotNull()
-
-    def kind(self, path: str) -> Column:
-        """The value's Spark type, such as ``STRING``; ``VOID`` for a JSON null and null if there is no value."""
-        return F.schema_of_variant(self._get(path, "variant"))
+        return self.value(path).isNotNull()
 
     def string(self, path: str) -> Column:
         """The value if it is a JSON string, else null."""
-        return F.when(self.kind(path) == "STRING", self._get(path, "string"))
+        return F.when(_is_string(self.value(path)), self._get(path, "string"))
 
     def integer(self, path: str) -> Column:
         """The value if it is a JSON integer that fits 64 bits, else null."""
-        return F.when(self.kind(path) == "BIGINT", self._get(path, "bigint"))
+        return F.when(F.schema_of_variant(self.value(path)) == "BIGINT", self._get(path, "bigint"))
 
     def text(self, path: str, null: str | None = "null") -> Column:
         """Any value as text: scalars as written, arrays and objects as empty, a JSON null as ``null``."""

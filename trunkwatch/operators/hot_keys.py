@@ -14,10 +14,12 @@ from trunkwatch.session import parallelism
 BROADCAST_LIMIT_SETTING = "trunkwatch.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 32 * 2**20
 
-_SLICES_PER_TASK = 4
+_SLICES_PER_TASK = 8
 _MAX_SLICES = 8192
 _SAMPLES_PER_SLICE = 16
 
+Cuts = dict[int, list[tuple[int, ...]]]
+
 
 def key_hash(keys: Sequence[str]) -> Column:
     """One number for a key of any width. Without keys, all rows share it."""
@@ -29,7 +31,7 @@ def constant(value: object, data_type: str) -> Column:
     return F.from_json(F.lit(dumps(value)), data_type)
 
 
-def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[Column] = ()) -> dict[int, list[tuple[int, ...]]]:
+def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[Column] = ()) -> Cuts:
     """For each hot key's hash, the ascending ``order`` values that cut its rows into even slices.
 
     The cuts come from a uniform sample of fixed size, at most 131,072 rows of a few integers. They

@@ -32,10 +32,10 @@ class _Word(NamedTuple):
     tag: str
 
 
-def _spans(text: str, words: Sequence[_Word]) -> list[dict[str, Any]]:
+def _spans(text: str, words: dict[int, _Word]) -> list[dict[str, Any]]:
     found: list[list[Any]] = []
     open_label = None
-    for word in words:
+    for _, word in sorted(words.items()):
         role, _, label = word.tag.partition("-")
         if label == open_label and role in ("I", "E"):
             found[-1][1] = word.end
@@ -72,7 +72,7 @@ class _Network:
             for index, window, tags in zip(indices, batch, self._run(batch), strict=True):
                 for number, word in self._words(window, tags).items():
                     words[index][number] = max(word, words[index].get(number, word))
-        return [_spans(text, [seen[number] for number in sorted(seen)]) for text, seen in zip(texts, words, strict=True)]
+        return list(map(_spans, texts, words))
 
     def _run(self, windows: Sequence[Any]) -> list[list[int]]:
         ids = np.zeros((len(windows), max(map(len, windows))), np.int64)
@@ -80,8 +80,8 @@ class _Network:
         for row, window in enumerate(windows):
             ids[row, : len(window)], mask[row, : len(window)] = window.ids, 1
         offered = {"input_ids": ids, "attention_mask": mask, "token_type_ids": np.zeros_like(ids)}
-        scores = self._session.run(None, {wanted.name: offered[wanted.name] for wanted in self._session.get_inputs()})[0]
-        return scores.argmax(axis=-1).tolist()
+        inputs = {wanted.name: offered[wanted.name] for wanted in self._session.get_inputs()}
+        return self._session.run(None, inputs)[0].argmax(axis=-1).tolist()
 
     def _words(self, window: Any, tags: Sequence[int]) -> dict[int, _Word]:
         """The window's words by their number in the text, each with the tag of its first token."""

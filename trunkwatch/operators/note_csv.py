@@ -24,14 +24,17 @@ LEGACY_ENCODING = "cp437"
 def _header_positions(names: Column, ignore_case: bool) -> Column:
     """A struct of where each export column stands in a header; null for those it lacks."""
     wanted = {name: title.lower() if ignore_case else title for name, title in EXPORT_COLUMNS.items()}
-    return let(
-        names, lambda header: F.struct(*(csv_text.position(header, title).alias(name) for name, title in wanted.items()))
-    )
+
+    def locate(header: Column) -> Column:
+        return F.struct(*(csv_text.position(header, title).alias(name) for name, title in wanted.items()))
+
+    return let(names, locate)
 
 
 def missing_columns(required: tuple[str, ...] = REQUIRED) -> Column:
     """The export names of the required columns that a row's ``header`` lacks."""
-    return F.array_compact(F.array(*(F.when(F.col("header")[name].isNull(), EXPORT_COLUMNS[name]) for name in required)))
+    lacking = (F.when(F.col("header")[name].isNull(), EXPORT_COLUMNS[name]) for name in required)
+    return F.array_compact(F.array(*lacking))
 
 
 def line_headers(lines: DataFrame) -> Lookup:

@@ -5,26 +5,27 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trunkwatch.operators.hot_keys import constant, find_cuts, key_hash
+from trunkwatch.operators.hot_keys import Cuts, constant, find_cuts, key_hash
 
 SLICE = "_slice"
 BEFORE_ALL_IDS = -(2**63)
 
 
-def _slice_number(keys: Sequence[str], order: Sequence[Column], cuts: dict[int, list[tuple[int, ...]]]) -> Column:
-    """For rows of a hot key, how many cuts lie at or before them, by binary search; else 0."""
+def _with_slice(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], cuts: Cuts) -> DataFrame:
+    """Number the slices of hot keys by how many cuts lie at or before a row, found by binary search; others get 0."""
     names = [f"value_{index}" for index in range(len(order) + 1)]
     points = sorted((key, *cut) for key, key_cuts in cuts.items() for cut in key_cuts)
     point_type = ",".join(f"{name}:bigint" for name in names)
     table = constant([dict(zip(names, point, strict=True)) for point in points], f"array<struct<{point_type}>>")
     key = key_hash(keys)
-    row = F.struct(*(value.cast("long").alias(name) for name, value in zip(names, [key, *order], strict=True)))
-    steps = constant([2**power for power in reversed(range(len(points).bit_length()))], "array<int>")
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(table, passed + step - 1) <= row, passed + step).otherwise(passed)
-
-    return F.when(key.isin(list(cuts)), F.aggregate(steps, F.lit(0), advance)).otherwise(0)
+    point = F.struct(*(value.cast("long").alias(name) for name, value in zip(names, [key, *order], strict=True)))
+    searched = rows.withColumns({"_point": F.when(key.isin(list(cuts)), point), SLICE: F.lit(0)})
+    passed = F.col(SLICE)
+    for power in reversed(range(len(points).bit_length())):
+        further = passed + 2**power
+        is_passed = F.get(table, further - 1) <= F.col("_point")
+        searched = searched.withColumn(SLICE, F.when(is_passed, further).otherwise(passed))
+    return searched.drop("_point")
 
 
 class OrderedRows:
@@ -39,7 +40,7 @@ class OrderedRows:
         cuts = find_cuts(rows, keys, order)
         self._keys = list(keys)
         self._hot_keys = list(cuts)
-        self.rows = rows.withColumn(SLICE, _slice_number(keys, order, cuts) if cuts else F.lit(0))
+        self.rows = _with_slice(rows, keys, order, cuts)
         self.within_slice = Window.partitionBy(*keys, SLICE).orderBy(*order)
 
     def is_sliced(self) -> Column:

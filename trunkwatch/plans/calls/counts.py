@@ -19,7 +19,7 @@ MISSING_ADDRESS = "+0000"
 
 def count_prefixes(job: StreamJob, source: Source, output: Sink, window_seconds: int = WINDOW_SECONDS) -> Report:
     """Count all calls, domestic ones too, per number prefix and window, straight from raw messages."""
-    messages = PAYLOAD.parse(job.read(source, SIP_RAW.schema))
+    messages = PAYLOAD.parse(job.read(source, SIP_RAW.schema, spread=True))
     as_json_text = PAYLOAD.members(["from_address"])["from_address"]
     prefix = phone.prefix(F.coalesce(PAYLOAD.string("from_address"), as_json_text, F.lit(MISSING_ADDRESS)))
     calls = messages.select("arrived_at", prefix.alias("country_prefix"), PAYLOAD.is_object().alias("readable"))
@@ -87,7 +87,8 @@ def merge_window_counts(job: StreamJob, source: Source, table: str) -> Report:
 def window_counts_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that :func:`merge_window_counts` builds from the calls in several batches."""
     table = scratch_output(spark).path
-    merge_window_counts(Replay(spark), CALL_EVENTS.in_batches(spark, data_dir), table)
+    calls = CALL_EVENTS.in_batches(spark, data_dir, ["from_address", "record_ts", "arrived_at"])
+    merge_window_counts(Replay(spark), calls, table)
     return window_count_table(table).read(spark)
 
 

@@ -1,6 +1,6 @@
 """Whether data is flowing, complete and on time. The detector is blind wherever it is not."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trunkwatch.functions import clock
@@ -37,23 +37,24 @@ def topic_throughput_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def call_field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each call field arrives missing, null, empty or filled, per UTC day."""
-    states = ("missing", "json_null", "empty", "filled")
-
-    def state(field: str) -> Column:
-        tests = ~PAYLOAD.has(field), PAYLOAD.kind(field) == "VOID", PAYLOAD.string(field) == "", F.lit(True)
-        return F.coalesce(*(F.when(applies, index) for index, applies in enumerate(tests)))
-
+    # Reading a value as a string is the costly test, and few messages hold an empty one.
+    may_be_empty = F.col("payload").contains('""').alias("may_be_empty")
+    values = F.array(*map(PAYLOAD.value, CALL_FIELDS)).alias("values")
     counts = (
-        PAYLOAD.parse(SIP_RAW.read(spark, data_dir))
+        PAYLOAD.parse(SIP_RAW.read(spark, data_dir, spread=True))
         .where(PAYLOAD.is_object())
-        .select(
-            clock.utc_date("arrived_at").alias("arrival_date"),
-            F.posexplode(F.array(*map(state, CALL_FIELDS))).alias("field", "state"),
-        )
+        .select(clock.utc_date("arrived_at").alias("arrival_date"), may_be_empty, values)
+        .select("arrival_date", "may_be_empty", F.posexplode("values").alias("field", "value"))
         .groupBy("arrival_date", "field")
-        .agg(*(F.count_if(F.col("state") == index).alias(name) for index, name in enumerate(states)))
+        .agg(
+            F.count_if(F.col("value").isNull()).alias("missing"),
+            F.count_if(F.is_variant_null("value")).alias("json_null"),
+            F.count_if(F.col("may_be_empty") & (F.col("value").cast("string") == "")).alias("empty"),
+            F.count("value").alias("present"),
+        )
     )
-    return counts.withColumn("field", F.lit(list(CALL_FIELDS))[F.col("field")])
+    filled = F.col("present") - F.col("json_null") - F.col("empty")
+    return counts.withColumns({"field": F.lit(list(CALL_FIELDS))[F.col("field")], "filled": filled}).drop("present")
 
 
 def _silences(calls: DataFrame) -> DataFrame:

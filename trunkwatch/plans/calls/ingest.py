@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trunkwatch.functions import clock
+from trunkwatch.functions.strict_json import PAYLOAD
 from trunkwatch.operators.call_records import CALL_FIELDS, international, parse_calls
 from trunkwatch.operators.materialize import cached, counted
 from trunkwatch.sources.endpoints import Sink, Source
@@ -17,14 +18,14 @@ def ingest_calls(spark: SparkSession, source: Source, output: Sink, quarantine:
 
     Fails if the two outputs together do not hold as many records as the source.
     """
-    records = source.read(spark, SIP_RAW.schema)
-    readable = F.col("readable")
-    with cached(parse_calls(records).withColumn("payload", F.when(~readable, F.col("payload")))) as parsed:
-        calls, accepted = counted(parsed.where(readable).drop("readable", "payload"), accepted=True)
-        output.write(calls)
-        rejects, quarantined = counted(parsed.where(~readable).select(records.columns), quarantined=True)
-        quarantine.write(rejects)
-        report = {"read": parsed.count(), **accepted.get, **quarantined.get}
+    records = source.read(spark, SIP_RAW.schema, spread=True)
+    calls, accepted = counted(parse_calls(records), read=True, accepted=F.col("readable"))
+    output.write(calls.where("readable").drop("readable", "payload"))
+    # Checking the messages once more costs less than keeping all the parsed ones until now.
+    rejects = PAYLOAD.parse(records).where(~PAYLOAD.is_object()).select(records.columns)
+    rejects, quarantined = counted(rejects, quarantined=True)
+    quarantine.write(rejects)
+    report = {**accepted.get, **quarantined.get}
     if report["accepted"] + report["quarantined"] != report["read"]:
         raise RuntimeError(f"call records went missing or were doubled: {report}")
     return report

@@ -55,7 +55,7 @@ def classify(records: DataFrame) -> DataFrame:
 
 def classify_messages(job: StreamJob, source: Source, output: Sink) -> Report:
     """Label every message of a mixed topic as JSON or plain text."""
-    lines = classify(job.read(source, SIP_RAW.schema))
+    lines = classify(job.read(source, SIP_RAW.schema, spread=True))
     return job.write(job.counting(lines, messages=True, json_messages=F.col("is_json")), output, value="line")
 
 
@@ -92,7 +92,7 @@ def summarise_calls(job: StreamJob, source: Source, output: Sink, failure_log: S
             output.write_batch(lines.where(is_kept).drop("excerpt"), batch_id, value="summary")
             failure_log.write_batch(lines.where(failed).select("record_id", "excerpt"), batch_id)
 
-    summaries = summarise(job.read(source, SIP_RAW.schema))
+    summaries = summarise(job.read(source, SIP_RAW.schema, spread=True))
     return job.for_each_batch(job.counting(summaries, summaries=is_kept, parse_failures=failed), write)
 
 
@@ -124,7 +124,8 @@ def dead_letters(calls: DataFrame, notes: DataFrame) -> DataFrame:
 
 def route_dead_letters(job: StreamJob, calls: Source, notes: Source, output: Sink) -> Report:
     """Send the unusable messages of both topics to one output, and count them per topic and reason."""
-    letters = dead_letters(job.read(calls, SIP_RAW.schema), job.read(notes, NOTE_MESSAGES.schema))
+    raw_calls = job.read(calls, SIP_RAW.schema, spread=True)
+    letters = dead_letters(raw_calls, job.read(notes, NOTE_MESSAGES.schema, spread=True))
     kinds = {
         f"{topic.name}/{reason}": (F.col("topic") == topic.name) & (F.col("reason") == reason)
         for topic in (SIP_RAW, NOTE_MESSAGES)

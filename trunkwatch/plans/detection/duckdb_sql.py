@@ -5,7 +5,6 @@ from trunkwatch.plans.sql_parts import (
     WITH_HIGH_MARK,
     bucket,
     first_replies,
-    foreign,
     json_integer,
     json_text,
     prefix_counts,
@@ -111,7 +110,8 @@ FROM (
     SELECT *, (SELECT coalesce(sum(calls), 0) FROM hours earlier WHERE earlier.country_prefix = this.country_prefix
         AND date_diff('hour', earlier.window_start, this.window_start) IN (24, 48, 72)) AS earlier_calls
     FROM hours this)
-WHERE calls > 10 AND calls > earlier_calls AND window_start >= (SELECT min(window_start) + INTERVAL 72 HOUR FROM hours)"""
+WHERE calls > 10 AND calls > earlier_calls
+    AND window_start >= (SELECT min(window_start) + INTERVAL 72 HOUR FROM hours)"""
 
 ANOMALY_THRESHOLD_SWEEP = " UNION ALL ".join(
     f"""

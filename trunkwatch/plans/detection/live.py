@@ -37,7 +37,7 @@ def detect_call_spikes(
     """
     history = RollingHistory(job, rule, warm_start)
     # Unreadable messages pass through the count as groups of one, so the topic is read and parsed only once.
-    messages = PAYLOAD.parse(job.read(source, SIP_RAW.schema)).select(
+    messages = PAYLOAD.parse(job.read(source, SIP_RAW.schema, spread=True)).select(
         "arrived_at",
         phone.prefix(PAYLOAD.string("from_address")).alias("country_prefix"),
         F.when(~PAYLOAD.is_object(), F.struct("record_id", "payload")).alias("reject"),

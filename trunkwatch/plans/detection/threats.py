@@ -67,7 +67,7 @@ def assess(alerts: DataFrame, analyst: Model) -> DataFrame:
 
 def assess_alert_stream(job: StreamJob, source: Source, analyst: Model, output: Sink) -> Report:
     """Enrich a stream of alerts, such as a detector's output, with a language model's assessment."""
-    assessed = assess(job.read(source, ALERT_FEED.schema), analyst)
+    assessed = assess(job.read(source, ALERT_FEED.schema, spread=True), analyst)
     return job.write(job.counting(assessed, alerts=True, unanswered=F.col("threat_level") == UNKNOWN_LEVEL), output)
 
 
@@ -97,7 +97,7 @@ def alert_threat_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def threat_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts, prefixes, calls and language-model tokens per UTC day and threat level."""
-    assessed = assess(ALERT_FEED.read(spark, data_dir), _recorded_analyst(spark, data_dir))
+    assessed = assess(ALERT_FEED.read(spark, data_dir, spread=True), _recorded_analyst(spark, data_dir))
     return assessed.groupBy(clock.utc_date("window_end").alias("alert_date"), "threat_level").agg(
         F.count("*").alias("alerts"),
         F.count_distinct("country_prefix").alias("prefixes"),

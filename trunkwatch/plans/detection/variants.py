@@ -25,7 +25,8 @@ def volte_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def deviation_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spikes measured by the spread of deviations from the rolling mean, which a steady trend does not widen."""
     scored = spikes.score_deviations(prefix_counts(CALL_EVENTS.read(spark, data_dir)))
-    return scored.where("is_anomaly").select(*_WINDOW, "rolling_average", "deviation", "rolling_deviation", "upper_bound")
+    alerts = scored.where("is_anomaly")
+    return alerts.select(*_WINDOW, "rolling_average", "deviation", "rolling_deviation", "upper_bound")
 
 
 def zero_filled_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,10 +33,12 @@ FROM claims GROUP BY 1"""
 
 CALLER_BURST_SESSIONS_STREAM = f"""
 WITH pauses AS (
-    SELECT *, epoch_us(record_ts) - lag(epoch_us(record_ts)) OVER (PARTITION BY from_address ORDER BY record_ts) AS pause
+    SELECT *,
+        epoch_us(record_ts) - lag(epoch_us(record_ts)) OVER (PARTITION BY from_address ORDER BY record_ts) AS pause
     FROM {_TIMELY} WHERE {foreign("from_address")}),
 sessions AS (
-    SELECT *, count(*) FILTER (pause > 300000000) OVER (PARTITION BY from_address ORDER BY record_ts) AS nth FROM pauses)
+    SELECT *, count(*) FILTER (pause > 300000000) OVER (PARTITION BY from_address ORDER BY record_ts) AS nth
+    FROM pauses)
 SELECT from_address, min(record_ts) AS session_start, max(record_ts) AS session_end, count(*) AS calls
 FROM sessions GROUP BY from_address, nth HAVING calls > 10"""
 

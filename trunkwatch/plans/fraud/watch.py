@@ -1,14 +1,16 @@
 """Streaming watches on single numbers: bursts, returned lure calls and lines that start calling abroad."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trunkwatch.functions import clock, phone
 from trunkwatch.operators.call_records import INBOUND, OUTBOUND
+from trunkwatch.operators.hot_keys import Lookup
 from trunkwatch.operators.materialize import cached
 from trunkwatch.sources.endpoints import Sink, Source
 from trunkwatch.sources.tables import CALL_EVENTS
 from trunkwatch.streaming.job import Replay, Report, StreamJob, scratch_output
+from trunkwatch.streaming.recent import RecentRows
 from trunkwatch.streaming.windows import count_by_arrival
 
 MAX_DELAY_SECONDS = clock.HOUR
@@ -43,44 +45,52 @@ def caller_burst_sessions_stream(spark: SparkSession, data_dir: str) -> DataFram
     return output.read(spark, "from_address string, session_start timestamp, session_end timestamp, calls bigint")
 
 
-def match_callbacks(
-    job: StreamJob, source: Source, output: Sink, within_seconds: int = 30 * clock.MINUTE, salts: int = 4
-) -> Report:
-    """Pair each call from abroad, the lure, with the outgoing calls that return it within ``within_seconds``.
+def _pairs(lures: DataFrame, callbacks: DataFrame, within_seconds: int) -> DataFrame:
+    """The period of time is part of the join key, so a call is compared only with those close to it."""
+    numbers = ["foreign_address", "home_address"]
 
-    The join key includes the period of time, so a call is compared only with those close to it, and
-    a salt, which spreads a flood of lures between two numbers. Calls over an hour late are left out.
-    """
-    calls = job.read(source, CALL_EVENTS.schema)
-
-    def side(name: str, direction: str, foreign: str, home: str) -> DataFrame:
-        selected = calls.where((F.col("direction") == direction) & phone.is_foreign(foreign)).select(
-            F.col("record_id").alias(f"{name}_id"),
-            F.col(foreign).alias("foreign_address"),
-            F.col(home).alias("home_address"),
-            "record_ts",
-            "arrived_at",
-        )
-        timely = job.with_record_time_watermark(selected, MAX_DELAY_SECONDS)
-        return timely.withColumnRenamed("record_ts", f"{name}_ts").drop("arrived_at")
+    def side(calls: DataFrame, name: str, period: Column) -> DataFrame:
+        return calls.select(*numbers, period.alias("period"), F.struct("record_id", "record_ts", "is_new").alias(name))
 
-    lures = side("lure", INBOUND, "from_address", "to_address").withColumns(
-        {"period": clock.window_number("lure_ts", within_seconds), "salt": F.pmod(F.hash("lure_id"), F.lit(salts))}
-    )
-    period = clock.window_number("callback_ts", within_seconds)
-    callbacks = (
-        side("callback", OUTBOUND, "to_address", "from_address")
-        .withColumn("period", F.explode(F.array(period - 1, period)))
-        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    period = clock.window_number("record_ts", within_seconds)
+    returned = Lookup(side(callbacks, "callback", F.explode(F.array(period - 1, period))), [*numbers, "period"])
+    delay = clock.micros_between("lure.record_ts", "callback.record_ts")
+    return (
+        returned.join(side(lures, "lure", period), spread_by="lure.record_id")
+        .where(delay.between(1, within_seconds * clock.MICROS) & (F.col("lure.is_new") | F.col("callback.is_new")))
+        .select(
+            F.col("lure.record_id").alias("lure_id"),
+            F.col("callback.record_id").alias("callback_id"),
+            *numbers,
+            clock.floor_div(delay, 1000).alias("delay_ms"),
+        )
     )
-    lure_ts, callback_ts = F.col("lure_ts"), F.col("callback_ts")
-    pairs = (
-        lures.join(callbacks, ["foreign_address", "home_address", "period", "salt"])
-        .where((callback_ts > lure_ts) & (callback_ts <= lure_ts + F.expr(f"INTERVAL {within_seconds} SECONDS")))
-        .withColumn("delay_ms", clock.millis_between(lure_ts, callback_ts))
-        .select("lure_id", "callback_id", "foreign_address", "home_address", "delay_ms")
+
+
+def match_callbacks(job: StreamJob, source: Source, output: Sink, within_seconds: int = 30 * clock.MINUTE) -> Report:
+    """Pair each call from abroad, the lure, with the outgoing calls that return it within ``within_seconds``.
+
+    A pair is written when the later of its two records arrives. Calls over an hour late are left out.
+    """
+    recent = RecentRows(job, "calls", clock.plus_seconds("record_ts", within_seconds + MAX_DELAY_SECONDS))
+    is_lure, caller, callee = F.col("direction") == INBOUND, F.col("from_address"), F.col("to_address")
+    is_timely = F.col("arrived_at") <= clock.plus_seconds("record_ts", MAX_DELAY_SECONDS)
+    calls = (
+        job.read(source, CALL_EVENTS.schema)
+        .where(F.col("direction").isin(INBOUND, OUTBOUND) & is_timely)
+        .withColumn("foreign_address", F.when(is_lure, caller).otherwise(callee))
+        .withColumn("home_address", F.when(is_lure, callee).otherwise(caller))
+        .where(phone.is_foreign("foreign_address") & F.col("home_address").isNotNull())
+        .select("record_id", "record_ts", "arrived_at", "direction", "foreign_address", "home_address")
     )
-    return job.write(job.counting(pairs, callbacks=True), output)
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as new:
+            earlier = recent.advance(new, batch_id).withColumn("is_new", F.lit(False))
+            known = new.withColumn("is_new", F.lit(True)).unionByName(earlier)
+            output.write_batch(_pairs(known.where(is_lure), known.where(~is_lure), within_seconds), batch_id)
+
+    return job.for_each_batch(job.counting(calls, lures=is_lure, outgoing=~is_lure), match)
 
 
 def callback_matches_stream(spark: SparkSession, data_dir: str) -> DataFrame:

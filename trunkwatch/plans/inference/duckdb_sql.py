@@ -46,7 +46,8 @@ MODEL_RELAY_JOB = f"""
 SELECT record_id, status IS NULL AS failed, CASE WHEN NOT failed THEN coalesce(body, '') END AS response,
     CASE WHEN reply_id IS NULL THEN 'no reply' WHEN failed THEN coalesce(error_text, 'null') END AS error,
     coalesce(response, json_object('error', error, 'input', payload)::VARCHAR) AS output
-FROM note_messages LEFT JOIN {first_replies("model_replies", "record_id")} USING (record_id) WHERE payload IS NOT NULL"""
+FROM note_messages LEFT JOIN {first_replies("model_replies", "record_id")} USING (record_id)
+WHERE payload IS NOT NULL"""
 
 NOTE_PUBLISH_TO_INFERENCE_CHAIN = f"""
 SELECT file_name, count(*) FILTER (line_no <> 1) AS lines, count(published.line_id) AS published,
@@ -92,7 +93,8 @@ INFERENCE_PEAK_IN_FLIGHT = f"""
 WITH requests AS (SELECT *, epoch_us(sent_at) AS begins, begins + elapsed_ms * 1000 AS ends FROM model_replies),
 loads AS (
     SELECT this.reply_id, this.sent_at, count(other.reply_id) AS in_flight
-    FROM requests this LEFT JOIN requests other ON other.begins <= this.begins AND this.begins < other.ends GROUP BY 1, 2)
+    FROM requests this LEFT JOIN requests other ON other.begins <= this.begins AND this.begins < other.ends
+    GROUP BY 1, 2)
 SELECT {bucket("sent_at", 60)} AS hour_start, count(*) AS requests, max(in_flight) AS peak_in_flight,
     first(sent_at ORDER BY in_flight DESC, sent_at) AS peak_at, peak_in_flight > 200 AS over_capacity
 FROM loads GROUP BY 1"""

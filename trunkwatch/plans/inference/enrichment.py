@@ -94,7 +94,7 @@ def enrich_notes(
             job.tally(results, requests=F.count("*"), answered=F.count_if(answered), inference_ms=answer_time)
         job.report["mean_inference_ms"] = job.report["inference_ms"] // max(job.report["answered"], 1)
 
-    messages = parse_notes(job.read(source, NOTE_MESSAGES.schema)).select(
+    messages = parse_notes(job.read(source, NOTE_MESSAGES.schema, spread=True)).select(
         "record_id",
         "topic_partition",
         "readable",
@@ -116,7 +116,7 @@ def note_inference_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_note_folder(job: StreamJob, source: Source, model: Model, output: Sink) -> Report:
     """Tag every line of the CSV files that land in a folder, by keywords wherever the model fails."""
-    notes = note_csv.read_lines_by_position(job.read(source, NOTE_CSV_LINES.schema))
+    notes = note_csv.read_lines_by_position(job.read(source, NOTE_CSV_LINES.schema, spread=True))
     lists = (
         F.when(F.col("answered"), F.col(name)).otherwise(entities.keyword_list(F.col("text"), label)).alias(name)
         for label, name in LIST_COLUMNS.items()
@@ -145,7 +145,7 @@ def note_folder_inference_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def relay_messages(job: StreamJob, source: Source, model: Model, output: Sink) -> Report:
     """Send each message to the model unparsed and pass on its answer, or an error record if none comes."""
-    records = job.read(source, NOTE_MESSAGES.schema).where(F.col("payload").isNotNull())
+    records = job.read(source, NOTE_MESSAGES.schema, spread=True).where(F.col("payload").isNotNull())
     reply, failed = F.col("reply"), F.col("reply.status").isNull()
     error = F.when(reply.isNull(), "no reply").when(failed, F.coalesce(reply["error_text"], F.lit("null")))
     response = F.when(~failed, F.coalesce(reply["body"], F.lit("")))

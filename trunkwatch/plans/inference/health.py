@@ -18,7 +18,7 @@ _PROGRESS_EVERY = 100
 
 
 def _judged_replies(spark: SparkSession, data_dir: str) -> DataFrame:
-    return MESSAGE_LIMITS.parse_good_answers(as_replies(MODEL_REPLIES.read(spark, data_dir)))
+    return MESSAGE_LIMITS.parse_good_answers(as_replies(MODEL_REPLIES.read(spark, data_dir, spread=True)))
 
 
 def inference_health_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def _message_origins(messages: DataFrame) -> DataFrame:
 
 def inference_running_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, last and end-to-end time at every hundredth good reply of a topic partition, and at its last."""
-    origins = Lookup(_message_origins(NOTE_MESSAGES.read(spark, data_dir)), ["record_id"])
+    origins = Lookup(_message_origins(NOTE_MESSAGES.read(spark, data_dir, spread=True)), ["record_id"])
     replies = _judged_replies(spark, data_dir).where(F.col("record_id").isNotNull() & ANSWER.is_valid())
     finished = clock.plus_millis("sent_at", F.col("elapsed_ms"))
     good = materialize(

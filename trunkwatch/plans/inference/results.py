@@ -1,11 +1,14 @@
 """What the entity model answered, and which messages it left without an answer."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trunkwatch.functions import clock
 from trunkwatch.functions.entities import LABELS
-from trunkwatch.operators.materialize import counted
+from trunkwatch.operators.hot_keys import Lookup
+from trunkwatch.operators.materialize import cached, counted
 from trunkwatch.operators.models import ANSWER, HTTP_OK, MESSAGE_LIMITS, as_replies
 from trunkwatch.sources.endpoints import Sink, Source
 from trunkwatch.sources.tables import MODEL_REPLIES, NOTE_MESSAGES
@@ -17,7 +20,7 @@ _IDS_PER_STRIPE = 2**20
 
 def store_reply_entities(spark: SparkSession, source: Source, output: Sink) -> Report:
     """Flatten the model's successful answers into one row per entity, for analysts."""
-    replies = as_replies(source.read(spark, MODEL_REPLIES.schema).where(F.col("status") == HTTP_OK))
+    replies = as_replies(source.read(spark, MODEL_REPLIES.schema, spread=True).where(F.col("status") == HTTP_OK))
     ids = ["reply_id", "record_id", "line_id"]
     flat = (
         ANSWER.parse(replies)
@@ -78,44 +81,45 @@ def inference_result_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_result_table(table).read(spark).drop("sent_at")
 
 
+def _unanswered(messages: DataFrame, replies: DataFrame, deadline_seconds: int) -> DataFrame:
+    """The messages for which no reply with status 200 finished in time, with the number of others that did."""
+    due = Lookup(messages.select("record_id", "topic_partition", "arrived_at"), ["record_id"])
+    in_time = due.join(replies.select("record_id", "reply_id", "status", "finished_at"), spread_by="reply_id").where(
+        F.col("finished_at").between(F.col("arrived_at"), clock.plus_seconds("arrived_at", deadline_seconds))
+    )
+    outcomes = in_time.groupBy("record_id").agg(
+        F.count("*").alias("failed_in_time"), F.count_if(F.col("status") == HTTP_OK).alias("successes")
+    )
+    judged = due.table.join(outcomes, "record_id", "left").fillna({"failed_in_time": 0, "successes": 0})
+    return judged.where(F.col("successes") == 0).drop("successes")
+
+
 def report_reply_timeouts(
-    job: StreamJob,
-    messages: Source,
-    replies: Source,
-    output: Sink,
-    deadline_seconds: int = 10,
-    longest_request_seconds: int = 10 * clock.MINUTE,
+    job: StreamJob, messages: Source, replies: Source, output: Sink, deadline_seconds: int = 10
 ) -> Report:
     """Report the messages without a successful reply within ``deadline_seconds`` of their arrival.
 
-    A message is judged once both streams are past its deadline, so either may run ahead. Replies
-    may be logged in the order of sending, as long as none takes over ``longest_request_seconds``.
+    A message is judged once both streams are past its deadline, so either may run ahead. Until
+    then it waits in the checkpoint, together with the replies that could be its own.
     """
-    message = ["record_id", "topic_partition", "arrived_at"]
-    arrivals = job.with_watermark(job.read(messages, NOTE_MESSAGES.schema).select(message), "arrived_at")
     finish = clock.plus_millis("sent_at", F.col("elapsed_ms")).alias("finished_at")
-    attempts = job.read(replies, MODEL_REPLIES.schema).select(F.col("record_id").alias("reply_to"), "status", finish)
-    # A storm of retries for one message is thinned to a row per instant, then spread by the period in the key.
-    finishes = (
-        job.with_watermark(attempts.where(F.col("reply_to").isNotNull()), "finished_at", longest_request_seconds)
-        .groupBy("reply_to", "finished_at")
-        .agg(F.count("*").alias("replies"), F.count_if(F.col("status") == HTTP_OK).alias("successes"))
-    )
-    arrived_at, period = F.col("arrived_at"), clock.window_number("arrived_at", deadline_seconds)
-    in_time = (
-        (F.col("record_id") == F.col("reply_to"))
-        & (F.col("period") == clock.window_number("finished_at", deadline_seconds))
-        & F.col("finished_at").between(arrived_at, arrived_at + F.expr(f"INTERVAL {deadline_seconds} SECONDS"))
-    )
-    unanswered = (
-        arrivals.withColumn("period", F.explode(F.array(period, period + 1)))
-        .join(finishes, in_time, "left")
-        .select(*message, "replies", "successes")
-        .groupBy(message)
-        .agg(F.zeroifnull(F.sum("replies")).alias("failed_in_time"), F.zeroifnull(F.sum("successes")).alias("good"))
-        .where(F.col("good") == 0)
-    )
-    return job.write(job.counting(unanswered.drop("good"), timeouts=True), output)
+    arrivals = job.read(messages, NOTE_MESSAGES.schema).select("record_id", "topic_partition", "arrived_at")
+    attempts = job.read(replies, MODEL_REPLIES.schema).select("record_id", "reply_id", "status", "sent_at", finish)
+    events = arrivals.unionByName(attempts.dropna(subset="record_id"), allowMissingColumns=True)
+    events = job.counting(events, messages=F.col("reply_id").isNull(), replies=F.col("reply_id").isNotNull())
+    waiting = job.state("waiting", events.schema.toDDL())
+
+    def judge(batch: DataFrame, batch_id: int) -> None:
+        arrived, sent, finished = map(F.unix_seconds, ("arrived_at", "sent_at", "finished_at"))
+        with cached(batch.unionByName(waiting.read(before=batch_id))) as known:
+            progress = known.agg(F.max(arrived), F.max(sent) - deadline_seconds).first()
+            settled = -math.inf if None in tuple(progress) else min(progress) - job.max_disorder_seconds
+            waiting.commit(batch_id, known.where(F.greatest(arrived, sent, finished) >= settled))
+            due, answers = known.where(arrived < settled), known.where(finished.isNotNull())
+            output.write_batch(_unanswered(due, answers, deadline_seconds), batch_id)
+
+    end = job.end_of_input("arrived_at").withColumn("sent_at", F.col("arrived_at"))
+    return job.for_each_batch(events.unionByName(end, allowMissingColumns=True), judge)
 
 
 def note_reply_timeouts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

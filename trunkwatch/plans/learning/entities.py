@@ -40,7 +40,7 @@ def train_entity_tagger(spark: SparkSession, notes: Source, spans: Source, model
         output.write(predicted)
         expected = known.where(held_out & F.col("span_label").isin(*LABELS)).withColumnRenamed("span_label", "label")
         tested = archive.where(is_tagged & held_out)
-        return span_quality(predicted.join(tested, "note_id", "semi"), expected.distinct().join(tested, "note_id", "semi"))
+        return span_quality(*(rows.join(tested, "note_id", "semi") for rows in (predicted, expected.distinct())))
 
 
 def entity_tagger_training(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,6 +66,6 @@ def apply_neural_model(
     spread = texts.repartition(parallelism(spark), "note_id")
     tagged = neural_tagger.with_spans(spread, F.col("note_text"), model_path, window_tokens)
     lists = (entities.span_list(F.col("spans"), label).alias(name) for label, name in LIST_COLUMNS.items())
-    responses, written = counted(tagged.select("note_id", *lists).withColumn("response", entities.response()), notes=True)
-    output.write(responses, value="response")
+    listed, written = counted(tagged.select("note_id", *lists), notes=True)
+    output.write(listed.withColumn("response", entities.response()), value="response")
     return written.get

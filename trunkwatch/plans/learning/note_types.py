@@ -48,7 +48,7 @@ def train_note_classifier(spark: SparkSession, notes: Source, model_path: str, o
 
     Without a typed note to learn from, there is no model and the output is empty.
     """
-    archive = notes.read(spark, CARE_NOTES.schema).where(has_content(F.col("note_text")))
+    archive = notes.read(spark, CARE_NOTES.schema, spread=True).where(has_content(F.col("note_text")))
     texts = archive.select("note_id", "note_text", known_type().alias("known_type"))
     is_typed = F.col("known_type").isNotNull()
     is_example = is_typed & ~is_held_out("note_id")

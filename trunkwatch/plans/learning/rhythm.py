@@ -11,7 +11,7 @@ from trunkwatch.sources.tables import CALL_EVENTS
 
 _HOURS = list(range(24))
 _HISTORY_DAYS = 28
-# An hour borrows up to this share of its rate from the hours beside it; half as much once they have seen this many calls.
+# An hour borrows up to this share of its rate from the hours beside it, and half as much at this many calls.
 _NEIGHBOUR_SHARE, _NEIGHBOUR_CALLS = 0.6, 100
 # How many calls it takes to half believe that a prefix's weekends differ from its working days.
 _DAY_KIND_CALLS = 30
@@ -81,7 +81,9 @@ def prefix_hourly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         that_day = counts.where(F.col("day") == day).select("country_prefix", "hour", F.col("calls").alias(name))
         trial = trial.join(that_day, ["country_prefix", "hour"], "left").fillna({name: 0})
     hour_start = F.timestamp_seconds(F.col("hour").cast("long") * clock.HOUR + last_day * clock.DAY)
-    return trial.select("country_prefix", hour_start.alias("hour_start"), "actual_calls", "naive_calls", "forecast_calls")
+    return trial.select(
+        "country_prefix", hour_start.alias("hour_start"), "actual_calls", "naive_calls", "forecast_calls"
+    )
 
 
 def daily_profiles(calls: DataFrame) -> DataFrame:
@@ -91,7 +93,7 @@ def daily_profiles(calls: DataFrame) -> DataFrame:
         F.sum("count").alias("calls"), F.map_from_entries(F.collect_list(F.struct("hour", "count"))).alias("by_hour")
     )
     shares = F.transform(F.lit(_HOURS), lambda hour: F.coalesce(F.col("by_hour")[hour], F.lit(0)) / F.col("calls"))
-    return prefixes.where(F.col("calls") >= _MIN_PROFILE_CALLS).select("country_prefix", "calls", shares.alias("vector"))
+    return prefixes.where(F.col("calls") >= _MIN_PROFILE_CALLS).withColumn("vector", shares).drop("by_hour")
 
 
 def prefix_rhythm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

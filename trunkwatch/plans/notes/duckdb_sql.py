@@ -59,7 +59,8 @@ FROM care_notes"""
 KEYWORD_MODEL_AGREEMENT = " UNION ALL ".join(
     f"""
     SELECT '{label}' AS label, count(*) FILTER (by_rule AND by_model) AS both_found,
-        count(*) FILTER (by_rule AND NOT by_model) AS rule_only, count(*) FILTER (by_model AND NOT by_rule) AS model_only,
+        count(*) FILTER (by_rule AND NOT by_model) AS rule_only,
+        count(*) FILTER (by_model AND NOT by_rule) AS model_only,
         count(*) FILTER (NOT by_rule AND NOT by_model) AS neither,
         both_found / nullif(both_found + rule_only, 0) AS rule_precision,
         both_found / nullif(both_found + model_only, 0) AS rule_recall

@@ -44,7 +44,7 @@ def publish_legacy_notes(
 
     Nothing is shuffled between a file and the output, so an account's notes keep their order.
     """
-    exports = note_csv.read_files(source.read(spark, NOTE_EXPORT_FILES.schema), encoding)
+    exports = note_csv.read_files(source.read(spark, NOTE_EXPORT_FILES.schema, spread=True), encoding)
     missing = note_csv.missing_columns()
     lacking = exports.where(F.size(missing) > 0).select("file_name", missing.alias("missing_columns"))
     lacking, warned = counted(lacking, files_missing_columns=True)
@@ -74,7 +74,7 @@ def note_export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     def is_bad_date(text: Column) -> Column:
         return (text != "") & clock.parse_utc(text).isNull()
 
-    return note_csv.read_files(NOTE_EXPORT_FILES.read(spark, data_dir)).select(
+    return note_csv.read_files(NOTE_EXPORT_FILES.read(spark, data_dir, spread=True)).select(
         "file_id",
         F.is_valid_utf8(F.col("file_content").cast("string")).alias("valid_utf8"),
         note_csv.missing_columns().alias("missing_columns"),

@@ -14,7 +14,7 @@ from trunkwatch.streaming.sampling import EveryNth
 
 def ingest_notes(spark: SparkSession, source: Source, output: Sink) -> Report:
     """Parse note messages, with their metadata, into a typed table, and count those that are no notes."""
-    records = parse_notes(source.read(spark, NOTE_MESSAGES.schema))
+    records = parse_notes(source.read(spark, NOTE_MESSAGES.schema, spread=True))
     records, seen = counted(records, read=True, skipped=~F.col("readable"))
     metadata = ("source", "row_index", "generation_time")
     output.write(records.where("readable").select("record_id", *NOTE_KEYS, "event_ms", *metadata))
@@ -40,7 +40,7 @@ def sample_notes(job: StreamJob, source: Source, output: Sink, every: int = 10)
         with cached(batch) as notes:
             output.write_batch(sampler.sample(notes, batch_id), batch_id)
 
-    readable = parse_notes(job.read(source, NOTE_MESSAGES.schema)).where("readable")
+    readable = parse_notes(job.read(source, NOTE_MESSAGES.schema, spread=True)).where("readable")
     previews = readable.select("record_id", "topic_partition", "can", preview(F.col("text")).alias("preview"))
     return job.for_each_batch(job.counting(previews, notes=True), write)
 
@@ -54,7 +54,7 @@ def note_every_tenth_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def note_replay_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per distinct note, although looping producers publish each many times, with its first copy's id."""
-    notes = parse_notes(NOTE_MESSAGES.read(spark, data_dir)).where("readable")
+    notes = parse_notes(NOTE_MESSAGES.read(spark, data_dir, spread=True)).where("readable")
     distinct = notes.groupBy(*NOTE_KEYS).agg(
         F.min(F.struct("arrived_at", "record_id")).alias("first"),
         F.count("*").alias("copies"),

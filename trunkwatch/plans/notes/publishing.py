@@ -24,7 +24,7 @@ def _messages(lines: DataFrame, headers: Lookup) -> DataFrame:
 
 def publish_notes(spark: SparkSession, source: Source, output: Sink, bad_files: Sink) -> Report:
     """Publish every line with an account and a text, and list the files whose header lacks either."""
-    lines = source.read(spark, NOTE_CSV_LINES.schema)
+    lines = source.read(spark, NOTE_CSV_LINES.schema, spread=True)
     headers = note_csv.line_headers(lines)
     missing = note_csv.missing_columns(("can", "text"))
     lacking = headers.table.where(F.size(missing) > 0).select("file_name", missing.alias("missing_columns"))
@@ -62,12 +62,12 @@ def publish_note_stream(job: StreamJob, source: Source, topic: Sink) -> Report:
             )
             topic.write_batch(records, batch_id, value="payload")
 
-    return job.for_each_batch(job.counting(job.read(source, NOTE_CSV_LINES.schema), lines=True), publish)
+    return job.for_each_batch(job.counting(job.read(source, NOTE_CSV_LINES.schema, spread=True), lines=True), publish)
 
 
 def quarantine_rejected_lines(spark: SparkSession, source: Source, quarantine: Sink) -> Report:
     """Write every line that publishing skips, unchanged and with the reason, so that exports can be repaired."""
-    lines = source.read(spark, NOTE_CSV_LINES.schema)
+    lines = source.read(spark, NOTE_CSV_LINES.schema, spread=True)
     judged = note_csv.read_lines_by_header(lines, note_csv.line_headers(lines))
     rejected, written = counted(judged.select(*lines.columns, "reason").dropna(subset="reason"), rejected=True)
     quarantine.write(rejected, value="line_text")

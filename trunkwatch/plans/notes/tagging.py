@@ -30,7 +30,7 @@ def entity_lists(notes: DataFrame, spans: DataFrame) -> DataFrame:
 
 def group_entities(spark: SparkSession, notes: Source, spans: Source, output: Sink, rejected: Sink) -> Report:
     """Write the entity model's JSON response for every note in bulk, and set blank notes aside."""
-    archive = notes.read(spark, CARE_NOTES.schema)
+    archive = notes.read(spark, CARE_NOTES.schema, spread=True)
     has_text = has_content(F.col("note_text"))
     blank, refused = counted(archive.where(~has_text), rejected=True)
     rejected.write(blank)
@@ -57,7 +57,8 @@ def note_keyword_entities(spark: SparkSession, data_dir: str) -> DataFrame:
 def keyword_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall of the keyword fallback per label, taking the tagged spans as the truth."""
     by_rule = CARE_NOTES.read(spark, data_dir).select(
-        "note_id", *(entities.keyword_found(F.col("note_text"), label).alias(f"rule_{label}") for label in KEYWORD_RULES)
+        "note_id",
+        *(entities.keyword_found(F.col("note_text"), label).alias(f"rule_{label}") for label in KEYWORD_RULES),
     )
     by_model = (
         ENTITY_SPANS.read(spark, data_dir)

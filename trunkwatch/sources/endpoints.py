@@ -15,16 +15,24 @@ from trunkwatch.sources import files
 
 START_POSITIONS = ("earliest", "latest")
 
+# From this many bytes per core on, a scan has enough splits of its own and is not shuffled to spread it.
+_AMPLE_BYTES_PER_CORE = 16 * 2**20
+_JSON_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+
 
 class Source(Protocol):
-    """Rows of a known schema, to be read at once or as a stream."""
+    """Rows of a known schema, to be read at once or as a stream.
+
+    A job asks for ``spread`` if its rows are far costlier to process than to read, as parsed text is.
+    The source then sees to it that every core gets a share, however few files or partitions it has.
+    """
 
     max_per_batch: int | None
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+    def read(self, spark: SparkSession, schema: str, spread: bool = False) -> DataFrame:
         """All rows that are there now."""
 
-    def stream(self, spark: SparkSession, schema: str, checkpoint: str) -> DataFrame:
+    def stream(self, spark: SparkSession, schema: str, checkpoint: str, spread: bool = False) -> DataFrame:
         """The rows as they arrive, for the job that keeps its progress in ``checkpoint``."""
 
 
@@ -49,13 +57,13 @@ def require_one_of(name: str, value: str, allowed: tuple[str, ...]) -> None:
 
 def as_message(value: str | None) -> Column:
     """The one string that stands for a row: the named column, or else the whole row as JSON."""
-    whole_row = F.to_json(F.struct("*"), {"ignoreNullFields": "false", "timeZone": "UTC"})
+    whole_row = F.to_json(F.struct("*"), _JSON_OPTIONS)
     return (F.col(value) if value else whole_row).alias("value")
 
 
 @dataclass(frozen=True)
 class Folder:
-    """A folder of files. Every row is written exactly once, and nothing is ever overwritten.
+    """A folder of files, or a single file to read. Every row is written exactly once, and nothing is ever overwritten.
 
     ``start="latest"`` skips the files that were there when the job first ran. ``max_per_batch``
     limits the files per micro-batch. The format ``text`` is for output only.
@@ -70,31 +78,39 @@ class Folder:
         require_one_of("format", self.format, ("parquet", "orc", "json", "text"))
         require_one_of("start", self.start, START_POSITIONS)
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        return spark.read.schema(schema).format(self.format).load(self.path).drop("batch")
+    def read(self, spark: SparkSession, schema: str, spread: bool = False) -> DataFrame:
+        rows = spark.read.schema(schema).format(self.format).load(self.path).drop("batch")
+        return self._spread(rows) if spread else rows
 
-    def stream(self, spark: SparkSession, schema: str, checkpoint: str) -> DataFrame:
+    def stream(self, spark: SparkSession, schema: str, checkpoint: str, spread: bool = False) -> DataFrame:
         # Naming the batch column lets a job start before the one that feeds it has written anything.
         reader = spark.readStream.schema(f"{schema}, batch bigint").format(self.format)
         if self.max_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_per_batch)
-        rows = reader.load(self.path)
+        parent, slash, name = self.path.rpartition("/")
+        # Spark streams a single file only if a pattern selects it.
+        rows = reader.load(f"{parent}{slash}{{{name}}}" if files.is_file(spark, self.path) else self.path)
         if self.start == "latest":
             first_run = f"{checkpoint}/first_run"
             files.write_once(spark, first_run, b"")
             since = F.timestamp_millis(F.lit(files.modified_ms(spark, first_run)))
             rows = rows.where(F.col("_metadata.file_modification_time") > since)
-        return rows.drop("batch")
+        return self._spread(rows.drop("batch")) if spread else rows.drop("batch")
 
     def write(self, rows: DataFrame, value: str | None = None, key: str | None = None) -> None:
-        self._shape(rows, value).write.format(self.format).save(self.path)
+        self._shape(rows, value).write.format(self.format).options(**_JSON_OPTIONS).save(self.path)
 
     def write_batch(self, rows: DataFrame, batch_id: int, value: str | None = None) -> None:
-        writer = self._shape(rows, value).write.format(self.format)
+        writer = self._shape(rows, value).write.format(self.format).options(**_JSON_OPTIONS)
         files.FolderWriter(rows.sparkSession, self.path).write_once(f"batch={batch_id}", writer)
 
     def stream_writer(self, rows: DataFrame, value: str | None = None) -> DataStreamWriter:
-        return self._shape(rows, value).writeStream.format(self.format).option("path", self.path)
+        return self._shape(rows, value).writeStream.format(self.format).options(path=self.path, **_JSON_OPTIONS)
+
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        is_ample = files.size(rows.sparkSession, self.path) >= cores * _AMPLE_BYTES_PER_CORE
+        return rows if is_ample else rows.repartition(cores, rows.columns[0])
 
     def _shape(self, rows: DataFrame, value: str | None) -> DataFrame:
         return rows.select(as_message(value)) if self.format == "text" else rows

@@ -17,23 +17,24 @@ class ExportFolder:
     """A source of ``note_export_files`` or ``note_csv_lines`` rows, whichever the job asks for.
 
     Headers and line numbers belong to a file, so each file is read in one piece and must be smaller
-    than 2 GB. Its lines are then spread over the cluster. Ids are hashes of path and line number.
+    than 2 GB. Ids are hashes of path and line number.
     """
 
     path: str
     max_per_batch: int | None = None
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        return _in_layout(spark.read.format("binaryFile").load(self.path), schema)
+    def read(self, spark: SparkSession, schema: str, spread: bool = False) -> DataFrame:
+        return _in_layout(spark.read.format("binaryFile").load(self.path), schema, spread)
 
-    def stream(self, spark: SparkSession, schema: str, checkpoint: str) -> DataFrame:
-        reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
+    def stream(self, spark: SparkSession, schema: str, checkpoint: str, spread: bool = False) -> DataFrame:
+        # An export that is copied in may keep an old date, and Spark would skip it after a week by default.
+        reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("maxFileAge", "36500d")
         if self.max_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_per_batch)
-        return _in_layout(reader.load(self.path), schema)
+        return _in_layout(reader.load(self.path), schema, spread)
 
 
-def _in_layout(exports: DataFrame, schema: str) -> DataFrame:
+def _in_layout(exports: DataFrame, schema: str, spread: bool) -> DataFrame:
     if schema == NOTE_EXPORT_FILES.schema:
         return exports.select(
             F.xxhash64("path").alias("file_id"),
@@ -46,10 +47,11 @@ def _in_layout(exports: DataFrame, schema: str) -> DataFrame:
     text = csv_text.decode(F.col("content"), "utf-8")
     lines = F.regexp_extract_all(text, F.lit(r"(?!\z)([^\r\n]*+)(?:\r\n|\r|\n)?"), 1)
     numbered = exports.select("path", "modificationTime", F.posexplode(lines).alias("index", "line_text"))
-    return numbered.select(
+    rows = numbered.select(
         F.xxhash64("path", "index").alias("line_id"),
         F.col("path").alias("file_name"),
         F.col("modificationTime").alias("landed_at"),
         (F.col("index") + 1).cast("long").alias("line_no"),
         "line_text",
-    ).repartition(parallelism(exports.sparkSession), "line_id")
+    )
+    return rows.repartition(parallelism(rows.sparkSession), "line_id") if spread else rows

@@ -20,12 +20,24 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at the path."""
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern."""
     system, location = _locate(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
+def size(spark: SparkSession, pattern: str) -> int:
+    """The bytes in the files and folders that match a pattern."""
+    system, location = _locate(spark, pattern)
+    return sum(system.getContentSummary(status.getPath()).getLength() for status in system.globStatus(location) or ())
+
+
 def modified_ms(spark: SparkSession, path: str) -> int:
     """When the file was last changed, by the file system's clock, in epoch milliseconds."""
     system, location = _locate(spark, path)
@@ -81,7 +93,7 @@ class FolderWriter:
     def __init__(self, spark: SparkSession, parent: str) -> None:
         self._spark = spark
         self._parent = parent
-        self._written: set[str] = set()
+        self._written: dict[str, Any] = {}
 
     def write_once(self, name: str, writer: DataFrameWriter, with_subfolders: tuple[str, ...] = ()) -> None:
         """Save the rows as the subfolder ``name``, unless an earlier attempt already did.
@@ -98,12 +110,9 @@ class FolderWriter:
             make_folder(self._spark, f"{staging}/{subfolder}")
         if system.exists(target) or not system.rename(_locate(self._spark, staging)[1], target):
             raise OSError(f"could not commit {self._parent}/{name}; is another job writing there?")
-        self._written.add(name)
+        self._written[name] = target
 
-    def discard_if_own(self, name: str, part: str = "") -> None:
-        """Remove the subfolder ``name``, or one part of it, provided that this very writer created it."""
+    def discard_if_own(self, name: str) -> None:
+        """Remove the subfolder ``name``, provided that this very writer created it."""
         if name in self._written:
-            system, location = _locate(self._spark, f"{self._parent}/{name}/{part}")
-            system.delete(location, True)
-            if not part:
-                self._written.remove(name)
+            _locate(self._spark, self._parent)[0].delete(self._written.pop(name), True)

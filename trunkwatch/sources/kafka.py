@@ -13,6 +13,8 @@ from trunkwatch.operators.call_records import parse_calls
 from trunkwatch.sources.endpoints import START_POSITIONS, as_message, require_one_of
 from trunkwatch.sources.tables import ALERT_FEED, CALL_EVENTS, NOTE_MESSAGES, SIP_RAW
 
+_MAX_RECORDS_PER_TASK = 500_000
+
 
 def _decode(records: DataFrame, schema: str) -> DataFrame:
     """Raw records with the columns of ``schema``. Where those come from the payload, unreadable ones are skipped."""
@@ -45,13 +47,14 @@ class KafkaTopic:
         require_one_of("start", self.start, START_POSITIONS)
         require_one_of("arrival", self.arrival, ("broker", "clock"))
 
-    def reader_options(self) -> dict[str, str]:
+    def reader_options(self, min_tasks: int = 1) -> dict[str, str]:
         """The connector options for reading. A busy partition is split over several tasks."""
         options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
             "startingOffsets": self.start,
-            "maxRecordsPerPartition": "500000",
+            "minPartitions": str(min_tasks),
+            "maxRecordsPerPartition": str(_MAX_RECORDS_PER_TASK),
         }
         if self.max_per_batch:
             options["maxOffsetsPerTrigger"] = str(self.max_per_batch)
@@ -88,11 +91,13 @@ class KafkaTopic:
         """Rows as the ``key`` and ``value`` that the connector sends, in UTF-8."""
         return rows.select((F.col(key) if key else F.lit(None)).cast("string").alias("key"), as_message(value))
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        return self.to_rows(spark.read.format("kafka").options(**self.reader_options()).load(), schema)
+    def read(self, spark: SparkSession, schema: str, spread: bool = False) -> DataFrame:
+        options = self.reader_options(spark.sparkContext.defaultParallelism if spread else 1)
+        return self.to_rows(spark.read.format("kafka").options(**options).load(), schema)
 
-    def stream(self, spark: SparkSession, schema: str, checkpoint: str) -> DataFrame:
-        return self.to_rows(spark.readStream.format("kafka").options(**self.reader_options()).load(), schema)
+    def stream(self, spark: SparkSession, schema: str, checkpoint: str, spread: bool = False) -> DataFrame:
+        options = self.reader_options(spark.sparkContext.defaultParallelism if spread else 1)
+        return self.to_rows(spark.readStream.format("kafka").options(**options).load(), schema)
 
     def write(self, rows: DataFrame, value: str | None = None, key: str | None = None) -> None:
         self.to_records(rows, value, key).write.format("kafka").options(**self.writer_options()).save()

@@ -1,5 +1,6 @@
 """The operator's tables: their schemas and how to find them in a data folder."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
 
@@ -18,19 +19,20 @@ class Table:
 
     def folder(self, data_dir: str) -> Folder:
         """The table as a source for jobs."""
-        # Spark streams a single file only if a pattern selects it.
-        return Folder(f"{data_dir}/{{{self.name}}}.parquet")
+        return Folder(f"{data_dir}/{self.name}.parquet")
 
-    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        """The table's rows."""
-        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
+    def read(self, spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+        """The table's rows; see ``Source`` for ``spread``."""
+        return self.folder(data_dir).read(spark, self.schema, spread)
 
-    def in_batches(self, spark: SparkSession, data_dir: str, batches: int = 3) -> Folder:
+    def in_batches(
+        self, spark: SparkSession, data_dir: str, columns: Sequence[str] = ("*",), batches: int = 3
+    ) -> Folder:
         """The table as a source that delivers it in about that many micro-batches, in no special order.
 
-        A stream advances by whole files, so a table with too few of them is first copied into more.
+        A stream advances by whole files, so if there are too few, the ``columns`` are first copied into more.
         """
-        rows = self.read(spark, data_dir)
+        rows = self.read(spark, data_dir).select(*columns)
         source = self.folder(data_dir)
         if len(rows.inputFiles()) < batches:
             source = Folder(f"{scratch_folder(spark, self.name)}/files")

@@ -30,8 +30,7 @@ class VersionedTable:
 
     def latest_version(self) -> int:
         """The number of the newest version, or -1 for a table that was never written."""
-        paths = files.glob(self._spark, f"{self._path}/version=*")
-        return max((int(path.rpartition("=")[2]) for path in paths), default=-1)
+        return max(self._versions(), default=-1)
 
     def partitions(self) -> list[str]:
         """The values of the partitions that were ever written, as text."""
@@ -53,19 +52,17 @@ class VersionedTable:
         if self.partition_by:
             writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
         self._writer.write_once(f"version={version}", writer.format("parquet"), tuple(self._folder_names(replacing)))
-        self._tidy_up()
-
-    def outdated(self) -> list[str]:
-        """The folders that neither readers nor a restarted job can need any more."""
-        by_partition = self._versions_by_partition().items()
-        return [self._folder(old, part) for part, versions in by_partition for old in versions[:-_VERSIONS_KEPT]]
-
-    def _tidy_up(self) -> None:
-        by_partition = self._versions_by_partition()
-        needed = {version for versions in by_partition.values() for version in versions[-_VERSIONS_KEPT:]}
-        for part, versions in by_partition.items():
-            for version in versions[:-_VERSIONS_KEPT]:
-                self._writer.discard_if_own(f"version={version}", part if version in needed else "")
+        for outdated in self.outdated():
+            self._writer.discard_if_own(f"version={outdated}")
+
+    def outdated(self) -> list[int]:
+        """The versions that neither readers nor a restarted job can need any more."""
+        by_partition = self._versions_by_partition().values()
+        needed = {version for versions in by_partition for version in versions[-_VERSIONS_KEPT:]}
+        return [version for version in self._versions()[:-1] if version not in needed]
+
+    def _versions(self) -> list[int]:
+        return sorted(int(path.rpartition("=")[2]) for path in files.glob(self._spark, f"{self._path}/version=*"))
 
     def _folder(self, version: int, part: str) -> str:
         return f"{self._path}/version={version}/{part}"

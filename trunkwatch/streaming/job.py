@@ -8,7 +8,6 @@ from enum import StrEnum
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import AtomicType
 
 from trunkwatch.functions import clock
 from trunkwatch.session import default_settings, parallelism
@@ -22,12 +21,14 @@ Report = dict[str, float]
 
 _END_OF_TIME_SECONDS = 2**38
 _PROGRESS_POLL_SECONDS = 5
-_STATE_SETTINGS = {
+_STREAM_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # A micro-batch is cached for seconds, which does not repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
 
 
@@ -68,10 +69,10 @@ class StreamJob:
         self._waits_for_end = False
         self._last_reported_batch = -1
 
-    def read(self, source: Source, schema: str) -> DataFrame:
+    def read(self, source: Source, schema: str, spread: bool = False) -> DataFrame:
         """Open one of the job's inputs."""
         self._has_rate_limit |= bool(source.max_per_batch)
-        return source.stream(self.spark, schema, self.checkpoint)
+        return source.stream(self.spark, schema, self.checkpoint, spread)
 
     def state(self, name: str, schema: str, partition_by: str | None = None) -> VersionedTable:
         """A table inside the checkpoint, to be versioned by micro-batch id."""
@@ -101,12 +102,9 @@ class StreamJob:
 
     def with_watermark(self, rows: DataFrame, time: str, delay_seconds: int = 0) -> DataFrame:
         """Set a watermark that a drain moves past every open window. Filter the rows before, not after."""
-        # Spark moves the null checks of a later join below the watermark, so the signal has to pass them.
-        others = (column for column in rows.schema if column.name != time and isinstance(column.dataType, AtomicType))
-        signal = self.end_of_input(time).withColumns({other.name: F.lit(0).cast(other.dataType) for other in others})
         # Spark drops a row that is exactly at the watermark, hence the extra second.
         delay = f"{delay_seconds + self.max_disorder_seconds + 1} seconds"
-        marked = rows.unionByName(signal, allowMissingColumns=True).withWatermark(time, delay)
+        marked = rows.unionByName(self.end_of_input(time), allowMissingColumns=True).withWatermark(time, delay)
         return marked.where(self.is_before_end(time))
 
     def with_record_time_watermark(self, rows: DataFrame, max_delay_seconds: int) -> DataFrame:
@@ -152,7 +150,7 @@ class StreamJob:
             writer = writer.trigger(processingTime=f"{self._interval_seconds} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        settings = {**_STATE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(self.spark))}
+        settings = {**_STREAM_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(self.spark))}
         with default_settings(self.spark, settings):
             query = writer.option("checkpointLocation", f"{self.checkpoint}/query").start()
         try:

@@ -1,0 +1,42 @@
+"""Letting a micro-batch look back at the rows of earlier ones."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from trunkwatch.sources import files
+from trunkwatch.streaming.job import StreamJob
+
+
+class RecentRows:
+    """Keeps each row in the checkpoint until the stream's ``arrived_at`` has passed the row's ``needed_until``.
+
+    A job can then compare new rows with recent ones by ordinary batch joins and windows, hot keys
+    and all. A stream-stream join would pass every record through the state store, even in a replay,
+    and could not split a hot key. Here a row is written once, and only if a later batch may need it.
+    """
+
+    def __init__(self, job: StreamJob, name: str, needed_until: Column) -> None:
+        self._job = job
+        self._path = f"{job.checkpoint}/recent/{name}"
+        self._writer = files.FolderWriter(job.spark, self._path)
+        self._needed_until = F.unix_seconds(needed_until)
+
+    def advance(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Remember a micro-batch, and return at least those rows of earlier ones that it needs."""
+        arrival = F.unix_seconds("arrived_at")
+        first, last, until = rows.agg(F.min(arrival), F.max(arrival), F.max(self._needed_until)).first()
+        if first is None:
+            return rows
+        disorder = self._job.max_disorder_seconds
+        needed_later = rows.where(self._needed_until >= last - disorder)
+        self._writer.write_once(f"{batch_id}_until_{until}", needed_later.write.format("parquet"))
+
+        earlier = []
+        for path in files.glob(self._job.spark, f"{self._path}/*_until_*"):
+            name = path.rpartition("/")[2]
+            written_by, expiry = map(int, name.split("_until_"))
+            if written_by < batch_id and expiry >= first:
+                earlier.append(path)
+            elif expiry < first - disorder:
+                self._writer.discard_if_own(name)
+        return rows.sparkSession.read.schema(rows.schema).parquet(*earlier)

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trunkwatch.functions import clock
+from trunkwatch.operators.hot_keys import Lookup
 from trunkwatch.operators.ordered import BEFORE_ALL_IDS, OrderedRows
 from trunkwatch.streaming.job import StreamJob
+from trunkwatch.streaming.recent import RecentRows
 
 
 class RepeatFilter:
@@ -18,24 +20,17 @@ class RepeatFilter:
     def __init__(self, job: StreamJob, key: str, gap_seconds: int) -> None:
         self._key = key
         self._gap_seconds = gap_seconds
-        self._memory_seconds = gap_seconds + job.max_disorder_seconds
-        self._recent = job.state("recent_keys", f"{key} string, arrived_at timestamp")
+        self._recent = RecentRows(job, "sightings", clock.plus_seconds("arrived_at", gap_seconds))
 
     def first_copies(self, records: DataFrame, batch_id: int) -> DataFrame:
         """The micro-batch without repeats. Records with a null or empty key all stay."""
-        has_key = F.coalesce(F.col(self._key) != "", F.lit(False))
-        recent = self._recent.read(before=batch_id).withColumn("record_id", F.lit(BEFORE_ALL_IDS))
-        sightings = records.where(has_key).unionByName(recent, allowMissingColumns=True)
-        self._recent.commit(batch_id, self._worth_remembering(sightings))
+        sightings = records.where(F.col(self._key) != "").select(self._key, "arrived_at", "record_id")
+        earlier = self._recent.advance(sightings, batch_id).withColumn("record_id", F.lit(BEFORE_ALL_IDS))
 
-        # Remembered sightings sort first, so a copy that was overtaken by a later one is dropped too.
+        # Earlier batches sort first, so a copy that was overtaken by a later one is dropped too.
         is_new = F.col("record_id") != BEFORE_ALL_IDS
         order = [is_new.cast("long"), F.unix_micros("arrived_at"), F.col("record_id")]
-        compared = OrderedRows(sightings, [self._key], order).with_max_before(last_seen=F.col("arrived_at"))
-        is_repeat = F.coalesce(F.col("arrived_at") <= clock.plus_seconds("last_seen", self._gap_seconds), F.lit(False))
-        return records.where(~has_key).unionByName(compared.where(is_new & ~is_repeat).drop("last_seen"))
-
-    def _worth_remembering(self, sightings: DataFrame) -> DataFrame:
-        horizon = sightings.select(clock.plus_seconds(F.max("arrived_at"), -self._memory_seconds)).scalar()
-        latest = sightings.where(F.col("arrived_at") >= horizon)
-        return latest.groupBy(self._key).agg(F.max("arrived_at").alias("arrived_at"))
+        in_order = OrderedRows(sightings.unionByName(earlier), [self._key], order)
+        compared = in_order.with_max_before(last_seen=F.col("arrived_at"))
+        repeats = compared.where(is_new & (F.col("arrived_at") <= clock.plus_seconds("last_seen", self._gap_seconds)))
+        return Lookup(repeats.select("record_id"), ["record_id"]).join(records, spread_by="record_id", how="anti")
