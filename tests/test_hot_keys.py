@@ -39,6 +39,14 @@ def test_sliced_running_values_equal_those_of_one_window(rows, keys):
     assert_same_rows(in_order.with_max_before(high=F.col("value")).select(maxima.columns), rows_of(maxima))
 
 
+def test_keys_with_the_same_hash_stay_apart(rows):
+    # Spark's hashes skip nulls, so these two keys collide.
+    is_even = F.col("id") % 2 == 0
+    keyed = rows.withColumn("key", F.struct(F.when(is_even, 1).alias("left"), F.when(~is_even, 1).alias("right")))
+    numbered = OrderedRows(keyed, ["key"], [F.col("id")]).with_running_sums(position=F.lit(1))
+    assert numbered.agg(F.max("position")).first()[0] == ROWS / 2
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_a_plain_one(spark, rows, without_broadcasts, how):
     table = spark.range(600).select((F.col("id") % 300).alias("key"), F.col("id").alias("found"))

@@ -47,6 +47,18 @@ def international(calls: DataFrame) -> DataFrame:
     return calls.where(phone.is_foreign("from_address")).withColumn("country_prefix", phone.prefix("from_address"))
 
 
+def cross_border(calls: DataFrame) -> DataFrame:
+    """The inbound calls from and outbound calls to foreign numbers, by ``foreign_address`` and ``home_address``."""
+    is_inbound, caller, callee = F.col("direction") == INBOUND, F.col("from_address"), F.col("to_address")
+    ends = {
+        "is_inbound": is_inbound,
+        "foreign_address": F.when(is_inbound, caller).otherwise(callee),
+        "home_address": F.when(is_inbound, callee).otherwise(caller),
+    }
+    directed = calls.where(F.col("direction").isin(INBOUND, OUTBOUND)).withColumns(ends)
+    return directed.where(phone.is_foreign("foreign_address") & F.col("home_address").isNotNull())
+
+
 def count_per_window(calls: DataFrame, key: str, time: str, seconds: int = WINDOW_SECONDS) -> DataFrame:
     """``calls`` per key and tumbling window, as ``window_start``. Windows without calls have no row."""
     return calls.groupBy(key, clock.window_start(time, seconds).alias("window_start")).agg(F.count("*").alias("calls"))

@@ -23,6 +23,7 @@ ship_with_tasks(__name__)
 
 HTTP_OK = 200
 ANSWER = JsonColumn("reply.body")
+OUTCOMES = ("timeouts", "no_response", "http_errors", "bad_bodies", "ok")
 
 _REPLY_FIELDS = {"status": "int", "elapsed_ms": "bigint", "body": "string", "error_text": "string"}
 
@@ -44,6 +45,12 @@ class RequestLimits:
         """Parse ``ANSWER``, which is then valid just for the good replies: in time, with status 200 and JSON."""
         return ANSWER.parse(rows, only_if=self.answered() & (F.col("reply.status") == HTTP_OK))
 
+    def outcome(self) -> Column:
+        """The first of the ``OUTCOMES`` that applies to a row from :meth:`parse_good_answers`."""
+        too_slow, status = F.col("reply.elapsed_ms") > self.timeout_ms, F.col("reply.status")
+        tests = too_slow, status.isNull(), status != HTTP_OK, ~ANSWER.is_valid(), F.lit(True)
+        return F.coalesce(*(F.when(applies, name) for applies, name in zip(tests, OUTCOMES, strict=True)))
+
 
 MESSAGE_LIMITS = RequestLimits(timeout_ms=8_000, max_in_flight=200)
 FOLDER_LIMITS = RequestLimits(timeout_ms=5_000, max_in_flight=100)

@@ -71,7 +71,7 @@ class OrderedRows:
         result = self.rows.withColumns({name: aggregate(value).over(frame) for name, value in values.items()})
         if not self._hot_keys:
             return result.drop(SLICE)
-        earlier_slices = Window.partitionBy(key_hash(self._keys)).orderBy(SLICE)
+        earlier_slices = Window.partitionBy(key_hash(self._keys), *self._keys).orderBy(SLICE)
         earlier_slices = earlier_slices.rowsBetween(Window.unboundedPreceding, -1)
         carried = {name: f"_{name}_carried" for name in values}
         summaries = (

@@ -157,6 +157,21 @@ def score_deviations(counts: DataFrame, key: str = "country_prefix", rule: Spike
     return with_baseline(means, distance, frame).withColumns(scores).drop("_size", "_total", "_spread", "_distance")
 
 
+def with_earlier_windows(counts: DataFrame, rule: SpikeRule = DEFAULT_RULE) -> DataFrame:
+    """Add ``earlier``: the counts of the other windows in each window's rolling baseline."""
+    frame = _in_time_order("country_prefix").rowsBetween(1 - rule.history, -1)
+    return counts.withColumn("earlier", F.collect_list("calls").over(frame))
+
+
+def would_alert(count: Column, rule: SpikeRule = DEFAULT_RULE) -> Column:
+    """Whether a window from :func:`with_earlier_windows` would alert if it ended with this count."""
+    history, zero = F.array_append("earlier", count).cast(f"array<{_WIDE_INTEGER}>"), F.lit(0).cast(_WIDE_INTEGER)
+    total = F.aggregate(history, zero, lambda so_far, calls: so_far + calls)
+    squares = F.aggregate(history, zero, lambda so_far, calls: so_far + calls * calls)
+    size = F.size(history)
+    return (count > rule.min_count) & rule.is_beyond_sigmas(size * count - total, size * squares - total * total)
+
+
 def as_alerts(scored: DataFrame) -> DataFrame:
     """The alerting windows, each with its ``alert_id``."""
     return scored.where("is_anomaly").select(alerts.alert_id("country_prefix", "window_end").alias("alert_id"), "*")

@@ -160,3 +160,9 @@ FROM (
     SELECT capture_zone, allowance_seconds, count(*) AS records,
         count(*) FILTER (high_mark >= epoch_us({bucket("record_ts")} + to_seconds(300 + allowance_seconds))) AS late
     FROM (SELECT *, unnest([30, 300, 3600]) AS allowance_seconds FROM {WITH_HIGH_MARK}) GROUP BY 1, 2)"""
+
+PROBE_CLOCK_DRIFT = f"""
+SELECT capture_zone, {bucket("arrived_at", 60)} AS hour_start, count(*) AS records,
+    count(*) FILTER (epoch_us(record_ts) - epoch_us(arrived_at) >= 1000) AS early,
+    max(epoch_us(record_ts) - epoch_us(arrived_at)) // 1000 AS ahead_ms
+FROM call_events GROUP BY 1, 2 HAVING early > 0"""

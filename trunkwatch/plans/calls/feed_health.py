@@ -120,3 +120,17 @@ def arrival_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(delay > 30_000).alias("over_30s"),
         *latency_percentiles(delay),
     )
+
+
+def probe_clock_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours in which a zone stamped records later than they arrived, and by how much its clock must be ahead.
+
+    A fast clock pushes the high mark of every topic partition forward, so the other zones lose calls as late.
+    """
+    ahead = clock.millis_between("arrived_at", "record_ts")
+    return (
+        CALL_EVENTS.read(spark, data_dir)
+        .groupBy("capture_zone", clock.window_start("arrived_at", clock.HOUR).alias("hour_start"))
+        .agg(F.count("*").alias("records"), F.count_if(ahead > 0).alias("early"), F.max(ahead).alias("ahead_ms"))
+        .where(F.col("early") > 0)
+    )

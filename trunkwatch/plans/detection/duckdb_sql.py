@@ -200,3 +200,13 @@ SELECT {utc("window_end")}::DATE AS alert_date, threat_level, count(*) AS alerts
     sum(CASE WHEN timed_out THEN 0 ELSE coalesce({json_integer("doc", "$.usage.prompt_tokens")}, 0)
         + coalesce({json_integer("doc", "$.usage.completion_tokens")}, 0) END)::BIGINT AS tokens
 FROM {_ASSESSED} GROUP BY 1, 2"""
+
+ALERT_DETECTION_DELAY = f"""
+WITH growing AS (
+    SELECT *, row_number() OVER (PARTITION BY country_prefix, window_start ORDER BY record_ts) AS so_far,
+        s - calls + so_far AS total, q - calls * calls + so_far * so_far AS squares, n * so_far - total AS excess
+    FROM {_CALLS_IN_ALERTS})
+SELECT country_prefix, window_end, calls, min(record_ts) AS certain_at, calls - min(so_far) AS calls_after,
+    (epoch_us(window_end) - epoch_us(certain_at)) // 1000 AS delay_ms
+FROM growing WHERE so_far > 10 AND excess > 0 AND excess * excess > 9 * (n * squares - total * total)
+GROUP BY 1, 2, 3"""

@@ -29,17 +29,23 @@ def detect_call_spikes(
     unreadable: Sink,
     rule: SpikeRule = DEFAULT_RULE,
     warm_start: Source | None = None,
+    direction: str | None = None,
+    provider: str | None = None,
 ) -> Report:
     """Publish a JSON alert whenever a country prefix's calls per window of arrival time spike.
 
     Messages that are no JSON object go to ``unreadable`` when their window ends. ``warm_start`` is
     a stored detector snapshot, without which a prefix cannot alert in its first ten windows.
+    ``direction`` and the beginning of a ``provider`` name narrow the calls, say to 'Terminating' and 'volte'.
     """
     history = RollingHistory(job, rule, warm_start)
+    is_watched = F.lit(True) if direction is None else PAYLOAD.string("direction") == direction
+    if provider is not None:
+        is_watched &= PAYLOAD.string("service_provider").startswith(provider)
     # Unreadable messages pass through the count as groups of one, so the topic is read and parsed only once.
     messages = PAYLOAD.parse(job.read(source, SIP_RAW.schema, spread=True)).select(
         "arrived_at",
-        phone.prefix(PAYLOAD.string("from_address")).alias("country_prefix"),
+        F.when(is_watched, phone.prefix(PAYLOAD.string("from_address"))).alias("country_prefix"),
         F.when(~PAYLOAD.is_object(), F.struct("record_id", "payload")).alias("reject"),
     )
     is_rejected, is_foreign = F.col("reject").isNotNull(), phone.is_foreign("country_prefix")

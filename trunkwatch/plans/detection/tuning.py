@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from trunkwatch.functions import clock
 from trunkwatch.operators import spikes
-from trunkwatch.operators.call_records import count_per_window, international, prefix_counts
+from trunkwatch.operators.call_records import WINDOW_SECONDS, count_per_window, international, prefix_counts
+from trunkwatch.operators.hot_keys import Lookup
+from trunkwatch.operators.materialize import materialize
+from trunkwatch.operators.ordered import OrderedRows
 from trunkwatch.sources.tables import CALL_EVENTS
 
 _SWEPT_MINUTES = [5, 15, 60]
@@ -64,3 +67,21 @@ def time_mode_alert_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     event, arrival = F.col("event"), F.col("arrival")
     found_by = F.when(event & arrival, "both").when(event, "event_only").otherwise("arrival_only")
     return compared.where(event | arrival).withColumn("found_by", found_by).drop("event", "arrival")
+
+
+def alert_detection_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What waiting for the end of the window costs: when each alert became certain, and the calls placed after that."""
+    window = ["country_prefix", "window_start"]
+    calls = international(CALL_EVENTS.read(spark, data_dir))
+    counts = count_per_window(calls, "country_prefix", "record_ts")
+    alerts = spikes.with_earlier_windows(counts).where(spikes.would_alert(F.col("calls")))
+    windowed = calls.withColumn("window_start", clock.window_start("record_ts", WINDOW_SECONDS))
+    alerted = materialize(Lookup(alerts, window).join(windowed.select(*window, "record_id", "record_ts"), "record_id"))
+    in_order = OrderedRows(alerted, window, [F.unix_micros("record_ts"), F.col("record_id")])
+    return (
+        in_order.with_running_sums(so_far=F.lit(1))
+        .where(spikes.would_alert(F.col("so_far")))
+        .groupBy("country_prefix", spikes.DEFAULT_RULE.window_end().alias("window_end"), "calls")
+        .agg(F.min("record_ts").alias("certain_at"), (F.count("*") - 1).alias("calls_after"))
+        .withColumn("delay_ms", clock.millis_between("certain_at", "window_end"))
+    )

@@ -1,11 +1,13 @@
-"""Numbers that dial like machines or claim to be from somewhere they are not."""
+"""Numbers that dial like machines, claim to be from somewhere they are not, or lure people into calling back."""
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trunkwatch.functions import clock, phone
+from trunkwatch.operators.call_records import cross_border
 from trunkwatch.operators.ordered import SLICE, OrderedRows
 from trunkwatch.operators.ranking import most_frequent
+from trunkwatch.plans.fraud.watch import CALLBACK_SECONDS
 from trunkwatch.sources.tables import CALL_EVENTS
 
 _MAX_HUMAN_CALLEES = 10
@@ -106,3 +108,30 @@ def caller_country_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
         (mismatched / checked).alias("mismatch_rate"),
         most_frequent("false_claim", "count").alias("top_claimed_code"),
     )
+
+
+def lure_callback_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The foreign numbers whose calls get returned within half an hour, and by what share of the people they ring.
+
+    These are the candidates for blocking. An outgoing call is compared only with the latest call it
+    could return, so the work stays linear however often two numbers call each other.
+    """
+    line, is_lure = ["foreign_address", "home_address"], F.col("is_inbound")
+    calls = cross_border(CALL_EVENTS.read(spark, data_dir)).select(*line, "is_inbound", "record_ts", "record_id")
+    # At one instant the outgoing calls come first, since they cannot be answers yet.
+    in_order = OrderedRows(calls, line, [F.unix_micros("record_ts"), is_lure.cast("int"), F.col("record_id")])
+    is_callback = ~is_lure & (F.col("record_ts") <= clock.plus_seconds("last_lure", CALLBACK_SECONDS))
+    return (
+        in_order.with_max_before(last_lure=F.when(is_lure, F.col("record_ts")))
+        .groupBy(line)
+        .agg(F.count_if(is_lure).alias("lures"), F.count_if(is_callback).alias("callbacks"))
+        .groupBy("foreign_address")
+        .agg(
+            F.sum("lures").alias("lures"),
+            F.sum("callbacks").alias("callbacks"),
+            F.count_if(F.col("lures") > 0).alias("people_rung"),
+            F.count_if(F.col("callbacks") > 0).alias("people_returning"),
+        )
+        .where(F.col("callbacks") > 0)
+        .withColumn("return_rate", F.col("people_returning") / F.col("people_rung"))
+    )

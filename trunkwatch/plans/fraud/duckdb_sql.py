@@ -70,3 +70,17 @@ reached(address, hops, seed) AS (
     SELECT neighbour, hops + 1, min(seed) FROM reached JOIN edges USING (address) WHERE hops < 3 GROUP BY 1, 2)
 SELECT address, hops, seed AS nearest_seed FROM reached
 QUALIFY row_number() OVER (PARTITION BY address ORDER BY hops, seed) = 1"""
+
+LURE_CALLBACK_RATES = f"""
+WITH lures AS (
+    SELECT * FROM call_events WHERE direction = 'Terminating' AND {foreign("from_address")} AND to_address IS NOT NULL),
+returned AS (
+    SELECT to_address AS foreign_address, count(*) AS callbacks, count(DISTINCT from_address) AS people_returning
+    FROM call_events back
+    WHERE direction = 'Originating' AND EXISTS (
+        SELECT 1 FROM lures WHERE lures.from_address = back.to_address AND lures.to_address = back.from_address
+            AND epoch_us(back.record_ts) - epoch_us(lures.record_ts) BETWEEN 1 AND 1800000000)
+    GROUP BY 1)
+SELECT foreign_address, count(*) AS lures, callbacks, count(DISTINCT to_address) AS people_rung, people_returning,
+    people_returning / people_rung AS return_rate
+FROM returned JOIN lures ON from_address = foreign_address GROUP BY foreign_address, callbacks, people_returning"""

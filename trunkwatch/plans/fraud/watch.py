@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trunkwatch.functions import clock, phone
-from trunkwatch.operators.call_records import INBOUND, OUTBOUND
+from trunkwatch.operators.call_records import OUTBOUND, cross_border
 from trunkwatch.operators.hot_keys import Lookup
 from trunkwatch.operators.materialize import cached
 from trunkwatch.sources.endpoints import Sink, Source
@@ -14,6 +14,7 @@ from trunkwatch.streaming.recent import RecentRows
 from trunkwatch.streaming.windows import count_by_arrival
 
 MAX_DELAY_SECONDS = clock.HOUR
+CALLBACK_SECONDS = 30 * clock.MINUTE
 
 
 def follow_caller_bursts(
@@ -67,22 +68,17 @@ def _pairs(lures: DataFrame, callbacks: DataFrame, within_seconds: int) -> DataF
     )
 
 
-def match_callbacks(job: StreamJob, source: Source, output: Sink, within_seconds: int = 30 * clock.MINUTE) -> Report:
+def match_callbacks(job: StreamJob, source: Source, output: Sink, within_seconds: int = CALLBACK_SECONDS) -> Report:
     """Pair each call from abroad, the lure, with the outgoing calls that return it within ``within_seconds``.
 
     A pair is written when the later of its two records arrives. Calls over an hour late are left out.
     """
     recent = RecentRows(job, "calls", clock.plus_seconds("record_ts", within_seconds + MAX_DELAY_SECONDS))
-    is_lure, caller, callee = F.col("direction") == INBOUND, F.col("from_address"), F.col("to_address")
     is_timely = F.col("arrived_at") <= clock.plus_seconds("record_ts", MAX_DELAY_SECONDS)
-    calls = (
-        job.read(source, CALL_EVENTS.schema)
-        .where(F.col("direction").isin(INBOUND, OUTBOUND) & is_timely)
-        .withColumn("foreign_address", F.when(is_lure, caller).otherwise(callee))
-        .withColumn("home_address", F.when(is_lure, callee).otherwise(caller))
-        .where(phone.is_foreign("foreign_address") & F.col("home_address").isNotNull())
-        .select("record_id", "record_ts", "arrived_at", "direction", "foreign_address", "home_address")
+    calls = cross_border(job.read(source, CALL_EVENTS.schema).where(is_timely)).select(
+        "record_id", "record_ts", "arrived_at", "is_inbound", "foreign_address", "home_address"
     )
+    is_lure = F.col("is_inbound")
 
     def match(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as new:

@@ -117,3 +117,24 @@ FROM (
     SELECT *, {_is_good()} AS is_good, json_array_length({valid_json("body")}, '$.' || label) AS found
     FROM (SELECT *, unnest({LABEL_LIST}) AS label FROM model_replies))
 GROUP BY 1, 2"""
+
+INFERENCE_TIMEOUT_SWEEP = """
+SELECT timeout_ms, count(*) AS requests, count(*) FILTER (usable AND elapsed_ms <= timeout_ms) AS answered,
+    count(*) FILTER (usable AND elapsed_ms > timeout_ms) AS lost, avg(least(elapsed_ms, timeout_ms)) AS avg_wait_ms
+FROM (
+    SELECT *, status = 200 AND json_valid(body) AS usable,
+        unnest([500, 1000, 2000, 5000, 8000, 10000, 30000]) AS timeout_ms
+    FROM model_replies)
+GROUP BY 1"""
+
+INFERENCE_RETRY_OUTCOMES = """
+WITH attempts AS (
+    SELECT *, CASE WHEN elapsed_ms > 8000 THEN 'timeouts' WHEN status IS NULL THEN 'no_response'
+        WHEN status <> 200 THEN 'http_errors' WHEN json_valid(body) THEN 'ok' ELSE 'bad_bodies' END AS outcome
+    FROM model_replies WHERE coalesce(record_id, line_id) IS NOT NULL),
+retries AS (
+    SELECT outcome, lag(outcome) OVER (PARTITION BY record_id, line_id ORDER BY sent_at, reply_id) AS previous_outcome
+    FROM attempts)
+SELECT previous_outcome, count(*) AS retries, count(*) FILTER (outcome = 'ok') AS succeeded,
+    succeeded / count(*) AS success_rate
+FROM retries WHERE previous_outcome IS NOT NULL GROUP BY 1"""

@@ -8,7 +8,7 @@ from trunkwatch.functions.entities import LABELS
 from trunkwatch.functions.strict_json import PAYLOAD
 from trunkwatch.operators.hot_keys import Lookup
 from trunkwatch.operators.materialize import materialize
-from trunkwatch.operators.models import ANSWER, HTTP_OK, MESSAGE_LIMITS, as_replies
+from trunkwatch.operators.models import ANSWER, HTTP_OK, MESSAGE_LIMITS, OUTCOMES, as_replies
 from trunkwatch.operators.ordered import OrderedRows
 from trunkwatch.operators.ranking import latency_percentiles
 from trunkwatch.sources.tables import MODEL_REPLIES, NOTE_MESSAGES
@@ -23,19 +23,11 @@ def _judged_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inference_health_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests per five minutes by outcome, with the mean time of the good ones and the slowest of all."""
-    elapsed, status, outcome = F.col("elapsed_ms"), F.col("status"), F.col("outcome")
-    first_that_applies = {
-        "timeouts": elapsed > MESSAGE_LIMITS.timeout_ms,
-        "no_response": status.isNull(),
-        "http_errors": status != HTTP_OK,
-        "bad_bodies": ~ANSWER.is_valid(),
-        "ok": F.lit(True),
-    }
-    classes = (F.when(applies, name) for name, applies in first_that_applies.items())
-    replies = _judged_replies(spark, data_dir).withColumn("outcome", F.coalesce(*classes))
+    elapsed, outcome = F.col("elapsed_ms"), F.col("outcome")
+    replies = _judged_replies(spark, data_dir).withColumn("outcome", MESSAGE_LIMITS.outcome())
     return replies.groupBy(clock.window_start("sent_at", _HEALTH_WINDOW_SECONDS).alias("window_start")).agg(
         F.count("*").alias("requests"),
-        *(F.count_if(outcome == name).alias(name) for name in first_that_applies),
+        *(F.count_if(outcome == name).alias(name) for name in OUTCOMES),
         F.avg(F.when(outcome == "ok", elapsed)).alias("avg_ok_ms"),
         F.max(elapsed).alias("max_ms"),
     )
