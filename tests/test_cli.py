@@ -1,6 +1,8 @@
 """Running jobs from the command line, several in a row as an operator would. The messages are made up."""
 
 import json
+import tomllib
+from pathlib import Path
 
 import pytest
 
@@ -54,6 +56,23 @@ def test_a_detector_that_starts_from_a_snapshot_alerts_in_its_first_window(run,
     assert alert.items() >= {("country_prefix", "+861"), ("calls", 14), ("prev_calls", 2), ("rolling_average", "3.00")}
 
 
+def test_the_detector_can_be_narrowed_to_inbound_volte_calls(run, tmp_path):
+    kinds = [("Terminating", "volte-a"), ("Terminating", "VoLTE"), ("Originating", "volte-a"), (None, None)]
+    calls = ({"from_address": "+8613", "direction": way, "service_provider": provider} for way, provider in kinds)
+    land(tmp_path / "raw", SIP_RAW, call_rows(*({"payload": json.dumps(call)} for call in calls)))
+    report = run(
+        f"detect-call-spikes --source {tmp_path}/raw --output console: --unreadable console: "
+        f"--direction Terminating --provider volte --checkpoint {tmp_path}/checkpoint --mode catch-up"
+    )
+    assert report == {"read": 4, "unreadable": 0, "international": 1}
+
+
+def test_the_example_configuration_is_valid():
+    example = Path(__file__).parents[1] / "examples" / "jobs.toml"
+    for job in tomllib.loads(example.read_text()):
+        assert cli.parse([job, "--config", str(example)]).function is all_jobs()[job.replace("-", "_")]
+
+
 def test_options_come_from_a_file_unless_given_by_hand(run, sample_dir, tmp_path):
     (tmp_path / "jobs.toml").write_text(f"""
         [relay-messages]

@@ -8,7 +8,16 @@ from math import sqrt
 
 import pytest
 
-from tests.support import assert_same_rows, at, call_rows, international_calls, read_table, rows_of, write_table
+from tests.support import (
+    assert_same_rows,
+    at,
+    call_rows,
+    international_calls,
+    json_lines,
+    read_table,
+    rows_of,
+    write_table,
+)
 from trunkwatch.plans.calls import feed_health, traffic
 from trunkwatch.plans.inference import health
 from trunkwatch.plans.notes import rehearsal
@@ -77,7 +86,8 @@ def test_stored_sketches_answer_a_range_of_days_with_many_callers(spark, tmp_pat
     output = Folder(str(tmp_path / "sketches"))
     folder = write_table(tmp_path, CALL_EVENTS, call_rows(*calls))
     traffic.sketch_daily_callers(spark, CALL_EVENTS.folder(folder), output)
-    [row] = rows_of(traffic.callers_between(output.read(spark, traffic.CALLER_SKETCH_SCHEMA), date(2025, 3, 6)))
+    traffic.estimate_callers(spark, output, Folder(str(tmp_path / "estimates"), "json"), first_day=date(2025, 3, 6))
+    [row] = json_lines(tmp_path / "estimates")
     assert row == {"country_prefix": "+999", "calls": 100_000, "callers": pytest.approx(70_000, rel=0.03)}
 
 

@@ -5,7 +5,6 @@ from datetime import timedelta
 
 import numpy as np
 import pytest
-from pyspark.ml import PipelineModel
 
 from tests.support import (
     assert_same_rows,
@@ -88,10 +87,8 @@ def test_note_types_are_predicted_and_the_saved_model_agrees(spark, sample_dir,
     accuracy = np.mean([row["predicted_type"] == row["known_type"] for row in rows if row["known_type"]])
     assert report["accuracy"] == pytest.approx(accuracy) and accuracy > 0.86
 
-    texts = note_texts(sample_dir)
-    again = [(note, texts[note], kind) for note, kind in unseen.items()]
-    again = spark.createDataFrame(again, "note_id long, note_text string, known_type string")
-    assert_same_rows(note_types.classify(again, PipelineModel.load(model)), rows)
+    note_types.apply_note_classifier(spark, *sources, model, Folder(str(tmp_path / "again")))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "again")), [row for row in rows if not row["known_type"]])
 
 
 def test_a_single_known_type_is_predicted_for_every_note(spark, tmp_path):
@@ -103,7 +100,7 @@ def test_a_single_known_type_is_predicted_for_every_note(spark, tmp_path):
 def test_fraud_scores_rank_held_out_verdicts_without_seeing_them(spark, large_sample_dir, tmp_path):
     calls, reviews = CALL_EVENTS.folder(large_sample_dir), read_table(large_sample_dir, CALLER_REVIEWS)
     sources = calls, CALLER_REVIEWS.folder(large_sample_dir)
-    report, _, rows = run_training(spark, fraud_scores.score_callers, sources, tmp_path)
+    report, model, rows = run_training(spark, fraud_scores.train_fraud_scorer, sources, tmp_path)
     ends = {call[end] for call in read_table(large_sample_dir, CALL_EVENTS) for end in ("from_address", "to_address")}
     assert sorted(row["address"] for row in rows) == sorted(filter(is_foreign, ends))
 
@@ -115,9 +112,12 @@ def test_fraud_scores_rank_held_out_verdicts_without_seeing_them(spark, large_sa
     area = (np.sign(np.subtract.outer(fraud, clean)).mean() + 1) / 2
     assert report["area_under_roc"] == pytest.approx(area) and area > 0.9
 
+    fraud_scores.apply_fraud_scorer(spark, calls, model, Folder(str(tmp_path / "applied")))
+    assert dict(spark.read.parquet(str(tmp_path / "applied")).collect()) == {r["address"]: r["score"] for r in rows}
+
     spoiled = [{**r, "verdict": "fraud"} if r["address"] in tested and r["verdict"] == "clean" else r for r in reviews]
     sources = calls, CALLER_REVIEWS.folder(write_table(tmp_path, CALLER_REVIEWS, spoiled))
-    assert_same_rows(run_training(spark, fraud_scores.score_callers, sources, tmp_path / "again")[2], rows)
+    assert_same_rows(run_training(spark, fraud_scores.train_fraud_scorer, sources, tmp_path / "again")[2], rows)
 
 
 @pytest.mark.parametrize("verdicts", [[], ["fraud"], ["clean", "clean"], ["fraud", "clean"]])

@@ -13,6 +13,7 @@ WITH_HOT_JOIN_KEYS = [
     "capture_zone_silences",
     "fraud_contact_distance",
     "inference_running_latency",
+    "late_call_report",
     "note_csv_rejected_lines",
     "note_reply_timeouts_stream",
 ]

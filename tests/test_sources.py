@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from tests.support import at, call_rows, land, rows_of
 from trunkwatch.operators.materialize import materialize
 from trunkwatch.plans.calls.counts import count_sliding_windows
-from trunkwatch.plans.calls.raw_messages import copy_messages
+from trunkwatch.plans.calls.ingest import ingest_calls
+from trunkwatch.plans.calls.raw_messages import copy_messages, summarise_calls
 from trunkwatch.plans.detection.threats import grade
 from trunkwatch.sources import addresses, files
 from trunkwatch.sources.endpoints import Console, Folder
@@ -92,6 +93,20 @@ def test_a_batch_job_never_overwrites_a_folder(spark, tmp_path):
         Folder(str(tmp_path)).write(spark.range(1))
 
 
+def test_a_new_checkpoint_cannot_take_over_an_output(spark, tmp_path):
+    source, output = Folder(str(tmp_path / "topic")), Folder(str(tmp_path / "summaries"))
+    land(source.path, SIP_RAW, call_rows({"payload": "{}"}))
+    summarise_calls(StreamJob(spark, str(tmp_path / "first"), Mode.CATCH_UP), source, output, Console())
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        summarise_calls(StreamJob(spark, str(tmp_path / "second"), Mode.CATCH_UP), source, output, Console())
+
+
+def test_a_job_counts_all_its_rows_although_the_console_shows_few(spark, sample_dir, capsys):
+    report = ingest_calls(spark, SIP_RAW.folder(sample_dir), Console("CALL"), Console("BAD"))
+    assert report["read"] == SIP_RAW.read(spark, sample_dir).count()
+    assert "|CALL" in capsys.readouterr().out
+
+
 def test_starting_at_latest_skips_only_what_was_there_at_first(spark, tmp_path):
     source, output = Folder(str(tmp_path / "topic"), start="latest"), Folder(str(tmp_path / "copy"))
     for record in call_rows({}, {}, {}):
@@ -172,6 +187,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files.shared_folder(spark).removeprefix("file:") in path
 
 
+def test_short_lived_scratch_folders_go_and_others_stay(spark):
+    lasting = files.scratch_folder(spark, "test")
+    with files.short_lived_scratch():
+        passing = files.scratch_folder(spark, "test")
+        assert files.exists(spark, passing)
+    assert files.exists(spark, lasting) and not files.exists(spark, passing)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):

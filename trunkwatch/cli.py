@@ -77,8 +77,7 @@ def _add_options(parser: argparse.ArgumentParser, parameter: inspect.Parameter)
         _add_option(parser, parameter.name, kind, parameter.default)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all subcommands."""
+def _build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("trunkwatch", description="Run a job or a query.")
     commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     commands.add_parser("list", help="Show all queries.")
@@ -109,6 +108,11 @@ def _with_configured_options(words: Sequence[str]) -> list[str]:
     return [command, *(f"{_flag(name)}={value}" for name, value in configured.items()), *given]
 
 
+def parse(words: Sequence[str]) -> argparse.Namespace:
+    """The command and its options, from the command line and its configuration file."""
+    return _build_parser().parse_args(_with_configured_options(words))
+
+
 def _call(function: Callable[..., Any], spark: SparkSession, options: argparse.Namespace) -> Any:
     def argument(parameter: inspect.Parameter) -> Any:
         kind = _type_of(parameter)
@@ -124,7 +128,7 @@ def _call(function: Callable[..., Any], spark: SparkSession, options: argparse.N
 
 def main(words: Sequence[str] | None = None) -> None:
     """Run the command and print the job's report as one line of JSON."""
-    options = build_parser().parse_args(_with_configured_options(sys.argv[1:] if words is None else words))
+    options = parse(sys.argv[1:] if words is None else words)
     if options.command == "list":
         for name, function in all_queries().items():
             print(f"{name:34}{_summary(function)}")

@@ -13,6 +13,8 @@ from trunkwatch.functions import phone
 from trunkwatch.operators.hot_keys import Lookup
 from trunkwatch.operators.materialize import counted, materialize
 
+_FREE_JUMPS = 3
+
 
 def call_graph(calls: DataFrame, min_calls: int = 1) -> DataFrame:
     """The edges between numbers with at least ``min_calls`` records, both directions together."""
@@ -41,13 +43,18 @@ def _choose_leaders(edges: DataFrame, step: int) -> DataFrame:
     return edges.groupBy("address").agg(leader["name"].alias("leader"))
 
 
+def _follow(rows: DataFrame, leaders: Lookup, spread_by: str) -> DataFrame:
+    """Replace each ``address`` by its leader and, while that takes no shuffle, by that one's leader in turn."""
+    for _ in range(_FREE_JUMPS if leaders.is_small else 1):
+        led = leaders.join(rows, spread_by, how="left")
+        rows = led.withColumn("address", F.coalesce("leader", "address")).drop("leader")
+    return rows if leaders.is_small else materialize(rows.distinct())
+
+
 def _contract(edges: DataFrame, leaders: Lookup) -> DataFrame:
     """The edges between different leaders. Each pass renames one end and turns the edge around."""
     for _ in range(2):
-        renamed = leaders.join(edges, spread_by="neighbour")
-        edges = renamed.select(F.col("neighbour").alias("address"), F.col("leader").alias("neighbour"))
-        if not leaders.is_small:
-            edges = materialize(edges.distinct())
+        edges = _follow(edges, leaders, "neighbour").select("neighbour", "address").toDF("address", "neighbour")
     return edges.where(F.col("address") != F.col("neighbour")).distinct()
 
 
@@ -60,10 +67,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     members = edges.groupBy("address").agg(F.count("*").alias("links")).withColumn("member", F.col("address"))
     for step in count():
         leaders = Lookup(_choose_leaders(edges, step), ["address"])
-        members = leaders.join(members, spread_by="member", how="left")
-        members = members.select("member", "links", F.coalesce("leader", "address").alias("address"))
-        if not leaders.is_small:
-            members = materialize(members)
+        members = _follow(members, leaders, "member")
         contracted, remaining = counted(_contract(edges, leaders), edges=True)
         edges = materialize(contracted)
         if remaining.get["edges"] == 0:

@@ -1,25 +1,47 @@
 """Which records come too late for their window, judged by the log of their own topic partition.
 
-Spark's watermark moves between micro-batches, so what it drops depends on how a stream is batched.
-A partition's high mark, the newest record time before a record in the log, does not.
+A window is closed by the partition's first record whose time is past the window's end by the
+allowance, and the records after that one are late. Unlike Spark's watermark, which moves between
+micro-batches, this does not depend on how a stream is batched.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from math import gcd
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trunkwatch.functions import clock
-from trunkwatch.operators.ordered import OrderedRows
+from trunkwatch.operators.hot_keys import Lookup
 
 ALLOWANCE_SECONDS = 30
 
 
-def with_high_mark(records: DataFrame) -> DataFrame:
-    """Add ``high_mark``: the greatest ``record_ts`` among the partition's earlier records."""
-    log = OrderedRows(records, ["topic_partition"], [F.col("record_id")])
-    return log.with_max_before(high_mark=F.col("record_ts"))
-
-
-def is_late(window_seconds: int, allowance_seconds: Column | int) -> Column:
-    """Whether the high mark had already passed the end of the record's window by the allowance."""
-    start = clock.window_start("record_ts", window_seconds)
-    return F.coalesce(F.col("high_mark") >= clock.plus_seconds(start, allowance_seconds + window_seconds), F.lit(False))
+def _closing_records(records: DataFrame, window_seconds: int, allowances: Sequence[int]) -> DataFrame:
+    """For each partition, window and allowance, the id of the record that the window is ``closed_by``, if any."""
+    # Records within one slot of time lie in the same window and close the same windows.
+    slot = clock.window_start("record_ts", gcd(window_seconds, *allowances)).alias("slot")
+    slots = records.groupBy("topic_partition", slot).agg(F.min("record_id").alias("first_id"))
+
+    overdue = clock.plus_seconds("slot", -window_seconds - F.col("allowance_seconds"))
+    own, closed = clock.window_start("slot", window_seconds), clock.window_start(overdue, window_seconds)
+    windows = F.stack(F.lit(2), own, F.lit(None), closed, "first_id").alias("window_start", "first_id")
+    newest_first = Window.partitionBy("topic_partition", "allowance_seconds").orderBy(F.desc("window_start"))
+    return (
+        slots.withColumn("allowance_seconds", F.explode(F.lit(list(allowances))))
+        .select("topic_partition", "allowance_seconds", windows)
+        .groupBy("topic_partition", "allowance_seconds", "window_start")
+        .agg(F.min("first_id").alias("closed_by"))
+        .withColumn("closed_by", F.min("closed_by").over(newest_first))
+    )
+
+
+def mark_late(records: DataFrame, window_seconds: int, allowances: Sequence[int]) -> DataFrame:
+    """Each record once per ``allowance_seconds``, with its ``window_start`` and whether it ``is_late``.
+
+    The log is never sorted: the closing records are an aggregate that grows with time and not with traffic.
+    """
+    closings = Lookup(_closing_records(records, window_seconds, allowances), ["topic_partition", "window_start"])
+    windowed = records.withColumn("window_start", clock.window_start("record_ts", window_seconds))
+    is_late = F.coalesce(F.col("record_id") > F.col("closed_by"), F.lit(False))
+    return closings.join(windowed, spread_by="record_id").withColumn("is_late", is_late).drop("closed_by")

@@ -126,13 +126,15 @@ class LiveModel:
 
 @dataclass(frozen=True)
 class HttpPost:
-    """A ``send`` for :class:`LiveModel` that posts each request as JSON to one address."""
+    """A ``send`` for :class:`LiveModel` that posts each request as JSON. ``headers`` never follow a redirect."""
 
     url: str
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def __call__(self, body: str, timeout_seconds: float) -> tuple[int, str]:
-        request = urllib.request.Request(self.url, body.encode(), {"Content-Type": "application/json", **self.headers})
+        request = urllib.request.Request(self.url, body.encode(), {"Content-Type": "application/json"})
+        for name, value in self.headers.items():
+            request.add_unredirected_header(name, value)
         try:
             response = urllib.request.urlopen(request, timeout=timeout_seconds)
         except urllib.error.HTTPError as error_answer:

@@ -129,6 +129,7 @@ def predict(notes: DataFrame, model_path: str) -> DataFrame:
     text = F.when(F.col("start_pos") == F.col("span_start"), F.col("word")).otherwise(F.col("piece")).alias("text")
     return (
         _with_features(_words(notes), in_order)
+        # A deterministic function would be evaluated once more for the filter.
         .withColumn("tag", likeliest_tag.asNondeterministic()("features"))
         .where(tag != _OUTSIDE)
         .withColumn("label", F.get(F.lit(list(LABELS)), F.shiftright(tag - 1, 1)))

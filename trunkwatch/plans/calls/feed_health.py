@@ -96,15 +96,10 @@ def capture_zone_silences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_call_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many calls each zone would lose as late with an allowance of 30 seconds, 5 minutes or an hour."""
-    log = CALL_EVENTS.read(spark, data_dir).select("topic_partition", "record_id", "record_ts", "capture_zone")
     return (
-        lateness.with_high_mark(log)
-        .withColumn("allowance_seconds", F.explode(F.lit(list(_CANDIDATE_ALLOWANCES))))
+        lateness.mark_late(CALL_EVENTS.read(spark, data_dir), WINDOW_SECONDS, _CANDIDATE_ALLOWANCES)
         .groupBy("capture_zone", "allowance_seconds")
-        .agg(
-            F.count("*").alias("records"),
-            F.count_if(lateness.is_late(WINDOW_SECONDS, F.col("allowance_seconds"))).alias("late"),
-        )
+        .agg(F.count("*").alias("records"), F.count_if("is_late").alias("late"))
         .withColumn("late_share", F.col("late") / F.col("records"))
     )
 

@@ -69,6 +69,16 @@ def callers_between(sketches: DataFrame, first_day: date = date.min, last_day: d
     return in_range.groupBy("country_prefix").agg(F.sum("calls").alias("calls"), callers.alias("callers"))
 
 
+def estimate_callers(
+    spark: SparkSession, sketches: Source, output: Sink, first_day: date = date.min, last_day: date = date.max
+) -> Report:
+    """Estimate each prefix's distinct callers in a range of days from stored sketches, without the calls."""
+    daily = sketches.read(spark, CALLER_SKETCH_SCHEMA)
+    estimates, written = counted(callers_between(daily, first_day, last_day), prefixes=True)
+    output.write(estimates)
+    return written.get
+
+
 def distinct_callers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct callers per prefix, for each day and for 'all' days together."""
     output = scratch_output(spark)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trunkwatch.functions import clock, phone
 from trunkwatch.operators.call_records import cross_border
+from trunkwatch.operators.hot_keys import Lookup
 from trunkwatch.operators.ordered import SLICE, OrderedRows
 from trunkwatch.operators.ranking import most_frequent
 from trunkwatch.plans.fraud.watch import CALLBACK_SECONDS
@@ -16,10 +17,15 @@ _MIN_SWEPT_NUMBERS = 5
 
 def caller_fanout_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers that ring more than ten different people within a clock hour."""
+    caller_hour = ["from_address", "hour_start"]
+    calls = CALL_EVENTS.read(spark, data_dir).where(phone.is_number("from_address"))
+    calls = calls.withColumn("hour_start", clock.window_start("record_ts", clock.HOUR))
+    # Two distinct counts shuffle every call three times, so a plain count first rules out the ordinary callers.
+    busy = calls.groupBy(caller_hour).count().where(F.col("count") > _MAX_HUMAN_CALLEES)
     return (
-        CALL_EVENTS.read(spark, data_dir)
-        .where(phone.is_number("from_address"))
-        .groupBy("from_address", clock.window_start("record_ts", clock.HOUR).alias("hour_start"))
+        Lookup(busy.drop("count"), caller_hour)
+        .join(calls, spread_by="record_id", how="semi")
+        .groupBy(caller_hour)
         .agg(
             F.count("*").alias("calls"),
             F.count_distinct("to_address").alias("callees"),

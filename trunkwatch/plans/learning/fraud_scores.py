@@ -86,7 +86,12 @@ def fit_scorer(examples: DataFrame) -> PipelineModel:
         return Pipeline(stages=stages).fit(weighted)
 
 
-def score_callers(spark: SparkSession, calls: Source, reviews: Source, model_path: str, output: Sink) -> Report:
+def score(numbers: DataFrame, model: PipelineModel) -> DataFrame:
+    """Add each number's ``score``, the chance that the fraud desk would confirm it."""
+    return model.transform(numbers).withColumn("score", F.round("prediction", _SCORE_DECIMALS))
+
+
+def train_fraud_scorer(spark: SparkSession, calls: Source, reviews: Source, model_path: str, output: Sink) -> Report:
     """Learn from four fifths of the fraud desk's verdicts, score every foreign number and test on the rest."""
     verdicts = latest_verdicts(reviews.read(spark, CALLER_REVIEWS.schema)).select(
         "address",
@@ -99,7 +104,7 @@ def score_callers(spark: SparkSession, calls: Source, reviews: Source, model_pat
 
     model = fit_scorer(numbers.where(is_train))
     model.save(model_path)
-    scored = model.transform(numbers).withColumn("score", F.round("prediction", _SCORE_DECIMALS))
+    scored = score(numbers, model)
     scores, written = counted(scored.select("address", "split", "score"), scored=True, train=is_train, test=is_test)
     output.write(scores)
     if written.get["test"] == 0:
@@ -109,7 +114,15 @@ def score_callers(spark: SparkSession, calls: Source, reviews: Source, model_pat
 
 
 def caller_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every foreign number with the score between 0 and 1 that :func:`score_callers` gives it."""
+    """Every foreign number with the score between 0 and 1 that :func:`train_fraud_scorer` gives it."""
     model_path, output = scratch_output(spark).path, scratch_output(spark)
-    score_callers(spark, CALL_EVENTS.folder(data_dir), CALLER_REVIEWS.folder(data_dir), model_path, output)
+    train_fraud_scorer(spark, CALL_EVENTS.folder(data_dir), CALLER_REVIEWS.folder(data_dir), model_path, output)
     return output.read(spark, "address string, split string, score double")
+
+
+def apply_fraud_scorer(spark: SparkSession, calls: Source, model_path: str, output: Sink) -> Report:
+    """Score foreign numbers with a saved model, from as many days of calls as it was trained on."""
+    behaviour = calling_behaviour(calls.read(spark, CALL_EVENTS.schema))
+    scores, written = counted(score(behaviour, PipelineModel.load(model_path)).select("address", "score"), scored=True)
+    output.write(scores)
+    return written.get

@@ -21,6 +21,11 @@ MAX_TYPES = 500
 _WORD_BUCKETS = 2**15
 
 
+def _texts(spark: SparkSession, notes: Source) -> DataFrame:
+    archive = notes.read(spark, CARE_NOTES.schema, spread=True).where(has_content(F.col("note_text")))
+    return archive.select("note_id", "note_text", known_type().alias("known_type"))
+
+
 def fit_classifier(examples: DataFrame) -> PipelineModel:
     """Complement naive Bayes, which is fair to rare types, from the words of ``note_text`` to ``known_type``.
 
@@ -48,8 +53,7 @@ def train_note_classifier(spark: SparkSession, notes: Source, model_path: str, o
 
     Without a typed note to learn from, there is no model and the output is empty.
     """
-    archive = notes.read(spark, CARE_NOTES.schema, spread=True).where(has_content(F.col("note_text")))
-    texts = archive.select("note_id", "note_text", known_type().alias("known_type"))
+    texts = _texts(spark, notes)
     is_typed = F.col("known_type").isNotNull()
     is_example = is_typed & ~is_held_out("note_id")
 
@@ -74,3 +78,11 @@ def note_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_output(spark)
     train_note_classifier(spark, CARE_NOTES.folder(data_dir), scratch_output(spark).path, output)
     return output.read(spark, PREDICTION_SCHEMA)
+
+
+def apply_note_classifier(spark: SparkSession, notes: Source, model_path: str, output: Sink) -> Report:
+    """Predict the missing types of notes with a model saved by the training job."""
+    untyped = _texts(spark, notes).where(F.col("known_type").isNull())
+    predictions, written = counted(classify(untyped, PipelineModel.load(model_path)), classified=True)
+    output.write(predictions)
+    return written.get

@@ -13,9 +13,20 @@ def create_session(name: str) -> SparkSession:
     return SparkSession.builder.appName(f"trunkwatch {name}").config("spark.sql.session.timeZone", "UTC").getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on this machine alone."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def parallelism(spark: SparkSession) -> int:
-    """How many tasks to spread work over: the configured shuffle partitions, else the cluster's cores."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+    """How many tasks to spread work over: the shuffle partitions if they were chosen, else the cores.
+
+    A cluster may still be growing when a job starts, so it gets at least Spark's default number.
+    """
+    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    if chosen := spark.conf.get(setting, None):
+        return int(chosen)
+    return cores if is_local(spark) else max(cores, int(spark.conf.get(setting)))
 
 
 @contextmanager

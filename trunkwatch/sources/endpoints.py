@@ -5,18 +5,22 @@ per row: the column that the job names as ``value``, or else the whole row as JS
 """
 
 from dataclasses import dataclass
+from itertools import islice
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from trunkwatch.session import parallelism
 from trunkwatch.sources import files
 
 START_POSITIONS = ("earliest", "latest")
 
-# From this many bytes per core on, a scan has enough splits of its own and is not shuffled to spread it.
-_AMPLE_BYTES_PER_CORE = 16 * 2**20
+# From this many bytes or files per task on, a scan has enough splits of its own and is not shuffled to spread it.
+_AMPLE_BYTES_PER_TASK = 16 * 2**20
+_AMPLE_FILES_PER_TASK = 2
 _JSON_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
@@ -55,6 +59,11 @@ def require_one_of(name: str, value: str, allowed: tuple[str, ...]) -> None:
         raise ValueError(f"{name} must be one of {', '.join(allowed)}, not {value!r}")
 
 
+def column_names(schema: str) -> list[str]:
+    """The columns of a schema, in order."""
+    return StructType.fromDDL(schema).names
+
+
 def as_message(value: str | None) -> Column:
     """The one string that stands for a row: the named column, or else the whole row as JSON."""
     whole_row = F.to_json(F.struct("*"), _JSON_OPTIONS)
@@ -79,7 +88,7 @@ class Folder:
         require_one_of("start", self.start, START_POSITIONS)
 
     def read(self, spark: SparkSession, schema: str, spread: bool = False) -> DataFrame:
-        rows = spark.read.schema(schema).format(self.format).load(self.path).drop("batch")
+        rows = spark.read.schema(schema).format(self.format).load(self.path).select(column_names(schema))
         return self._spread(rows) if spread else rows
 
     def stream(self, spark: SparkSession, schema: str, checkpoint: str, spread: bool = False) -> DataFrame:
@@ -95,12 +104,14 @@ class Folder:
             files.write_once(spark, first_run, b"")
             since = F.timestamp_millis(F.lit(files.modified_ms(spark, first_run)))
             rows = rows.where(F.col("_metadata.file_modification_time") > since)
-        return self._spread(rows.drop("batch")) if spread else rows.drop("batch")
+        rows = rows.select(column_names(schema))
+        return self._spread(rows) if spread else rows
 
     def write(self, rows: DataFrame, value: str | None = None, key: str | None = None) -> None:
         self._shape(rows, value).write.format(self.format).options(**_JSON_OPTIONS).save(self.path)
 
     def write_batch(self, rows: DataFrame, batch_id: int, value: str | None = None) -> None:
+        files.claim_for_stream(rows.sparkSession, self.path)
         writer = self._shape(rows, value).write.format(self.format).options(**_JSON_OPTIONS)
         files.FolderWriter(rows.sparkSession, self.path).write_once(f"batch={batch_id}", writer)
 
@@ -108,9 +119,10 @@ class Folder:
         return self._shape(rows, value).writeStream.format(self.format).options(path=self.path, **_JSON_OPTIONS)
 
     def _spread(self, rows: DataFrame) -> DataFrame:
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        is_ample = files.size(rows.sparkSession, self.path) >= cores * _AMPLE_BYTES_PER_CORE
-        return rows if is_ample else rows.repartition(cores, rows.columns[0])
+        tasks = parallelism(rows.sparkSession)
+        sizes = list(islice(files.file_sizes(rows.sparkSession, self.path), tasks * _AMPLE_FILES_PER_TASK))
+        is_ample = len(sizes) == tasks * _AMPLE_FILES_PER_TASK or sum(sizes) >= tasks * _AMPLE_BYTES_PER_TASK
+        return rows if is_ample else rows.repartition(tasks, rows.columns[0])
 
     def _shape(self, rows: DataFrame, value: str | None) -> DataFrame:
         return rows.select(as_message(value)) if self.format == "text" else rows
@@ -118,12 +130,13 @@ class Folder:
 
 @dataclass(frozen=True)
 class Console:
-    """Shows the first rows of every batch under a label, for trying a job out."""
+    """Shows a few rows of every batch under a label, for trying a job out."""
 
     label: str = "value"
 
     def write(self, rows: DataFrame, value: str | None = None, key: str | None = None) -> None:
-        rows.select(as_message(value).alias(self.label)).show(truncate=False)
+        # Sorting makes Spark compute every row and not just those shown, which keeps the job's counts whole.
+        rows.select(as_message(value).alias(self.label)).orderBy(1).show(truncate=False)
 
     def write_batch(self, rows: DataFrame, batch_id: int, value: str | None = None) -> None:
         self.write(rows, value)

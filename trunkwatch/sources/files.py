@@ -2,12 +2,19 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
+from trunkwatch.session import is_local
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived: ContextVar[list[tuple[Any, Any]] | None] = ContextVar("short_lived_folders", default=None)
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -32,10 +39,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
-def size(spark: SparkSession, pattern: str) -> int:
-    """The bytes in the files and folders that match a pattern."""
+def file_sizes(spark: SparkSession, pattern: str) -> Iterator[int]:
+    """The bytes in each file at or below the paths that match a pattern, listed only as far as they are asked for."""
     system, location = _locate(spark, pattern)
-    return sum(system.getContentSummary(status.getPath()).getLength() for status in system.globStatus(location) or ())
+    for status in system.globStatus(location) or ():
+        listing = system.listFiles(status.getPath(), True)
+        while listing.hasNext():
+            yield listing.next().getLen()
 
 
 def modified_ms(spark: SparkSession, path: str) -> int:
@@ -61,6 +71,14 @@ def write_once(spark: SparkSession, path: str, content: bytes) -> None:
             stream.close()
 
 
+def claim_for_stream(spark: SparkSession, path: str) -> None:
+    """Tie a folder to the running stream. Another checkpoint's batches would be taken for repeats, and be lost."""
+    mark = f"_stream_{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
+    if any(not found.endswith(mark) for found in glob(spark, f"{path}/_stream_*")):
+        raise ValueError(f"{path} holds the output of another checkpoint")
+    make_folder(spark, f"{path}/{mark}")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate results that outlives any executor.
 
@@ -70,7 +88,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder is None:
-        if context.master.split("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="trunkwatch-")
     if context.getCheckpointDir() is None:
@@ -83,10 +101,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     path = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
     system, location = _locate(spark, path)
     system.mkdirs(location)
-    system.deleteOnExit(location)
+    if (made := _short_lived.get()) is None:
+        system.deleteOnExit(location)
+    else:
+        made.append((system, location))
     return path
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders that this block creates at its end, for applications that never end."""
+    made: list[tuple[Any, Any]] = []
+    token = _short_lived.set(made)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        for system, location in made:
+            system.delete(location, True)
+
+
 class FolderWriter:
     """Writes subfolders that appear complete or not at all, and can take back only those it wrote."""
 

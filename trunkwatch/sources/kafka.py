@@ -6,11 +6,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from trunkwatch.functions import alerts
 from trunkwatch.operators.call_records import parse_calls
-from trunkwatch.sources.endpoints import START_POSITIONS, as_message, require_one_of
+from trunkwatch.session import parallelism
+from trunkwatch.sources.endpoints import START_POSITIONS, as_message, column_names, require_one_of
 from trunkwatch.sources.tables import ALERT_FEED, CALL_EVENTS, NOTE_MESSAGES, SIP_RAW
 
 _MAX_RECORDS_PER_TASK = 500_000
@@ -84,7 +84,7 @@ class KafkaTopic:
             F.make_valid_utf8(F.col("key").cast("string")).alias("record_key"),
             F.make_valid_utf8(F.col("value").cast("string")).alias("payload"),
         )
-        return _decode(raw, schema).select(StructType.fromDDL(schema).names)
+        return _decode(raw, schema).select(column_names(schema))
 
     @staticmethod
     def to_records(rows: DataFrame, value: str | None = None, key: str | None = None) -> DataFrame:
@@ -92,11 +92,11 @@ class KafkaTopic:
         return rows.select((F.col(key) if key else F.lit(None)).cast("string").alias("key"), as_message(value))
 
     def read(self, spark: SparkSession, schema: str, spread: bool = False) -> DataFrame:
-        options = self.reader_options(spark.sparkContext.defaultParallelism if spread else 1)
+        options = self.reader_options(parallelism(spark) if spread else 1)
         return self.to_rows(spark.read.format("kafka").options(**options).load(), schema)
 
     def stream(self, spark: SparkSession, schema: str, checkpoint: str, spread: bool = False) -> DataFrame:
-        options = self.reader_options(spark.sparkContext.defaultParallelism if spread else 1)
+        options = self.reader_options(parallelism(spark) if spread else 1)
         return self.to_rows(spark.readStream.format("kafka").options(**options).load(), schema)
 
     def write(self, rows: DataFrame, value: str | None = None, key: str | None = None) -> None:

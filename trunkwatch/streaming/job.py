@@ -127,7 +127,12 @@ class StreamJob:
 
     def for_each_batch(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> Report:
         """Run the job, passing each micro-batch and its id to ``handle``, which must tolerate a repeat."""
-        return self._run(rows.writeStream.foreachBatch(handle))
+
+        def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+            with files.short_lived_scratch():
+                handle(batch, batch_id)
+
+        return self._run(rows.writeStream.foreachBatch(handle_and_tidy))
 
     @property
     def _signals(self) -> str:

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trunkwatch.operators.materialize import cached
+from trunkwatch.sources import files
 from trunkwatch.sources.versioned import VersionedTable
 
 DEFAULT_BUCKETS = 256
@@ -41,6 +42,7 @@ class MergedTable:
 
     def merge(self, rows: DataFrame, batch_id: int) -> None:
         """Merge a micro-batch in, unless it already has been."""
+        files.claim_for_stream(rows.sparkSession, self.path)
         table = self._versions(rows.sparkSession)
         if batch_id <= table.latest_version():
             return

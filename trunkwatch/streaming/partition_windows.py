@@ -1,9 +1,10 @@
 """Event-time window counts that follow each topic partition's own progress."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trunkwatch.functions import clock
 from trunkwatch.operators import lateness
 from trunkwatch.operators.ordered import BEFORE_ALL_IDS
 from trunkwatch.streaming.job import StreamJob
@@ -12,8 +13,9 @@ from trunkwatch.streaming.job import StreamJob
 class PartitionWindows:
     """Counts records per ``country_prefix`` and window of ``record_ts``, leaving out the late ones.
 
-    A window is finished once every partition's high mark is past it by the allowance, since any
-    further record of it would then be late. Records with a null prefix only move the marks.
+    A window is finished once every partition's high mark, its newest record time, is past it by the
+    allowance, since any further record of it would then be late. Records with a null prefix only
+    move the marks.
 
     Nothing is finished before ``partitions`` partitions have been seen. Should another one appear
     later, its records for finished windows count as late.
@@ -24,47 +26,45 @@ class PartitionWindows:
         self._window_seconds = window_seconds
         self._allowance_seconds = allowance_seconds
         self._partitions = partitions
-        self._marks = job.state("marks", "topic_partition int, record_ts timestamp, passed_by_all timestamp")
+        self._marks = job.state("marks", "topic_partition int, record_ts timestamp, passed_by_all double")
         self._windows = job.state("windows", "country_prefix string, window_start timestamp, calls bigint, late bigint")
 
     def advance(self, records: DataFrame, batch_id: int) -> DataFrame:
         """Take in a micro-batch and return the counts of the windows it finishes."""
-        old_marks = self._marks.read(before=batch_id)
-        passed_before = old_marks.select(F.max("passed_by_all")).scalar()
-        carried = old_marks.select("topic_partition", "record_ts", F.lit(BEFORE_ALL_IDS).alias("record_id"))
-        log = records.unionByName(carried, allowMissingColumns=True)
-
-        still_open = self._windows.read(before=batch_id).where(~self._is_finished(passed_before))
-        self._windows.commit(batch_id, self._count(log, still_open, passed_before))
-        self._marks.commit(batch_id, self._move_marks(log, passed_before))
+        # The marks so far enter as records that stand before each partition's new ones.
+        old_marks = self._marks.read(before=batch_id).withColumn("record_id", F.lit(BEFORE_ALL_IDS))
+        log = records.unionByName(old_marks.drop("passed_by_all"), allowMissingColumns=True)
+        marks = log.groupBy("topic_partition").agg(F.max("record_ts").alias("record_ts"))
+        passed_before = next((mark.passed_by_all for mark in old_marks.take(1)), -math.inf)
+        passed_now = max(passed_before, self._passed_by_all(marks))
+        self._marks.commit(batch_id, marks.withColumn("passed_by_all", F.lit(passed_now)))
 
+        self._windows.commit(batch_id, self._count(log, self._windows.read(before=batch_id), passed_before))
         windows = self._windows.read(before=batch_id + 1)
-        passed_now = self._marks.read(before=batch_id + 1).select(F.max("passed_by_all")).scalar()
         self._job.tally(windows, late_calls=F.sum("late"))
         return windows.where(self._is_finished(passed_now) & (F.col("calls") > 0)).drop("late")
 
-    def _is_finished(self, passed_by_all: Column) -> Column:
-        deadline = clock.plus_seconds("window_start", self._window_seconds + self._allowance_seconds)
-        return F.coalesce(deadline <= passed_by_all, F.lit(False))
+    def _passed_by_all(self, marks: DataFrame) -> float:
+        """The time, in epoch seconds, that every partition has reached, or the end of time in a drain."""
+        mark = F.unix_seconds("record_ts")
+        drained = F.max(F.when(~self._job.is_before_end("record_ts"), mark))
+        slowest = F.when(F.count("topic_partition") >= self._partitions, F.min(mark))
+        return marks.select(F.coalesce(drained, slowest, F.lit(-math.inf))).first()[0]
 
-    def _count(self, log: DataFrame, still_open: DataFrame, passed_before: Column) -> DataFrame:
-        late = lateness.is_late(self._window_seconds, self._allowance_seconds) | self._is_finished(passed_before)
+    def _is_finished(self, passed_by_all: float) -> Column:
+        return F.unix_seconds("window_start") + self._window_seconds + self._allowance_seconds <= passed_by_all
+
+    def _count(self, log: DataFrame, earlier: DataFrame, passed_before: float) -> DataFrame:
+        """The ``calls`` of the windows that were open or are new, and this batch's ``late`` ones."""
+        is_late = F.col("is_late") | self._is_finished(passed_before)
         calls = (
-            lateness.with_high_mark(log.where(self._job.is_before_end("record_ts")))
+            lateness.mark_late(log, self._window_seconds, [self._allowance_seconds])
             .where(F.col("country_prefix").isNotNull())
-            .withColumn("window_start", clock.window_start("record_ts", self._window_seconds))
-            .select("country_prefix", "window_start", late.cast("long").alias("late"))
+            .select("country_prefix", "window_start", is_late.cast("long").alias("late"))
             .withColumn("calls", 1 - F.col("late"))
         )
         return (
-            calls.unionByName(still_open.withColumn("late", F.lit(0)))
+            calls.unionByName(earlier.where(~self._is_finished(passed_before)).withColumn("late", F.lit(0)))
             .groupBy("country_prefix", "window_start")
             .agg(F.sum("calls").alias("calls"), F.sum("late").alias("late"))
         )
-
-    def _move_marks(self, log: DataFrame, passed_before: Column) -> DataFrame:
-        marks = log.groupBy("topic_partition").agg(F.max("record_ts").alias("record_ts"))
-        slowest = F.when(F.count("topic_partition") >= self._partitions, F.min("record_ts"))
-        drained = F.max(F.when(~self._job.is_before_end("record_ts"), F.col("record_ts")))
-        passed_now = marks.select(F.coalesce(drained, slowest)).scalar()
-        return marks.withColumn("passed_by_all", F.greatest(passed_before, passed_now))
