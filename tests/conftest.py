@@ -6,18 +6,18 @@ from pyspark.sql import SparkSession
 from tests.awkward import write_awkward_tables
 from tests.support import ALL_TABLES, write_table
 from trunkwatch.operators.hot_keys import BROADCAST_LIMIT_SETTING
-from trunkwatch.session import default_settings
+from trunkwatch.session import SESSION_SETTINGS, default_settings
 
 
 @pytest.fixture(scope="session")
 def spark():
     session = (
         SparkSession.builder.master("local[*]")
+        .config(map=SESSION_SETTINGS)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # No result may depend on the session's zone. This one is off by half hours and changes to
         # daylight saving time within the week of the sample calls.
         .config("spark.sql.session.timeZone", "America/St_Johns")

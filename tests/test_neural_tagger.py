@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 
 from tests.support import json_lines, rows_of, write_table
 from trunkwatch.operators import neural_tagger
+from trunkwatch.plans.inference.enrichment import enrich_note_folder
 from trunkwatch.plans.learning.entities import apply_neural_model
+from trunkwatch.sources.addresses import parse_model
 from trunkwatch.sources.endpoints import Folder
+from trunkwatch.sources.exports import ExportFolder
 from trunkwatch.sources.tables import CARE_NOTES
+from trunkwatch.streaming.job import Replay
 
 pytest.importorskip("onnxruntime")
 tokenizers = pytest.importorskip("tokenizers")
@@ -58,7 +62,8 @@ def model_path(tmp_path):
 def test_entities_are_found_across_the_windows_of_a_long_text(spark, model_path):
     sentence = "😀 Home  Internet is out, "
     rows = spark.createDataFrame([(sentence * 500,)], "text string")
-    [row] = rows_of(neural_tagger.with_spans(rows, F.col("text"), model_path, window_tokens=16))
+    tagger = parse_model(spark, f"{model_path}?format=onnx&window_tokens=16")
+    [row] = rows_of(rows.withColumn("spans", tagger.spans(F.col("text"))))
     assert row["spans"] == [
         {"start_pos": index * len(sentence) + 2, "label": "SERVICE", "span_text": "Home  Internet"}
         for index in range(500)
@@ -74,7 +79,16 @@ def test_every_note_with_text_gets_its_lists(spark, model_path, tmp_path):
     assert found == [([], [], []), (["home internet", "internet"], ["outage"], [])]
 
 
+def test_the_network_can_take_the_place_of_the_service_in_a_stream(spark, model_path, tmp_path):
+    (tmp_path / "exports").mkdir()
+    (tmp_path / "exports" / "notes.csv").write_text("1,TECHNICAL,Outage again\n2,SALES, \n")
+    exports, output = ExportFolder(str(tmp_path / "exports")), Folder(str(tmp_path / "results"), "text")
+    report = enrich_note_folder(Replay(spark), exports, neural_tagger.NeuralTagger(spark, model_path), output)
+    assert report == {"notes": 2, "fallbacks": 1}
+    assert {result["can"]: result["ISSUE"] for result in json_lines(output.path)} == {"1": ["Outage"], "2": []}
+
+
 def test_a_model_too_large_to_send_is_refused(spark, model_path, monkeypatch):
     monkeypatch.setattr(neural_tagger, "MAX_MODEL_BYTES", 100)
     with pytest.raises(ValueError, match="too many"):
-        neural_tagger.with_spans(spark.range(1), F.lit("text"), model_path)
+        neural_tagger.NeuralTagger(spark, model_path)

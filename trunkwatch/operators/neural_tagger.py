@@ -6,7 +6,8 @@ A model is a folder in the usual layout of an exported token classifier: ``model
 """
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from types import SimpleNamespace
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -14,6 +15,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trunkwatch.functions.entities import LABELS, span_list
+from trunkwatch.functions.text import has_content
+from trunkwatch.operators.models import HTTP_OK, RequestLimits
 from trunkwatch.session import ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -23,9 +27,12 @@ MAX_MODEL_BYTES = 2**30
 _MODEL_FILES = ("model.onnx", "tokenizer.json", "config.json")
 _SPANS_TYPE = "array<struct<start_pos: int, label: string, span_text: string>>"
 _WINDOWS_PER_RUN = 32
+_BAD_REQUEST = 400
 
 
 class _Word(NamedTuple):
+    """A tagged word. ``margin`` is its distance from the nearer end of the window in which it was seen."""
+
     margin: int
     start: int
     end: int
@@ -46,7 +53,7 @@ def _spans(text: str, words: dict[int, _Word]) -> list[dict[str, Any]]:
 
 
 class _Network:
-    """One task's copy of the model. It uses one thread, because Spark already runs a task on every core."""
+    """One Python worker's copy of the model. It uses one thread, because Spark already runs a task on every core."""
 
     def __init__(self, files: dict[str, bytes], window_tokens: int) -> None:
         import onnxruntime
@@ -103,18 +110,38 @@ def _read_model(spark: SparkSession, model_path: str) -> dict[str, bytes]:
     return {name: bytes(content) for name, content in files.select("_metadata.file_name", "content").collect()}
 
 
-def with_spans(rows: DataFrame, text: Column, model_path: str, window_tokens: int = 256) -> DataFrame:
-    """Add ``spans``: the ``start_pos``, ``label`` and ``span_text`` of the entities in each non-null text, in order.
+class NeuralTagger:
+    """A model folder, loaded for use on the executors. As a ``Model``, it takes the place of the entity service.
 
     A text longer than ``window_tokens`` is covered by overlapping windows, so none of it is cut off.
     """
-    spark = rows.sparkSession
-    model = spark.sparkContext.broadcast(_read_model(spark, model_path))
-
-    @F.pandas_udf(_SPANS_TYPE)
-    def tag_all(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        network = _Network(model.value, window_tokens)
-        for texts in batches:
-            yield pd.Series(network.tag(texts.tolist()), dtype=object)
 
-    return rows.withColumn("spans", tag_all(text))
+    def __init__(self, spark: SparkSession, model_path: str, window_tokens: int = 256) -> None:
+        self._model = spark.sparkContext.broadcast(SimpleNamespace(files=_read_model(spark, model_path), network=None))
+        self._window_tokens = window_tokens
+
+    def spans(self, text: Column) -> Column:
+        """The ``start_pos``, ``label`` and ``span_text`` of the text's entities, in order."""
+        model, window_tokens = self._model, self._window_tokens
+
+        @F.pandas_udf(_SPANS_TYPE)
+        def tag(texts: pd.Series) -> pd.Series:
+            # A worker keeps its copy of a broadcast between tasks, so the network is started only once.
+            if model.value.network is None:
+                model.value.network = _Network(model.value.files, window_tokens)
+            return pd.Series(model.value.network.tag(texts.fillna("").tolist()), dtype=object)
+
+        # A deterministic function could be copied by the optimizer, which would run the network again.
+        return tag.asNondeterministic()(text)
+
+    def ask(self, rows: DataFrame, row_id: str, request: Column, limits: RequestLimits) -> DataFrame:
+        """Answer as the service does, refusing blank texts. Nothing is waited for, so ``elapsed_ms`` is 0."""
+        text = F.get_json_object(request, "$.text")
+        lists = F.struct(*(span_list(F.col("_spans"), label).alias(label) for label in LABELS))
+        reply = F.struct(
+            F.when(has_content(text), HTTP_OK).otherwise(_BAD_REQUEST).alias("status"),
+            F.lit(0).cast("long").alias("elapsed_ms"),
+            F.to_json(lists).alias("body"),
+            F.lit(None).cast("string").alias("error_text"),
+        )
+        return rows.withColumn("_spans", self.spans(text)).withColumn("reply", reply).drop("_spans")

@@ -158,18 +158,17 @@ def score_deviations(counts: DataFrame, key: str = "country_prefix", rule: Spike
 
 
 def with_earlier_windows(counts: DataFrame, rule: SpikeRule = DEFAULT_RULE) -> DataFrame:
-    """Add ``earlier``: the counts of the other windows in each window's rolling baseline."""
-    frame = _in_time_order("country_prefix").rowsBetween(1 - rule.history, -1)
-    return counts.withColumn("earlier", F.collect_list("calls").over(frame))
+    """Add the part of each window's rolling baseline that is known before the window begins."""
+    return with_baseline(counts, F.col("calls"), _in_time_order("country_prefix").rowsBetween(1 - rule.history, -1))
 
 
 def would_alert(count: Column, rule: SpikeRule = DEFAULT_RULE) -> Column:
     """Whether a window from :func:`with_earlier_windows` would alert if it ended with this count."""
-    history, zero = F.array_append("earlier", count).cast(f"array<{_WIDE_INTEGER}>"), F.lit(0).cast(_WIDE_INTEGER)
-    total = F.aggregate(history, zero, lambda so_far, calls: so_far + calls)
-    squares = F.aggregate(history, zero, lambda so_far, calls: so_far + calls * calls)
-    size = F.size(history)
-    return (count > rule.min_count) & rule.is_beyond_sigmas(size * count - total, size * squares - total * total)
+    size = F.col("_size")
+    excess = size * count.cast(_WIDE_INTEGER) - F.col("_total")
+    # Adding the count to the baseline makes its spread ((size + 1) * spread + excess ** 2) / size.
+    widened = (size + 1) * F.col("_spread") + excess * excess
+    return (count > rule.min_count) & rule.is_beyond_sigmas(excess, widened, size)
 
 
 def as_alerts(scored: DataFrame) -> DataFrame:

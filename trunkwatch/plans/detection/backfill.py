@@ -48,7 +48,7 @@ def backfill_history(
 
     history = history_table(spark, table)
     stale_days = [day for day in history.partitions() if str(first_day) <= day <= str(last_day)]
-    history.commit(history.latest_version() + 1, windows, replacing=stale_days)
+    history.commit(history.latest_version() + 1, windows.hint("rebalance", "day"), replacing=stale_days)
     return written.get
 
 

@@ -1,19 +1,24 @@
 """Tagging notes on the cluster instead of through the model service."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trunkwatch.functions import entities
 from trunkwatch.functions.entities import LABELS, LIST_COLUMNS
 from trunkwatch.functions.text import has_content
-from trunkwatch.operators import neural_tagger, word_tagger
+from trunkwatch.operators import word_tagger
 from trunkwatch.operators.materialize import cached, counted
+from trunkwatch.operators.neural_tagger import NeuralTagger
 from trunkwatch.plans.learning import is_held_out
 from trunkwatch.session import parallelism
 from trunkwatch.sources.endpoints import Sink, Source
 from trunkwatch.sources.tables import CARE_NOTES, ENTITY_SPANS
 from trunkwatch.streaming.job import Report, scratch_output
 
+log = logging.getLogger(__name__)
+
 _SPAN = ["note_id", "start_pos", "label", "span_text"]
 
 
@@ -46,7 +51,8 @@ def train_entity_tagger(spark: SparkSession, notes: Source, spans: Source, model
 def entity_tagger_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entities that :func:`train_entity_tagger` finds in the notes it did not learn from."""
     model_path, output = scratch_output(spark).path, scratch_output(spark)
-    train_entity_tagger(spark, CARE_NOTES.folder(data_dir), ENTITY_SPANS.folder(data_dir), model_path, output)
+    report = train_entity_tagger(spark, CARE_NOTES.folder(data_dir), ENTITY_SPANS.folder(data_dir), model_path, output)
+    log.info("entity tagger: %s", report)
     return output.read(spark, "note_id bigint, start_pos int, label string, span_text string")
 
 
@@ -64,7 +70,7 @@ def apply_neural_model(
     texts = notes.read(spark, CARE_NOTES.schema).where(has_content(F.col("note_text")))
     # A note is tiny to read and slow to tag, so tasks are sized by the cluster and not by the files.
     spread = texts.repartition(parallelism(spark), "note_id")
-    tagged = neural_tagger.with_spans(spread, F.col("note_text"), model_path, window_tokens)
+    tagged = spread.withColumn("spans", NeuralTagger(spark, model_path, window_tokens).spans(F.col("note_text")))
     lists = (entities.span_list(F.col("spans"), label).alias(name) for label, name in LIST_COLUMNS.items())
     listed, written = counted(tagged.select("note_id", *lists), notes=True)
     output.write(listed.withColumn("response", entities.response()), value="response")

@@ -1,5 +1,7 @@
 """Scoring every foreign number by how much it calls like those that the fraud desk has confirmed."""
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -15,6 +17,8 @@ from trunkwatch.sources.endpoints import Sink, Source
 from trunkwatch.sources.tables import CALL_EVENTS, CALLER_REVIEWS
 from trunkwatch.streaming.job import Report, scratch_output
 
+log = logging.getLogger(__name__)
+
 _COUNTS = ("placed", "received", "callees", "callers", "active_hours", "busiest_hour")
 _SHARES_OF_PLACED = ("callees", "busiest_hour", "false_claims")
 FEATURES = [*(f"log_{name}" for name in _COUNTS), *(f"{name}_share" for name in _SHARES_OF_PLACED), "received_share"]
@@ -116,7 +120,9 @@ def train_fraud_scorer(spark: SparkSession, calls: Source, reviews: Source, mode
 def caller_fraud_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every foreign number with the score between 0 and 1 that :func:`train_fraud_scorer` gives it."""
     model_path, output = scratch_output(spark).path, scratch_output(spark)
-    train_fraud_scorer(spark, CALL_EVENTS.folder(data_dir), CALLER_REVIEWS.folder(data_dir), model_path, output)
+    sources = CALL_EVENTS.folder(data_dir), CALLER_REVIEWS.folder(data_dir)
+    report = train_fraud_scorer(spark, *sources, model_path, output)
+    log.info("fraud scorer: %s", report)
     return output.read(spark, "address string, split string, score double")
 
 

@@ -1,5 +1,7 @@
 """Learning a note's type from its text, to fill in the types that agents left out."""
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
@@ -15,6 +17,8 @@ from trunkwatch.sources.endpoints import Sink, Source
 from trunkwatch.sources.tables import CARE_NOTES
 from trunkwatch.streaming.job import Report, scratch_output
 
+log = logging.getLogger(__name__)
+
 PREDICTION_SCHEMA = "note_id bigint, known_type string, predicted_type string, confidence double"
 MAX_TYPES = 500
 
@@ -76,7 +80,8 @@ def train_note_classifier(spark: SparkSession, notes: Source, model_path: str, o
 def note_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """The types that :func:`train_note_classifier` predicts for the notes it did not learn from."""
     output = scratch_output(spark)
-    train_note_classifier(spark, CARE_NOTES.folder(data_dir), scratch_output(spark).path, output)
+    report = train_note_classifier(spark, CARE_NOTES.folder(data_dir), scratch_output(spark).path, output)
+    log.info("note classifier: %s", report)
     return output.read(spark, PREDICTION_SCHEMA)
 
 

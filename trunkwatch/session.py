@@ -7,10 +7,17 @@ from contextlib import contextmanager
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+# The jobs work without these. They show times in UTC and make the plans of every micro-batch cheaper to build.
+SESSION_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def create_session(name: str) -> SparkSession:
     """A session for the command line. Master, memory and sizing are left to ``spark-submit``."""
-    return SparkSession.builder.appName(f"trunkwatch {name}").config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    return SparkSession.builder.appName(f"trunkwatch {name}").config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -10,19 +10,20 @@ from urllib.parse import parse_qsl
 from pyspark.sql import SparkSession
 
 from trunkwatch.operators.models import HttpPost, LiveModel, Model, RecordedModel
+from trunkwatch.operators.neural_tagger import NeuralTagger
 from trunkwatch.sources.endpoints import Console, Folder, Sink, Source
 from trunkwatch.sources.exports import ExportFolder
 from trunkwatch.sources.kafka import KafkaTopic
 
 TOKEN_VARIABLE = "TRUNKWATCH_MODEL_TOKEN"
 
+_NUMERIC_SETTINGS = ("max_per_batch", "window_tokens")
+
 
 def _split(address: str) -> tuple[str, dict[str, Any]]:
     place, _, query = address.partition("?")
-    settings: dict[str, Any] = dict(parse_qsl(query, strict_parsing=True))
-    if "max_per_batch" in settings:
-        settings["max_per_batch"] = int(settings["max_per_batch"])
-    return place, settings
+    settings = parse_qsl(query, strict_parsing=True)
+    return place, {name: int(value) if name in _NUMERIC_SETTINGS else value for name, value in settings}
 
 
 def _topic(place: str, settings: dict[str, Any]) -> KafkaTopic:
@@ -53,9 +54,12 @@ def parse_sink(address: str) -> Sink:
 
 
 def parse_model(spark: SparkSession, address: str) -> Model:
-    """An ``http`` or ``https`` URL to post requests to, or ``PATH?key=record_id`` for a Parquet log of replies."""
+    """A URL to post to, ``PATH?format=onnx`` for an entity model, or ``PATH?key=record_id`` for a log of replies."""
     if address.startswith(("http://", "https://")):
         token = os.environ.get(TOKEN_VARIABLE)
         return LiveModel(HttpPost(address, {"Authorization": f"Bearer {token}"} if token else {}))
     place, settings = _split(address)
-    return RecordedModel(spark.read.parquet(place), **settings)
+    file_format = settings.pop("format", "parquet")
+    if file_format == "onnx":
+        return NeuralTagger(spark, place, **settings)
+    return RecordedModel(spark.read.format(file_format).load(place), **settings)

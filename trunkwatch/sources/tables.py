@@ -41,6 +41,8 @@ class Table:
         return Folder(source.path, max_per_batch=ceil(file_count / batches))
 
 
+# Decoded call records. In every topic table, record_id orders the records of one topic_partition.
+# record_ts is stamped by the probe in capture_zone, and arrived_at on receipt.
 CALL_EVENTS = Table(
     "call_events",
     "record_id bigint, topic_partition int, record_ts timestamp, arrived_at timestamp, "
@@ -49,44 +51,54 @@ CALL_EVENTS = Table(
     "to_country_code string, to_location string, call_id string, capture_zone string, direction string, "
     "service_provider string",
 )
+# The call topic as it arrives. A payload is usually a JSON object with the fields of a call record.
 SIP_RAW = Table(
     "sip_raw",
     "record_id bigint, topic_partition int, record_ts timestamp, arrived_at timestamp, payload string",
 )
+# The fraud desk's verdicts on foreign numbers: 'fraud', 'clean' or 'unsure'. Later ones have greater ids.
 CALLER_REVIEWS = Table(
     "caller_reviews",
     "review_id bigint, address string, reviewed_at timestamp, verdict string",
 )
+# Scored windows that detectors send in, each with its sender's baseline.
 ALERT_FEED = Table(
     "alert_feed",
     "alert_id bigint, country_prefix string, window_end timestamp, calls bigint, prev_calls bigint, "
     "rolling_average double, rolling_deviation double",
 )
+# The language model's logged answers about alerts. status is null if nothing came back.
 ANALYST_REPLIES = Table(
     "analyst_replies",
     "reply_id bigint, alert_id bigint, elapsed_ms bigint, status int, body string",
 )
+# Current CSV exports of customer notes, line by line. Line 1 is the header.
 NOTE_CSV_LINES = Table(
     "note_csv_lines",
     "line_id bigint, file_name string, landed_at timestamp, line_no bigint, line_text string",
 )
+# Whole CSV files from the older note system, in a legacy encoding.
 NOTE_EXPORT_FILES = Table(
     "note_export_files",
     "file_id bigint, file_name string, modified_at timestamp, file_content binary",
 )
+# The note topic as it arrives. A payload is usually JSON with can (the account number), note_type and text.
 NOTE_MESSAGES = Table(
     "note_messages",
     "record_id bigint, topic_partition int, arrived_at timestamp, record_key string, payload string",
 )
+# Every logged request to the entity model, about a message (record_id) or a CSV line (line_id).
 MODEL_REPLIES = Table(
     "model_replies",
     "reply_id bigint, record_id bigint, line_id bigint, sent_at timestamp, elapsed_ms bigint, status int, "
     "body string, error_text string, model_version string",
 )
+# The archive of customer notes. start_ts is when a note was written.
 CARE_NOTES = Table(
     "care_notes",
     "note_id bigint, can string, note_type string, note_text string, start_ts timestamp, promo_end timestamp",
 )
+# Pieces of archived notes that are marked as entities. start_pos counts code points from 0.
 ENTITY_SPANS = Table(
     "entity_spans",
     "note_id bigint, start_pos int, span_label string, span_text string",

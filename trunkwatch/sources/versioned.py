@@ -48,10 +48,10 @@ class VersionedTable:
 
     def commit(self, version: int, rows: DataFrame, replacing: Iterable[object] = ()) -> None:
         """Replace the partitions that occur in ``rows``, and empty any others named in ``replacing``."""
-        writer = rows.write
+        writer = rows.write.format("parquet")
         if self.partition_by:
-            writer = rows.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
-        self._writer.write_once(f"version={version}", writer.format("parquet"), tuple(self._folder_names(replacing)))
+            writer = writer.partitionBy(self.partition_by)
+        self._writer.write_once(f"version={version}", writer, tuple(self._folder_names(replacing)))
         for outdated in self.outdated():
             self._writer.discard_if_own(f"version={outdated}")
 

@@ -49,7 +49,9 @@ class MergedTable:
         with cached(self.combine(rows)) as changes:
             touched = [row[0] for row in changes.select(self.partition).distinct().collect()]
             merged = self.combine(changes.unionByName(table.read(touched)))
-            table.commit(batch_id, merged.withColumn(self.partition_name, self.partition))
+            merged = merged.withColumn(self.partition_name, self.partition)
+            # Left as they are, the rows would make one file per task in every folder.
+            table.commit(batch_id, merged.hint("rebalance", self.partition_name) if len(touched) > 2 else merged)
 
     def _versions(self, spark: SparkSession) -> VersionedTable:
         return VersionedTable(spark, self.path, self.schema, self.partition_name)
