@@ -7,7 +7,10 @@ import re
 import time
 from datetime import UTC, datetime
 
+import pytest
+
 from tests.support import assert_same_rows, json_lines, read_table, rows_of, run_sql
+from trunkwatch.operators import note_csv
 from trunkwatch.operators.models import LiveModel
 from trunkwatch.plans.inference.enrichment import enrich_note_folder
 from trunkwatch.plans.notes import duckdb_sql, legacy, publishing
@@ -32,7 +35,14 @@ def read_date(text):
         return None
 
 
-def test_audit_counts_what_loading_would_meet(spark, data_dir):
+@pytest.fixture(params=["whole", "in_pieces"])
+def file_sizes(request, monkeypatch):
+    if request.param == "in_pieces":
+        monkeypatch.setattr(note_csv, "LARGE_FILE_BYTES", 2)
+        monkeypatch.setattr(note_csv, "RECORDS_PER_PIECE", 3)
+
+
+def test_audit_counts_what_loading_would_meet(spark, data_dir, file_sizes):
     expected = []
     for export in read_table(data_dir, NOTE_EXPORT_FILES):
         header, records = read_export(export)
@@ -54,7 +64,7 @@ def test_audit_counts_what_loading_would_meet(spark, data_dir):
     assert_same_rows(legacy.note_export_file_audit(spark, data_dir), expected)
 
 
-def test_legacy_notes_are_completed_numbered_and_nested(spark, data_dir):
+def test_legacy_notes_are_completed_numbered_and_nested(spark, data_dir, file_sizes):
     expected = []
     for export in read_table(data_dir, NOTE_EXPORT_FILES):
         records = [{"CAN": f"CAN_{position:06}", **record} for position, record in enumerate(read_export(export)[1])]
@@ -115,7 +125,7 @@ def test_each_file_in_a_folder_is_read_by_its_own_header(spark, tmp_path):
     assert bad["file_name"].endswith("bad.csv") and bad["missing_columns"] == ["cleaned_text_x"]
 
 
-def test_legacy_notes_keep_their_order_and_come_out_as_utf8(spark, tmp_path):
+def test_legacy_notes_keep_their_order_and_come_out_as_utf8(spark, tmp_path, file_sizes):
     texts = [f"{number} €" for number in range(500)]
     content = "\n".join(["CAN,cleaned_text_x", *(f"007,{text}" for text in texts)])
     exports = drop_exports(tmp_path, old=content.encode("cp1252"))

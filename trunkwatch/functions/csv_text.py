@@ -14,6 +14,11 @@ _FIELD = rf'(?:"{_QUOTED_BODY}"?+)?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 
 
+def _plain_or(text: Column, minding_quotes: Column) -> Column:
+    """Most lines have no quotes at all, and those need only be split at their commas."""
+    return F.when(text.contains('"'), minding_quotes).otherwise(F.split(text, ","))
+
+
 def split_line(line: Column) -> Column:
     """The fields of one export line, with all double quotes removed.
 
@@ -23,7 +28,7 @@ def split_line(line: Column) -> Column:
     quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
     balanced = F.concat(F.repeat(F.lit('"'), quotes % 2), line, F.lit(","))
     fields = F.regexp_extract_all(balanced, F.lit(r'((?:[^",]++|"[^"]*+")*+),'), 1)
-    return F.transform(fields, lambda field: F.replace(field, F.lit('"')))
+    return _plain_or(line, F.transform(fields, lambda field: F.replace(field, F.lit('"'))))
 
 
 def records(text: Column) -> Column:
@@ -31,6 +36,11 @@ def records(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
+def pieces(text: Column, record_count: int) -> Column:
+    """A standard CSV text cut into shorter ones of that many records each, except for the last."""
+    return F.regexp_extract_all(text, F.lit(rf"(?:{_RECORD}[\r\n]*+){{1,{record_count}}}+"), 0)
+
+
 def first_record(text: Column) -> Column:
     """The first record of a standard CSV text, or the empty string if there is none."""
     return F.regexp_extract(text, _RECORD, 0)
@@ -44,7 +54,8 @@ def fields(record: Column) -> Column:
         unescaped = F.concat(F.replace(inside, F.lit('""'), F.lit('"')), after)
         return F.when(field.startswith('"'), unescaped).otherwise(field)
 
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1), unquote)
+    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
+    return _plain_or(record, F.transform(written, unquote))
 
 
 def position(names: Column, name: str) -> Column:

@@ -8,6 +8,7 @@ from trunkwatch.functions.binding import let, with_column_once
 from trunkwatch.functions.text import trim_controls
 from trunkwatch.operators.hot_keys import Lookup
 from trunkwatch.operators.note_records import UNKNOWN_TYPE
+from trunkwatch.session import parallelism
 
 # The exports' column names, by the name each value has here.
 EXPORT_COLUMNS = {
@@ -19,6 +20,8 @@ EXPORT_COLUMNS = {
 }
 REQUIRED = ("can", "text", "note_type")
 LEGACY_ENCODING = "cp437"
+LARGE_FILE_BYTES = 2**20
+RECORDS_PER_PIECE = 1000
 
 
 def _header_positions(names: Column, ignore_case: bool) -> Column:
@@ -79,22 +82,44 @@ def read_lines_by_position(lines: DataFrame) -> DataFrame:
     return data.withColumn("_fields", csv_text.split_line(F.col("line_text"))).withColumns(note).drop("_fields")
 
 
-def read_files(exports: DataFrame, encoding: str = LEGACY_ENCODING) -> DataFrame:
-    """Add each file's ``header``, matched exactly, and its ``records``, in order.
+def with_file_headers(exports: DataFrame, encoding: str = LEGACY_ENCODING) -> DataFrame:
+    """Add each file's decoded ``csv`` text and its ``header``, whose names are matched exactly."""
+    decoded = with_column_once(exports, "csv", csv_text.decode(F.col("file_content"), encoding))
+    names = csv_text.fields(csv_text.first_record(F.col("csv")))
+    return with_column_once(decoded, "header", _header_positions(names, ignore_case=False))
 
-    A record is a struct of the export columns: empty where the record is short, null where the file
-    has no such column. A file is one value to begin with, so it is parsed in place, without a shuffle.
-    """
-    decoded = with_column_once(exports, "_text", csv_text.decode(F.col("file_content"), encoding))
-    names = csv_text.fields(csv_text.first_record(F.col("_text")))
-    located = with_column_once(decoded, "header", _header_positions(names, ignore_case=False))
 
+def _with_records(pieces: DataFrame) -> DataFrame:
     def pick(fields: Column) -> Column:
         def value(position: Column) -> Column:
             return F.when(position.isNotNull(), F.coalesce(F.get(fields, position), F.lit("")))
 
         return F.struct(*(value(F.col("header")[name]).alias(name) for name in EXPORT_COLUMNS))
 
-    data = F.filter(csv_text.records(F.col("_text")), lambda _, index: index > 0)
-    records = F.transform(data, lambda record: let(csv_text.fields(record), pick))
-    return located.withColumn("records", records).drop("_text")
+    def parse(record: Column, index: Column) -> Column:
+        return let(csv_text.fields(record), pick).withField("position", F.col("piece") * RECORDS_PER_PIECE + index - 1)
+
+    with_header = F.transform(csv_text.records(F.col("csv")), parse)
+    return pieces.withColumn("records", F.filter(with_header, lambda record: record["position"] >= 0)).drop("csv")
+
+
+def is_large_file() -> Column:
+    """Whether a file is better read by :func:`read_files_in_pieces`."""
+    return F.octet_length("file_content") > LARGE_FILE_BYTES
+
+
+def read_files(exports: DataFrame, encoding: str = LEGACY_ENCODING) -> DataFrame:
+    """Add each file's ``header`` and its ``records`` in order, without a shuffle.
+
+    A record is a struct of its ``position`` in the file, from 0, and the export columns: empty where
+    the record is short, null where the file has no such column.
+    """
+    return _with_records(with_file_headers(exports, encoding).withColumn("piece", F.lit(0)))
+
+
+def read_files_in_pieces(exports: DataFrame, encoding: str = LEGACY_ENCODING) -> DataFrame:
+    """Like :func:`read_files`, but with a row for each ``piece`` of a file, and these spread over the cluster."""
+    pieces = F.posexplode_outer(csv_text.pieces(F.col("csv"), RECORDS_PER_PIECE)).alias("piece", "csv")
+    cut = with_file_headers(exports, encoding).select(*exports.columns, "header", pieces)
+    spread = cut.fillna({"piece": 0, "csv": ""}).repartition(parallelism(exports.sparkSession), "file_id", "piece")
+    return _with_records(spread)

@@ -16,7 +16,8 @@ WITH dialed AS (
 steps AS (
     SELECT *, number - lag(number) OVER (PARTITION BY from_address ORDER BY record_ts, record_id) AS step FROM dialed),
 runs AS (
-    SELECT *, count(*) FILTER (step NOT IN (0, 1)) OVER (PARTITION BY from_address ORDER BY record_ts, record_id) AS run
+    SELECT *, count(CASE WHEN step NOT IN (0, 1) THEN 1 END)
+        OVER (PARTITION BY from_address ORDER BY record_ts, record_id) AS run
     FROM steps)
 SELECT first(record_id ORDER BY record_ts, record_id) AS first_record_id, from_address, min(number) AS first_number,
     max(number) AS last_number, count(*) AS calls, min(record_ts) AS started_at, max(record_ts) AS ended_at
@@ -37,7 +38,7 @@ WITH pauses AS (
         epoch_us(record_ts) - lag(epoch_us(record_ts)) OVER (PARTITION BY from_address ORDER BY record_ts) AS pause
     FROM {_TIMELY} WHERE {foreign("from_address")}),
 sessions AS (
-    SELECT *, count(*) FILTER (pause > 300000000) OVER (PARTITION BY from_address ORDER BY record_ts) AS nth
+    SELECT *, count(CASE WHEN pause > 300000000 THEN 1 END) OVER (PARTITION BY from_address ORDER BY record_ts) AS nth
     FROM pauses)
 SELECT from_address, min(record_ts) AS session_start, max(record_ts) AS session_end, count(*) AS calls
 FROM sessions GROUP BY from_address, nth HAVING calls > 10"""

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trunkwatch.functions import clock
@@ -20,39 +20,57 @@ log = logging.getLogger(__name__)
 DEFAULT_NOTE_TYPE = "SERVICE"
 
 
-def legacy_notes(exports: DataFrame) -> DataFrame:
-    """The complete records of files from ``note_csv.read_files``, numbered per file and in file order."""
+def _usable_notes() -> Column:
+    def complete(record: Column) -> Column:
+        return record.withField("can", F.coalesce(record["can"], placeholder_account(record["position"])))
 
-    def complete(record: Column, position: Column) -> Column:
-        return record.withField("can", F.coalesce(record["can"], placeholder_account(position)))
+    return F.filter(F.transform("records", complete), lambda note: (note["can"] != "") & (note["text"] != ""))
 
-    usable = F.filter(F.transform("records", complete), lambda note: (note["can"] != "") & (note["text"] != ""))
-    return exports.select("file_id", "modified_at", F.posexplode(usable).alias("index", "note")).select(
+
+def _messages(pieces: DataFrame, notes_before: Column) -> DataFrame:
+    notes = pieces.select("*", F.posexplode(_usable_notes()).alias("index", "note")).select(
         "file_id",
-        (F.col("index") + 1).cast("long").alias("row_index"),
+        (notes_before + F.col("index") + 1).cast("long").alias("row_index"),
         "note.can",
         null_if_empty(F.coalesce("note.note_type", F.lit(DEFAULT_NOTE_TYPE))).alias("note_type"),
         "note.text",
         F.unix_millis(F.coalesce(clock.parse_utc(F.col("note.start")), "modified_at")).alias("event_ms"),
     )
+    return notes.withColumn("message", keyed_message())
+
+
+def _messages_from_pieces(pieces: DataFrame) -> DataFrame:
+    so_far = F.sum("notes").over(Window.partitionBy("file_id").orderBy("piece"))
+    sizes = pieces.select("file_id", "piece", F.size(_usable_notes()).alias("notes"))
+    offsets = sizes.withColumn("notes_before", so_far - F.col("notes"))
+    # The hint brings the offsets to the pieces, which stay spread as they are.
+    placed = pieces.join(offsets.hint("shuffle_hash"), ["file_id", "piece"])
+    by_account = _messages(placed, F.col("notes_before")).repartition("file_id", "can")
+    return by_account.sortWithinPartitions("file_id", "row_index")
+
+
+def legacy_messages(exports: DataFrame, encoding: str = note_csv.LEGACY_ENCODING) -> DataFrame:
+    """The files' complete records, numbered per file. An account's notes from one file are in one task, in order."""
+    ordinary, large = exports.where(~note_csv.is_large_file()), exports.where(note_csv.is_large_file())
+    messages = _messages(note_csv.read_files(ordinary, encoding), F.lit(0))
+    if large.isEmpty():
+        return messages
+    return messages.unionByName(_messages_from_pieces(note_csv.read_files_in_pieces(large, encoding)))
 
 
 def publish_legacy_notes(
     spark: SparkSession, source: Source, output: Sink, warnings: Sink, encoding: str = note_csv.LEGACY_ENCODING
 ) -> Report:
-    """Publish the notes of legacy files as nested messages keyed by account, and list files that lack columns.
-
-    Nothing is shuffled between a file and the output, so an account's notes keep their order.
-    """
-    exports = note_csv.read_files(source.read(spark, NOTE_EXPORT_FILES.schema, spread=True), encoding)
-    missing = note_csv.missing_columns()
-    lacking = exports.where(F.size(missing) > 0).select("file_name", missing.alias("missing_columns"))
+    """Publish the notes of legacy files as nested messages keyed by account, and list files that lack columns."""
+    exports = source.read(spark, NOTE_EXPORT_FILES.schema, spread=True)
+    missing = note_csv.missing_columns().alias("missing_columns")
+    lacking = note_csv.with_file_headers(exports, encoding).where(F.size(missing) > 0).select("file_name", missing)
     lacking, warned = counted(lacking, files_missing_columns=True)
     warnings.write(lacking)
     if warned.get["files_missing_columns"]:
         log.warning("%d files lack a required column; see %s", warned.get["files_missing_columns"], warnings)
 
-    messages, sent = counted(legacy_notes(exports).withColumn("message", keyed_message()), sent=True)
+    messages, sent = counted(legacy_messages(exports, encoding), sent=True)
     output.write(messages, value="message", key="can")
     return {**sent.get, **warned.get}
 
@@ -69,17 +87,22 @@ def note_export_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What loading each legacy file would run into: encoding, missing columns, dropped records and bad dates."""
 
     def count_records(condition: Callable[[Column], Column]) -> Column:
-        return F.size(F.filter("records", condition)).cast("long")
+        return F.size(F.filter("records", condition))
 
     def is_bad_date(text: Column) -> Column:
         return (text != "") & clock.parse_utc(text).isNull()
 
-    return note_csv.read_files(NOTE_EXPORT_FILES.read(spark, data_dir, spread=True)).select(
-        "file_id",
-        F.is_valid_utf8(F.col("file_content").cast("string")).alias("valid_utf8"),
-        note_csv.missing_columns().alias("missing_columns"),
-        F.size("records").cast("long").alias("records"),
-        count_records(lambda record: (record["can"] == "") | (record["text"] == "")).alias("incomplete"),
-        count_records(lambda record: is_bad_date(record["start"])).alias("bad_start"),
-        count_records(lambda record: is_bad_date(record["promo_end"])).alias("bad_promo_end"),
-    )
+    counts = {
+        "records": F.size("records"),
+        "incomplete": count_records(lambda record: (record["can"] == "") | (record["text"] == "")),
+        "bad_start": count_records(lambda record: is_bad_date(record["start"])),
+        "bad_promo_end": count_records(lambda record: is_bad_date(record["promo_end"])),
+    }
+    exports = NOTE_EXPORT_FILES.read(spark, data_dir, spread=True)
+    checked = exports.withColumn("valid_utf8", F.is_valid_utf8(F.col("file_content").cast("string")))
+    ordinary, large = checked.where(~note_csv.is_large_file()), checked.where(note_csv.is_large_file())
+    pieces = note_csv.read_files(ordinary)
+    if not large.isEmpty():
+        pieces = pieces.unionByName(note_csv.read_files_in_pieces(large))
+    by_file = pieces.groupBy("file_id", "valid_utf8", note_csv.missing_columns().alias("missing_columns"))
+    return by_file.agg(*(F.sum(count).alias(name) for name, count in counts.items()))

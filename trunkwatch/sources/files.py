@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from contextvars import ContextVar
 from typing import Any
 
@@ -61,14 +61,15 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 
 def write_once(spark: SparkSession, path: str, content: bytes) -> None:
-    """Create a small file unless it exists."""
+    """Create a small file unless it exists. It appears with all of its content or not at all."""
     system, location = _locate(spark, path)
-    if not system.exists(location):
-        stream = system.create(location, False)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
+    if system.exists(location):
+        return
+    _, staging = _locate(spark, f"{location.getParent().toString()}/_staging-{uuid.uuid4().hex}")
+    with closing(system.create(staging, False)) as stream:
+        stream.write(content)
+    if not system.rename(staging, location):
+        raise OSError(f"could not create {path}")
 
 
 def claim_for_stream(spark: SparkSession, path: str) -> None:
