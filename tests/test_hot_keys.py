@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, run_sql, sql_of
 from trunkwatch.operators.hot_keys import BROADCAST_LIMIT_SETTING, Lookup
 from trunkwatch.operators.ordered import SLICE, OrderedRows
+from trunkwatch.plans import all_queries
 from trunkwatch.session import default_settings
 
 ROWS = 9_000
@@ -66,3 +67,23 @@ def test_a_table_is_broadcast_by_its_measured_bytes_and_not_by_its_rows(spark):
 
     with default_settings(spark, {BROADCAST_LIMIT_SETTING: "5000"}):
         assert [Lookup(table(width), ["key"]).is_small for width in (1, 1000)] == [True, False]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "alert_top_callers",
+        "callback_matches_stream",
+        "capture_zone_silences",
+        "fraud_contact_distance",
+        "inference_running_latency",
+        "late_call_report",
+        "note_csv_rejected_lines",
+        "note_reply_timeouts_stream",
+    ],
+)
+def test_a_query_gives_the_same_rows_with_salted_joins(spark, name, awkward_dir, without_broadcasts):
+    query = all_queries()[name]
+    expected = run_sql(sql_of(query), awkward_dir)
+    assert expected, "the comparison would prove nothing"
+    assert_same_rows(query(spark, awkward_dir), expected)

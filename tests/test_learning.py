@@ -71,7 +71,9 @@ def test_tagger_reads_a_long_note_to_its_end(spark, sample_dir, tmp_path):
     word_tagger.train(CARE_NOTES.read(spark, sample_dir), ENTITY_SPANS.read(spark, sample_dir), model)
     # A made-up note.
     text = "Customer thanked us 😀.\n" * 5000 + "Quoted home\u00a0internet at $12.36 a month. "
-    spans = rows_of(word_tagger.predict(spark.createDataFrame([(1, text)], "note_id long, note_text string"), model))
+    notes = CARE_NOTES.folder(write_table(tmp_path, CARE_NOTES, [{"note_id": 1, "note_text": text}, {"note_id": 2}]))
+    entities.apply_entity_tagger(spark, notes, model, Folder(str(tmp_path / "spans")))
+    spans = rows_of(spark.read.parquet(str(tmp_path / "spans")))
     assert_spans_lie_in_their_texts(spans, {1: text})
     assert {("SERVICE", "home\u00a0internet"), ("AMOUNT", "$12.36")} <= {(s["label"], s["span_text"]) for s in spans}
 

@@ -26,17 +26,18 @@ _TOWN_STEMS = ("Alder", "Birch", "Cedar", "Dapple", "Ember", "Flint", "Gorse", "
 _TOWN_ENDINGS = ("mere", "wick", "holm", "stead", "combe")
 _DEPARTMENTS = ("Line Repair Desk", "Account Care Unit", "Credit Approvals", "Field Dispatch")
 
-# The parts of invented notes.
-_NOTE_TYPES = ("BILLING", "COMPLAINT", "SALES", "SERVICE", "SUPPORT", "TECHNICAL")
-_SERVICES = ("fiber", "internet", "landline", "mobile", "phone", "tv")
-_ISSUES = ("billing error", "connection", "outage", "payment", "slow", "upgrade")
-_ACTIONS = ("cancelled", "escalated", "installed", "refunded", "repaired", "resolved")
+# The note types of the archive.
+_NOTE_TYPES = ("BILLING", "TECHNICAL", "SERVICE", "COMPLAINT", "SALES", "SUPPORT")
+
+# The parts of invented notes. Each sentence takes a service, an issue and an action.
+_SERVICES = ("voicemail", "roaming pass", "office trunk", "rural internet", "tablet plan", "desk phone", "cloud backup")
+_ISSUES = ("an echo", "a missed visit", "a wrong invoice", "a dead port", "a frozen login")
+_ACTIONS = ("reopened", "put on hold", "handed over", "written off")
 _SENTENCES = (
-    "Caller asked about the %s account, topic %s. Ticket %s.",
-    "Follow-up on %s after a report of %s; order %s.",
-    "Complaint on the %s line: %s. Agent noted it as %s.",
-    "Checked %s with the customer because of %s, now %s.",
-    "Second contact this month about %s and %s. Problem %s.",
+    "Caller asked about the %s and mentioned %s. Ticket %s.",
+    "Follow-up on the %s after a report of %s; order %s.",
+    "Checked the %s with the account holder because of %s, now %s.",
+    "Second contact this month about the %s and %s, so the file was %s.",
 )
 
 

@@ -1,6 +1,7 @@
 """One run of a streaming job: its checkpoint, its trigger and what it reports."""
 
 import logging
+import threading
 from collections import Counter
 from collections.abc import Callable
 from enum import StrEnum
@@ -30,6 +31,8 @@ _STREAM_SETTINGS = {
     # A micro-batch is cached for seconds, which does not repay compressing it.
     "spark.sql.inMemoryColumnarStorage.compressed": "false",
 }
+# Setting a stream up touches the whole session, so jobs that share one take turns at it.
+_setting_up = threading.Lock()
 
 
 class Mode(StrEnum):
@@ -132,7 +135,9 @@ class StreamJob:
             with files.short_lived_scratch():
                 handle(batch, batch_id)
 
-        return self._run(rows.writeStream.foreachBatch(handle_and_tidy))
+        with _setting_up:
+            writer = rows.writeStream.foreachBatch(handle_and_tidy)
+        return self._run(writer)
 
     @property
     def _signals(self) -> str:
@@ -156,7 +161,7 @@ class StreamJob:
         else:
             writer = writer.trigger(availableNow=True)
         settings = {**_STREAM_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(self.spark))}
-        with default_settings(self.spark, settings):
+        with _setting_up, default_settings(self.spark, settings):
             query = writer.option("checkpointLocation", f"{self.checkpoint}/query").start()
         try:
             while not query.awaitTermination(_PROGRESS_POLL_SECONDS):
