@@ -9,6 +9,7 @@ import pytest
 from tests.support import at, call_rows, json_lines, land
 from trunkwatch import cli
 from trunkwatch.plans import all_jobs, all_queries
+from trunkwatch.sources import addresses
 from trunkwatch.sources.tables import SIP_RAW
 
 
@@ -56,6 +57,22 @@ def test_a_detector_that_starts_from_a_snapshot_alerts_in_its_first_window(run,
     assert alert.items() >= {("country_prefix", "+861"), ("calls", 14), ("prev_calls", 2), ("rolling_average", "3.00")}
 
 
+def test_the_detectors_alerts_feed_the_assessment(run, monkeypatch, tmp_path):
+    answer = json.dumps({"choices": [{"message": {"content": "Looks severe."}}]})
+    monkeypatch.setattr(addresses, "HttpPost", lambda url, headers: lambda request, timeout_seconds: (200, answer))
+    land(tmp_path / "raw", SIP_RAW, raw_calls({**dict.fromkeys(range(11), 2), 11: 40}))
+    run(
+        f"detect-call-spikes --source {tmp_path}/raw --output {tmp_path}/alerts --unreadable {tmp_path}/bad "
+        f"--checkpoint {tmp_path}/detect --mode drain"
+    )
+    run(
+        f"assess-alert-stream --source {tmp_path}/alerts --analyst https://analyst.invalid/chat "
+        f"--output {tmp_path}/assessed?format=json --checkpoint {tmp_path}/assess --mode catch-up"
+    )
+    [alert] = json_lines(tmp_path / "assessed")
+    assert (alert["country_prefix"], alert["calls"], alert["threat_level"]) == ("+861", 40, "CRITICAL")
+
+
 def test_the_detector_can_be_narrowed_to_inbound_volte_calls(run, tmp_path):
     kinds = [("Terminating", "volte-a"), ("Terminating", "VoLTE"), ("Originating", "volte-a"), (None, None)]
     calls = ({"from_address": "+8613", "direction": way, "service_provider": provider} for way, provider in kinds)
