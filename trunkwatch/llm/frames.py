@@ -37,7 +37,7 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, int]]:
+def measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, int]]:
     """Materialize the rows and take aggregates of them on the way. An aggregate of no rows is 0."""
     observation = Observation()
     stored = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
