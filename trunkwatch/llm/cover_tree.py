@@ -84,7 +84,9 @@ class DualTreeSearch:
     counts the pairs of a query and a point that were not pruned.
     """
 
-    def __init__(self, queries: CoverTree, query_labels: np.ndarray, data: CoverTree, labels: np.ndarray, k: int) -> None:
+    def __init__(
+        self, queries: CoverTree, query_labels: np.ndarray, data: CoverTree, labels: np.ndarray, k: int
+    ) -> None:
         self._queries, self._query_labels, self._data, self._labels = queries, query_labels, data, labels
         self._k = min(k, len(labels))
         self._scores = np.full((len(query_labels), self._k), _LOWEST)

@@ -5,14 +5,18 @@ from collections.abc import Callable
 import numpy as np
 
 
-def minimise(gradient: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...], steps: int, rate: float) -> np.ndarray:
-    """The weights after so many steps of Adam (Kingma and Ba, 2015) from zero, with a linearly falling rate."""
+def minimise(gradient: Callable[[np.ndarray], np.ndarray], shape: tuple, steps: int, rate: float) -> np.ndarray:
+    """The weights after so many steps of Adam (Kingma and Ba, 2015) from zero, with a linearly falling rate.
+
+    The gradient is a sum over examples. Adam's epsilon is one example's worth of it, so that a weight
+    which few examples support moves more slowly than one that many do.
+    """
     weights, mean, square = (np.zeros(shape, np.float32) for _ in range(3))
     for step in range(1, steps + 1):
         slope = gradient(weights)
         mean += 0.2 * (slope - mean)
         square += 0.1 * (slope * slope - square)
-        direction = mean / (1 - 0.8**step) / (np.sqrt(square / (1 - 0.9**step)) + 1e-6)
+        direction = mean / (1 - 0.8**step) / (np.sqrt(square / (1 - 0.9**step)) + 1)
         weights -= rate * (1 - (step - 1) / steps) * direction
     return weights
 

@@ -26,6 +26,7 @@ _MAX_ORDER = 3
 _L2_PENALTY = 0.05
 _PASSAGE_CHARACTERS = 400
 _EXAMPLES_PER_FAMILY = 150
+_PASSAGES_PER_PARAGRAPH = (1, 1, 1, 1, 1, 2, 4, 16)
 
 
 class Notice(NamedTuple):
@@ -66,15 +67,18 @@ def _examples(templates: Sequence[Sequence[str]], passages: Sequence[str], seed:
     """Paragraphs and their classes: wordings with an odd word missing, alone or amid text, and plain passages."""
     draw, surroundings = random.Random(seed), [*passages, *LOOK_ALIKES]
 
+    def prose() -> str:
+        return " ".join(draw.choices(surroundings, k=draw.choice(_PASSAGES_PER_PARAGRAPH)))
+
     def vary(wording: str) -> str:
         name = "".join(draw.choices(ascii_lowercase, k=7))
         words = wording.split()
         kept = [word for word in words if len(words) < 12 or word[0].isupper() or draw.random() > 0.05]
-        before, after = (draw.choice(surroundings) if draw.random() < 0.4 else "" for _ in range(2))
+        before, after = (prose() if draw.random() < 0.3 else "" for _ in range(2))
         return " ".join([before, draw.choice(OPENINGS), *kept, after]).replace("{}", name)
 
-    examples = [(passage, _ORDINARY) for passage in passages]
-    for label, wordings in enumerate([[*LOOK_ALIKES, "{}"], UNKNOWN_NOTICES, *templates]):
+    examples = [(prose(), _ORDINARY) for _ in surroundings]
+    for label, wordings in enumerate([[*LOOK_ALIKES, "{}"], *templates]):
         count = _EXAMPLES_PER_FAMILY * (1 if label >= _FIRST_FAMILY else 3)
         examples += [(vary(wordings[number % len(wordings)]), label) for number in range(count)]
     texts, labels = zip(*examples, strict=True)
@@ -85,11 +89,11 @@ class LicenseClassifier:
     """A classifier for the families of ``templates``, fitted against ``passages`` of ordinary text."""
 
     def __init__(self, passages: Sequence[str], templates: Mapping[str, Sequence[str]] = TEMPLATES) -> None:
-        self._families, wordings = list(templates), list(templates.values())
+        self._families, wordings = list(templates), [UNKNOWN_NOTICES, *templates.values()]
         known = Words([wording for of_family in wordings for wording in of_family])
-        others = Words([*UNKNOWN_NOTICES, *LOOK_ALIKES])
+        others = Words(LOOK_ALIKES)
         self._features = pd.Index(np.union1d(*(_ngrams(words, words.per_text)[0] for words in (known, others))))
-        self._template_classes = owners_of(np.array(list(map(len, wordings)))) + _FIRST_FAMILY
+        self._template_classes = owners_of(np.array(list(map(len, wordings)))) + _UNKNOWN
         self._templates = np.zeros((len(known.per_text), len(self._features)), bool)
         self._templates[self._present(known, known.per_text)] = True
 
@@ -97,7 +101,7 @@ class LicenseClassifier:
         sampled = Words(passages)
         passage, feature = self._present(sampled, sampled.per_text)
         of_passages = np.split(feature, np.searchsorted(passage, np.arange(1, len(passages))))
-        plain = [text for text, held in zip(passages, of_passages, strict=False) if self._shares(held).max() < 0.6]
+        plain = [text for text, held in zip(passages, of_passages, strict=False) if not self._is_like_a_notice(held)]
 
         self._weights = self._fit(*_examples(wordings, plain[::2], seed=0))
         self._weights /= self._temperature(*_examples(wordings, plain[1::2], seed=1))
@@ -124,7 +128,7 @@ class LicenseClassifier:
             by_feature = sum_by_index(feature, errors.T.take(paragraph, 1), len(self._features))
             return np.vstack([by_feature + _L2_PENALTY * weights[:-1], errors.sum(0)])
 
-        return minimise(gradient, (len(self._features) + 1, truth.shape[1]), steps=80, rate=0.3)
+        return minimise(gradient, (len(self._features) + 1, truth.shape[1]), steps=60, rate=0.5)
 
     def _temperature(self, texts: list[str], labels: np.ndarray) -> float:
         """The divisor of the weights under which held-out examples are likeliest, with Platt's smoothed targets."""
@@ -134,28 +138,34 @@ class LicenseClassifier:
         targets = np.eye(logits.shape[1])[labels] * (1 - doubt) + doubt / logits.shape[1]
         return max(np.geomspace(0.5, 4, 25), key=lambda value: (targets * np.log(softmax(logits / value, 1))).sum())
 
-    def _shares(self, features: np.ndarray) -> np.ndarray:
-        """For each template, the share of its n-grams that are among the features."""
-        return self._templates[:, features].sum(1) / np.count_nonzero(self._templates, 1)
+    def _shares(self, features: np.ndarray, counting: np.ndarray | bool = True) -> np.ndarray:
+        """For each template, the share of its counting n-grams that are among the features."""
+        templates = self._templates & counting
+        return templates[:, features].sum(1) / np.maximum(np.count_nonzero(templates, 1), 1)
+
+    def _is_like_a_notice(self, features: np.ndarray) -> bool:
+        return self._shares(features).max() > 0.5
 
     def _judge(self, features: np.ndarray, min_similarity: float) -> Iterator[tuple[str, float, float]]:
         """The licences of a paragraph that is no ordinary text.
 
-        The wording of a confirmed family is taken away and the rest classified again, which finds
-        second licences. A first verdict that no template confirms is ``unknown``.
+        A first verdict that no template of its family confirms is ``unknown``, if the paragraph holds over
+        half of any wording at all. After a confirmed one, that family's wording no longer counts and the
+        rest is classified among the other families, for a second licence.
         """
-        confirmed = set()
-        while (probabilities := softmax(self._weights[features].sum(0) + self._weights[-1], 0))[_ORDINARY] < 0.5:
+        counting, is_open = np.ones(len(self._features), bool), np.ones(self._weights.shape[1], bool)
+        while is_open.any():
+            logits = self._weights[features[counting[features]]].sum(0) + self._weights[-1]
+            probabilities = softmax(np.where(is_open, logits, -np.inf), 0)
             best = _UNKNOWN + probabilities[_UNKNOWN:].argmax()
-            shares = self._shares(features) * (self._template_classes == best)
-            if best == _UNKNOWN or best in confirmed or shares.max() < min_similarity:
-                if not confirmed:
-                    yield UNKNOWN, float(1 - probabilities[_ORDINARY]), float(shares.max())
+            similarity = float(self._shares(features, counting)[self._template_classes == best].max(initial=0))
+            if best == _UNKNOWN or similarity < min_similarity:
+                if is_open.all() and self._is_like_a_notice(features):
+                    yield UNKNOWN, float(1 - probabilities[_ORDINARY]), similarity
                 return
-            confirmed.add(best)
-            yield self._families[best - _FIRST_FAMILY], float(probabilities[best]), float(shares.max())
-            favoured = self._weights[features].argmax(1) == best
-            features = features[~(favoured & self._templates[self._template_classes == best].any(0)[features])]
+            yield self._families[best - _FIRST_FAMILY], float(probabilities[best]), similarity
+            counting &= ~self._templates[self._template_classes == best].any(0)
+            is_open[[_ORDINARY, _UNKNOWN, best]] = False
 
     def scan(self, texts: Sequence[str], min_similarity: float = 0.6) -> list[list[Notice]]:
         """The notices of each text, by position."""

@@ -173,11 +173,12 @@ def _classify(rows: DataFrame, doc_id: str, text: str, rule: Resemblance) -> tup
         F.min("id").alias("first_id"), F.count("*").alias("copies"), F.max("bytes").alias("bytes")
     )
     nodes, size = measured(per_node, texts=F.count("*"), bytes=F.sum("bytes"))
-    copied = Lookup(nodes.where(F.col("copies") > 1).select("node", "first_id", F.col("copies").alias("class_size")), ["node"])
+    copied = nodes.where(F.col("copies") > 1).select("node", "first_id", F.col("copies").alias("class_size"))
     texts = _keyed(rows, doc_id, text, whole_text(text).alias("text"))
-    distinct = _one_per_node(texts, copied, F.col("id").eqNullSafe(F.col("first_id"))).select("node", "text")
+    distinct = _one_per_node(texts, Lookup(copied, ["node"]), F.col("id").eqNullSafe(F.col("first_id")))
     vectors = shared_shingle_vectors(distinct, size["texts"], size["bytes"], rule.shingle_words, rule.threshold)
-    return members, duplicate_classes(nodes, _linked_components(materialize(_with_buckets(vectors, rule)), rule.threshold))
+    linked = _linked_components(materialize(_with_buckets(vectors, rule)), rule.threshold)
+    return members, duplicate_classes(nodes, linked)
 
 
 def near_duplicate_classes(

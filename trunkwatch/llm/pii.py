@@ -12,7 +12,7 @@ from trunkwatch.llm.frames import annotate, sample_passages, unused_name, whole_
 from trunkwatch.llm.pii_examples import make_examples
 from trunkwatch.llm.skip_chain import SkipChainCrf, Span
 
-_PASSAGE_CHARACTERS = 140
+_PASSAGE_CHARACTERS = 70
 
 
 def _digits(match: str) -> str:
@@ -85,7 +85,7 @@ def _masked(text: str, spans: Sequence[Span]) -> str:
     return "".join([*pieces, text[done:]])
 
 
-def learn_tagger(rows: DataFrame, text: str = "text", sample_size: int = 2000) -> SkipChainCrf:
+def learn_tagger(rows: DataFrame, text: str = "text", sample_size: int = 3000) -> SkipChainCrf:
     """A tagger for ``person``, ``address``, ``local_phone``, ``identifier`` and ``secret`` in this corpus.
 
     It is fitted on ``sample_size`` examples, each a short passage of a sampled text with made-up

@@ -20,23 +20,25 @@ _MENTIONS = (
     "(mein Name ist|je m'appelle|me llamo) [person:{first} {last}] ~ [person:({first}|{last}|{first} {last})]",
     "(Name:|Full name:|Author:|Contact:|Patient:|signed by) [person:{first} {last}] ~ [person:({first}|{last})]",
     "(Dear|Sincerely,|Regards,) [person:{first} {last}](,|.|) ~ [person:({last}|{first} {last})]",
-    "(|and |with |by )[person:{given} {last}] ~ [person:({last}|{given} {last})]",
-    "(|lives at |Address: )[address:(#|##|###|####) {last} (Street|Avenue|Road|Lane|Drive|Boulevard)]",
+    "[person:{given} {last}] ~ [person:({last}|{given} {last})]",
+    "(|||at |lives at |visit |Address: )[address:(#|##|###|####) {last} (Street|Avenue|Road|Lane|Drive|Boulevard)]",
     "(|call |phone: |Tel. |fax )[local_phone:(###-###-####|###.###.####)]",
     "(|call |phone: |Tel. ){open}[local_phone:###{close} ###-####]",
     "(|SSN |SSN: |social security number )[identifier:###-##-####]",
     "(passport number|account number|customer number|tax ID)(| is|:) [identifier:{serial}] ~ [identifier:{serial}]",
     "(IBAN|IBAN:) [identifier:(DE|FR|ES|GB)####################]",
-    "(password|passwd|pwd|secret|token|api_key|apikey)(=|: | = )[secret:{secret}] ~ [secret:{secret}]",
-    '(password|secret|token|api_key|access_token)( = "|="|: "|": ")[secret:{secret}]" ~ [secret:{secret}]',
+    "(password|passwd|pwd|secret|token|api_key|apikey)(=|=|: | = )[secret:{secret}] ~ [secret:{secret}]",
+    '(password|secret|token|api_key|access_token)( = "|="|": ")[secret:{secret}]" ~ [secret:{secret}]',
     "(Authorization: Bearer|my password is|the password is) [secret:{secret}]",
-    "(||key )[secret:AKIA{key_id}]",
+    "(|||||||key |id: )[secret:AKIA{key_id}]",
 )
-# Text that looks similar and is no personal data.
+# Text that looks similar and is no personal data. The first two, names of other things, are the commonest.
 _DECOYS = (
     "(the|in|of|and|a|to|is|by|at) ({last}|{first} {last}) ~ ({last}|{first} {last}|{shouted})",
+    "(||||- |Note: |Title: |{first}. |{first} ){last}(||,|.|:) ~ {last}",
+    "(|{first} |{last} {last} ){last} {first} {last} (|{last} |{first} {last} ){first}",
+    "({last} {last} {last} {last}|{shouted} {shouted} {shouted})(| {last} {last} {last})",
     "(|the |under the ){first} {last} (License|Company|University|Act|Foundation|River)",
-    "(||- |Note: |Title: ){last}(|,|.|:) ~ {last}",
     "(version|Version|page|Chapter|Figure|in|since) (#.#|#.##.#|##|###|19##|20##)",
     "(20##-##-##|##.##.20##|##/##/20##|##:##:##|###-###|19##-20##|#,###,###|##.##)",
     "(|order |item |ISBN )(####|######|#########|#############|################|#### #### #### ####)",
@@ -56,13 +58,13 @@ _CHOICE = re.compile(r"\(([^()]*)\)")
 _MARKED = re.compile(r"\[(\w+):([^\]]*)\]")
 
 
-def _values(draw: random.Random, words: Sequence[str]) -> dict[str, str]:
+def _values(draw: random.Random) -> dict[str, str]:
     def characters(alphabet: str, lengths: Sequence[int]) -> str:
         return "".join(draw.choices(alphabet, k=draw.choice(lengths)))
 
     def name() -> str:
         syllables = (draw.choice("bcdfghklmnprstvz") + draw.choice("aeiou") for _ in range(draw.randint(2, 5)))
-        return (draw.choice(words) if words and draw.random() < 0.3 else "".join(syllables)).capitalize()
+        return "".join(syllables).capitalize()
 
     last, alphabet = name(), draw.choice([string.hexdigits[:16], string.ascii_letters + string.digits])
     return {
@@ -72,7 +74,7 @@ def _values(draw: random.Random, words: Sequence[str]) -> dict[str, str]:
         "given": draw.choice(_GIVEN_NAMES),
         "serial": characters(string.ascii_uppercase, [0, 1, 2]) + characters(string.digits, range(7, 13)),
         "secret": characters(alphabet, [6, 10, 16, 22, 30, 38]) + draw.choice("abcdef") + draw.choice(string.digits),
-        "key_id": characters(string.ascii_uppercase + string.digits, [16]),
+        "key_id": characters(string.ascii_uppercase + draw.choice(["", string.digits]), [16]),
         "open": "(",
         "close": ")",
     }
@@ -89,16 +91,17 @@ def _write_out(phrase: str, values: dict[str, str], draw: random.Random) -> list
 
 
 def make_examples(passages: Sequence[str], count: int, seed: int = 0) -> tuple[list[str], list[list[Span]]]:
-    """``count`` texts with their spans. Each is a passage with a mention and a decoy, which may both recur."""
+    """``count`` texts with their spans. Each is a passage with a mention and two decoys, which may all recur."""
     draw, passages = random.Random(seed), passages or [""]
-    rare_words = sorted({word for passage in passages for word in passage.split() if word.isalpha() and len(word) > 7})
+    # A phrase is drawn about as often as it has different wordings to be learned.
+    variety = [pattern.split(" ~ ")[0].count("|") + 2 + 25 * ("{given}" in pattern) for pattern in _MENTIONS]
     texts, spans = [], []
     for number in range(count):
         units = [[(None, word)] for word in passages[number % len(passages)].split(" ")]
-        for phrases in (_MENTIONS, _DECOYS):
-            first, *again = phrases[number % len(phrases)].split(" ~ ")
-            values = _values(draw, rare_words)
-            for phrase in [first, *again * draw.randint(0, 2)]:
+        for pattern in [*draw.choices(_MENTIONS, variety), draw.choice(_DECOYS), draw.choice(_DECOYS[:2])]:
+            first, *again = pattern.split(" ~ ")
+            values = _values(draw)
+            for phrase in [first, *again * draw.choice([0, 0, 1, 2, 4])]:
                 units.insert(draw.randint(0, len(units)), _write_out(phrase, values, draw))
         text, found = "", []
         for unit in units:

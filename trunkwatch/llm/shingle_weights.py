@@ -134,7 +134,9 @@ def _block_vectors(messages: pa.Table, bucket_bits: int, text_count: int, min_sh
     return vectors.filter(shared / np.maximum(total, 1) >= min_share)
 
 
-def shared_shingle_vectors(texts: DataFrame, text_count: int, text_bytes: int, width: int, min_share: float) -> DataFrame:
+def shared_shingle_vectors(
+    texts: DataFrame, text_count: int, text_bytes: int, width: int, min_share: float
+) -> DataFrame:
     """The weighted shingles of distinct texts (``node``, ``text``), as ``VECTOR_SCHEMA``.
 
     Only shingles that another text has too are listed; they weigh ``shared`` of the text's ``total``. No
@@ -155,5 +157,6 @@ def shared_shingle_vectors(texts: DataFrame, text_count: int, text_bytes: int, w
 
     schema = from_arrow_schema(_MESSAGE)
     # Sorted, a task that runs again forms the same blocks, and so agrees with what others have read from its first run.
-    messages = texts.sortWithinPartitions("node").mapInArrow(send, schema)
-    return messages.groupBy("bucket").applyInArrow(_answer, schema).groupBy("block").applyInArrow(assemble, VECTOR_SCHEMA)
+    messages = texts.select("node", "text").sortWithinPartitions("node").mapInArrow(send, schema)
+    answers = messages.groupBy("bucket").applyInArrow(_answer, schema)
+    return answers.groupBy("block").applyInArrow(assemble, VECTOR_SCHEMA)

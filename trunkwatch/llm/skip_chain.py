@@ -1,41 +1,50 @@
 """A skip-chain conditional random field for tagging spans (Sutton and McCallum, 2004).
 
-Neighbouring words of a line form a chain. Skip edges join each capitalised or digit-bearing word to its
-next occurrence in the same text, in any case and however far away, and all share one table of potentials.
-The graph has loops, so marginals come from loopy belief propagation, in training as in tagging. A name
-that its context gives away once is thereby also tagged where it stands alone.
+Neighbouring words of a line form a chain. Skip edges join the successive occurrences of a capitalised or
+digit-bearing word in a text, in any case and however far apart, and all share their potentials. The graph
+has loops, so marginals come from loopy belief propagation, in training as in tagging. A name that its
+context gives away once is thereby also tagged where it stands alone. A word only gets skip edges if the
+chain alone suspects one of its occurrences, so that being repeated never makes a word an entity.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import cycle
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 
-from trunkwatch.llm.arrays import Words, mix, owners_of, softmax
+from trunkwatch.llm.arrays import Words, mix, offsets_of, owners_of, softmax
 from trunkwatch.llm.fitting import minimise, sum_by_index
 
 _UPPER, _LOWER, _DIGIT = 1, 2, 4
-_SWEEPS = 8
-_MIN_FEATURE_COUNT = 3
-_L2_PENALTY = 0.03
+_CHAIN_SWEEPS, _LOOPY_SWEEPS = 3, 3
+_SUSPICION = 0.4
+_MIN_SUPPORT = 4
+_TEXTS_PER_STEP = 200
+_L2_PENALTY = 0.1
+_PREFIX_LENGTH, _KEY_LENGTH = 4, 16
 
 # Each feature joins attributes of the words at these distances. A gap is what lies before a word, a tail after it.
 _FEATURES = (
+    (),
     (("shape", 0),),
     (("word", 0), ("case", 0)),
-    (("prefix", 0), ("shape", 0)),
-    (("gap", 0), ("shape", 0), ("tail", 0)),
+    (("prefix", 0),),
+    (("gap", 0), ("case", 0), ("tail", 0)),
     (("word", -1), ("gap", 0), ("case", 0)),
     (("word", -2), ("word", -1), ("case", 0)),
     (("word", -2), ("gap", -1), ("case", -1), ("gap", 0), ("case", 0)),
-    (("case", 0), ("word", 1), ("case", 1)),
+    (("word", -3), ("word", -2), ("case", -1), ("gap", 0), ("case", 0)),
+    (("case", -1), ("case", 0), ("word", 1), ("case", 1)),
     (("case", 0), ("case", 1), ("word", 2), ("case", 2)),
     (("shape", -2), ("gap", -1), ("shape", -1), ("gap", 0), ("shape", 0)),
     (("shape", -1), ("gap", 0), ("shape", 0), ("tail", 0), ("shape", 1)),
     (("shape", 0), ("tail", 0), ("shape", 1), ("tail", 1), ("shape", 2)),
 )
+_REACH = max(abs(distance) for parts in _FEATURES for _, distance in parts)
 
 
 class Span(NamedTuple):
@@ -63,30 +72,40 @@ class _Graph(Words):
 
         is_marked = (self._first_class == _UPPER) | (self._classes & _DIGIT > 0)
         marked = np.flatnonzero(is_marked & (self.ends - self.starts > 2))
-        marked = marked[np.argsort(self.hashes[marked], kind="stable")]
-        repeats = (np.diff(self.hashes[marked]) == 0) & (np.diff(self.text[marked]) == 0)
-        self.skips = marked[:-1][repeats], marked[1:][repeats]
+        self._marked = marked = marked[np.argsort(self.hashes[marked], kind="stable")]
+        self._repeats = (np.diff(self.hashes[marked]) == 0) & (np.diff(self.text[marked]) == 0)
+
+    def skips(self, is_suspect: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The earlier and later ends of the suspect words' first skip edges, then of their second, and so on."""
+        word = offsets_of(~self._repeats)[: len(self._marked)]
+        places = np.searchsorted(word, np.unique(word[is_suspect[self._marked]]))
+        recurs = np.append(self._repeats, False)
+        while len(places := places[recurs[places]]):
+            yield self._marked[places], self._marked[places + 1]
+            places += 1
 
     def features(self) -> list[np.ndarray]:
         """For each of ``_FEATURES``, its hash at every word."""
         lengths = self.ends - self.starts
-        case = self._classes + 8 * self._first_class.astype(np.int64)
-        size = np.where(self._classes == _DIGIT, np.minimum(lengths, 20), np.digitize(lengths, [2, 8, 16, 32]))
+        # All mixtures of letters and digits are one case.
+        case = np.where(self._classes > _DIGIT, _DIGIT + 1, self._classes + 8 * self._first_class.astype(np.int64))
+        size = np.where(self._classes == _DIGIT, np.minimum(lengths, 20), np.digitize(lengths, [2, _KEY_LENGTH]))
         gap_starts = np.maximum(np.append(0, self.ends)[:-1], self.text_starts[self.text] - 1)
         tail_ends = np.minimum(np.append(self.starts, len(self.codes))[1:], self.text_starts[self.text + 1])
+        is_like_a_key = (lengths >= _KEY_LENGTH) & ((self._classes > _DIGIT) | (self._classes == _UPPER))
         attributes = {
             "word": self.hashes,
-            "prefix": self.hash_of(self.starts, np.minimum(self.ends, self.starts + 4)),
+            "prefix": self.hash_of(self.starts, self.starts + _PREFIX_LENGTH * is_like_a_key),
             "case": mix(case.astype(np.uint64) + 1),
             "shape": mix((case + 64 * size).astype(np.uint64) + 1),
             "gap": self.hash_of(gap_starts, self.starts),
             "tail": self.hash_of(self.ends, tail_ends),
         }
-        # Two empty places around every text stand for the words that are not there.
-        places = np.arange(len(lengths)) + 2 * self.text + 2
+        # Empty places around every text stand for the words that are not there.
+        places = np.arange(len(lengths)) + _REACH * (self.text + 1)
         shifted = {}
         for name, values in attributes.items():
-            padded = np.zeros(len(places) + 2 * len(self.per_text) + 2, np.uint64)
+            padded = np.zeros(len(places) + _REACH * (len(self.per_text) + 1), np.uint64)
             padded[places] = values
             wanted = {distance for parts in _FEATURES for used, distance in parts if used == name}
             shifted |= {(name, distance): padded[places + distance] for distance in wanted}
@@ -99,6 +118,24 @@ class _Graph(Words):
         return hashes
 
 
+class _LabelledGraph(_Graph):
+    """A graph with each word's true label, as a matrix of labels by words."""
+
+    def __init__(self, texts: Sequence[str], spans: Sequence[Sequence[Span]], kinds: list[str]) -> None:
+        super().__init__(texts)
+        labels = np.zeros(len(self.starts), int)
+        for first, of_text in zip(self.text_starts[:-1], spans, strict=True):
+            for kind, start, end in of_text:
+                labels[slice(*np.searchsorted(self.starts, [first + start, first + end]))] = kinds.index(kind) + 1
+        self.truth = np.ascontiguousarray(np.eye(len(kinds) + 1, dtype=np.float32)[:, labels])
+
+    def span_features(self) -> np.ndarray:
+        """The features of the words in spans, once for each text that has them there."""
+        words = np.flatnonzero(self.truth[0] == 0)
+        texts = np.tile(self.text[words].astype(np.uint64), len(_FEATURES))
+        return np.unique([np.take(self.features(), words, 1).ravel(), texts], axis=1)[0]
+
+
 class _Edges:
     """Edges that share potentials, with their messages. A word is at most one edge's left and one's right end."""
 
@@ -131,15 +168,18 @@ class _Edges:
 
 
 def _propagate(graph: _Graph, active: Sequence[np.ndarray], weights: np.ndarray) -> tuple[np.ndarray, list[_Edges]]:
-    """The marginals, as labels by words, and the chain and skip edges with their final messages."""
+    """The marginals, as labels by words, and the chain and then the skip edges with their final messages."""
     labels = weights.shape[1]
     chain, skip, by_feature = weights[:labels], weights[labels : 2 * labels], weights[2 * labels :]
     beliefs = softmax(np.ascontiguousarray(sum(by_feature.take(ids, 0) for ids in active).T), 0)
-    edges = [_Edges(chain, (slice(None, -1), slice(1, None)), graph.line_ends), _Edges(skip, graph.skips)]
-    for _ in range(_SWEEPS):
-        for family in edges:
-            family.pass_messages(beliefs)
-    return beliefs / beliefs.sum(0), edges
+    neighbours = _Edges(chain, (slice(None, -1), slice(1, None)), graph.line_ends)
+    for _ in range(_CHAIN_SWEEPS):
+        neighbours.pass_messages(beliefs)
+    repeats = [_Edges(skip, ends) for ends in graph.skips(beliefs[0] < (1 - _SUSPICION) * beliefs.sum(0))]
+    # Forwards and then backwards, one sweep carries evidence across all the occurrences of a word.
+    for family in [*repeats, *repeats[-2::-1], neighbours] * _LOOPY_SWEEPS:
+        family.pass_messages(beliefs)
+    return beliefs / beliefs.sum(0), [neighbours, *repeats]
 
 
 @dataclass(frozen=True)
@@ -154,29 +194,29 @@ class SkipChainCrf:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, texts: Sequence[str], spans: Sequence[Sequence[Span]], steps: int = 60) -> "SkipChainCrf":
-        """Maximise the penalised likelihood of the spans, with propagated beliefs in place of exact marginals."""
-        kinds = sorted({span.kind for of_text in spans for span in of_text})
-        graph, count = _Graph(texts), len(kinds) + 1
-        labels = np.zeros(len(graph.starts), int)
-        for first, of_text in zip(graph.text_starts[:-1], spans, strict=True):
-            for kind, start, end in of_text:
-                labels[slice(*np.searchsorted(graph.starts, [first + start, first + end]))] = kinds.index(kind) + 1
-        truth = np.ascontiguousarray(np.eye(count, dtype=np.float32)[:, labels])
+    def fit(cls, texts: Sequence[str], spans: Sequence[Sequence[Span]], epochs: int = 20) -> "SkipChainCrf":
+        """Maximise the penalised likelihood of the spans, with propagated beliefs in place of exact marginals.
 
-        hashes = graph.features()
-        seen, occurrences = np.unique(hashes, return_counts=True)
-        features = pd.Index(seen[occurrences >= _MIN_FEATURE_COUNT])
-        active = np.array([features.get_indexer(values) for values in hashes])
-        known_features, known_words = active[active >= 0], np.nonzero(active >= 0)[1]
+        A feature must occur inside the spans of several texts, so that single values are not memorised.
+        """
+        kinds = sorted({span.kind for of_text in spans for span in of_text})
+        count = ceil(len(texts) / _TEXTS_PER_STEP)
+        batches = [_LabelledGraph(texts[first::count], spans[first::count], kinds) for first in range(count)]
+        seen, support = np.unique(np.concatenate([batch.span_features() for batch in batches]), return_counts=True)
+        features = pd.Index(seen[support >= _MIN_SUPPORT])
+        steps = cycle((batch, np.array(list(map(features.get_indexer, batch.features())))) for batch in batches)
 
         def gradient(weights: np.ndarray) -> np.ndarray:
-            beliefs, edges = _propagate(graph, active, weights)
-            chain, skip = (family.surplus(beliefs, truth) for family in edges)
-            by_feature = sum_by_index(known_features, (beliefs - truth).take(known_words, 1), len(features) + 1)
-            return np.concatenate([chain, skip + skip.T, by_feature]) + _L2_PENALTY * weights
-
-        return cls(kinds, features, minimise(gradient, (2 * count + len(features) + 1, count), steps, rate=0.3))
+            batch, active = next(steps)
+            beliefs, edges = _propagate(batch, active, weights)
+            chain, *skips = (family.surplus(beliefs, batch.truth) for family in edges)
+            skip = sum(skips, np.zeros_like(chain))
+            errors = (beliefs - batch.truth).take(np.nonzero(active >= 0)[1], 1)
+            by_feature = sum_by_index(active[active >= 0], errors, len(features) + 1)
+            return np.concatenate([chain, skip + skip.T, by_feature]) * count + _L2_PENALTY * weights
+
+        labels = len(kinds) + 1
+        return cls(kinds, features, minimise(gradient, (2 * labels + len(features) + 1, labels), epochs * count, 0.3))
 
     def tag(self, texts: Sequence[str], min_probability: float = 0.5) -> list[list[Span]]:
         """Each text's spans: the runs of words on one line whose likeliest label is one kind, and likely enough."""

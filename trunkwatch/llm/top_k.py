@@ -57,7 +57,8 @@ def top_inner_products(
         usable = whole.where(F.col("id").isNotNull() & is_finite(F.col("vector")))
         return usable.withColumn("key", F.xxhash64("id", "vector"))
 
-    blocks = {"query_block": ceil(queries.count() / block_size) or 1, "data_block": ceil(data.count() / block_size) or 1}
+    sides = {"query_block": queries, "data_block": data}
+    blocks = {name: ceil(rows.count() / block_size) or 1 for name, rows in sides.items()}
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         placed = rows.withColumn(own, F.pmod("key", F.lit(blocks[own])).cast("int"))
