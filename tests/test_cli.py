@@ -104,13 +104,6 @@ def test_options_come_from_a_file_unless_given_by_hand(run, sample_dir, tmp_path
     assert not (tmp_path / "unused").exists()
 
 
-def test_invented_notes_are_keyed_messages(run, tmp_path):
-    assert run(f"publish-invented-notes --count 40 --output {tmp_path}/notes?format=text") == {"sent": 40}
-    notes = json_lines(tmp_path / "notes")
-    assert sorted(note["metadata"]["row_index"] for note in notes) == list(range(1, 41))
-    assert len({note["text"] for note in notes}) > 30
-
-
 def test_a_query_is_run_by_its_name(run, sample_dir, tmp_path):
     run(f"query --name keyword_model_agreement --data-dir {sample_dir} --output {tmp_path}/rows?format=text")
     assert [row["label"] for row in json_lines(tmp_path / "rows")] == ["SERVICE", "ISSUE", "AMOUNT"]

@@ -1,4 +1,4 @@
-"""Notes for exercising the entity model: real ones with phrases added, and wholly invented ones.
+"""Notes for exercising the entity model: archived ones with phrases added.
 
 Every draw is a hash of the row's id, the seed and what is being drawn, so a seed gives the same
 notes however the rows are ordered, split or recomputed.
@@ -9,12 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trunkwatch.functions import clock
 from trunkwatch.functions.text import fill_in
-from trunkwatch.operators.note_records import keyed_message, placeholder_account
-from trunkwatch.sources.endpoints import Sink
 from trunkwatch.sources.tables import CARE_NOTES
-from trunkwatch.streaming.job import Report
 
 # The chance of each kind of added phrase, in the order in which they are appended.
 PHRASE_CHANCES = {"amount": 0.3, "person": 0.2, "location": 0.15, "org": 0.1}
@@ -26,20 +22,6 @@ _TOWN_STEMS = ("Alder", "Birch", "Cedar", "Dapple", "Ember", "Flint", "Gorse", "
 _TOWN_ENDINGS = ("mere", "wick", "holm", "stead", "combe")
 _DEPARTMENTS = ("Line Repair Desk", "Account Care Unit", "Credit Approvals", "Field Dispatch")
 
-# The note types of the archive.
-_NOTE_TYPES = ("BILLING", "TECHNICAL", "SERVICE", "COMPLAINT", "SALES", "SUPPORT")
-
-# The parts of invented notes. Each sentence takes a service, an issue and an action.
-_SERVICES = ("voicemail", "roaming pass", "office trunk", "rural internet", "tablet plan", "desk phone", "cloud backup")
-_ISSUES = ("an echo", "a missed visit", "a wrong invoice", "a dead port", "a frozen login")
-_ACTIONS = ("reopened", "put on hold", "handed over", "written off")
-_SENTENCES = (
-    "Caller asked about the %s and mentioned %s. Ticket %s.",
-    "Follow-up on the %s after a report of %s; order %s.",
-    "Checked the %s with the account holder because of %s, now %s.",
-    "Second contact this month about the %s and %s, so the file was %s.",
-)
-
 
 def _draw(row_id: str, seed: int, topic: str, outcomes: int) -> Column:
     return F.pmod(F.xxhash64(row_id, F.lit(seed), F.lit(topic)), F.lit(outcomes))
@@ -75,24 +57,3 @@ def note_text_augment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived notes with amount, person, place and department phrases appended at random."""
     notes = CARE_NOTES.read(spark, data_dir).where(F.col("note_text").isNotNull())
     return augment(notes, "note_id", "note_text").select("note_id", "augmented_text", "added")
-
-
-def publish_invented_notes(spark: SparkSession, output: Sink, count: int = 1000, seed: int = 0) -> Report:
-    """Publish made-up notes of the last two years, to load-test the enrichment jobs without customer data."""
-
-    def choice(topic: str, options: Sequence[str]) -> Column:
-        return _choice("row_index", seed, topic, options)
-
-    parts = choice("service", _SERVICES), choice("issue", _ISSUES), choice("action", _ACTIONS)
-    age_ms = _draw("row_index", seed, "age", 2 * 365 * clock.DAY * 1000)
-    numbers = spark.range(1, count + 1).toDF("row_index")
-    notes = numbers.select(
-        "row_index",
-        placeholder_account(F.col("row_index")).alias("can"),
-        choice("type", _NOTE_TYPES).alias("note_type"),
-        F.printf(choice("sentence", _SENTENCES), *parts).alias("sentence"),
-        (F.unix_millis(F.current_timestamp()) - age_ms).alias("event_ms"),
-    )
-    augmented = augment(notes, "row_index", "sentence", seed).withColumnRenamed("augmented_text", "text")
-    output.write(augmented.drop("sentence").withColumn("message", keyed_message()), value="message", key="can")
-    return {"sent": count}
