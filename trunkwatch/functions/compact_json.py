@@ -45,12 +45,12 @@ def _rewrite_all(texts: pd.Series) -> pd.Series:
 
 
 def is_plainly_compact(text: Column) -> Column:
-    """Whether the text is a flat object that :func:`compact` would leave as it is.
+    """Whether the text is a flat object that :func:`compact` would leave as it is; never null.
 
     Nearly all messages are, and callers use this to keep them away from Python.
     """
-    keys = F.json_object_keys(text)
-    return text.rlike(_FLAT_COMPACT_OBJECT) & F.forall(F.array(keys), lambda k: F.array_distinct(k) == k)
+    has_distinct_keys = F.forall(F.array(F.json_object_keys(text)), lambda keys: F.array_distinct(keys) == keys)
+    return F.coalesce(text.rlike(_FLAT_COMPACT_OBJECT) & has_distinct_keys, F.lit(False))
 
 
 def compact(text: Column) -> Column:

@@ -7,16 +7,21 @@ two equal keys count, and gives numbers back as they were written.
 """
 
 import secrets
-from collections.abc import Iterable
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from trunkwatch.functions.binding import let, with_column_once
+from trunkwatch.session import ensure_required_settings
 
 # A key that no message can guess. It is appended after the text and found again only if the text was one whole value.
 _END_MARK = f"end{secrets.token_hex(8)}"
 _UP_TO_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-])*+)([-+.0-9eE]++)'
+_LOSSLESS_KINDS = ("STRING", "BOOLEAN", "VOID")
 
 
 def is_blank(text: Column) -> Column:
@@ -51,7 +56,7 @@ class JsonColumn:
 
     def parse(self, rows: DataFrame, only_if: Column | bool = True) -> DataFrame:
         """Add the column ``parsed_name``. Rows that fail ``only_if`` skip the parser and count as invalid."""
-        rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+        ensure_required_settings(rows.sparkSession)
         marked = F.when(F.lit(only_if), F.concat(F.lit("["), self._text, F.lit(f',{{"{_END_MARK}":0}}]')))
 
         def unmark(pair: Column) -> Column:
@@ -101,9 +106,22 @@ class JsonColumn:
 
         return F.coalesce(let(self._get(path, "array<variant>"), read), F.array())
 
-    def members(self, keys: Iterable[str]) -> Column:
-        """A struct of top-level values: strings unescaped, others as compact JSON, null if null or missing."""
-        return F.when(self.is_object(), F.from_json(self._text, ", ".join(f"`{key}` string" for key in keys)))
+    def members(self, keys: Sequence[str]) -> Column:
+        """A struct of top-level values: strings unescaped, others as compact JSON, null if null or missing.
+
+        The values come from the parsed variant. That has lost the spelling of numbers and the order of
+        keys, so the few texts with a number, array or object among these values are read a second time.
+        """
+        as_strings = StructType([StructField(key, StringType()) for key in keys])
+        is_lossy = reduce(or_, (~F.schema_of_variant(self.value(key)).isin(*_LOSSLESS_KINDS) for key in keys))
+        marked = F.regexp_replace(self._text, _UP_TO_NEXT_NUMBER, f'$1"{_END_MARK}$2"')
+
+        def unmark(values: Column) -> Column:
+            number = rf'"{_END_MARK}([^"]*+)"|\A{_END_MARK}'
+            return F.struct(*(F.regexp_replace(values[key], number, "$1").alias(key) for key in keys))
+
+        as_written, as_parsed = let(F.from_json(marked, as_strings), unmark), F.col(self.parsed_name).cast(as_strings)
+        return F.when(self.is_object(), F.when(is_lossy, as_written).otherwise(as_parsed))
 
     def _get(self, path: str, data_type: str) -> Column:
         return F.try_variant_get(self.parsed_name, f"$.{path}", data_type)

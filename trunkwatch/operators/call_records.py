@@ -31,14 +31,15 @@ WINDOW_SECONDS = 5 * clock.MINUTE
 
 def _dialing_code(name: str) -> Column:
     """A JSON integer or a string of digits, if it fits 32 bits."""
-    text = F.col("_call")[name]
+    text = PAYLOAD.string(name)
     return F.when(text.rlike(r"\A[0-9]+\z"), text.try_cast("long")).otherwise(PAYLOAD.integer(name)).try_cast("int")
 
 
 def parse_calls(records: DataFrame) -> DataFrame:
     """Add the call fields of each ``payload`` and whether it is ``readable``, that is, a JSON object."""
-    parsed = with_column_once(PAYLOAD.parse(records), "_call", PAYLOAD.members(CALL_FIELDS))
-    typed = {name: _dialing_code(name) if "dialing_code" in name else F.col("_call")[name] for name in CALL_FIELDS}
+    texts = [name for name in CALL_FIELDS if "dialing_code" not in name]
+    parsed = with_column_once(PAYLOAD.parse(records), "_call", PAYLOAD.members(texts))
+    typed = {name: F.col("_call")[name] if name in texts else _dialing_code(name) for name in CALL_FIELDS}
     return parsed.withColumns({"readable": F.col("_call").isNotNull(), **typed}).drop("_call", PAYLOAD.parsed_name)
 
 

@@ -7,8 +7,11 @@ from contextlib import contextmanager
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-# The jobs work without these. They show times in UTC and make the plans of every micro-batch cheaper to build.
+# JSON may repeat a key, and Spark has no option for that but this setting, which is read when a query runs.
+REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+# The jobs work without the rest. They show times in UTC and make the plans of every micro-batch cheaper to build.
 SESSION_SETTINGS = {
+    **REQUIRED_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -20,6 +23,13 @@ def create_session(name: str) -> SparkSession:
     return SparkSession.builder.appName(f"trunkwatch {name}").config(map=SESSION_SETTINGS).getOrCreate()
 
 
+def ensure_required_settings(spark: SparkSession) -> None:
+    """Give the ``REQUIRED_SETTINGS`` to a session that was created without them."""
+    for key, value in REQUIRED_SETTINGS.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
+
+
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs on this machine alone."""
     return spark.sparkContext.master.split("[")[0] == "local"
