@@ -99,6 +99,24 @@ def test_a_single_known_type_is_predicted_for_every_note(spark, tmp_path):
     assert rows_of(rows) == [{"note_id": 2, "known_type": None, "predicted_type": "SALES", "confidence": 1.0}]
 
 
+def test_hundreds_of_types_are_told_apart(spark, tmp_path):
+    kinds = ["".join(chr(ord("a") + int(digit)) for digit in str(number)) for number in range(600)]
+    notes = [
+        {"note_id": 5 * number + is_example, "note_type": kind, "note_text": f"about {kind}"}
+        for number, kind in enumerate(kinds)
+        for is_example in (0, 1)
+    ]
+    rows = rows_of(note_types.note_type_classifier(spark, write_table(tmp_path, CARE_NOTES, notes)))
+    assert len(rows) == 600 and all(row["predicted_type"] == row["known_type"] for row in rows)
+
+
+def test_the_forecast_learns_from_all_earlier_days(spark):
+    counts = [("+44", day, hour, 1040 if day < 10 else 1000) for day in range(40) for hour in range(24)]
+    history = spark.createDataFrame(counts, "country_prefix string, day bigint, hour int, calls bigint")
+    forecast = [row.forecast_calls for row in rhythm.forecast_day(history, 40).collect()]
+    assert forecast == pytest.approx([1010] * 24, abs=2)
+
+
 def test_fraud_scores_rank_held_out_verdicts_without_seeing_them(spark, large_sample_dir, tmp_path):
     calls, reviews = CALL_EVENTS.folder(large_sample_dir), read_table(large_sample_dir, CALLER_REVIEWS)
     sources = calls, CALLER_REVIEWS.folder(large_sample_dir)

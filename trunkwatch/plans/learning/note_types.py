@@ -2,15 +2,13 @@
 
 import logging
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, RegexTokenizer, StringIndexer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trunkwatch.functions.binding import with_column_once
 from trunkwatch.functions.text import has_content
-from trunkwatch.operators.materialize import counted
+from trunkwatch.operators.hot_keys import Lookup
+from trunkwatch.operators.materialize import counted, materialize
 from trunkwatch.operators.note_records import known_type
 from trunkwatch.plans.learning import is_held_out
 from trunkwatch.sources.endpoints import Sink, Source
@@ -20,9 +18,12 @@ from trunkwatch.streaming.job import Report, scratch_output
 log = logging.getLogger(__name__)
 
 PREDICTION_SCHEMA = "note_id bigint, known_type string, predicted_type string, confidence double"
-MAX_TYPES = 500
 
-_WORD_BUCKETS = 2**15
+_SMOOTHING = 0.2
+# Every note is taken to have this word, which makes every type a candidate for it.
+_ANY_NOTE = ""
+# Logarithms are summed as whole multiples of this, so that scores do not depend on the order of the sum.
+_UNIT = 2.0**-30
 
 
 def _texts(spark: SparkSession, notes: Source) -> DataFrame:
@@ -30,46 +31,61 @@ def _texts(spark: SparkSession, notes: Source) -> DataFrame:
     return archive.select("note_id", "note_text", known_type().alias("known_type"))
 
 
-def fit_classifier(examples: DataFrame) -> PipelineModel:
-    """Complement naive Bayes, which is fair to rare types, from the words of ``note_text`` to ``known_type``.
+def _words() -> Column:
+    return F.array_union(F.regexp_extract_all(F.lower("note_text"), F.lit(r"\p{L}+"), 0), F.array(F.lit(_ANY_NOTE)))
 
-    Training is one pass that counts which words a note has, so the model is the same however the
-    notes are partitioned.
-    """
-    types = StringIndexer(inputCol="known_type", outputCol="label", stringOrderType="alphabetAsc").fit(examples)
-    stages = [
-        RegexTokenizer(inputCol="note_text", outputCol="words", pattern=r"\p{L}+", gaps=False),
-        HashingTF(inputCol="words", outputCol="features", numFeatures=_WORD_BUCKETS, binary=True),
-        NaiveBayes(modelType="complement", smoothing=0.2),
-        IndexToString(inputCol="prediction", outputCol="predicted_type", labels=types.labels),
-    ]
-    return Pipeline(stages=stages).fit(types.transform(examples))
 
+def fit_classifier(examples: DataFrame) -> DataFrame:
+    """Complement naive Bayes, which is fair to rare types, from the words of ``note_text`` to ``known_type``.
 
-def classify(notes: DataFrame, model: PipelineModel) -> DataFrame:
-    """Each note's ``known_type``, if any, its ``predicted_type`` and the model's ``confidence`` in that."""
-    confidence = F.array_max(vector_to_array(F.col("probability"))).alias("confidence")
-    return model.transform(notes).select("note_id", "known_type", "predicted_type", confidence)
+    The model is a table with a row for each ``word`` and ``type`` that occur together, so neither is limited
+    in number. A type scores a ``gain`` for each such word of a note, and its ``bias`` for every word.
+    """
+    pairs = examples.select(F.col("known_type").alias("type"), F.explode(_words()).alias("word"))
+    counts = materialize(pairs.groupBy("word", "type").agg(F.count_if(F.col("word") != _ANY_NOTE).alias("notes")))
+    by_word = Lookup(counts.groupBy("word").agg(F.sum("notes").alias("of_word")), ["word"])
+    by_type = Lookup(counts.groupBy("type").agg(F.sum("notes").alias("of_type")), ["type"])
+    total = by_type.table.agg(F.zeroifnull(F.sum("of_type"))).first()[0] + _SMOOTHING * by_word.row_count
+    anywhere = F.col("of_word") + _SMOOTHING
+    logarithms = {"gain": F.log(anywhere / (anywhere - F.col("notes"))), "bias": F.log(total - F.col("of_type"))}
+    weights = (F.rint(value / _UNIT).cast("long").alias(name) for name, value in logarithms.items())
+    return by_type.join(by_word.join(counts, spread_by="type"), spread_by="word").select("word", "type", *weights)
+
+
+def classify(notes: DataFrame, model: DataFrame) -> DataFrame:
+    """Each note's ``known_type``, if any, its ``predicted_type``, the first by name if tied, and the ``confidence``."""
+    listed = with_column_once(notes, "words", _words()).withColumn("size", F.size("words") - 1)
+    words = listed.select("note_id", "known_type", "size", F.explode("words").alias("word"))
+    scores = (
+        Lookup(model, ["word"])
+        .join(words, spread_by="note_id")
+        .groupBy("note_id", "known_type", "type")
+        .agg((F.sum("gain") + F.max(F.col("size") * F.col("bias"))).alias("score"))
+        .withColumn("behind", F.max("score").over(Window.partitionBy("note_id")) - F.col("score"))
+    )
+    odds = F.rint(F.exp(-F.col("behind") * _UNIT) / _UNIT).cast("long")
+    return scores.groupBy("note_id", "known_type").agg(
+        F.min(F.when(F.col("behind") == 0, F.col("type"))).alias("predicted_type"),
+        (1 / _UNIT / F.sum(odds)).alias("confidence"),
+    )
 
 
 def train_note_classifier(spark: SparkSession, notes: Source, model_path: str, output: Sink) -> Report:
     """Learn note types from four fifths of the typed notes, classify all others and report the accuracy.
 
-    Without a typed note to learn from, there is no model and the output is empty.
+    Without a typed note to learn from, the model and the output are empty.
     """
     texts = _texts(spark, notes)
     is_typed = F.col("known_type").isNotNull()
     is_example = is_typed & ~is_held_out("note_id")
 
-    type_count = texts.where(is_example).select("known_type").distinct().count()
-    if type_count > MAX_TYPES:
-        raise ValueError(f"{type_count} different note types are too many for a model; is note_type free text?")
+    fit_classifier(texts.where(is_example)).write.parquet(model_path)
+    model = spark.read.parquet(model_path)
+    type_count = model.where(F.col("word") == _ANY_NOTE).count()
     if type_count == 0:
         output.write(spark.createDataFrame([], PREDICTION_SCHEMA))
         return {"types": 0, "classified": 0}
 
-    model = fit_classifier(texts.where(is_example))
-    model.save(model_path)
     is_right = F.col("predicted_type") == F.col("known_type")
     predictions = classify(texts.where(~is_example), model)
     predictions, seen = counted(predictions, classified=True, tested=is_typed, right=is_right)
@@ -88,6 +104,6 @@ def note_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_note_classifier(spark: SparkSession, notes: Source, model_path: str, output: Sink) -> Report:
     """Predict the missing types of notes with a model saved by the training job."""
     untyped = _texts(spark, notes).where(F.col("known_type").isNull())
-    predictions, written = counted(classify(untyped, PipelineModel.load(model_path)), classified=True)
+    predictions, written = counted(classify(untyped, spark.read.parquet(model_path)), classified=True)
     output.write(predictions)
     return written.get

@@ -10,7 +10,6 @@ from trunkwatch.operators.materialize import materialize
 from trunkwatch.sources.tables import CALL_EVENTS
 
 _HOURS = list(range(24))
-_HISTORY_DAYS = 28
 # An hour borrows up to this share of its rate from the hours beside it, and half as much at this many calls.
 _NEIGHBOUR_SHARE, _NEIGHBOUR_CALLS = 0.6, 100
 # How many calls it takes to half believe that a prefix's weekends differ from its working days.
@@ -47,12 +46,12 @@ def _without_bursts(history: DataFrame, days: list[int]) -> DataFrame:
 def forecast_day(counts: DataFrame, day: int) -> DataFrame:
     """``forecast_calls`` for each prefix and ``hour`` of a day, from the :func:`hourly_counts` of the days before.
 
-    The rate is the hour's mean over the last four weeks without their bursts, smoothed where calls
+    The rate is the hour's mean over all those days without their bursts, smoothed where calls
     are few and scaled to working days or weekends. The forecast is the median of a Poisson count at
     that rate, which has the least absolute error and is 0 for the many prefixes that rarely call.
     """
     history = counts.where(F.col("day") < day)
-    days = [row.day for row in history.select("day").distinct().orderBy(F.desc("day")).take(_HISTORY_DAYS)]
+    days = [row.day for row in history.select("day").distinct().collect()]
     is_same_kind = _is_weekend(F.col("day")) == _is_weekend(F.lit(day))
     by_hour = _without_bursts(history, days).groupBy("country_prefix", "hour")
     profile = by_hour.agg(

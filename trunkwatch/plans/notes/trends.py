@@ -7,9 +7,11 @@ from trunkwatch.functions import clock
 from trunkwatch.functions.entities import LABELS
 from trunkwatch.functions.text import null_if_empty
 from trunkwatch.operators import spikes
+from trunkwatch.operators.hot_keys import Lookup
 from trunkwatch.operators.materialize import materialize
 from trunkwatch.operators.note_records import mentions
 from trunkwatch.operators.ranking import top_per_group
+from trunkwatch.session import parallelism
 from trunkwatch.sources.tables import CARE_NOTES, ENTITY_SPANS
 
 _TOP_ENTITIES = 5
@@ -33,7 +35,8 @@ def service_issue_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     all_notes = paired_services.select(F.count_distinct("note_id")).scalar()
     expected = F.col("service_notes").cast("double") * F.col("issue_notes")
     return (
-        services.join(issues, "note_id")
+        Lookup(issues, ["note_id"])
+        .join(services.repartition(parallelism(spark), "note_id", "service"), spread_by="service")
         .groupBy("service", "issue")
         .agg(F.count("*").alias("notes"))
         .join(paired_services.groupBy("service").agg(F.count("*").alias("service_notes")), "service")
