@@ -7,7 +7,7 @@ from statistics import fmean, pstdev, pvariance
 
 import pytest
 
-from tests.support import assert_same_rows, at, international_calls, land, read_table, rows_of
+from tests.support import assert_same_rows, at, international_calls, land, read_table, rows_of, run_sql, sql_of
 from trunkwatch.operators import spikes
 from trunkwatch.plans.detection import backfill
 from trunkwatch.plans.detection.variants import spike_free_baseline_alerts
@@ -94,6 +94,21 @@ def test_a_backfill_replaces_only_its_own_days(spark, awkward_dir, tmp_path):
     assert_same_rows(backfill.history_table(spark, table).read(), other_days)
 
 
+def test_a_backfill_takes_earlier_windows_from_the_table_only_if_that_is_complete(spark, sample_dir, tmp_path):
+    table, day, all_calls = str(tmp_path / "history"), date(2025, 3, 7), CALL_EVENTS.folder(sample_dir)
+    windows = run_sql(sql_of(backfill.anomaly_history_backfill), sample_dir)
+    expected = [row for row in windows if row["window_start"].date() == day]
+    for single_day in (date(2025, 3, 6), day):
+        backfill.backfill_history(spark, all_calls, table, single_day, single_day)
+    assert_same_rows(backfill.history_table(spark, table).read([day]), expected)
+
+    backfill.backfill_history(spark, all_calls, table)
+    that_day = [call for call in read_table(sample_dir, CALL_EVENTS) if call["record_ts"].date() == day]
+    land(tmp_path / "one_day", CALL_EVENTS, that_day)
+    backfill.backfill_history(spark, Folder(str(tmp_path / "one_day")), table, day, day)
+    assert_same_rows(backfill.history_table(spark, table).read(), windows)
+
+
 def test_updating_a_snapshot_equals_building_it_from_all_calls(spark, awkward_dir, tmp_path):
     calls, cut = read_table(awkward_dir, CALL_EVENTS), at(days=5, hours=2)
     land(tmp_path / "earlier", CALL_EVENTS, [call for call in calls if call["arrived_at"] < cut])

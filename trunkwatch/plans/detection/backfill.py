@@ -10,11 +10,13 @@ from trunkwatch.operators import spikes
 from trunkwatch.operators.call_records import prefix_counts
 from trunkwatch.operators.materialize import counted
 from trunkwatch.operators.spikes import DEFAULT_RULE, SpikeRule
+from trunkwatch.sources import files
 from trunkwatch.sources.endpoints import Sink, Source
 from trunkwatch.sources.tables import CALL_EVENTS
 from trunkwatch.sources.versioned import VersionedTable
 from trunkwatch.streaming.job import Report, scratch_output
 
+_COMPLETE_BEFORE = "_complete_before_"
 _HISTORY_SCHEMA = (
     "country_prefix string, window_start timestamp, calls bigint, prev_calls bigint, rolling_average double, "
     "rolling_deviation double, threshold double, upper_bound double, is_anomaly boolean"
@@ -26,6 +28,15 @@ def history_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, _HISTORY_SCHEMA, "day")
 
 
+def calls_of_days(calls: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The calls of these UTC days by record time, selected so that a scan can skip the others."""
+    if first_day > date.min:
+        calls = calls.where(F.col("record_ts") >= clock.parse_utc(F.lit(str(first_day))))
+    if last_day < date.max:
+        calls = calls.where(F.col("record_ts") < clock.parse_utc(F.lit(str(last_day + timedelta(days=1)))))
+    return calls
+
+
 def backfill_history(
     spark: SparkSession,
     source: Source,
@@ -36,19 +47,29 @@ def backfill_history(
 ) -> Report:
     """Score stored calls by record time and replace the given days of the history table, by default all.
 
-    A quiet prefix's last twelve windows may lie any time back, so earlier calls are counted too.
-    Later ones are not read.
+    A quiet prefix's last twelve windows may lie any time back. They are taken from the table as far as
+    that is complete from the beginning, and only the calls from there up to ``last_day`` are read.
     """
-    calls = source.read(spark, CALL_EVENTS.schema)
-    if last_day < date.max:
-        calls = calls.where(F.col("record_ts") < clock.parse_utc(F.lit(str(last_day + timedelta(days=1)))))
-    scored = spikes.score_rolling(prefix_counts(calls, seconds=rule.window_seconds), rule=rule)
+    history = history_table(spark, table)
+    notes = files.glob(spark, f"{table}/{_COMPLETE_BEFORE}*")
+    complete_before = max((date.fromisoformat(note.split(_COMPLETE_BEFORE)[-1]) for note in notes), default=date.min)
+    scan_from = min(first_day, complete_before)
+    calls = calls_of_days(source.read(spark, CALL_EVENTS.schema), scan_from, last_day)
+    counts = prefix_counts(calls, seconds=rule.window_seconds)
+    if stored_days := [day for day in history.partitions() if day < str(scan_from)]:
+        counts = counts.unionByName(history.read(stored_days).select(counts.columns))
+    scored = spikes.score_rolling(counts, rule=rule)
     days = scored.drop("window_end", "severity").withColumn("day", clock.utc_date("window_start"))
-    windows, written = counted(days.where(F.col("day") >= str(first_day)), windows=True, alerts=F.col("is_anomaly"))
+    by_day = days.where(F.col("day") >= str(first_day)).hint("rebalance", "day")
+    windows, written = counted(by_day, windows=True, alerts=F.col("is_anomaly"))
 
-    history = history_table(spark, table)
-    stale_days = [day for day in history.partitions() if str(first_day) <= day <= str(last_day)]
-    history.commit(history.latest_version() + 1, windows.hint("rebalance", "day"), replacing=stale_days)
+    def own_days() -> list[str]:
+        return [day for day in history.partitions() if str(first_day) <= day <= str(last_day)]
+
+    history.commit(history.latest_version() + 1, windows, replacing=own_days())
+    # The newest day may still have been receiving calls, so the next run counts it again.
+    if (first_day - complete_before).days <= 1 and own_days():
+        files.make_folder(spark, f"{table}/{_COMPLETE_BEFORE}{max(own_days())}")
     return written.get
 
 
