@@ -1,10 +1,9 @@
 """Asking live models, with made-up functions in place of the services."""
 
-import io
+import http.client
 import json
 import time
-import urllib.error
-import urllib.request
+from unittest.mock import Mock
 
 from pyspark.sql import functions as F
 
@@ -49,13 +48,29 @@ def test_a_task_keeps_as_many_requests_in_flight_as_it_may(spark):
     assert min(reply["elapsed_ms"] for reply in replies) >= 50
 
 
-def test_an_http_error_is_an_answer_and_not_a_failure(monkeypatch):
-    def refuse(request, timeout):
-        assert (request.data, request.get_header("Content-type"), timeout) == ('"é"'.encode(), "application/json", 8)
-        raise urllib.error.HTTPError(request.full_url, 503, "busy", {}, io.BytesIO(b"try later"))
-
-    monkeypatch.setattr(urllib.request, "urlopen", refuse)
-    assert HttpPost("http://model.invalid/predict")('"é"', 8) == (503, "try later")
+def test_a_request_that_hangs_times_out_and_holds_up_no_other(spark):
+    def send(request, timeout_seconds):
+        time.sleep(600 if request == "0" else 0)
+        return 200, "answer"
+
+    started = time.monotonic()
+    hung, *others = ask(spark, send, 4, 1)
+    assert time.monotonic() - started < 60
+    assert (hung["status"], hung["elapsed_ms"], hung["error_text"]) == (None, 2_001, "no answer within 2000 ms")
+    assert [reply["status"] for reply in others] == [200] * 3
+
+
+def test_connections_are_reused_until_they_break_and_an_http_error_is_an_answer(monkeypatch):
+    connect = Mock()
+    connection = connect.return_value
+    connection.getresponse.return_value = Mock(status=503, read=lambda: b"try later")
+    connection.request.side_effect = [None, None, ConnectionResetError, None]
+    monkeypatch.setattr(http.client, "HTTPConnection", connect)
+    post = HttpPost("http://model.invalid:8000/predict?v=1", {"api-key": "made-up"})
+    assert [(post('"é"', 8), connect.call_count) for _ in range(3)] == [((503, "try later"), n) for n in (1, 1, 2)]
+    connect.assert_called_with("model.invalid:8000", timeout=8)
+    headers = {"Content-Type": "application/json", "api-key": "made-up"}
+    connection.request.assert_called_with("POST", "/predict?v=1", '"é"'.encode(), headers)
 
 
 def test_every_alert_is_put_to_the_analyst(spark, sample_dir, tmp_path):

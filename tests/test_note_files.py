@@ -14,9 +14,10 @@ from trunkwatch.operators import note_csv
 from trunkwatch.operators.models import LiveModel
 from trunkwatch.plans.inference.enrichment import enrich_note_folder
 from trunkwatch.plans.notes import duckdb_sql, legacy, publishing
+from trunkwatch.session import default_settings
 from trunkwatch.sources.endpoints import Folder
 from trunkwatch.sources.exports import ExportFolder
-from trunkwatch.sources.tables import NOTE_EXPORT_FILES
+from trunkwatch.sources.tables import NOTE_CSV_LINES, NOTE_EXPORT_FILES
 from trunkwatch.streaming.job import Mode, StreamJob
 
 
@@ -114,6 +115,13 @@ def text_folders(tmp_path, *names):
     return [Folder(str(tmp_path / name), "text") for name in names]
 
 
+def test_a_large_export_is_read_in_splits_and_keeps_its_line_numbers(spark, tmp_path):
+    exports = drop_exports(tmp_path, large="\r\n".join(map(str, range(1, 3001))).encode(), small=b"1\n2")
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        lines = exports.read(spark, NOTE_CSV_LINES.schema).collect()
+    assert len({line.line_id for line in lines}) == 3002 and all(line.line_no == int(line.line_text) for line in lines)
+
+
 def test_each_file_in_a_folder_is_read_by_its_own_header(spark, tmp_path):
     exports = drop_exports(
         tmp_path, one=b'can,cleaned_text_x\r\n1,"a, b"\r\n\r\n', two=b"cleaned_text_x,CAN\nc,2", bad=b"CAN\n3"

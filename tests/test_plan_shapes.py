@@ -1,13 +1,17 @@
 """The physical plans have the properties that large inputs depend on."""
 
 import re
+from datetime import date
 
 import pytest
 
 from tests.support import call_rows, land
+from trunkwatch.operators.call_records import parse_calls
+from trunkwatch.operators.models import MESSAGE_LIMITS, RecordedModel
 from trunkwatch.plans import all_queries
+from trunkwatch.plans.detection.backfill import calls_of_days
 from trunkwatch.sources.endpoints import Folder
-from trunkwatch.sources.tables import SIP_RAW
+from trunkwatch.sources.tables import CALL_EVENTS, MODEL_REPLIES, SIP_RAW
 
 
 @pytest.fixture
@@ -42,6 +46,21 @@ def test_json_is_parsed_once_and_without_python(explain, query):
     assert plan.count("parseJson") == 1 and "Python" not in plan
 
 
+def test_call_messages_are_parsed_once(spark, sample_dir, explain):
+    assert explain(parse_calls(SIP_RAW.read(spark, sample_dir))).count("parseJson") == 1
+
+
+def test_the_days_of_a_backfill_reach_the_scan(spark, sample_dir, explain):
+    plan = explain(calls_of_days(CALL_EVENTS.read(spark, sample_dir), date(2025, 3, 5), date(2025, 3, 5)))
+    assert "GreaterThanOrEqual(record_ts," in plan and "LessThan(record_ts," in plan
+
+
+def test_a_small_batch_reads_only_its_stretch_of_the_reply_log(spark, sample_dir, explain):
+    model = RecordedModel(MODEL_REPLIES.read(spark, sample_dir), "record_id")
+    plan = explain(model.ask(spark.range(40, 50), "id", None, MESSAGE_LIMITS))
+    assert "GreaterThanOrEqual(record_id,40), LessThanOrEqual(record_id,49)" in plan
+
+
 def test_top_rows_are_limited_before_the_shuffle(explain):
     assert steps(explain("alert_top_callers"), "WindowGroupLimit") == 2
 

@@ -20,8 +20,8 @@ from trunkwatch.sources.exports import ExportFolder
 from trunkwatch.sources.kafka import KafkaTopic
 from trunkwatch.sources.tables import ALERT_FEED, CALL_EVENTS, CARE_NOTES, NOTE_MESSAGES, SIP_RAW
 from trunkwatch.sources.versioned import VersionedTable
+from trunkwatch.streaming.changes import ChangeLog
 from trunkwatch.streaming.job import Mode, StreamJob
-from trunkwatch.streaming.recent import RecentRows
 
 TOPIC = KafkaTopic("broker.invalid:9092", "calls")
 
@@ -86,6 +86,8 @@ def test_the_model_token_comes_from_the_environment_and_is_not_shown(spark, monk
     assert model.send.url == "https://model.invalid/chat?version=1"
     assert model.send.headers == {"Authorization": "Bearer made-up"}
     assert "made-up" not in repr(model)
+    monkeypatch.setenv(addresses.HEADER_VARIABLE, "api-key")
+    assert addresses.parse_model(spark, "https://model.invalid").send.headers == {"api-key": "made-up"}
 
 
 def test_a_batch_job_never_overwrites_a_folder(spark, tmp_path):
@@ -171,15 +173,33 @@ def test_a_versioned_table_ignores_repeats_and_removes_only_its_own_old_versions
         VersionedTable(spark, str(tmp_path), "value bigint", "other").read()
 
 
-def test_recent_rows_are_forgotten_once_no_batch_can_need_them(spark, tmp_path):
-    recent = RecentRows(StreamJob(spark, str(tmp_path)), "calls", F.col("arrived_at") + F.expr("INTERVAL 1 HOUR"))
+def test_a_change_log_appends_each_batch_and_compacts_now_and_then(spark, tmp_path):
+    log = ChangeLog(str(tmp_path), "key bigint, n bigint", lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")))
 
-    def earlier_ids(batch_id, minutes):
-        batch = spark.createDataFrame([(batch_id, at(minutes=minutes))], "id int, arrived_at timestamp")
-        return sorted(row.id for row in recent.advance(batch, batch_id).collect())
+    def merge(batch_id, keys):
+        log.merge(spark.range(0, keys, 1, 1).selectExpr("id AS key", "1L AS n"), batch_id)
+        return sorted(spark.read.parquet(str(piece)).count() for piece in tmp_path.glob("changes_*"))
 
-    assert [earlier_ids(*batch) for batch in [(0, 0), (1, 60), (1, 60), (2, 70), (3, 500)]] == [[], [0], [0], [1], []]
-    assert len(list((tmp_path / "recent" / "calls").iterdir())) == 1
+    assert [merge(0, 100), merge(1, 1), merge(1, 1)] == [[100], [1, 100], [1, 100]]
+    assert [merge(batch_id, 1) for batch_id in range(2, 9)][-1] == [1, 100]
+    assert dict(log.read(spark).collect()) == {**dict.fromkeys(range(100), 1), 0: 9}
+    assert log.changes(spark, before=8).where("key = 0").first().n == 8
+
+
+def test_a_file_with_an_old_date_is_not_skipped(spark, tmp_path):
+    source, output = Folder(str(tmp_path / "topic")), Folder(str(tmp_path / "copy"))
+    for number, record in enumerate(call_rows({}, {})):
+        land(source.path, SIP_RAW, [record])
+        os.utime(f"{source.path}/part-{number:04}.parquet", (time.time() - number * 9 * 86_400,) * 2)
+        copy_messages(StreamJob(spark, str(tmp_path / "checkpoint"), Mode.CATCH_UP), source, output)
+    assert output.read(spark, SIP_RAW.schema).count() == 2
+
+
+def test_a_folder_is_cut_into_batches_only_if_it_is_too_large_for_one(spark, tmp_path):
+    for _ in range(5):
+        land(tmp_path, SIP_RAW, call_rows({}))
+    size = (tmp_path / "part-0000.parquet").stat().st_size
+    assert [Folder(str(tmp_path)).in_batches_of(spark, size * n).max_per_batch for n in (0, 2, 5)] == [1, 2, None]
 
 
 def test_intermediate_results_go_to_the_shared_folder(spark):

@@ -1,6 +1,6 @@
 """Streaming jobs give the rows of their SQL when the input comes in pieces and the job stops or crashes in between."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from pathlib import Path
 
 import pytest
@@ -31,15 +31,13 @@ class Trial:
         return Folder(str(self.root / name))
 
     def deliver(self, table, start, end):
-        """Land a share of the table in log order. Replies are logged as they are sent, and files come whole."""
+        """Land a share of the table in log order. Replies are logged as they are sent."""
         rows = sorted(read_table(self.data_dir, table), key=lambda row: row.get("sent_at") or next(iter(row.values())))
-        units = [row.get("file_name", number) for number, row in enumerate(rows)]
-        in_order = list(dict.fromkeys(units))
-        due = set(in_order[int(start * len(in_order)) : int(end * len(in_order))])
-        land(self.root / table.name, table, [row for unit, row in zip(units, rows, strict=True) if unit in due])
+        land(self.root / table.name, table, rows[int(start * len(rows)) : int(end * len(rows))])
 
-    def job(self, mode, name="checkpoint"):
-        return StreamJob(self.spark, str(self.root / name), mode)
+    def job(self, mode, name="checkpoint", topic=None):
+        partitions = topic and len({row.get("topic_partition") for row in read_table(self.data_dir, topic)})
+        return StreamJob(self.spark, str(self.root / name), mode, partitions=partitions)
 
     def crash(self, name="checkpoint"):
         """Leave the checkpoint as a job does that dies after writing a batch but before noting that it has."""
@@ -48,11 +46,11 @@ class Trial:
         last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
     def run_in_pieces(self, function, table, *arguments):
-        """Run the job on each piece of the table. The second run crashes, and the third drains."""
+        """Run the job on each piece of the table. The first run crashes, the second stops and the third drains."""
         for run, mode in enumerate([Mode.CATCH_UP, Mode.CATCH_UP, Mode.DRAIN]):
             self.deliver(table, *CUTS[run : run + 2])
-            function(self.job(mode), self.folder(table.name), *arguments)
-            if run == 1:
+            function(self.job(mode, topic=table), replace(self.folder(table.name), max_per_batch=1), *arguments)
+            if run == 0:
                 self.crash()
 
     def assert_result_of(self, query, rows=None):
@@ -100,7 +98,7 @@ def test_job_that_sets_bad_messages_aside(trial, job, query, set_aside):
 
 def test_detector_by_record_time(trial):
     outputs = trial.folder("output"), trial.folder("alerts")
-    trial.run_in_pieces(live.detect_spikes_by_record_time, tables.CALL_EVENTS, *outputs, 3)
+    trial.run_in_pieces(live.detect_spikes_by_record_time, tables.CALL_EVENTS, *outputs)
     trial.assert_result_of(live.call_anomaly_event_time_job)
     scored, alerts = (output.read(trial.spark, "is_anomaly boolean") for output in outputs)
     assert 0 < alerts.count() == scored.where("is_anomaly").count()
@@ -161,16 +159,16 @@ def test_either_of_two_streams_may_run_ahead(trial, job, inputs, query, leader):
     for run, mode in enumerate([Mode.CATCH_UP, Mode.CATCH_UP, Mode.DRAIN]):
         trial.deliver(inputs[leader], *(0, 0.3, 0.9, 1)[run : run + 2])
         trial.deliver(inputs[1 - leader], *(0, 0, 0.5, 1)[run : run + 2])
-        job(trial.job(mode), *(trial.folder(table.name) for table in inputs), trial.folder("output"))
+        job(trial.job(mode, topic=inputs[0]), *(trial.folder(table.name) for table in inputs), trial.folder("output"))
         if run == 1:
             trial.crash()
     trial.assert_result_of(query)
 
 
-def test_publishing_and_enrichment_restart_independently(trial):
+def test_publishing_and_enrichment_restart_independently_while_files_come_in_parts(trial):
     spark, lines, topic, enriched = trial.spark, tables.NOTE_CSV_LINES, trial.folder("topic"), trial.folder("enriched")
     model = RecordedModel(tables.MODEL_REPLIES.read(spark, trial.data_dir), "line_id")
-    for share, crashing in [((0, 0.2), "publish"), ((0.2, 0.3), "enrich"), ((0.3, 1), None)]:
+    for share, crashing in [((0.2, 0.3), "publish"), ((0, 0.2), "enrich"), ((0.3, 1), None)]:
         trial.deliver(lines, *share)
         publishing.publish_note_stream(trial.job(Mode.CATCH_UP, "publish"), trial.folder(lines.name), topic)
         enrichment.enrich_notes(trial.job(Mode.CATCH_UP, "enrich"), topic, model, enriched)

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 from trunkwatch.sources.files import scratch_folder
 
+# Rows that are cached for only two or three passes do not repay compressing them.
+BRIEF_CACHE_SETTINGS = {"spark.sql.inMemoryColumnarStorage.compressed": "false"}
+
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now and continue from a copy in the shared folder, which no lost executor affects.
@@ -21,6 +24,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def measured(rows: DataFrame, /, **measures: Column) -> tuple[DataFrame, dict[str, int]]:
+    """Materialize the rows and take aggregates of them on the way. An aggregate of no rows is 0."""
+    observation = Observation()
+    stored = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
+    return stored, {name: value or 0 for name, value in observation.get.items()}
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the length of the block. Lost parts are computed again."""

@@ -4,13 +4,17 @@ A model never drops a row or fails a job. It adds a ``reply`` of ``status``, ``e
 and ``error_text``, and the job decides what an error or a slow answer means.
 """
 
+import http.client
+import ssl
 import time
-import urllib.error
-import urllib.request
-from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field
+from itertools import islice
+from queue import Empty, SimpleQueue
+from threading import Thread
 from typing import Protocol
+from urllib.parse import urlsplit
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -28,6 +32,7 @@ OUTCOMES = ("timeouts", "no_response", "http_errors", "bad_bodies", "ok")
 _REPLY_FIELDS = {"status": "int", "elapsed_ms": "bigint", "body": "string", "error_text": "string"}
 
 Send = Callable[[str, float], tuple[int, str]]
+Reply = tuple[int | None, int, str | None, str | None]
 
 
 @dataclass(frozen=True)
@@ -62,7 +67,7 @@ class Model(Protocol):
     """Anything that can answer one request per row."""
 
     def ask(self, rows: DataFrame, row_id: str, request: Column, limits: RequestLimits) -> DataFrame:
-        """The same rows with a ``reply`` to each ``request``."""
+        """The same rows, a table or one micro-batch, with a ``reply`` to each ``request``."""
 
 
 def as_replies(log: DataFrame) -> DataFrame:
@@ -79,22 +84,26 @@ class RecordedModel:
     """Answers from a log of earlier requests, to replay a job without the model.
 
     The log's ``key`` column holds the id of the row that was asked about. A row gets its first
-    logged reply, or null if it has none.
+    logged reply, or null if it has none. Only the part of the log between the rows' least and greatest
+    id is read, and only their own replies are aggregated, so a small batch costs little.
     """
 
     log: DataFrame
     key: str
 
     def ask(self, rows: DataFrame, row_id: str, request: Column, limits: RequestLimits) -> DataFrame:
+        least, greatest = rows.agg(F.min(row_id), F.max(row_id)).first()
         first_replies = (
-            as_replies(self.log.where(F.col(self.key).isNotNull()))
-            .groupBy(F.col(self.key).alias(row_id))
+            as_replies(self.log.where(F.col(self.key).between(least, greatest)))
+            .select(F.col(self.key).alias(row_id), "reply_id", "reply")
+            .join(rows.select(row_id), row_id, "semi")
+            .groupBy(row_id)
             .agg(F.min_by("reply", "reply_id").alias("reply"))
         )
         return rows.join(first_replies, row_id, "left")
 
 
-def _attempt(send: Send, request: str, timeout_seconds: float) -> tuple[int | None, int, str | None, str | None]:
+def _attempt(send: Send, request: str, timeout_seconds: float) -> Reply:
     started = time.monotonic()
     status = body = error_text = None
     try:
@@ -104,20 +113,45 @@ def _attempt(send: Send, request: str, timeout_seconds: float) -> tuple[int | No
     return status, int((time.monotonic() - started) * 1000), body, error_text
 
 
+def _attempt_all(send: Send, requests: Sequence[str], limits: RequestLimits) -> list[Reply]:
+    """The replies in the order of the requests, each of which starts as soon as any other ends or runs out of time.
+
+    A thread cannot be interrupted, so one that misses its deadline is left behind and its answer ignored.
+    """
+    timeout_seconds, finished = limits.timeout_ms / 1000, SimpleQueue()
+    timed_out = None, limits.timeout_ms + 1, None, f"no answer within {limits.timeout_ms} ms"
+
+    def run(number: int, request: str) -> None:
+        finished.put((number, _attempt(send, request, timeout_seconds)))
+
+    unsent, deadlines, replies = enumerate(requests), {}, {}
+    while len(replies) < len(requests):
+        for number, request in islice(unsent, limits.max_in_flight - len(deadlines)):
+            deadlines[number] = time.monotonic() + timeout_seconds
+            Thread(target=run, args=(number, request), daemon=True).start()
+        oldest = next(iter(deadlines))
+        try:
+            number, reply = finished.get(timeout=max(deadlines[oldest] - time.monotonic(), 0))
+        except Empty:
+            number, reply = oldest, timed_out
+        if deadlines.pop(number, None) is not None:
+            replies[number] = reply
+    return [replies[number] for number in range(len(requests))]
+
+
 @dataclass(frozen=True)
 class LiveModel:
-    """Calls ``send(request, timeout_seconds) -> (status, body)`` from a pool of threads in every task."""
+    """Calls ``send(request, timeout_seconds) -> (status, body)`` from several threads in every task."""
 
     send: Send
 
     def ask(self, rows: DataFrame, row_id: str, request: Column, limits: RequestLimits) -> DataFrame:
-        send, timeout_seconds, threads = self.send, limits.timeout_ms / 1000, limits.max_in_flight
+        send = self.send
 
         def ask_all(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            with ThreadPoolExecutor(threads) as pool:
-                for requests in batches:
-                    replies = pool.map(lambda body: _attempt(send, body, timeout_seconds), requests)
-                    yield pd.DataFrame(replies, columns=list(_REPLY_FIELDS)).astype({"status": "Int32"})
+            for requests in batches:
+                replies = _attempt_all(send, requests.tolist(), limits)
+                yield pd.DataFrame(replies, columns=list(_REPLY_FIELDS)).astype({"status": "Int32"})
 
         reply_type = ",".join(f"{name} {data_type}" for name, data_type in _REPLY_FIELDS.items())
         # A deterministic function could be copied by the optimizer, which would repeat the requests.
@@ -126,18 +160,31 @@ class LiveModel:
 
 @dataclass(frozen=True)
 class HttpPost:
-    """A ``send`` for :class:`LiveModel` that posts each request as JSON. ``headers`` never follow a redirect."""
+    """A ``send`` for :class:`LiveModel` that posts each request as JSON, over connections that a task keeps open.
+
+    Redirects are not followed, so the ``headers`` reach no other host.
+    """
 
     url: str
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
+    _idle: list[http.client.HTTPConnection] = field(default_factory=list, init=False, repr=False, compare=False)
 
     def __call__(self, body: str, timeout_seconds: float) -> tuple[int, str]:
-        request = urllib.request.Request(self.url, body.encode(), {"Content-Type": "application/json"})
-        for name, value in self.headers.items():
-            request.add_unredirected_header(name, value)
+        # There may be no idle connection, or the server may have closed it meanwhile.
+        with suppress(IndexError, ConnectionError, ssl.SSLEOFError):
+            return self._post(self._idle.pop(), body)
+        address = urlsplit(self.url)
+        connect = http.client.HTTPSConnection if address.scheme == "https" else http.client.HTTPConnection
+        return self._post(connect(address.netloc, timeout=timeout_seconds), body)
+
+    def _post(self, connection: http.client.HTTPConnection, body: str) -> tuple[int, str]:
+        target = urlsplit(self.url)._replace(scheme="", netloc="", fragment="").geturl()
         try:
-            response = urllib.request.urlopen(request, timeout=timeout_seconds)
-        except urllib.error.HTTPError as error_answer:
-            response = error_answer
-        with response:
-            return response.status, response.read().decode(errors="replace")
+            connection.request("POST", target, body.encode(), {"Content-Type": "application/json", **self.headers})
+            response = connection.getresponse()
+            answer = response.status, response.read().decode(errors="replace")
+        except Exception:
+            connection.close()
+            raise
+        self._idle.append(connection)
+        return answer

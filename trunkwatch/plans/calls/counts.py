@@ -12,21 +12,27 @@ from trunkwatch.sources.endpoints import Sink, Source
 from trunkwatch.sources.tables import CALL_EVENTS, SIP_RAW
 from trunkwatch.streaming.job import Replay, Report, StreamJob, scratch_output
 from trunkwatch.streaming.merge import MergedTable
-from trunkwatch.streaming.windows import count_by_arrival
+from trunkwatch.streaming.progress import Progress, Step
+from trunkwatch.streaming.windows import ArrivalWindows
 
 MISSING_ADDRESS = "+0000"
 
 
 def count_prefixes(job: StreamJob, source: Source, output: Sink, window_seconds: int = WINDOW_SECONDS) -> Report:
     """Count all calls, domestic ones too, per number prefix and window, straight from raw messages."""
-    messages = PAYLOAD.parse(job.read(source, SIP_RAW.schema, spread=True))
-    as_json_text = PAYLOAD.members(["from_address"])["from_address"]
-    prefix = phone.prefix(F.coalesce(PAYLOAD.string("from_address"), as_json_text, F.lit(MISSING_ADDRESS)))
-    calls = messages.select("arrived_at", prefix.alias("country_prefix"), PAYLOAD.is_object().alias("readable"))
-    calls = job.counting(calls, read=True, calls=F.col("readable")).where("readable")
-    counts = count_by_arrival(job, calls, ["country_prefix"], window_seconds)
+    windows = ArrivalWindows(job, ["country_prefix"], window_seconds)
+    address = F.coalesce(PAYLOAD.members(["from_address"])["from_address"], F.lit(MISSING_ADDRESS))
+    messages = PAYLOAD.parse(job.read(source, SIP_RAW.schema, spread=True)).select(
+        "topic_partition", "arrived_at", F.when(PAYLOAD.is_object(), phone.prefix(address)).alias("country_prefix")
+    )
+    is_call = F.col("country_prefix").isNotNull()
     line = fill_in("Country Prefix: {}, Call Count: {}", "country_prefix", "calls")
-    return job.write(counts.withColumn("line", line), output, value="line")
+
+    def count(batch: DataFrame, step: Step) -> None:
+        if (finished := windows.advance(batch.where(is_call), step)) is not None:
+            output.write_batch(finished.withColumn("line", line), step.batch_id, value="line")
+
+    return Progress(job).for_each_step(job.counting(messages, read=True, calls=is_call), count)
 
 
 def call_prefix_counter_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,9 +50,14 @@ def count_sliding_windows(
     slide_seconds: int = WINDOW_SECONDS,
 ) -> Report:
     """Count international calls per prefix in overlapping windows, for smoother monitoring."""
-    calls = international(job.read(source, CALL_EVENTS.schema))
-    counts = count_by_arrival(job, calls, ["country_prefix"], window_seconds, slide_seconds)
-    return job.write(job.counting(counts, windows=True), output)
+    windows = ArrivalWindows(job, ["country_prefix"], window_seconds, slide_seconds)
+    calls = job.read(source, CALL_EVENTS.schema).select("topic_partition", "arrived_at", "from_address")
+
+    def count(batch: DataFrame, step: Step) -> None:
+        if (finished := windows.advance(international(batch), step)) is not None:
+            job.write_counted(finished, output, step.batch_id, windows=True)
+
+    return Progress(job).for_each_step(calls, count)
 
 
 def sliding_prefix_counts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

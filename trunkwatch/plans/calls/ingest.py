@@ -1,15 +1,18 @@
 """From raw call messages to call records that can be stored, counted and handed to the fraud desk."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trunkwatch.functions import clock
-from trunkwatch.functions.strict_json import PAYLOAD
 from trunkwatch.operators.call_records import CALL_FIELDS, international, parse_calls
-from trunkwatch.operators.materialize import cached, counted
+from trunkwatch.operators.materialize import BRIEF_CACHE_SETTINGS, cached, counted, materialize
+from trunkwatch.session import default_settings
 from trunkwatch.sources.endpoints import Sink, Source
 from trunkwatch.sources.tables import CALL_EVENTS, SIP_RAW
 from trunkwatch.streaming.job import Replay, Report, StreamJob, scratch_output
+from trunkwatch.streaming.progress import Progress, Step
 from trunkwatch.streaming.repeats import RepeatFilter
 
 
@@ -19,12 +22,13 @@ def ingest_calls(spark: SparkSession, source: Source, output: Sink, quarantine:
     Fails if the two outputs together do not hold as many records as the source.
     """
     records = source.read(spark, SIP_RAW.schema, spread=True)
-    calls, accepted = counted(parse_calls(records), read=True, accepted=F.col("readable"))
-    output.write(calls.where("readable").drop("readable", "payload"))
-    # Checking the messages once more costs less than keeping all the parsed ones until now.
-    rejects = PAYLOAD.parse(records).where(~PAYLOAD.is_object()).select(records.columns)
-    rejects, quarantined = counted(rejects, quarantined=True)
-    quarantine.write(rejects)
+    readable = F.col("readable")
+    parsed = parse_calls(records).withColumn("payload", F.when(~readable, F.col("payload")))
+    with default_settings(spark, BRIEF_CACHE_SETTINGS), cached(parsed) as messages:
+        calls, accepted = counted(messages, read=True, accepted=readable)
+        output.write(calls.where(readable).drop("readable", "payload"))
+        rejects, quarantined = counted(messages.where(~readable).select(records.columns), quarantined=True)
+        quarantine.write(rejects)
     report = {**accepted.get, **quarantined.get}
     if report["accepted"] + report["quarantined"] != report["read"]:
         raise RuntimeError(f"call records went missing or were doubled: {report}")
@@ -42,11 +46,13 @@ def drop_repeated_calls(job: StreamJob, source: Source, output: Sink, gap_second
     """Pass on each call once, although probes resend calls and two zones may capture the same one."""
     repeats = RepeatFilter(job, "call_id", gap_seconds)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as calls:
-            output.write_batch(repeats.first_copies(calls, batch_id), batch_id)
+    def write(batch: DataFrame, step: Step) -> None:
+        if (kept := repeats.first_copies(batch, step)) is not None:
+            output.write_batch(kept, step.batch_id)
 
-    return job.for_each_batch(job.counting(job.read(source, CALL_EVENTS.schema), read=True), write)
+    # A batch is written rather than cached, since all passes but the last need only three of its many columns.
+    calls = job.counting(job.read(source, CALL_EVENTS.schema), read=True)
+    return Progress(job).for_each_step(calls, write, hold=lambda batch: nullcontext(materialize(batch)))
 
 
 def call_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:

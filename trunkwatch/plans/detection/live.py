@@ -14,12 +14,16 @@ from trunkwatch.sources.tables import CALL_EVENTS, SIP_RAW
 from trunkwatch.streaming.history import RollingHistory
 from trunkwatch.streaming.job import Replay, Report, StreamJob, scratch_output
 from trunkwatch.streaming.partition_windows import PartitionWindows
-from trunkwatch.streaming.windows import count_by_arrival
+from trunkwatch.streaming.progress import Progress, Step
+from trunkwatch.streaming.windows import ArrivalWindows
 
 
-def _publish_alerts(job: StreamJob, scored: DataFrame, output: Sink, batch_id: int) -> None:
-    output.write_batch(as_alerts(scored).withColumn("message", alert_message()), batch_id, value="message")
-    job.tally(scored, windows=F.count("*"), alerts=F.count_if("is_anomaly"))
+def _publish(job: StreamJob, windows: DataFrame, alerts: Sink, scores: Sink | None, batch_id: int) -> None:
+    with cached(windows) as scored:
+        if scores is not None:
+            scores.write_batch(scored, batch_id)
+        alerts.write_batch(as_alerts(scored).withColumn("message", alert_message()), batch_id, value="message")
+        job.tally(scored, windows=F.count("*"), alerts=F.count_if("is_anomaly"))
 
 
 def detect_call_spikes(
@@ -31,36 +35,34 @@ def detect_call_spikes(
     warm_start: Source | None = None,
     direction: str | None = None,
     provider: str | None = None,
+    scores: Sink | None = None,
 ) -> Report:
     """Publish a JSON alert whenever a country prefix's calls per window of arrival time spike.
 
-    Messages that are no JSON object go to ``unreadable`` when their window ends. ``warm_start`` is
-    a stored detector snapshot, without which a prefix cannot alert in its first ten windows.
+    Messages that are no JSON object go to ``unreadable``, and every scored window to ``scores``.
+    ``warm_start`` is a stored detector snapshot, without which a prefix cannot alert in its first ten windows.
     ``direction`` and the beginning of a ``provider`` name narrow the calls, say to 'Terminating' and 'volte'.
     """
+    windows = ArrivalWindows(job, ["country_prefix"], rule.window_seconds)
     history = RollingHistory(job, rule, warm_start)
     is_watched = F.lit(True) if direction is None else PAYLOAD.string("direction") == direction
     if provider is not None:
         is_watched &= PAYLOAD.string("service_provider").startswith(provider)
-    # Unreadable messages pass through the count as groups of one, so the topic is read and parsed only once.
     messages = PAYLOAD.parse(job.read(source, SIP_RAW.schema, spread=True)).select(
+        "topic_partition",
         "arrived_at",
         F.when(is_watched, phone.prefix(PAYLOAD.string("from_address"))).alias("country_prefix"),
         F.when(~PAYLOAD.is_object(), F.struct("record_id", "payload")).alias("reject"),
     )
     is_rejected, is_foreign = F.col("reject").isNotNull(), phone.is_foreign("country_prefix")
-    messages = job.counting(messages, read=True, unreadable=is_rejected, international=is_foreign)
-    keyed = messages.where(is_rejected | is_foreign)
 
-    def score(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as finished:
-            if finished.count() == 0:
-                return
-            unreadable.write_batch(finished.where(is_rejected).select("reject.*"), batch_id)
-            with cached(history.score(finished.where(~is_rejected), batch_id)) as scored:
-                _publish_alerts(job, scored, output, batch_id)
+    def score(batch: DataFrame, step: Step) -> None:
+        unreadable.write_batch(batch.where(is_rejected).select("reject.*"), step.batch_id)
+        if (finished := windows.advance(batch.where(is_foreign), step)) is not None:
+            _publish(job, history.score(finished, step.batch_id), output, scores, step.batch_id)
 
-    return job.for_each_batch(count_by_arrival(job, keyed, ["country_prefix", "reject"], rule.window_seconds), score)
+    messages = job.counting(messages, read=True, unreadable=is_rejected, international=is_foreign)
+    return Progress(job).for_each_step(messages, score)
 
 
 def call_anomaly_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,35 +81,29 @@ def detect_spikes_by_record_time(
     source: Source,
     scores: Sink,
     alerts: Sink,
-    partitions: int,
     rule: SpikeRule = DEFAULT_RULE,
     allowance_seconds: int = ALLOWANCE_SECONDS,
 ) -> Report:
     """Score every prefix and window of record time, and publish the alerts among them.
 
     A call is left out as late once its own topic partition is ``allowance_seconds`` past the end of
-    its window. Windows are scored when all of the topic's ``partitions`` are.
+    its window. Windows are scored when all of the topic's partitions are.
     """
-    windows = PartitionWindows(job, rule.window_seconds, allowance_seconds, partitions)
-    history = RollingHistory(job, rule)
+    windows, history = PartitionWindows(job, rule.window_seconds, allowance_seconds), RollingHistory(job, rule)
 
-    def score(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as records:
-            finished = windows.advance(records, batch_id)
-        with cached(history.score(finished, batch_id)) as scored:
-            scores.write_batch(scored, batch_id)
-            _publish_alerts(job, scored, alerts, batch_id)
+    def score(batch: DataFrame, step: Step) -> None:
+        if (finished := windows.advance(batch, step)) is not None:
+            _publish(job, history.score(finished, step.batch_id), alerts, scores, step.batch_id)
 
     prefix = F.when(phone.is_foreign("from_address"), phone.prefix("from_address")).alias("country_prefix")
     calls = job.read(source, CALL_EVENTS.schema).select("topic_partition", "record_id", "record_ts", prefix)
-    return job.for_each_batch(calls.unionByName(job.end_of_input("record_ts"), allowMissingColumns=True), score)
+    return Progress(job, "record_ts", disorder_seconds=0).for_each_step(calls, score)
 
 
 def call_anomaly_event_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All windows as :func:`detect_spikes_by_record_time` scores them."""
-    scores = scratch_output(spark)
-    partitions = CALL_EVENTS.read(spark, data_dir).select("topic_partition").distinct().count()
-    detect_spikes_by_record_time(Replay(spark), CALL_EVENTS.folder(data_dir), scores, scratch_output(spark), partitions)
+    scores, alerts = scratch_output(spark), scratch_output(spark)
+    detect_spikes_by_record_time(Replay(spark, at_once=True), CALL_EVENTS.folder(data_dir), scores, alerts)
     return scores.read(
         spark,
         "country_prefix string, window_end timestamp, calls bigint, prev_calls bigint, rolling_average double, "

@@ -67,8 +67,12 @@ def assess(alerts: DataFrame, analyst: Model) -> DataFrame:
 
 def assess_alert_stream(job: StreamJob, source: Source, analyst: Model, output: Sink) -> Report:
     """Enrich a stream of alerts, such as a detector's output, with a language model's assessment."""
-    assessed = assess(job.read(source, ALERT_FEED.schema, spread=True), analyst)
-    return job.write(job.counting(assessed, alerts=True, unanswered=F.col("threat_level") == UNKNOWN_LEVEL), output)
+    unanswered = F.col("threat_level") == UNKNOWN_LEVEL
+
+    def enrich(alerts: DataFrame, batch_id: int) -> None:
+        job.write_counted(assess(alerts, analyst), output, batch_id, alerts=True, unanswered=unanswered)
+
+    return job.for_each_batch(job.read(source, ALERT_FEED.schema, spread=True), enrich)
 
 
 def assess_stored_calls(

@@ -9,34 +9,34 @@ from trunkwatch.operators.hot_keys import Lookup
 from trunkwatch.operators.materialize import cached
 from trunkwatch.sources.endpoints import Sink, Source
 from trunkwatch.sources.tables import CALL_EVENTS
+from trunkwatch.streaming.backlog import Backlog
+from trunkwatch.streaming.changes import ChangeLog
 from trunkwatch.streaming.job import Replay, Report, StreamJob, scratch_output
-from trunkwatch.streaming.recent import RecentRows
-from trunkwatch.streaming.windows import count_by_arrival
+from trunkwatch.streaming.progress import Progress, Step
+from trunkwatch.streaming.sessions import Sessions
+from trunkwatch.streaming.windows import ArrivalWindows
 
 MAX_DELAY_SECONDS = clock.HOUR
 CALLBACK_SECONDS = 30 * clock.MINUTE
 
+_ROUTED_CALL = ("topic_partition", "arrived_at", "direction", "from_address", "to_address")
+
 
 def follow_caller_bursts(
     job: StreamJob, source: Source, output: Sink, gap_seconds: int = 5 * clock.MINUTE, max_calls: int = 10
 ) -> Report:
     """Report each foreign number's bursts of more than ``max_calls`` calls with no pause above ``gap_seconds``.
 
-    Sessions are merged within each task before the shuffle, so a gateway's endless session reaches
-    its state partition as a few rows. Calls that arrive over an hour late are left out.
+    Calls that arrive over an hour late are left out, so a burst is reported about an hour after its end.
     """
-    foreign = job.read(source, CALL_EVENTS.schema).where(phone.is_foreign("from_address"))
-    sessions = (
-        job.with_record_time_watermark(foreign.select("from_address", "record_ts", "arrived_at"), MAX_DELAY_SECONDS)
-        .groupBy("from_address", F.session_window("record_ts", f"{gap_seconds} seconds"))
-        .agg(
-            F.min("record_ts").alias("session_start"),
-            F.max("record_ts").alias("session_end"),
-            F.count("*").alias("calls"),
-        )
-    )
-    bursts = sessions.where(F.col("calls") > max_calls).drop("session_window")
-    return job.write(job.counting(bursts, bursts=True), output)
+    sessions = Sessions(job, "from_address", gap_seconds, MAX_DELAY_SECONDS)
+    calls = job.read(source, CALL_EVENTS.schema).select("topic_partition", "arrived_at", "record_ts", "from_address")
+
+    def follow(batch: DataFrame, step: Step) -> None:
+        if (ended := sessions.advance(batch.where(phone.is_foreign("from_address")), step)) is not None:
+            job.write_counted(ended.where(F.col("calls") > max_calls), output, step.batch_id, bursts=True)
+
+    return Progress(job).for_each_step(calls, follow)
 
 
 def caller_burst_sessions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,20 +73,22 @@ def match_callbacks(job: StreamJob, source: Source, output: Sink, within_seconds
 
     A pair is written when the later of its two records arrives. Calls over an hour late are left out.
     """
-    recent = RecentRows(job, "calls", clock.plus_seconds("record_ts", within_seconds + MAX_DELAY_SECONDS))
-    is_timely = F.col("arrived_at") <= clock.plus_seconds("record_ts", MAX_DELAY_SECONDS)
-    calls = cross_border(job.read(source, CALL_EVENTS.schema).where(is_timely)).select(
-        "record_id", "record_ts", "arrived_at", "is_inbound", "foreign_address", "home_address"
-    )
-    is_lure = F.col("is_inbound")
+    all_arrived = F.unix_seconds("record_ts") + MAX_DELAY_SECONDS + 1
+    recent = Backlog(job, "calls", due=all_arrived + within_seconds)
+    is_timely, is_lure = F.col("arrived_at") <= clock.plus_seconds("record_ts", MAX_DELAY_SECONDS), F.col("is_inbound")
 
-    def match(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as new:
-            earlier = recent.advance(new, batch_id).withColumn("is_new", F.lit(False))
-            known = new.withColumn("is_new", F.lit(True)).unionByName(earlier)
-            output.write_batch(_pairs(known.where(is_lure), known.where(~is_lure), within_seconds), batch_id)
+    def match(batch: DataFrame, step: Step) -> None:
+        new = cross_border(batch.where(is_timely)).drop(*_ROUTED_CALL)
+        if not step.is_whole_stream:
+            # These are matched like the others, but some of their partners may have been forgotten.
+            job.set_aside(new.where(all_arrived <= step.before), "calls", step.batch_id)
+        earlier = recent.remember(new, step).withColumn("is_new", F.lit(False))
+        known = new.withColumn("is_new", F.lit(True)).unionByName(earlier)
+        pairs = _pairs(known.where(is_lure), known.where(~is_lure), within_seconds)
+        job.write_counted(pairs, output, step.batch_id, pairs=True)
 
-    return job.for_each_batch(job.counting(calls, lures=is_lure, outgoing=~is_lure), match)
+    calls = job.read(source, CALL_EVENTS.schema).select("record_id", "record_ts", *_ROUTED_CALL)
+    return Progress(job).for_each_step(job.counting(calls, read=True), match)
 
 
 def callback_matches_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,26 +103,28 @@ def callback_matches_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def flag_compromised_lines(job: StreamJob, source: Source, output: Sink, max_new_calls: int = 10) -> Report:
     """Flag home lines with more than ``max_new_calls`` calls in an hour to foreign prefixes new to them.
 
-    The known destinations of every line are an append-only table in the checkpoint. It is read once
-    per finished hour and grows only by what is new.
+    The known destinations of every line are a change log in the checkpoint. It is scanned once per
+    finished hour and grows only by what is new.
     """
     route = ["from_address", "destination"]
-    known = job.state("known_destinations", "from_address string, destination string", partition_by="learned_in")
+    windows = ArrivalWindows(job, route, clock.HOUR)
+    known = ChangeLog(f"{job.checkpoint}/destinations", "from_address string, destination string", lambda rows: rows)
     is_abroad = (F.col("direction") == OUTBOUND) & phone.is_home("from_address") & phone.is_foreign("to_address")
-    calls = job.read(source, CALL_EVENTS.schema).where(is_abroad).withColumn("destination", phone.prefix("to_address"))
 
-    def judge(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch.withColumnRenamed("window_start", "hour_start")) as hours:
-            if hours.count() == 0:
-                return
+    def judge(batch: DataFrame, step: Step) -> None:
+        finished = windows.advance(batch.where(is_abroad).withColumn("destination", phone.prefix("to_address")), step)
+        if finished is None:
+            return
+        with cached(finished.withColumnRenamed("window_start", "hour_start")) as hours:
             first_hours = hours.groupBy(*route).agg(
                 F.min("hour_start").alias("hour_start"), F.min_by("calls", "hour_start").alias("new_calls")
             )
-            with cached(first_hours.join(known.read(before=batch_id), route, "anti")) as new_routes:
-                known.commit(batch_id, new_routes.select(*route, F.lit(batch_id).alias("learned_in")))
-                output.write_batch(_suspect_hours(hours, new_routes, max_new_calls), batch_id)
+            with cached(first_hours.join(known.changes(job.spark, step.batch_id), route, "anti")) as new_routes:
+                known.merge(new_routes.select(route), step.batch_id)
+                output.write_batch(_suspect_hours(hours, new_routes, max_new_calls), step.batch_id)
 
-    return job.for_each_batch(count_by_arrival(job, job.counting(calls, calls_abroad=True), route, clock.HOUR), judge)
+    calls = job.read(source, CALL_EVENTS.schema).select(*_ROUTED_CALL)
+    return Progress(job).for_each_step(job.counting(calls, calls_abroad=is_abroad), judge)
 
 
 def _suspect_hours(hours: DataFrame, new_routes: DataFrame, max_new_calls: int) -> DataFrame:

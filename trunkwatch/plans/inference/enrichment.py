@@ -116,22 +116,20 @@ def note_inference_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_note_folder(job: StreamJob, source: Source, model: Model, output: Sink) -> Report:
     """Tag every line of the CSV files that land in a folder, by keywords wherever the model fails."""
-    notes = note_csv.read_lines_by_position(job.read(source, NOTE_CSV_LINES.schema, spread=True))
-    lists = (
-        F.when(F.col("answered"), F.col(name)).otherwise(entities.keyword_list(F.col("text"), label)).alias(name)
+    answered = F.col("answered")
+    note = ["line_id", "can", "note_type", F.col("text").alias("original_text"), (~answered).alias("used_fallback")]
+    lists = [
+        F.when(answered, F.col(name)).otherwise(entities.keyword_list(F.col("text"), label)).alias(name)
         for label, name in LIST_COLUMNS.items()
-    )
-    results = tag_notes(notes, "line_id", model, FOLDER_LIMITS).select(
-        "line_id",
-        "can",
-        "note_type",
-        F.col("text").alias("original_text"),
-        (~F.col("answered")).alias("used_fallback"),
-        *lists,
-    )
+    ]
     message = F.to_json(F.struct("can", "note_type", "original_text", *entities.lists_by_label()))
-    counted = job.counting(results, notes=True, fallbacks=F.col("used_fallback"))
-    return job.write(counted.withColumn("message", message), output, value="message")
+
+    def enrich(lines: DataFrame, batch_id: int) -> None:
+        tagged = tag_notes(note_csv.read_lines_by_position(lines), "line_id", model, FOLDER_LIMITS)
+        results = tagged.select(*note, *lists).withColumn("message", message)
+        job.write_counted(results, output, batch_id, "message", notes=True, fallbacks=F.col("used_fallback"))
+
+    return job.for_each_batch(job.read(source, NOTE_CSV_LINES.schema, spread=True), enrich)
 
 
 def note_folder_inference_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,14 +148,18 @@ def relay_messages(job: StreamJob, source: Source, model: Model, output: Sink) -
     error = F.when(reply.isNull(), "no reply").when(failed, F.coalesce(reply["error_text"], F.lit("null")))
     response = F.when(~failed, F.coalesce(reply["body"], F.lit("")))
     error_record = F.to_json(F.struct(error.alias("error"), F.col("payload").alias("input")))
-    relayed = model.ask(records, "record_id", F.col("payload"), RELAY_LIMITS).select(
-        "record_id",
-        failed.alias("failed"),
-        response.alias("response"),
-        error.alias("error"),
-        F.coalesce(response, error_record).alias("output"),
-    )
-    return job.write(job.counting(relayed, requests=True, failures=F.col("failed")), output, value="output")
+
+    def relay(batch: DataFrame, batch_id: int) -> None:
+        relayed = model.ask(batch, "record_id", F.col("payload"), RELAY_LIMITS).select(
+            "record_id",
+            failed.alias("failed"),
+            response.alias("response"),
+            error.alias("error"),
+            F.coalesce(response, error_record).alias("output"),
+        )
+        job.write_counted(relayed, output, batch_id, "output", requests=True, failures=F.col("failed"))
+
+    return job.for_each_batch(records, relay)
 
 
 def model_relay_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,21 +1,23 @@
 """What the entity model answered, and which messages it left without an answer."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trunkwatch.functions import clock
 from trunkwatch.functions.entities import LABELS
 from trunkwatch.operators.hot_keys import Lookup
-from trunkwatch.operators.materialize import cached, counted
+from trunkwatch.operators.materialize import counted
 from trunkwatch.operators.models import ANSWER, HTTP_OK, MESSAGE_LIMITS, as_replies
 from trunkwatch.sources.endpoints import Sink, Source
 from trunkwatch.sources.tables import MODEL_REPLIES, NOTE_MESSAGES
+from trunkwatch.streaming.backlog import Backlog
 from trunkwatch.streaming.job import Replay, Report, StreamJob, scratch_output
 from trunkwatch.streaming.merge import DEFAULT_BUCKETS, MergedTable
+from trunkwatch.streaming.progress import Progress, Step
 
 _IDS_PER_STRIPE = 2**20
+# Replies are logged in the order of sending, and are waited for as one more partition beside the messages'.
+_REPLY_LOG = -1
 
 
 def store_reply_entities(spark: SparkSession, source: Source, output: Sink) -> Report:
@@ -99,27 +101,34 @@ def report_reply_timeouts(
 ) -> Report:
     """Report the messages without a successful reply within ``deadline_seconds`` of their arrival.
 
-    A message is judged once both streams are past its deadline, so either may run ahead. Until
-    then it waits in the checkpoint, together with the replies that could be its own.
+    A message is judged once every partition of the messages and the log of replies are past its
+    deadline, so any of them may run ahead. Until then it waits in the checkpoint, as do the replies
+    that could be its own.
     """
-    finish = clock.plus_millis("sent_at", F.col("elapsed_ms")).alias("finished_at")
     arrivals = job.read(messages, NOTE_MESSAGES.schema).select("record_id", "topic_partition", "arrived_at")
-    attempts = job.read(replies, MODEL_REPLIES.schema).select("record_id", "reply_id", "status", "sent_at", finish)
+    attempts = job.read(replies, MODEL_REPLIES.schema).select(
+        "record_id",
+        F.lit(_REPLY_LOG).alias("topic_partition"),
+        F.col("sent_at").alias("arrived_at"),
+        "reply_id",
+        "status",
+        clock.plus_millis("sent_at", F.col("elapsed_ms")).alias("finished_at"),
+    )
+    is_reply, finished = F.col("reply_id").isNotNull(), F.unix_seconds("finished_at")
+    unjudged = Backlog(job, "messages", due=F.unix_seconds("arrived_at") + deadline_seconds + 1)
+    recent_replies = Backlog(job, "replies", due=finished + deadline_seconds + 1)
+
+    def judge(batch: DataFrame, step: Step) -> None:
+        new_replies = batch.where(is_reply).drop("topic_partition", "arrived_at")
+        if not step.is_whole_stream:
+            job.set_aside(new_replies.where(finished < step.before), "replies", step.batch_id)
+        answers = new_replies.unionByName(recent_replies.remember(new_replies, step))
+        if (due := unjudged.release(batch.where(~is_reply).select(arrivals.columns), step)) is not None:
+            output.write_batch(_unanswered(due, answers, deadline_seconds), step.batch_id)
+
     events = arrivals.unionByName(attempts.dropna(subset="record_id"), allowMissingColumns=True)
-    events = job.counting(events, messages=F.col("reply_id").isNull(), replies=F.col("reply_id").isNotNull())
-    waiting = job.state("waiting", events.schema.toDDL())
-
-    def judge(batch: DataFrame, batch_id: int) -> None:
-        arrived, sent, finished = map(F.unix_seconds, ("arrived_at", "sent_at", "finished_at"))
-        with cached(batch.unionByName(waiting.read(before=batch_id))) as known:
-            progress = known.agg(F.max(arrived), F.max(sent) - deadline_seconds).first()
-            settled = -math.inf if None in tuple(progress) else min(progress) - job.max_disorder_seconds
-            waiting.commit(batch_id, known.where(F.greatest(arrived, sent, finished) >= settled))
-            due, answers = known.where(arrived < settled), known.where(finished.isNotNull())
-            output.write_batch(_unanswered(due, answers, deadline_seconds), batch_id)
-
-    end = job.end_of_input("arrived_at").withColumn("sent_at", F.col("arrived_at"))
-    return job.for_each_batch(events.unionByName(end, allowMissingColumns=True), judge)
+    events = job.counting(events, messages=~is_reply, replies=is_reply)
+    return Progress(job, also_awaited=[_REPLY_LOG]).for_each_step(events, judge)
 
 
 def note_reply_timeouts_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,11 +12,10 @@ from trunkwatch.operators.materialize import materialize
 from trunkwatch.operators.note_records import known_type, mentions
 from trunkwatch.operators.ordered import OrderedRows
 from trunkwatch.operators.ranking import most_frequent
-from trunkwatch.session import parallelism
 from trunkwatch.sources.endpoints import Source
 from trunkwatch.sources.tables import CARE_NOTES, ENTITY_SPANS
+from trunkwatch.streaming.changes import ChangeLog
 from trunkwatch.streaming.job import Replay, Report, StreamJob, scratch_output
-from trunkwatch.streaming.merge import DEFAULT_BUCKETS, MergedTable
 
 _REPEAT_CONTACT_SECONDS = 7 * clock.DAY
 
@@ -90,8 +89,8 @@ def repeat_issue_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def latest_note_table(path: str, buckets: int = DEFAULT_BUCKETS) -> MergedTable:
-    """Every account's newest note and number of ``notes``, in a fixed number of buckets of accounts."""
+def latest_note_table(path: str) -> ChangeLog:
+    """Every account's newest note and number of ``notes``. A batch writes only its own accounts."""
     note = ("note_id", "note_type", "note_text", "start_ts", "promo_end")
 
     def combine(notes: DataFrame) -> DataFrame:
@@ -103,17 +102,17 @@ def latest_note_table(path: str, buckets: int = DEFAULT_BUCKETS) -> MergedTable:
         "can string, note_id bigint, note_type string, note_text string, start_ts timestamp, promo_end timestamp, "
         "notes bigint"
     )
-    return MergedTable.bucketed(path, schema, combine, F.xxhash64("can"), buckets)
+    return ChangeLog(path, schema, combine)
 
 
-def merge_latest_notes(job: StreamJob, source: Source, table: str, buckets: int = DEFAULT_BUCKETS) -> Report:
+def merge_latest_notes(job: StreamJob, source: Source, table: str) -> Report:
     """Keep each account's newest note up to date, in whatever order notes come in."""
     notes = _with_account(job.read(source, CARE_NOTES.schema)).withColumn("notes", F.lit(1))
-    return job.for_each_batch(job.counting(notes, merged=True), latest_note_table(table, buckets).merge)
+    return job.for_each_batch(job.counting(notes, merged=True), latest_note_table(table).merge)
 
 
 def account_latest_note_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that :func:`merge_latest_notes` builds from the archive in several batches."""
-    table, buckets = scratch_output(spark).path, parallelism(spark)
-    merge_latest_notes(Replay(spark), CARE_NOTES.in_batches(spark, data_dir), table, buckets)
-    return latest_note_table(table, buckets).read(spark)
+    table = scratch_output(spark).path
+    merge_latest_notes(Replay(spark), CARE_NOTES.in_batches(spark, data_dir), table)
+    return latest_note_table(table).read(spark)

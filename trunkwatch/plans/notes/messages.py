@@ -48,7 +48,7 @@ def sample_notes(job: StreamJob, source: Source, output: Sink, every: int = 10)
 def note_every_tenth_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The notes that :func:`sample_notes` picks from the note topic."""
     output = scratch_output(spark)
-    sample_notes(Replay(spark), NOTE_MESSAGES.folder(data_dir), output)
+    sample_notes(Replay(spark, at_once=True), NOTE_MESSAGES.folder(data_dir), output)
     return output.read(spark, "record_id bigint, topic_partition int, position bigint, can string, preview string")
 
 

@@ -11,6 +11,7 @@ from trunkwatch.operators.materialize import cached, counted
 from trunkwatch.operators.note_records import NOTE_KEYS
 from trunkwatch.sources.endpoints import Sink, Source
 from trunkwatch.sources.tables import NOTE_CSV_LINES
+from trunkwatch.streaming.changes import ChangeLog
 from trunkwatch.streaming.job import Report, StreamJob, scratch_output
 
 log = logging.getLogger(__name__)
@@ -45,18 +46,24 @@ def note_csv_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return output.read(spark, "line_id bigint, can string, note_type string, text string, message string")
 
 
-def publish_note_stream(job: StreamJob, source: Source, topic: Sink) -> Report:
-    """Publish exports as they land, each file in one piece.
+def publish_note_stream(job: StreamJob, source: Source, topic: Sink, topic_partitions: int = 16) -> Report:
+    """Publish the lines of exports as they land. A line waits in the checkpoint until its file's header has come.
 
-    A folder given as ``topic`` gets the layout of the note topic, with line ids as record ids, so
-    that the enrichment job can read it.
+    A folder given as ``topic`` gets the layout of the note topic, with line ids as record ids and
+    ``topic_partitions`` partitions, so that the enrichment job can read it.
     """
+    header_lines = ChangeLog(f"{job.checkpoint}/headers", NOTE_CSV_LINES.schema, lambda rows: rows)
+    waiting = job.state("lines_without_header", NOTE_CSV_LINES.schema)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as lines:
-            records = _messages(lines, note_csv.line_headers(lines)).select(
+        with cached(batch.unionByName(waiting.read(before=batch_id))) as lines:
+            header_lines.merge(lines.where(F.col("line_no") == 1), batch_id)
+            known = header_lines.changes(lines.sparkSession)
+            headers = note_csv.line_headers(known.join(lines.select("file_name").distinct(), "file_name", "semi"))
+            waiting.commit(batch_id, headers.join(lines, spread_by="line_id", how="anti"))
+            records = _messages(lines, headers).select(
                 F.col("line_id").alias("record_id"),
-                F.lit(0).alias("topic_partition"),
+                F.pmod(F.hash("line_id"), F.lit(topic_partitions)).alias("topic_partition"),
                 F.current_timestamp().alias("arrived_at"),
                 F.col("message").alias("payload"),
             )

@@ -16,6 +16,7 @@ from trunkwatch.sources.exports import ExportFolder
 from trunkwatch.sources.kafka import KafkaTopic
 
 TOKEN_VARIABLE = "TRUNKWATCH_MODEL_TOKEN"
+HEADER_VARIABLE = "TRUNKWATCH_MODEL_TOKEN_HEADER"
 
 _NUMERIC_SETTINGS = ("max_per_batch", "window_tokens")
 
@@ -53,11 +54,18 @@ def parse_sink(address: str) -> Sink:
     return Folder(place, **settings)
 
 
+def _credentials() -> dict[str, str]:
+    """The model's token, if one is set: bare in the header that is named for it, or else as a bearer token."""
+    token, header = os.environ.get(TOKEN_VARIABLE), os.environ.get(HEADER_VARIABLE)
+    if not token:
+        return {}
+    return {header: token} if header else {"Authorization": f"Bearer {token}"}
+
+
 def parse_model(spark: SparkSession, address: str) -> Model:
     """A URL to post to, ``PATH?format=onnx`` for an entity model, or ``PATH?key=record_id`` for a log of replies."""
     if address.startswith(("http://", "https://")):
-        token = os.environ.get(TOKEN_VARIABLE)
-        return LiveModel(HttpPost(address, {"Authorization": f"Bearer {token}"} if token else {}))
+        return LiveModel(HttpPost(address, _credentials()))
     place, settings = _split(address)
     file_format = settings.pop("format", "parquet")
     if file_format == "onnx":

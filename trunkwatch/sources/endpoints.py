@@ -4,8 +4,8 @@ A table folder keeps every column of the rows it is given. A topic or text folde
 per row: the column that the job names as ``value``, or else the whole row as JSON.
 """
 
-from dataclasses import dataclass
-from itertools import islice
+from dataclasses import dataclass, replace
+from itertools import accumulate, islice
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +17,8 @@ from trunkwatch.session import parallelism
 from trunkwatch.sources import files
 
 START_POSITIONS = ("earliest", "latest")
+# A file that is copied in may keep an old date, and by default Spark would skip it if that is a week behind.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 # From this many bytes or files per task on, a scan has enough splits of its own and is not shuffled to spread it.
 _AMPLE_BYTES_PER_TASK = 16 * 2**20
@@ -46,8 +48,8 @@ class Sink(Protocol):
     def write(self, rows: DataFrame, value: str | None = None, key: str | None = None) -> None:
         """Write the result of a batch job."""
 
-    def write_batch(self, rows: DataFrame, batch_id: int, value: str | None = None) -> None:
-        """Write one micro-batch, which may be offered again after a failure."""
+    def write_batch(self, rows: DataFrame, batch_id: int, value: str | None = None) -> bool:
+        """Write one micro-batch. If it is offered again after a failure, it may be skipped, which returns False."""
 
     def stream_writer(self, rows: DataFrame, value: str | None = None) -> DataStreamWriter:
         """A writer that appends the stream."""
@@ -93,7 +95,7 @@ class Folder:
 
     def stream(self, spark: SparkSession, schema: str, checkpoint: str, spread: bool = False) -> DataFrame:
         # Naming the batch column lets a job start before the one that feeds it has written anything.
-        reader = spark.readStream.schema(f"{schema}, batch bigint").format(self.format)
+        reader = spark.readStream.schema(f"{schema}, batch bigint").format(self.format).options(**ANY_FILE_AGE)
         if self.max_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_per_batch)
         parent, slash, name = self.path.rpartition("/")
@@ -110,14 +112,21 @@ class Folder:
     def write(self, rows: DataFrame, value: str | None = None, key: str | None = None) -> None:
         self._shape(rows, value).write.format(self.format).options(**_JSON_OPTIONS).save(self.path)
 
-    def write_batch(self, rows: DataFrame, batch_id: int, value: str | None = None) -> None:
+    def write_batch(self, rows: DataFrame, batch_id: int, value: str | None = None) -> bool:
         files.claim_for_stream(rows.sparkSession, self.path)
         writer = self._shape(rows, value).write.format(self.format).options(**_JSON_OPTIONS)
-        files.FolderWriter(rows.sparkSession, self.path).write_once(f"batch={batch_id}", writer)
+        return files.FolderWriter(rows.sparkSession, self.path).write_once(f"batch={batch_id}", writer)
 
     def stream_writer(self, rows: DataFrame, value: str | None = None) -> DataStreamWriter:
         return self._shape(rows, value).writeStream.format(self.format).options(path=self.path, **_JSON_OPTIONS)
 
+    def in_batches_of(self, spark: SparkSession, max_bytes: int) -> "Folder":
+        """The folder with as many files per micro-batch as make about that size, or as it is if all its files fit."""
+        for fitting, size in enumerate(accumulate(files.file_sizes(spark, self.path))):
+            if size > max_bytes:
+                return replace(self, max_per_batch=min(max(fitting, 1), self.max_per_batch or fitting + 1))
+        return self
+
     def _spread(self, rows: DataFrame) -> DataFrame:
         tasks = parallelism(rows.sparkSession)
         sizes = list(islice(files.file_sizes(rows.sparkSession, self.path), tasks * _AMPLE_FILES_PER_TASK))
@@ -138,8 +147,9 @@ class Console:
         # Sorting makes Spark compute every row and not just those shown, which keeps the job's counts whole.
         rows.select(as_message(value).alias(self.label)).orderBy(1).show(truncate=False)
 
-    def write_batch(self, rows: DataFrame, batch_id: int, value: str | None = None) -> None:
+    def write_batch(self, rows: DataFrame, batch_id: int, value: str | None = None) -> bool:
         self.write(rows, value)
+        return True
 
     def stream_writer(self, rows: DataFrame, value: str | None = None) -> DataStreamWriter:
         return rows.select(as_message(value).alias(self.label)).writeStream.format("console").option("truncate", False)

@@ -1,14 +1,23 @@
 """Folders of CSV files, as the systems that export customer notes drop them."""
 
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from trunkwatch.functions import csv_text
-from trunkwatch.session import parallelism
+from trunkwatch.operators.hot_keys import Lookup
+from trunkwatch.operators.materialize import materialize
+from trunkwatch.session import parallelism, ship_with_tasks
+from trunkwatch.sources.endpoints import ANY_FILE_AGE, column_names
 from trunkwatch.sources.tables import NOTE_CSV_LINES, NOTE_EXPORT_FILES
 
+ship_with_tasks(__name__)
+
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -16,42 +25,53 @@ _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, c
 class ExportFolder:
     """A source of ``note_export_files`` or ``note_csv_lines`` rows, whichever the job asks for.
 
-    Headers and line numbers belong to a file, so each file is read in one piece and must be smaller
-    than 2 GB. Ids are hashes of path and line number.
+    Lines are read in parallel splits, from files of any size, and a byte-order mark is dropped. A stream
+    cannot count the lines of earlier splits, so there ``line_no`` starts at 1 and ascends but skips
+    numbers at each split. A legacy file is one value and must be smaller than 2 GB. Ids are hashes of
+    path and line number.
     """
 
     path: str
     max_per_batch: int | None = None
 
     def read(self, spark: SparkSession, schema: str, spread: bool = False) -> DataFrame:
-        return _in_layout(spark.read.format("binaryFile").load(self.path), schema, spread)
+        return self._load(spark.read, schema, spread)
 
     def stream(self, spark: SparkSession, schema: str, checkpoint: str, spread: bool = False) -> DataFrame:
-        # An export that is copied in may keep an old date, and Spark would skip it after a week by default.
-        reader = spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA).option("maxFileAge", "36500d")
+        reader = spark.readStream.options(**ANY_FILE_AGE)
         if self.max_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.max_per_batch)
-        return _in_layout(reader.load(self.path), schema, spread)
-
-
-def _in_layout(exports: DataFrame, schema: str, spread: bool) -> DataFrame:
-    if schema == NOTE_EXPORT_FILES.schema:
-        return exports.select(
-            F.xxhash64("path").alias("file_id"),
-            F.col("path").alias("file_name"),
-            F.col("modificationTime").alias("modified_at"),
-            F.col("content").alias("file_content"),
-        )
-    if schema != NOTE_CSV_LINES.schema:
-        raise ValueError("a folder of CSV exports can only feed the jobs that read note files or their lines")
-    text = csv_text.decode(F.col("content"), "utf-8")
-    lines = F.regexp_extract_all(text, F.lit(r"(?!\z)([^\r\n]*+)(?:\r\n|\r|\n)?"), 1)
-    numbered = exports.select("path", "modificationTime", F.posexplode(lines).alias("index", "line_text"))
-    rows = numbered.select(
-        F.xxhash64("path", "index").alias("line_id"),
-        F.col("path").alias("file_name"),
-        F.col("modificationTime").alias("landed_at"),
-        (F.col("index") + 1).cast("long").alias("line_no"),
-        "line_text",
+        return self._load(reader, schema, spread)
+
+    def _load(self, reader: DataFrameReader | DataStreamReader, schema: str, spread: bool) -> DataFrame:
+        if schema == NOTE_EXPORT_FILES.schema:
+            exports = reader.load(self.path, "binaryFile", _BINARY_FILE_SCHEMA)
+            return exports.select(F.xxhash64("path"), "path", "modificationTime", "content").toDF(*column_names(schema))
+        if schema != NOTE_CSV_LINES.schema:
+            raise ValueError("a folder of CSV exports can only feed the jobs that read note files or their lines")
+        lines = _numbered(reader.text(self.path)).withColumn("line_id", F.xxhash64("file_name", "line_no"))
+        rows = lines.select(column_names(schema))
+        return rows.repartition(parallelism(rows.sparkSession), "line_id") if spread else rows
+
+
+def _places_in_splits(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """Number the lines of each split from 1. Spark's own row counter is not allowed in streams."""
+    counters = defaultdict(lambda: count(1))
+    for splits in batches:
+        yield splits.map(lambda split: next(counters[split]))
+
+
+def _numbered(text: DataFrame) -> DataFrame:
+    lines = text.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.make_valid_utf8("value").alias("line_text"),
     )
-    return rows.repartition(parallelism(rows.sparkSession), "line_id") if spread else rows
+    place = F.pandas_udf(_places_in_splits, "long").asNondeterministic()(F.xxhash64("file_name", "split"))
+    if text.isStreaming:
+        return lines.withColumn("line_no", F.col("split") + place)
+    placed = materialize(lines.withColumn("place", place))
+    earlier = F.sum("count").over(Window.partitionBy("file_name").orderBy("split")) - F.col("count")
+    splits = Lookup(placed.groupBy("file_name", "split").count().withColumn("earlier", earlier), ["file_name", "split"])
+    return splits.join(placed, spread_by="place").withColumn("line_no", F.col("earlier") + F.col("place"))

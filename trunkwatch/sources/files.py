@@ -72,6 +72,13 @@ def write_once(spark: SparkSession, path: str, content: bytes) -> None:
         raise OSError(f"could not create {path}")
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
 def claim_for_stream(spark: SparkSession, path: str) -> None:
     """Tie a folder to the running stream. Another checkpoint's batches would be taken for repeats, and be lost."""
     mark = f"_stream_{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
@@ -130,15 +137,15 @@ class FolderWriter:
         self._parent = parent
         self._written: dict[str, Any] = {}
 
-    def write_once(self, name: str, writer: DataFrameWriter, with_subfolders: tuple[str, ...] = ()) -> None:
-        """Save the rows as the subfolder ``name``, unless an earlier attempt already did.
+    def write_once(self, name: str, writer: DataFrameWriter, with_subfolders: tuple[str, ...] = ()) -> bool:
+        """Save the rows as the subfolder ``name``, or return False if an earlier attempt already did.
 
         The rows go to a hidden folder first, which is then renamed. Like Spark's own streaming
         checkpoints, this relies on the file system renaming atomically.
         """
         system, target = _locate(self._spark, f"{self._parent}/{name}")
         if system.exists(target):
-            return
+            return False
         staging = f"{self._parent}/_staging-{uuid.uuid4().hex}"
         writer.save(staging)
         for subfolder in with_subfolders:
@@ -146,8 +153,16 @@ class FolderWriter:
         if system.exists(target) or not system.rename(_locate(self._spark, staging)[1], target):
             raise OSError(f"could not commit {self._parent}/{name}; is another job writing there?")
         self._written[name] = target
+        return True
+
+    def write_file_once(self, name: str, text: str) -> None:
+        """Save the text as the file ``name``, unless an earlier attempt already did."""
+        system, target = _locate(self._spark, f"{self._parent}/{name}")
+        if not system.exists(target):
+            write_once(self._spark, f"{self._parent}/{name}", text.encode())
+            self._written[name] = target
 
     def discard_if_own(self, name: str) -> None:
-        """Remove the subfolder ``name``, provided that this very writer created it."""
+        """Remove the subfolder or file ``name``, provided that this very writer created it."""
         if name in self._written:
             _locate(self._spark, self._parent)[0].delete(self._written.pop(name), True)

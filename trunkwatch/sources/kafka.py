@@ -2,6 +2,8 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,15 +18,21 @@ from trunkwatch.sources.tables import ALERT_FEED, CALL_EVENTS, NOTE_MESSAGES, SI
 _MAX_RECORDS_PER_TASK = 500_000
 
 
-def _decode(records: DataFrame, schema: str) -> DataFrame:
-    """Raw records with the columns of ``schema``. Where those come from the payload, unreadable ones are skipped."""
+def _decode(records: DataFrame, schema: str, topic: str) -> DataFrame:
+    """Raw records with the columns of ``schema``.
+
+    Where those come from the payload, unreadable ones are skipped and a job reports them as ``undecodable``.
+    """
     if schema in (SIP_RAW.schema, NOTE_MESSAGES.schema):
         return records
     if schema == CALL_EVENTS.schema:
-        return parse_calls(records).where("readable")
-    payload = F.col("payload")
-    row = alerts.parse_alert_message(payload) if schema == ALERT_FEED.schema else F.from_json(payload, schema)
-    return records.select(F.inline(F.array(row))).dropna(how="all")
+        decoded, readable = parse_calls(records), F.col("readable")
+    else:
+        payload = F.col("payload")
+        row = alerts.parse_alert_message(payload) if schema == ALERT_FEED.schema else F.from_json(payload, schema)
+        decoded = records.select(F.inline(F.array(row)))
+        readable = reduce(or_, (F.col(name).isNotNull() for name in decoded.columns))
+    return decoded.observe(f"decoding {topic}", F.count_if(~readable).alias("undecodable")).where(readable)
 
 
 @dataclass(frozen=True)
@@ -84,7 +92,7 @@ class KafkaTopic:
             F.make_valid_utf8(F.col("key").cast("string")).alias("record_key"),
             F.make_valid_utf8(F.col("value").cast("string")).alias("payload"),
         )
-        return _decode(raw, schema).select(column_names(schema))
+        return _decode(raw, schema, self.topic).select(column_names(schema))
 
     @staticmethod
     def to_records(rows: DataFrame, value: str | None = None, key: str | None = None) -> DataFrame:
@@ -102,8 +110,9 @@ class KafkaTopic:
     def write(self, rows: DataFrame, value: str | None = None, key: str | None = None) -> None:
         self.to_records(rows, value, key).write.format("kafka").options(**self.writer_options()).save()
 
-    def write_batch(self, rows: DataFrame, batch_id: int, value: str | None = None) -> None:
+    def write_batch(self, rows: DataFrame, batch_id: int, value: str | None = None) -> bool:
         self.write(rows, value)
+        return True
 
     def stream_writer(self, rows: DataFrame, value: str | None = None) -> DataStreamWriter:
         return self.to_records(rows, value).writeStream.format("kafka").options(**self.writer_options())

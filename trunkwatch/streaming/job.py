@@ -2,15 +2,18 @@
 
 import logging
 import threading
-from collections import Counter
+import uuid
+from collections import Counter, deque
 from collections.abc import Callable
+from datetime import datetime
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from trunkwatch.functions import clock
+from trunkwatch.operators.materialize import BRIEF_CACHE_SETTINGS, counted
 from trunkwatch.session import default_settings, parallelism
 from trunkwatch.sources import files
 from trunkwatch.sources.endpoints import Folder, Sink, Source
@@ -20,17 +23,11 @@ log = logging.getLogger(__name__)
 
 Report = dict[str, float]
 
-_END_OF_TIME_SECONDS = 2**38
-_PROGRESS_POLL_SECONDS = 5
-_STREAM_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    # A micro-batch is cached for seconds, which does not repay compressing it.
-    "spark.sql.inMemoryColumnarStorage.compressed": "false",
-}
+CLOCK = "_clock"
+
+_PROGRESS_POLL_SECONDS = 2
+_TICKS_KEPT = 10
+_REPLAY_BYTES_PER_TASK = 128 * 2**20
 # Setting a stream up touches the whole session, so jobs that share one take turns at it.
 _setting_up = threading.Lock()
 
@@ -50,8 +47,10 @@ class Mode(StrEnum):
 class StreamJob:
     """Builds and runs one streaming query. A later run with the same checkpoint continues it.
 
-    ``max_disorder_seconds`` is how far a source may deliver records out of arrival order, for
-    instance when one topic partition is read ahead of another.
+    The other settings are for jobs that wait for time to pass. A time has passed once each of the topic's
+    ``partitions`` is ``max_disorder_seconds`` beyond it, or once a live job has read all there is and the
+    clock is ``max_lag_seconds`` beyond it. Without ``partitions`` only the clock and a drain count. What
+    still comes for a time that has passed is written to the folder ``late``, by default in the checkpoint.
     """
 
     def __init__(
@@ -61,16 +60,26 @@ class StreamJob:
         mode: Mode = Mode.LIVE,
         interval_seconds: int = 10,
         max_disorder_seconds: int = 30,
+        partitions: int | None = None,
+        max_lag_seconds: int = 60,
+        late: str | None = None,
     ) -> None:
         self.spark = spark
         self.checkpoint = checkpoint
+        self.mode = mode
         self.max_disorder_seconds = max_disorder_seconds
+        self.partitions = partitions
+        self.late = late or f"{checkpoint}/late"
         self.report: Counter[str] = Counter()
-        self._mode = mode
         self._interval_seconds = interval_seconds
+        self._max_lag_seconds = max_lag_seconds
+        self._signals = f"{checkpoint}/clock_signals"
+        self._signal_writer = files.FolderWriter(spark, self._signals)
+        self._ticks: deque[str] = deque()
         self._has_rate_limit = False
-        self._waits_for_end = False
+        self._has_clock = False
         self._last_reported_batch = -1
+        self._batches_run = 0
 
     def read(self, source: Source, schema: str, spread: bool = False) -> DataFrame:
         """Open one of the job's inputs."""
@@ -91,38 +100,27 @@ class StreamJob:
         row = batch.agg(*(F.zeroifnull(total).alias(name) for name, total in totals.items())).first()
         self.report.update(row.asDict())
 
-    def end_of_input(self, time: str) -> DataFrame:
-        """A stream that stays silent until the job is drained, and then sets ``time`` past any real time."""
-        self._waits_for_end = True
+    def write_counted(
+        self, rows: DataFrame, output: Sink, batch_id: int, value: str | None = None, **conditions: Column | bool
+    ) -> None:
+        """Write a micro-batch's results, and report how many met each condition without a second pass over them."""
+        rows, counts = counted(rows, **conditions)
+        if output.write_batch(rows, batch_id, value):
+            self.report.update(counts.get)
+
+    def set_aside(self, rows: DataFrame, name: str, batch_id: int) -> None:
+        """Write rows that came too late for their result, if there are any, to the subfolder ``name`` of ``late``."""
+        if count := rows.count():
+            Folder(f"{self.late}/{name}").write_batch(rows, batch_id)
+            self.report[f"late_{name}"] += count
+            log.warning("%d rows came after their time had passed; see %s/%s", count, self.late, name)
+
+    def with_clock(self, rows: DataFrame) -> DataFrame:
+        """Add rows that have nothing but a ``CLOCK``: the epoch second that has passed, infinite in a drain."""
+        self._has_clock = True
         files.make_folder(self.spark, self._signals)
-        signals = self.spark.readStream.text(self._signals)
-        return signals.select(F.timestamp_seconds(F.col("value").cast("long")).alias(time))
-
-    @staticmethod
-    def is_before_end(time: str) -> Column:
-        """Whether a row is a real one and not the signal from :meth:`end_of_input`."""
-        return F.unix_seconds(time) < _END_OF_TIME_SECONDS
-
-    def with_watermark(self, rows: DataFrame, time: str, delay_seconds: int = 0) -> DataFrame:
-        """Set a watermark that a drain moves past every open window. Filter the rows before, not after."""
-        # Spark drops a row that is exactly at the watermark, hence the extra second.
-        delay = f"{delay_seconds + self.max_disorder_seconds + 1} seconds"
-        marked = rows.unionByName(self.end_of_input(time), allowMissingColumns=True).withWatermark(time, delay)
-        return marked.where(self.is_before_end(time))
-
-    def with_record_time_watermark(self, rows: DataFrame, max_delay_seconds: int) -> DataFrame:
-        """Keep the rows that arrived at most that long after their ``record_ts``, and set a watermark on it.
-
-        A probe whose clock runs ahead would drag the watermark along and make the others' records
-        look late. A query's watermark is the least of all it has, so a second one, on arrival times
-        and passing no rows, holds it back.
-        """
-        timely = rows.where(F.col("arrived_at") <= clock.plus_seconds("record_ts", max_delay_seconds))
-        arrivals = rows.select(F.col("arrived_at").alias("record_ts"))
-        pace = self.with_watermark(arrivals, "record_ts", max_delay_seconds)
-        return self.with_watermark(timely, "record_ts", max_delay_seconds).unionByName(
-            pace.where(F.unix_seconds("record_ts") > _END_OF_TIME_SECONDS), allowMissingColumns=True
-        )
+        signals = self.spark.readStream.text(self._signals).select(F.col("value").cast("double").alias(CLOCK))
+        return rows.unionByName(signals, allowMissingColumns=True)
 
     def write(self, rows: DataFrame, output: Sink, value: str | None = None) -> Report:
         """Run the job, appending the stream to ``output``."""
@@ -139,56 +137,83 @@ class StreamJob:
             writer = rows.writeStream.foreachBatch(handle_and_tidy)
         return self._run(writer)
 
-    @property
-    def _signals(self) -> str:
-        return f"{self.checkpoint}/signals"
-
     def _run(self, writer: DataStreamWriter) -> Report:
-        end_signal = f"{self._signals}/end_of_input"
-        if self._mode is not Mode.DRAIN and files.exists(self.spark, end_signal):
+        if self.mode is not Mode.DRAIN and files.exists(self.spark, f"{self._signals}/end"):
             raise ValueError(f"{self.checkpoint} was drained and would treat every new record as late")
-        if self._mode is Mode.DRAIN and self._waits_for_end:
+        if self.mode is Mode.DRAIN and self._has_clock:
             # The signal may share the last micro-batch with data, but must not come before it.
             if self._has_rate_limit:
                 self._run_query(writer)
-            files.write_once(self.spark, end_signal, str(_END_OF_TIME_SECONDS).encode())
+            self._signal_writer.write_file_once("end", "Infinity")
         self._run_query(writer)
         return dict(self.report)
 
     def _run_query(self, writer: DataStreamWriter) -> None:
-        if self._mode is Mode.LIVE:
+        if self.mode is Mode.LIVE:
             writer = writer.trigger(processingTime=f"{self._interval_seconds} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        settings = {**_STREAM_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(self.spark))}
+        self._tick(None)
+        settings = {**BRIEF_CACHE_SETTINGS, "spark.sql.shuffle.partitions": str(parallelism(self.spark))}
         with _setting_up, default_settings(self.spark, settings):
             query = writer.option("checkpointLocation", f"{self.checkpoint}/query").start()
         try:
             while not query.awaitTermination(_PROGRESS_POLL_SECONDS):
-                self._report_progress(query)
+                if finished := self._report_progress(query):
+                    self._tick(finished[-1])
             self._report_progress(query)
         finally:
             query.stop()
 
-    def _report_progress(self, query: StreamingQuery) -> None:
+    def _tick(self, last_batch: StreamingQueryProgress | None) -> None:
+        """Signal the time to a live job. Each signal causes another batch, so time passes without any records."""
+        if self.mode is not Mode.LIVE or not self._has_clock:
+            return
+        passed = "-Infinity"
+        if last_batch is not None and self._read_all_there_was(last_batch):
+            passed = str(int(datetime.fromisoformat(last_batch.timestamp).timestamp()) - self._max_lag_seconds)
+        self._ticks.append(f"tick-{uuid.uuid4().hex}")
+        self._signal_writer.write_file_once(self._ticks[-1], passed)
+        if len(self._ticks) > _TICKS_KEPT:
+            self._signal_writer.discard_if_own(self._ticks.popleft())
+
+    def _read_all_there_was(self, batch: StreamingQueryProgress) -> bool:
+        inputs = (source for source in batch.sources if not source.description.endswith("/clock_signals]"))
+        is_at_end = (source.endOffset in (source.startOffset, source.latestOffset) for source in inputs)
+        # A run's first batch may repeat one that was planned long ago, and then says nothing about the present.
+        return self._batches_run > 1 and (not self._has_rate_limit or all(is_at_end))
+
+    def _report_progress(self, query: StreamingQuery) -> list[StreamingQueryProgress]:
+        """Log and count the batches that have finished since the last call, and return them."""
+        finished = []
         for progress in query.recentProgress:
             if progress.batchId <= self._last_reported_batch or "addBatch" not in progress.durationMs:
                 continue
             self._last_reported_batch = progress.batchId
+            self._batches_run += 1
+            finished.append(progress)
             for counts in progress.observedMetrics.values():
                 self.report.update(counts.asDict())
-            if dropped := sum(state.numRowsDroppedByWatermark for state in progress.stateOperators):
-                self.report["behind_watermark"] += dropped
-                log.warning("%d rows were behind the watermark; consider a larger max_disorder_seconds", dropped)
             speed = progress.numInputRows, progress.processedRowsPerSecond
             log.info("batch %d: %d rows, %.0f per second; so far %s", progress.batchId, *speed, dict(self.report))
+        return finished
 
 
 class Replay(StreamJob):
-    """A run from the first record to the last, whose checkpoint and outputs are scratch folders."""
+    """A run from the first record to the last, whose checkpoint and outputs are scratch folders.
 
-    def __init__(self, spark: SparkSession) -> None:
+    Large tables are taken in batches of bounded size. A table's files need not be in the order of its
+    log, so a job that relies on that order takes them ``at_once``.
+    """
+
+    def __init__(self, spark: SparkSession, at_once: bool = False) -> None:
         super().__init__(spark, files.scratch_folder(spark, "checkpoint"), Mode.DRAIN)
+        self._at_once = at_once
+
+    def read(self, source: Source, schema: str, spread: bool = False) -> DataFrame:
+        if isinstance(source, Folder) and not self._at_once:
+            source = source.in_batches_of(self.spark, parallelism(self.spark) * _REPLAY_BYTES_PER_TASK)
+        return super().read(source, schema, spread)
 
 
 class _ScratchFolder(Folder):

@@ -1,70 +1,53 @@
-"""Event-time window counts that follow each topic partition's own progress."""
+"""Event-time window counts that judge lateness within each topic partition."""
 
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trunkwatch.operators import lateness
+from trunkwatch.operators.hot_keys import constant
+from trunkwatch.operators.materialize import measured
 from trunkwatch.operators.ordered import BEFORE_ALL_IDS
+from trunkwatch.streaming.backlog import Backlog
 from trunkwatch.streaming.job import StreamJob
+from trunkwatch.streaming.progress import Step
 
 
 class PartitionWindows:
     """Counts records per ``country_prefix`` and window of ``record_ts``, leaving out the late ones.
 
-    A window is finished once every partition's high mark, its newest record time, is past it by the
+    Steps must follow ``record_ts``. A window is finished once every partition is past it by the
     allowance, since any further record of it would then be late. Records with a null prefix only
-    move the marks.
-
-    Nothing is finished before ``partitions`` partitions have been seen. Should another one appear
-    later, its records for finished windows count as late.
+    move their partition on.
     """
 
-    def __init__(self, job: StreamJob, window_seconds: int, allowance_seconds: int, partitions: int) -> None:
+    def __init__(self, job: StreamJob, window_seconds: int, allowance_seconds: int) -> None:
         self._job = job
         self._window_seconds = window_seconds
         self._allowance_seconds = allowance_seconds
-        self._partitions = partitions
-        self._marks = job.state("marks", "topic_partition int, record_ts timestamp, passed_by_all double")
-        self._windows = job.state("windows", "country_prefix string, window_start timestamp, calls bigint, late bigint")
-
-    def advance(self, records: DataFrame, batch_id: int) -> DataFrame:
-        """Take in a micro-batch and return the counts of the windows it finishes."""
-        # The marks so far enter as records that stand before each partition's new ones.
-        old_marks = self._marks.read(before=batch_id).withColumn("record_id", F.lit(BEFORE_ALL_IDS))
-        log = records.unionByName(old_marks.drop("passed_by_all"), allowMissingColumns=True)
-        marks = log.groupBy("topic_partition").agg(F.max("record_ts").alias("record_ts"))
-        passed_before = next((mark.passed_by_all for mark in old_marks.take(1)), -math.inf)
-        passed_now = max(passed_before, self._passed_by_all(marks))
-        self._marks.commit(batch_id, marks.withColumn("passed_by_all", F.lit(passed_now)))
-
-        self._windows.commit(batch_id, self._count(log, self._windows.read(before=batch_id), passed_before))
-        windows = self._windows.read(before=batch_id + 1)
-        self._job.tally(windows, late_calls=F.sum("late"))
-        return windows.where(self._is_finished(passed_now) & (F.col("calls") > 0)).drop("late")
-
-    def _passed_by_all(self, marks: DataFrame) -> float:
-        """The time, in epoch seconds, that every partition has reached, or the end of time in a drain."""
-        mark = F.unix_seconds("record_ts")
-        drained = F.max(F.when(~self._job.is_before_end("record_ts"), mark))
-        slowest = F.when(F.count("topic_partition") >= self._partitions, F.min(mark))
-        return marks.select(F.coalesce(drained, slowest, F.lit(-math.inf))).first()[0]
-
-    def _is_finished(self, passed_by_all: float) -> Column:
-        return F.unix_seconds("window_start") + self._window_seconds + self._allowance_seconds <= passed_by_all
-
-    def _count(self, log: DataFrame, earlier: DataFrame, passed_before: float) -> DataFrame:
-        """The ``calls`` of the windows that were open or are new, and this batch's ``late`` ones."""
-        is_late = F.col("is_late") | self._is_finished(passed_before)
-        calls = (
-            lateness.mark_late(log, self._window_seconds, [self._allowance_seconds])
+        due = F.unix_seconds("window_start") + window_seconds + allowance_seconds
+        self._open = Backlog(job, "window_counts", due)
+
+    def advance(self, records: DataFrame, step: Step) -> DataFrame | None:
+        """Count a step's records in, and return the ``calls`` of the windows that it finishes, if any."""
+        cell, is_late = ["country_prefix", "window_start"], F.col("is_late")
+        counts = (
+            lateness.mark_late(self._after_marks(records, step), self._window_seconds, [self._allowance_seconds])
             .where(F.col("country_prefix").isNotNull())
-            .select("country_prefix", "window_start", is_late.cast("long").alias("late"))
-            .withColumn("calls", 1 - F.col("late"))
-        )
-        return (
-            calls.unionByName(earlier.where(~self._is_finished(passed_before)).withColumn("late", F.lit(0)))
-            .groupBy("country_prefix", "window_start")
-            .agg(F.sum("calls").alias("calls"), F.sum("late").alias("late"))
+            .groupBy(cell)
+            .agg(F.count_if(~is_late).alias("calls"), F.count_if(is_late).alias("late"))
         )
+        counts, totals = measured(counts, late_calls=F.sum("late"))
+        self._job.report.update(totals)
+        parts = self._open.release(counts.where(F.col("calls") > 0).drop("late"), step)
+        return None if parts is None else parts.groupBy(cell).agg(F.sum("calls").alias("calls"))
+
+    @staticmethod
+    def _after_marks(records: DataFrame, step: Step) -> DataFrame:
+        """The records, behind one per partition that stands for all its earlier ones."""
+        if not step.marks:
+            return records
+        marks = [{"topic_partition": partition, "seconds": seconds} for partition, seconds in step.marks.items()]
+        listed = F.inline(constant(marks, "array<struct<topic_partition:int,seconds:bigint>>"))
+        as_record = {"record_id": F.lit(BEFORE_ALL_IDS), "record_ts": F.timestamp_seconds("seconds")}
+        earlier = records.sparkSession.range(1).select(listed).withColumns(as_record).drop("seconds")
+        return records.unionByName(earlier, allowMissingColumns=True)

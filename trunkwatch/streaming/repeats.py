@@ -6,31 +6,33 @@ from pyspark.sql import functions as F
 from trunkwatch.functions import clock
 from trunkwatch.operators.hot_keys import Lookup
 from trunkwatch.operators.ordered import BEFORE_ALL_IDS, OrderedRows
+from trunkwatch.streaming.backlog import Backlog
 from trunkwatch.streaming.job import StreamJob
-from trunkwatch.streaming.recent import RecentRows
+from trunkwatch.streaming.progress import Step
 
 
 class RepeatFilter:
     """Drops a record if the previous one with its key, kept or not, arrived at most ``gap_seconds`` earlier.
 
     ``dropDuplicatesWithinWatermark`` would keep an arbitrary copy and forget keys at batch
-    boundaries. Here the first copy to arrive is kept, and keys are remembered for just the gap.
+    boundaries. Here a record waits until no partition can deliver an earlier one, so the first copy
+    to arrive is kept, and keys are remembered for just the gap.
     """
 
     def __init__(self, job: StreamJob, key: str, gap_seconds: int) -> None:
         self._key = key
         self._gap_seconds = gap_seconds
-        self._recent = RecentRows(job, "sightings", clock.plus_seconds("arrived_at", gap_seconds))
-
-    def first_copies(self, records: DataFrame, batch_id: int) -> DataFrame:
-        """The micro-batch without repeats. Records with a null or empty key all stay."""
-        sightings = records.where(F.col(self._key) != "").select(self._key, "arrived_at", "record_id")
-        earlier = self._recent.advance(sightings, batch_id).withColumn("record_id", F.lit(BEFORE_ALL_IDS))
-
-        # Earlier batches sort first, so a copy that was overtaken by a later one is dropped too.
-        is_new = F.col("record_id") != BEFORE_ALL_IDS
-        order = [is_new.cast("long"), F.unix_micros("arrived_at"), F.col("record_id")]
-        in_order = OrderedRows(sightings.unionByName(earlier), [self._key], order)
+        self._due = F.unix_seconds("arrived_at") + 1
+        self._waiting = Backlog(job, "records", self._due, lookback_seconds=gap_seconds)
+
+    def first_copies(self, records: DataFrame, step: Step) -> DataFrame | None:
+        """The records that the step settles, if any, without repeats. Those with a null or empty key all stay."""
+        known = self._waiting.release(records, step)
+        if known is None:
+            return None
+        sightings = known.where(F.col(self._key) != "").select(self._key, "arrived_at", "record_id")
+        in_order = OrderedRows(sightings, [self._key], [F.unix_micros("arrived_at"), F.col("record_id")])
         compared = in_order.with_max_before(last_seen=F.col("arrived_at"))
-        repeats = compared.where(is_new & (F.col("arrived_at") <= clock.plus_seconds("last_seen", self._gap_seconds)))
-        return Lookup(repeats.select("record_id"), ["record_id"]).join(records, spread_by="record_id", how="anti")
+        repeats = compared.where(F.col("arrived_at") <= clock.plus_seconds("last_seen", self._gap_seconds))
+        settled = known.where(self._due > step.before)
+        return Lookup(repeats.select("record_id"), ["record_id"]).join(settled, spread_by="record_id", how="anti")

@@ -5,22 +5,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trunkwatch.streaming.backlog import Backlog
 from trunkwatch.streaming.job import StreamJob
+from trunkwatch.streaming.progress import Step
 
 
-def count_by_arrival(
-    job: StreamJob, calls: DataFrame, keys: Sequence[str], window_seconds: int, slide_seconds: int | None = None
-) -> DataFrame:
+class ArrivalWindows:
     """``calls`` per key and window of ``arrived_at``; each window appears once, when it is over.
 
     Arrival time behaves like processing time but gives the same windows again in a replay. Counts
-    are combined before the shuffle, so a hot key costs one state row per window like any other.
+    are combined before the shuffle, so a hot key costs one row per window and batch like any other.
     """
-    window = F.window("arrived_at", f"{window_seconds} seconds", f"{slide_seconds or window_seconds} seconds")
-    counts = job.with_watermark(calls.select(*keys, "arrived_at"), "arrived_at").groupBy(window, *keys).count()
-    return counts.select(
-        *keys,
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        F.col("count").alias("calls"),
-    )
+
+    def __init__(
+        self, job: StreamJob, keys: Sequence[str], window_seconds: int, slide_seconds: int | None = None
+    ) -> None:
+        self._keys = list(keys)
+        self._window = F.window("arrived_at", f"{window_seconds} seconds", f"{slide_seconds or window_seconds} seconds")
+        self._open = Backlog(job, "window_counts", due=F.unix_seconds("window_end"))
+
+    def advance(self, calls: DataFrame, step: Step) -> DataFrame | None:
+        """Count a step's calls in, and return the windows that it finishes, if any."""
+        cell = [*self._keys, "window_start", "window_end"]
+        windowed = calls.select(*self._keys, self._window).select(*self._keys, "window.*").toDF(*cell)
+        parts = self._open.release(windowed.groupBy(cell).agg(F.count("*").alias("calls")), step)
+        return None if parts is None else parts.groupBy(cell).agg(F.sum("calls").alias("calls"))
