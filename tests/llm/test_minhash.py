@@ -18,7 +18,7 @@ def weighted_sets(texts):
     """Each distinct text's TF-IDF weights, and the texts that hold each shingle."""
     counts, holders = {}, defaultdict(list)
     for text in set(texts):
-        words = re.findall(r"[^\W_]+", text.lower())
+        words = re.findall(r"[^\W_]+", text.casefold())
         counts[text] = Counter(tuple(words[start : start + 5]) for start in range(max(len(words) - 4, bool(words))))
         for shingle in counts[text]:
             holders[shingle].append(text)
@@ -86,10 +86,10 @@ def test_the_sample_documents_match_brute_force(spark, sample_dir):
 
 
 def test_exactly_one_whole_row_of_each_class_of_odd_rows_stays(spark):
-    staying = [(1, None), (3, "?!"), (4, "..."), (5, "Two words"), (7, prose(1)), (7, prose(2)), (None, prose(3))]
-    going = [(2, ""), (6, "two, WORDS."), (7, prose(1)), (8, edited(prose(1), 0)), (None, prose(2)), (None, prose(3))]
+    staying = [(1, None), (3, "?!"), (4, "..."), (5, "Zwei Straßen"), (7, prose(1)), (7, prose(2)), (None, prose(3))]
+    going = [(2, ""), (6, "ZWEI, STRASSEN"), (7, prose(1)), (8, edited(prose(1), 0)), (None, prose(2))]
     schema = "doc_id long, text string, node int, row int"
-    rows = spark.createDataFrame([(*row, 0, 1) for row in going + staying], schema)
+    rows = spark.createDataFrame([(*row, 0, 1) for row in [*going, *staying, staying[-1]]], schema)
     assert Counter(map(tuple, minhash.drop_near_duplicates(rows).collect())) == Counter((*row, 0, 1) for row in staying)
 
 

@@ -67,8 +67,14 @@ def test_sample_documents_keep_their_matches_and_gain_little_but_secrets(spark,
 
 def test_held_out_examples_are_tagged_accurately(tagger):
     texts, spans = make_examples([prose(seed, 30) for seed in range(1000, 1300)], 300, seed=5)
-    wanted, found = ({(n, span) for n, own in enumerate(each) for span in own} for each in (spans, tagger.tag(texts)))
-    assert len(wanted & found) >= 0.93 * max(len(wanted), len(found))
+
+    def words_in(spans_by_text):
+        located = ((number, span) for number, own in enumerate(spans_by_text) for span in own)
+        word = re.compile(r"\w+")
+        return {(n, kind, found.start()) for n, (kind, *place) in located for found in word.finditer(texts[n], *place)}
+
+    wanted, found = words_in(spans), words_in(tagger.tag(texts))
+    assert len(wanted & found) >= 0.96 * max(len(wanted), len(found))
 
 
 def test_a_name_is_tagged_far_from_its_cue_but_not_in_another_text(tagger):

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from trunkwatch.llm.arrays import as_lists, as_matrix, from_lists
 from trunkwatch.llm.fitting import sum_by_index
-from trunkwatch.llm.frames import annotate, bounded_sample, fingerprint, measured
+from trunkwatch.llm.frames import annotate, bounded_sample, fingerprint
 from trunkwatch.llm.linking import compare_tiles, components, deal_into_tiles, duplicate_classes, forest_roots
 from trunkwatch.llm.vectors import is_finite
 from trunkwatch.operators.hot_keys import Lookup
-from trunkwatch.operators.materialize import materialize
+from trunkwatch.operators.materialize import materialize, measured
 
 _ITERATIONS = 6
 _SAMPLES_PER_CELL = 8

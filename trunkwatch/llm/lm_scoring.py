@@ -16,16 +16,8 @@ from pyspark.sql import functions as F
 
 from trunkwatch.llm.arrays import as_lists, piece_sums
 from trunkwatch.llm.context_tree import MAX_DEPTH, byte_grams, code_lengths
-from trunkwatch.llm.frames import (
-    annotate,
-    count_by_label,
-    count_words_by_label,
-    measured,
-    most_frequent,
-    split_words,
-    whole_text,
-)
-from trunkwatch.operators.materialize import materialize
+from trunkwatch.llm.frames import annotate, count_by_label, count_words_by_label, most_frequent, split_words, whole_text
+from trunkwatch.operators.materialize import materialize, measured
 
 # Logarithms are summed as whole multiples of this, so that scores do not depend on the order of the sum.
 _UNIT = 2.0**-32

@@ -17,11 +17,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trunkwatch.llm.arrays import as_lists, from_lists, mix, offsets_of, owners_of, piece_sums, ranges
-from trunkwatch.llm.frames import fingerprint, in_slices, measured, whole_text
+from trunkwatch.llm.frames import fingerprint, in_slices, whole_text
 from trunkwatch.llm.linking import compare_tiles, components, deal_into_tiles, duplicate_classes, forest_roots
 from trunkwatch.llm.shingle_weights import IDF_UNIT, VECTOR_SCHEMA, shared_shingle_vectors
 from trunkwatch.operators.hot_keys import Lookup
-from trunkwatch.operators.materialize import materialize
+from trunkwatch.operators.materialize import materialize, measured
 
 _SHINGLES_AT_ONCE = 256
 _BLOCK_TEXTS = 512

@@ -87,7 +87,9 @@ def _write_out(phrase: str, values: dict[str, str], draw: random.Random) -> list
     pieces = [(None, parts[0])]
     for kind, marked, after in zip(parts[1::3], parts[2::3], parts[3::3], strict=True):
         pieces += [(kind, marked), (None, after)]
-    return [(kind, text.format_map(values)) for kind, text in pieces]
+    # Stray punctuation around a phrase keeps the tagger from relying on what happens to stand beside it.
+    before, after = ("".join(draw.choices(string.punctuation, k=draw.choice([0, 0, 0, 1, 2]))) for _ in range(2))
+    return [(None, before), *((kind, text.format_map(values)) for kind, text in pieces), (None, after)]
 
 
 def make_examples(passages: Sequence[str], count: int, seed: int = 0) -> tuple[list[str], list[list[Span]]]:

@@ -60,7 +60,7 @@ _MESSAGE = pa.schema(
 
 def word_shingles(texts: Sequence[str], width: int) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every run of ``width`` words, and how many each text has. Fewer words make one shingle."""
-    words = Words(texts)
+    words = Words([text.casefold() for text in texts])
     widths = np.minimum(words.per_text, width)
     counts = (words.per_text - widths + 1) * (widths > 0)
     starts = ranges(offsets_of(words.per_text)[:-1], counts)

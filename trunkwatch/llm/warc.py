@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from trunkwatch.llm.frames import fingerprint, measured
+from trunkwatch.llm.frames import fingerprint
 from trunkwatch.llm.warc_format import BLANK_LINE, open_range, parse_record
 from trunkwatch.operators.hot_keys import Lookup
-from trunkwatch.operators.materialize import materialize
+from trunkwatch.operators.materialize import materialize, measured
 from trunkwatch.session import parallelism
 
 RECORD_SCHEMA = "file string, offset long, fields map<string,string>, http_fields map<string,string>, payload binary"
