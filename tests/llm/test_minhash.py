@@ -85,7 +85,9 @@ def test_the_sample_documents_match_brute_force(spark, sample_dir):
     assert [row.class_id for row in in_id_order(queries.document_duplicates(spark, sample_dir))] == expected
 
 
-def test_exactly_one_whole_row_of_each_class_of_odd_rows_stays(spark):
+@pytest.mark.parametrize("setup", ["spark", "without_broadcasts"])
+def test_exactly_one_whole_row_of_each_class_of_odd_rows_stays(spark, request, setup):
+    request.getfixturevalue(setup)
     staying = [(1, None), (3, "?!"), (4, "..."), (5, "Zwei Straßen"), (7, prose(1)), (7, prose(2)), (None, prose(3))]
     going = [(2, ""), (6, "ZWEI, STRASSEN"), (7, prose(1)), (8, edited(prose(1), 0)), (None, prose(2))]
     schema = "doc_id long, text string, node int, row int"

@@ -12,7 +12,7 @@ from trunkwatch.operators.materialize import materialize
 
 CLEAN = [(n, prose(n, 120, lang), lang, "small" if n < 8 else "large", 0) for n, lang in enumerate(["aa", "bb"] * 60)]
 UNLABELLED = [(200, f"{prose(200, 40_000, 'bb')} jo@example.org", None, None, None), (None, prose(201), None, "", 1)]
-REJECTED = [(300, None, "aa", "", None), (301, "", None, "", 0), (302, "1 2", "aa", "", 3), (303, "жук", None, "", 3)]
+REJECTED = [(300, None, "aa", "", None), (301, "", None, "", 0), (302, "1", "aa", "", 1), (303, "жук", None, "", 3)]
 COPIES = [CLEAN[0], (400, *CLEAN[1][1:]), (401, edited(CLEAN[2][1], 60), *CLEAN[2][2:])]
 
 

@@ -2,7 +2,7 @@
 
 Both models are tables that grow with the corpus, and nothing is pruned from them. Only their most
 frequent rows are sent to the tasks; the others are joined. An item outside the k most frequent makes
-up about a k-th of all occurrences at most, so that join has no hot key.
+up about a k-th of all occurrences at most, so common words are no hot keys of that join.
 """
 
 import math
@@ -104,6 +104,7 @@ def score_texts(
     """
     if not 2 <= depth <= MAX_DEPTH:
         raise ValueError(f"depth must be from 2 to {MAX_DEPTH}")
+    # The placeholder keeps the struct from being empty if the text is the only column.
     others = F.struct("*").withField("n_tokens", F.lit(0)).dropFields(text)
     texts = rows.select(others.alias("row"), train.eqNullSafe(True).alias("label"), whole_text(text).alias("text"))
 

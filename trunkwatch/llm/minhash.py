@@ -154,10 +154,15 @@ def _linked_components(vectors: DataFrame, threshold: float) -> DataFrame:
 
 
 def _one_per_node(rows: DataFrame, contested: Lookup, may_stay: Column) -> DataFrame:
-    """The rows whose node is not contested, and for each other node one row that may stay, if it has any."""
-    marked = contested.join(rows, spread_by="id", how="left")
+    """The rows whose node is not contested, and for each other node its row of least id, if that may stay.
+
+    If the contested nodes can be broadcast, only their own rows are shuffled. Otherwise all rows are, once.
+    """
     if not contested.is_small:
-        marked = materialize(marked.where(F.col("class_size").isNull() | may_stay))
+        first = F.min_by(F.struct(*rows.drop("node").columns), F.struct(F.col("id").isNull(), "id"))
+        firsts = rows.groupBy("node").agg(first.alias("first")).select("node", "first.*")
+        return firsts.join(contested.table, "node", "left").where(F.col("class_size").isNull() | may_stay)
+    marked = contested.join(rows, spread_by="id", how="left")
     chosen = marked.where(F.col("class_size").isNotNull() & may_stay).dropDuplicates(["node"])
     return marked.where(F.col("class_size").isNull()).unionByName(chosen)
 

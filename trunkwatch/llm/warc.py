@@ -47,23 +47,23 @@ def _header(first_line: str, fields: dict[str, Column | str]) -> Column:
 
 
 def _record(captured_at: datetime, content_type: str) -> Column:
-    original, length = F.col("original_id"), F.octet_length("payload")
-    is_revisit = original.isNotNull() & ~original.eqNullSafe(F.col("id"))
+    own, original = (F.url_encode(F.col(name).cast("string")) for name in ("id", "original_id"))
+    is_revisit, length = original.isNotNull() & ~original.eqNullSafe(own), F.octet_length("payload")
 
     def record_id(page: Column) -> Column:
-        return F.concat(F.lit("<urn:page:"), F.concat_ws(":", F.url_encode(page.cast("string")), "digest"), F.lit(">"))
+        return F.concat(F.lit("<urn:page:"), F.concat_ws(":", page, "digest"), F.lit(">"))
 
     http_header = _header("HTTP/1.1 200 OK", {"Content-Type": content_type, "Content-Length": length})
     body = F.when(is_revisit, F.lit(b"")).otherwise(F.col("payload"))
     fields = {
         "WARC-Type": F.when(is_revisit, "revisit").otherwise("response"),
-        "WARC-Record-ID": record_id(F.col("id")),
+        "WARC-Record-ID": record_id(own),
         "WARC-Date": captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ"),
         "WARC-Target-URI": F.col("url"),
         "WARC-Payload-Digest": F.concat(F.lit("sha1:"), "digest"),
         "WARC-Profile": F.when(is_revisit, _REVISIT_PROFILE),
         "WARC-Refers-To": F.when(is_revisit, record_id(original)),
-        "Page-ID": F.col("id"),
+        "Page-ID": own,
         "Refers-To-Page-ID": F.when(is_revisit, original),
         "Content-Type": "application/http; msgtype=response",
         "Content-Length": F.octet_length(http_header) + F.octet_length(body),
