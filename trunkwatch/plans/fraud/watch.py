@@ -94,7 +94,7 @@ def match_callbacks(job: StreamJob, source: Source, output: Sink, within_seconds
 def callback_matches_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of lure and callback that :func:`match_callbacks` finds in the stored calls."""
     output = scratch_output(spark)
-    match_callbacks(Replay(spark), CALL_EVENTS.folder(data_dir), output)
+    match_callbacks(Replay(spark, at_once=True), CALL_EVENTS.folder(data_dir), output)
     return output.read(
         spark, "lure_id bigint, callback_id bigint, foreign_address string, home_address string, delay_ms bigint"
     )

@@ -70,6 +70,9 @@ def inference_running_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, last and end-to-end time at every hundredth good reply of a topic partition, and at its last."""
     origins = Lookup(_message_origins(NOTE_MESSAGES.read(spark, data_dir, spread=True)), ["record_id"])
     replies = _judged_replies(spark, data_dir).where(F.col("record_id").isNotNull() & ANSWER.is_valid())
+    if not origins.is_small:
+        # The join then samples the replies for hot keys, which must not parse them all a second time.
+        replies = materialize(replies.select("record_id", "reply_id", "sent_at", "elapsed_ms"))
     finished = clock.plus_millis("sent_at", F.col("elapsed_ms"))
     good = materialize(
         origins.join(replies, spread_by="reply_id").select(

@@ -119,8 +119,8 @@ class StreamJob:
         """Add rows that have nothing but a ``CLOCK``: the epoch second that has passed, infinite in a drain."""
         self._has_clock = True
         files.make_folder(self.spark, self._signals)
-        signals = self.spark.readStream.text(self._signals).select(F.col("value").cast("double").alias(CLOCK))
-        return rows.unionByName(signals, allowMissingColumns=True)
+        signals = self.spark.readStream.option("ignoreMissingFiles", True).text(self._signals)
+        return rows.unionByName(signals.select(F.col("value").cast("double").alias(CLOCK)), allowMissingColumns=True)
 
     def write(self, rows: DataFrame, output: Sink, value: str | None = None) -> Report:
         """Run the job, appending the stream to ``output``."""
@@ -203,7 +203,7 @@ class Replay(StreamJob):
     """A run from the first record to the last, whose checkpoint and outputs are scratch folders.
 
     Large tables are taken in batches of bounded size. A table's files need not be in the order of its
-    log, so a job that relies on that order takes them ``at_once``.
+    log, so a job that needs that order, to be right or to forget old rows, takes them ``at_once``.
     """
 
     def __init__(self, spark: SparkSession, at_once: bool = False) -> None:
