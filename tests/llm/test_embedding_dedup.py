@@ -46,7 +46,7 @@ def test_large_groups_and_chains_split_into_blocks_match_brute_force(spark):
     chain = [others[:1]]
     for _ in range(12):
         chain.append(at_cosine(chain[-1], 0.96, draw))
-    crowd = at_cosine(others[[1] * 300], 0.976, draw)
+    crowd = np.vstack([at_cosine(others[[1] * 100], cosine, draw) for cosine in (0.999, 0.9875, 0.976, 0.96)])
     points = draw.permutation(np.vstack([others, *chain, crowd, crowd[:20], 3 * others[[2] * 100]]))
     links = brute_force_links(points)
     classes = least_connected(len(points), zip(*np.nonzero(links), strict=True))

@@ -3,6 +3,9 @@
 Two things keep pairs from being lost at cell borders. A vector joins several of its nearest cells, and a
 pair is counted in the first cell that it shares. And centres that nearly coincide are merged, so that a
 large group of near copies, which attracts many centres, is not cut apart.
+
+Such a group is not compared with itself either. Vectors within half the linking angle of a centre, its
+*core*, all link with each other by the triangle inequality, so their links are simply counted.
 """
 
 from math import ceil, sqrt
@@ -23,6 +26,8 @@ from trunkwatch.operators.materialize import materialize, measured
 _ITERATIONS = 6
 _SAMPLES_PER_CELL = 8
 _ROWS_AT_ONCE = 512
+_NO_CORE = -1
+_ROUNDING_MARGIN = 1e-9
 
 
 def _unit_rows(matrix: np.ndarray) -> np.ndarray:
@@ -54,21 +59,40 @@ def fit_centres(sample: pa.Array, cells: int, max_cosine: float) -> np.ndarray:
     return centres
 
 
-def _links_in_cells(nodes: DataFrame, centres: np.ndarray, probes: int, threshold: float, block_size: int) -> DataFrame:
-    """Per tile and linked ``node``: how many rows it ``links`` to there, and the ``root`` that it is connected to."""
-    probes = min(probes, len(centres))
+def _indexed(nodes: DataFrame, centres: np.ndarray, probes: int, threshold: float) -> DataFrame:
+    """Add each vector's nearest ``cells``, and the ``core`` that it lies in."""
+    core_cosine = sqrt((1 + threshold) / 2) + _ROUNDING_MARGIN
+
+    def assign(vectors: pa.Array) -> list:
+        points = _unit_rows(as_matrix(vectors, centres.shape[1]))
+        cells = _nearest(points, centres, probes)
+        cosines = np.einsum("ij,ikj->ik", points, centres[cells])
+        in_core = (cosines.max(1) >= core_cosine) & (from_lists(vectors)[1] == centres.shape[1])
+        cores = np.where(in_core, cells[np.arange(len(cells)), cosines.argmax(1)], _NO_CORE)
+        return [as_lists(cells.ravel(), np.full(len(cells), probes)), cores]
+
+    return annotate(nodes, F.col("vector"), assign, "cells array<int>, core int")
+
 
-    def assign(vectors: pa.Array) -> list[pa.Array]:
-        cells = _nearest(_unit_rows(as_matrix(vectors, centres.shape[1])), centres, probes)
-        return [as_lists(cells.ravel(), np.full(len(cells), probes))]
+def _links_in_cores(indexed: DataFrame) -> DataFrame:
+    """For each ``node`` in a core with others: how many rows it ``links`` to there, and the core's ``root``."""
+    members = indexed.where(F.col("core") != _NO_CORE).select("core", "node", "copies")
+    cores = members.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
+    linked = Lookup(cores, ["core"]).join(members, spread_by="node")
+    return linked.select("node", "root", (F.col("rows") - F.col("copies")).alias("links")).where(F.col("links") > 0)
+
+
+def _links_in_cells(indexed: DataFrame, threshold: float, block_size: int) -> DataFrame:
+    """The same per tile, for all other pairs. The members of a cell's largest core need not meet each other."""
 
     def compare(tile: pa.Table, rows: np.ndarray, columns: np.ndarray) -> pa.Table:
-        group, copies = tile["group"][0].as_py(), tile["copies"].to_numpy()
+        group, copies, cores = tile["group"][0].as_py(), tile["copies"].to_numpy(), tile["core"].to_numpy()
         points = _unit_rows(as_matrix(tile["vector"], group["width"]))
         row, column = np.nonzero(points[rows] @ points[columns].T >= threshold)
         ones, others = rows[row], columns[column]
         counts = (ones < others) | ~tile["is_row"].to_numpy()[others]
-        cells = from_lists(tile["cells"])[0].reshape(-1, probes).T
+        counts &= (cores[ones] != cores[others]) | (cores[ones] == _NO_CORE)
+        cells = from_lists(tile["cells"])[0].reshape(len(tile), -1).T
         for earlier in np.where(cells < group["cell"], cells, -1):
             counts &= (earlier[ones] != cells.take(others, 1)).all(0)
         ones, others = ones[counts], others[counts]
@@ -76,12 +100,16 @@ def _links_in_cells(nodes: DataFrame, centres: np.ndarray, probes: int, threshol
         roots = tile["node"].take(forest_roots(len(tile), ones, others))
         return pa.table({"node": tile["node"], "root": roots, "links": links}).filter(links > 0)
 
-    assigned = materialize(annotate(nodes.drop("first_id"), F.col("vector"), assign, "cells array<int>"))
-    group = F.struct(F.size("vector").alias("width"), "cell")
-    members = assigned.withColumn("cell", F.explode("cells")).withColumns(
-        {"group": group, "is_probe": F.lit(True), "load": F.lit(1 / block_size)}
-    )
-    return compare_tiles(deal_into_tiles(members), compare, "node binary, root binary, links long")
+    core, members = F.col("core"), indexed.withColumn("cell", F.explode("cells"))
+    core_sizes = members.where(core != _NO_CORE).groupBy("cell", "core").count()
+    largest = Lookup(core_sizes.groupBy("cell").agg(F.max_by(core, "count").alias("largest_core")), ["cell"])
+    seating = {
+        "group": F.struct(F.size("vector").alias("width"), "cell"),
+        "is_probe": ~core.eqNullSafe(F.col("largest_core")),
+        "load": F.lit(1 / block_size),
+    }
+    tiles = deal_into_tiles(largest.join(members, spread_by="node", how="left").withColumns(seating))
+    return compare_tiles(tiles.drop("cell", "largest_core"), compare, "node binary, root binary, links long")
 
 
 def near_duplicate_vectors(
@@ -119,7 +147,8 @@ def near_duplicate_vectors(
     # So many cells make assigning and comparing cost the same.
     cells = max(1, min(ceil(probes * sqrt(size["rows"] / 2)), min(sample_size, size["rows"]) // _SAMPLES_PER_CELL))
     centres = fit_centres(bounded_sample(nodes, F.col("vector"), sample_size), cells, max_cosine=threshold**2)
-    found = materialize(_links_in_cells(nodes, centres, probes, threshold, block_size))
+    indexed = materialize(_indexed(nodes.drop("first_id"), centres, min(probes, len(centres)), threshold))
+    found = materialize(_links_in_cells(indexed, threshold, block_size).unionByName(_links_in_cores(indexed)))
 
     among_copies = nodes.select("node", (F.col("copies") - 1).alias("links")).where(F.col("links") > 0)
     degrees = found.drop("root").unionByName(among_copies).groupBy("node").agg(F.sum("links").alias("links"))
