@@ -55,12 +55,12 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity_says():
 def test_weights_come_from_exact_counts_over_all_tasks(spark):
     texts = [f"{prose(seed % 7, 30)} {prose(seed, seed)} {'la ' * (seed % 9)}" for seed in range(7, 60)]
     rows = texts_frame(spark, texts).withColumn("node", fingerprint(F.col("text")))
-    vectors = shared_shingle_vectors(rows, len(texts), text_bytes=2**42, width=5, min_share=0.5).join(rows, "node")
+    vectors = shared_shingle_vectors(rows, len(texts), 2**42, width=5, min_share=0.5, sketch=lambda part: part["tf"])
     weights, holders = weighted_sets(texts)
     shared = {text: sum(own[key] for key in own if len(holders[key]) > 1) for text, own in weights.items()}
     expected = {text: (shared[text], own.total()) for text, own in weights.items() if shared[text] >= own.total() / 2}
     assert 0 < len(expected) < len(texts)
-    assert {row.text: (row.shared, row.total) for row in vectors.collect()} == expected
+    assert {row.text: (row.shared, row.total) for row in vectors.join(rows, "node").collect()} == expected
 
 
 @pytest.mark.usefixtures("without_broadcasts")

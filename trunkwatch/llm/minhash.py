@@ -10,6 +10,7 @@ all the rest, so the classes are at least those that verifying every pair in eve
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,9 +18,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trunkwatch.llm.arrays import as_lists, from_lists, mix, offsets_of, owners_of, piece_sums, ranges
-from trunkwatch.llm.frames import fingerprint, in_slices, whole_text
+from trunkwatch.llm.frames import fingerprint, whole_text
 from trunkwatch.llm.linking import compare_tiles, components, deal_into_tiles, duplicate_classes, forest_roots
-from trunkwatch.llm.shingle_weights import IDF_UNIT, VECTOR_SCHEMA, shared_shingle_vectors
+from trunkwatch.llm.shingle_weights import IDF_UNIT, shared_shingle_vectors
 from trunkwatch.operators.hot_keys import Lookup
 from trunkwatch.operators.materialize import materialize, measured
 
@@ -67,25 +68,20 @@ def weighted_samples(elements: np.ndarray, weights: np.ndarray, count: int) -> n
     return mix(chosen)
 
 
-def _with_buckets(vectors: DataFrame, rule: Resemblance) -> DataFrame:
-    """Add ``buckets``, one per band. The shingles that only this text has are sampled as one element."""
-
-    def add(part: pa.RecordBatch) -> pa.RecordBatch:
-        shingles, lengths = from_lists(part["shingles"])
-        # The low bits of a shingle's number depend on how many tasks counted it.
-        elements, weights = shingles.view(np.uint64) >> 16, from_lists(part["tf"])[0] * from_lists(part["idf"])[0]
-        private, offsets = part["total"].to_numpy() - part["shared"].to_numpy(), offsets_of(lengths)
-        buckets = np.empty((len(part), rule.bands), np.uint64)
-        for text, node in enumerate(part["node"].to_pylist()):
-            own = slice(offsets[text], offsets[text + 1])
-            ids = np.append(elements[own], np.frombuffer(node, np.uint64, 1))
-            masses = np.append(weights[own], private[text])
-            samples = weighted_samples(ids[masses > 0], masses[masses > 0], rule.bands * rule.band_samples)
-            buckets[text] = samples.reshape(rule.bands, -1).sum(1)
-        return part.append_column("buckets", as_lists(buckets.view(np.int64).ravel(), [rule.bands] * len(part)))
-
-    schema = f"{VECTOR_SCHEMA}, buckets array<long>"
-    return vectors.mapInArrow(lambda batches: map(add, in_slices(batches, "shingles", 2**18)), schema)
+def _band_hashes(vectors: pa.Table, rule: Resemblance) -> pa.Array:
+    """Each text's bucket in every band. The shingles that only this text has are sampled as one element."""
+    shingles, lengths = from_lists(vectors["shingles"])
+    # The low bits of a shingle's number depend on how many tasks counted it.
+    elements, weights = shingles.view(np.uint64) >> 16, from_lists(vectors["tf"])[0] * from_lists(vectors["idf"])[0]
+    private, offsets = vectors["total"].to_numpy() - vectors["shared"].to_numpy(), offsets_of(lengths)
+    buckets = np.empty((len(vectors), rule.bands), np.uint64)
+    for text, node in enumerate(vectors["node"].to_pylist()):
+        own = slice(offsets[text], offsets[text + 1])
+        ids = np.append(elements[own], np.frombuffer(node, np.uint64, 1))
+        masses = np.append(weights[own], private[text])
+        samples = weighted_samples(ids[masses > 0], masses[masses > 0], rule.bands * rule.band_samples)
+        buckets[text] = samples.reshape(rule.bands, -1).sum(1)
+    return as_lists(buckets.view(np.int64).ravel(), [rule.bands] * len(vectors))
 
 
 def _overlaps(tile: pa.Table, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
@@ -181,8 +177,9 @@ def _classify(rows: DataFrame, doc_id: str, text: str, rule: Resemblance) -> tup
     copied = nodes.where(F.col("copies") > 1).select("node", "first_id", F.col("copies").alias("class_size"))
     texts = _keyed(rows, doc_id, text, whole_text(text).alias("text"))
     distinct = _one_per_node(texts, Lookup(copied, ["node"]), F.col("id").eqNullSafe(F.col("first_id")))
-    vectors = shared_shingle_vectors(distinct, size["texts"], size["bytes"], rule.shingle_words, rule.threshold)
-    linked = _linked_components(materialize(_with_buckets(vectors, rule)), rule.threshold)
+    sketch = partial(_band_hashes, rule=rule)
+    vectors = shared_shingle_vectors(distinct, size["texts"], size["bytes"], rule.shingle_words, rule.threshold, sketch)
+    linked = _linked_components(materialize(vectors.withColumnRenamed("sketch", "buckets")), rule.threshold)
     return members, duplicate_classes(nodes, linked)
 
 

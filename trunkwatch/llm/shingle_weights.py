@@ -11,7 +11,7 @@ With a fixed base the few rare shingles of an edit would outweigh all that a lar
 """
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -36,7 +36,9 @@ from trunkwatch.session import parallelism
 
 # Weights are whole multiples of 1 / IDF_UNIT, so that sums of them are exact.
 IDF_UNIT = 1024
-VECTOR_SCHEMA = "node binary, shingles array<long>, tf array<long>, idf array<long>, shared long, total long"
+VECTOR_SCHEMA = (
+    "node binary, shingles array<long>, tf array<long>, idf array<long>, shared long, total long, sketch array<long>"
+)
 
 # A posting's low bits number a text within its block. The rest, with the bucket's number, are the shingle.
 _TEXT_BITS = 16
@@ -135,13 +137,19 @@ def _block_vectors(messages: pa.Table, bucket_bits: int, text_count: int, min_sh
 
 
 def shared_shingle_vectors(
-    texts: DataFrame, text_count: int, text_bytes: int, width: int, min_share: float
+    texts: DataFrame,
+    text_count: int,
+    text_bytes: int,
+    width: int,
+    min_share: float,
+    sketch: Callable[[pa.Table], pa.Array],
 ) -> DataFrame:
     """The weighted shingles of distinct texts (``node``, ``text``), as ``VECTOR_SCHEMA``.
 
     Only shingles that another text has too are listed; they weigh ``shared`` of the text's ``total``. No
     weighted Jaccard similarity to another text can exceed that share, so texts below ``min_share`` are
-    left out without losing any pair that reaches it.
+    left out without losing any pair that reaches it. ``sketch`` derives the last column from the others
+    in the same Python worker, since a second one per task would stay in the executor's memory.
     """
     buckets = max(4 * parallelism(texts.sparkSession), text_bytes // _TEXT_BYTES_PER_BUCKET)
     bucket_bits = (buckets - 1).bit_length()
@@ -153,7 +161,8 @@ def shared_shingle_vectors(
                 yield from _block_messages(batch[block], width, bucket_bits)
 
     def assemble(messages: pa.Table) -> pa.Table:
-        return _block_vectors(messages, bucket_bits, text_count, min_share)
+        vectors = _block_vectors(messages, bucket_bits, text_count, min_share)
+        return vectors.append_column("sketch", sketch(vectors))
 
     schema = from_arrow_schema(_MESSAGE)
     # Sorted, a task that runs again forms the same blocks, and so agrees with what others have read from its first run.
