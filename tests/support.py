@@ -55,6 +55,13 @@ def land(folder, table, rows):
     os.utime(path, (time.time() + number, time.time() + number))
 
 
+def crash(checkpoint):
+    """Leave the checkpoint as a job does that dies after writing a batch but before noting that it has."""
+    last = max((Path(checkpoint) / "query" / "commits").glob("[0-9]*"), key=lambda path: int(path.name))
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+
+
 def call_rows(*calls):
     """Call records from partial ones, numbered in order and arriving when they were stamped."""
     defaults = {"topic_partition": 0, "record_ts": START}

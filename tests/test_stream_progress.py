@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, call_rows, land, read_table, rows_of, run_sql, sql_of
+from tests.support import assert_same_rows, at, call_rows, crash, land, read_table, rows_of, run_sql, sql_of
 from trunkwatch.plans.calls import counts, ingest
 from trunkwatch.plans.detection import live
 from trunkwatch.plans.fraud import watch
@@ -122,6 +122,26 @@ def test_the_clock_raises_an_alert_without_a_later_record_and_despite_an_idle_pa
     assert [(alert.country_prefix, alert.calls) for alert in alerts.rows] == [("+44", 40)]
 
 
+def test_a_stopped_clock_closes_just_the_windows_that_it_reaches_and_a_later_one_goes_on(spark, tmp_path):
+    source = Folder(str(tmp_path / "raw"), max_per_batch=1)
+    scores, alerts = Folder(str(tmp_path / "scores")), Folder(str(tmp_path / "alerts"))
+
+    def run(until, *partitions):
+        for partition, minutes in enumerate(partitions):
+            call = {"payload": '{"from_address":"+44"}', "topic_partition": partition}
+            land(source.path, SIP_RAW, call_rows(*({**call, "record_ts": at(minutes=minute)} for minute in minutes)))
+        job = StreamJob(spark, str(tmp_path / "checkpoint"), Mode.CATCH_UP, partitions=3, clock_until=until)
+        live.score_calls_by_clock(job, source, scores, alerts)
+        crash(job.checkpoint)
+        return sorted(map(tuple, scores.read(spark, "local_end string, calls bigint, is_anomaly boolean").collect()))
+
+    quiet = run(at(minutes=60, microseconds=-1), [55] * 30, range(0, 55, 5))
+    assert quiet == [(f"2025-03-04 18:{minute:02}:00 CST", 1, False) for minute in range(5, 60, 5)]
+    assert run(at(minutes=60), [59, 60]) == [*quiet, ("2025-03-04 19:00:00 CST", 31, True)]
+    assert run(at(minutes=65))[12:] == [("2025-03-04 19:05:00 CST", 1, False)]
+    assert [alert.calls for alert in alerts.read(spark, "calls bigint").collect()] == [31]
+
+
 def test_waiting_rows_are_written_once_released_once_and_then_forgotten(spark, tmp_path):
     backlog = Backlog(StreamJob(spark, str(tmp_path)), "rows", due=F.col("id"))
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tests.support import assert_same_rows, land, read_table, run_sql, sql_of
+from tests.support import assert_same_rows, crash, land, read_table, run_sql, sql_of
 from trunkwatch.operators.models import RecordedModel
 from trunkwatch.plans.calls import counts, ingest, raw_messages
 from trunkwatch.plans.detection import live, threats
@@ -40,10 +40,7 @@ class Trial:
         return StreamJob(self.spark, str(self.root / name), mode, partitions=partitions)
 
     def crash(self, name="checkpoint"):
-        """Leave the checkpoint as a job does that dies after writing a batch but before noting that it has."""
-        last = max((self.root / name / "query" / "commits").glob("[0-9]*"), key=lambda path: int(path.name))
-        last.unlink()
-        last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
+        crash(self.root / name)
 
     def run_in_pieces(self, function, table, *arguments):
         """Run the job on each piece of the table. The first run crashes, the second stops and the third drains."""

@@ -8,7 +8,7 @@ import sys
 import tomllib
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import date
+from datetime import date, datetime
 from types import NoneType
 from typing import Any, get_args
 
@@ -28,6 +28,7 @@ _READERS: dict[type, tuple[Callable[[str], Any], str]] = {
     Sink: (parse_sink, "SINK"),
     Model: (str, "MODEL"),
     date: (date.fromisoformat, "YYYY-MM-DD"),
+    datetime: (datetime.fromisoformat, "YYYY-MM-DDTHH:MM:SS"),
     int: (int, "N"),
     float: (float, "X"),
     str: (str, "TEXT"),

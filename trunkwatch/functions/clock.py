@@ -79,6 +79,11 @@ def local_time_text(time: Column | str, zone: str = OPERATOR_ZONE) -> Column:
     return F.concat(local_date(time, zone).cast("string"), F.lit(" "), time_of_day, F.lit("."), part(1, 1000, 3))
 
 
+def standard_time_text(time: Column | str, offset: str = "-06:00", name: str = "CST") -> Column:
+    """The time at a fixed offset from UTC as ``yyyy-MM-dd HH:mm:ss``, followed by the zone's name."""
+    return F.concat(F.substring_index(local_time_text(time, offset), ".", 1), F.lit(f" {name}"))
+
+
 def parse_utc(text: Column) -> Column:
     """A real UTC ``yyyy-MM-dd`` or ``yyyy-MM-dd HH:mm:ss`` as a timestamp; null for anything else."""
     with_time = F.rpad(text, len("yyyy-MM-dd HH:mm:ss"), " 00:00:00")

@@ -210,3 +210,9 @@ SELECT country_prefix, window_end, calls, min(record_ts) AS certain_at, calls -
     (epoch_us(window_end) - epoch_us(certain_at)) // 1000 AS delay_ms
 FROM growing WHERE so_far > 10 AND excess > 0 AND excess * excess > 9 * (n * squares - total * total)
 GROUP BY 1, 2, 3"""
+
+CALL_CLOCK_SCORING_JOB = f"""
+SELECT country_prefix, window_end, calls, rolling_average, upper_bound, is_anomaly,
+    strftime(window_end - INTERVAL 6 HOUR, '%Y-%m-%d %H:%M:%S CST') AS local_end
+FROM {_scored(prefix_counts("arrived_at", _RAW_ADDRESSES))}
+WHERE window_end <= (SELECT {utc("max(arrived_at)")} + INTERVAL 60 SECOND FROM sip_raw)"""

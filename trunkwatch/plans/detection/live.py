@@ -1,9 +1,11 @@
 """The streaming spike detectors: by arrival time from raw messages, and by record time."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trunkwatch.functions import phone
+from trunkwatch.functions import clock, phone
 from trunkwatch.functions.alerts import alert_message
 from trunkwatch.functions.strict_json import PAYLOAD
 from trunkwatch.operators.lateness import ALLOWANCE_SECONDS
@@ -17,11 +19,13 @@ from trunkwatch.streaming.partition_windows import PartitionWindows
 from trunkwatch.streaming.progress import Progress, Step
 from trunkwatch.streaming.windows import ArrivalWindows
 
+_REPLAYED_SILENCE_SECONDS = 60
+
 
 def _publish(job: StreamJob, windows: DataFrame, alerts: Sink, scores: Sink | None, batch_id: int) -> None:
     with cached(windows) as scored:
         if scores is not None:
-            scores.write_batch(scored, batch_id)
+            scores.write_batch(scored.withColumn("local_end", clock.standard_time_text("window_end")), batch_id)
         alerts.write_batch(as_alerts(scored).withColumn("message", alert_message()), batch_id, value="message")
         job.tally(scored, windows=F.count("*"), alerts=F.count_if("is_anomaly"))
 
@@ -30,7 +34,7 @@ def detect_call_spikes(
     job: StreamJob,
     source: Source,
     output: Sink,
-    unreadable: Sink,
+    unreadable: Sink | None = None,
     rule: SpikeRule = DEFAULT_RULE,
     warm_start: Source | None = None,
     direction: str | None = None,
@@ -57,7 +61,8 @@ def detect_call_spikes(
     is_rejected, is_foreign = F.col("reject").isNotNull(), phone.is_foreign("country_prefix")
 
     def score(batch: DataFrame, step: Step) -> None:
-        unreadable.write_batch(batch.where(is_rejected).select("reject.*"), step.batch_id)
+        if unreadable is not None:
+            unreadable.write_batch(batch.where(is_rejected).select("reject.*"), step.batch_id)
         if (finished := windows.advance(batch.where(is_foreign), step)) is not None:
             _publish(job, history.score(finished, step.batch_id), output, scores, step.batch_id)
 
@@ -76,6 +81,30 @@ def call_anomaly_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def score_calls_by_clock(
+    job: StreamJob, source: Source, scores: Sink, alerts: Sink, rule: SpikeRule = DEFAULT_RULE
+) -> Report:
+    """Publish the score of every prefix and window of arrival time as soon as the clock has passed it.
+
+    A window closes without any later record and however idle a partition is, so a spike followed by silence
+    still reaches ``alerts``. Messages that are no JSON object are counted as ``unreadable`` in the report.
+    """
+    return detect_call_spikes(job, source, alerts, rule=rule, scores=scores)
+
+
+def call_clock_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The windows that :func:`score_calls_by_clock` has scored a minute after the raw call topic's last arrival."""
+    last = SIP_RAW.read(spark, data_dir).agg(F.unix_seconds(F.max("arrived_at"))).first()[0]
+    until = None if last is None else datetime.fromtimestamp(last + _REPLAYED_SILENCE_SECONDS, UTC)
+    scores, alerts = scratch_output(spark), scratch_output(spark)
+    score_calls_by_clock(Replay(spark, clock_until=until), SIP_RAW.folder(data_dir), scores, alerts)
+    return scores.read(
+        spark,
+        "country_prefix string, window_end timestamp, calls bigint, rolling_average double, upper_bound double, "
+        "is_anomaly boolean, local_end string",
+    )
+
+
 def detect_spikes_by_record_time(
     job: StreamJob,
     source: Source,

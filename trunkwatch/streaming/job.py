@@ -5,8 +5,9 @@ import threading
 import uuid
 from collections import Counter, deque
 from collections.abc import Callable
-from datetime import datetime
+from datetime import UTC, datetime
 from enum import StrEnum
+from math import floor, inf
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,9 @@ class StreamJob:
     ``partitions`` is ``max_disorder_seconds`` beyond it, or once a live job has read all there is and the
     clock is ``max_lag_seconds`` beyond it. Without ``partitions`` only the clock and a drain count. What
     still comes for a time that has passed is written to the folder ``late``, by default in the checkpoint.
+
+    The clock of a live job is the wall clock. It stops at ``clock_until``, which is in UTC unless it has a
+    zone. A catch-up has no other clock than that instant, and moves to it once it has read all there is.
     """
 
     def __init__(
@@ -63,7 +67,10 @@ class StreamJob:
         partitions: int | None = None,
         max_lag_seconds: int = 60,
         late: str | None = None,
+        clock_until: datetime | None = None,
     ) -> None:
+        if clock_until is not None and mode is Mode.DRAIN:
+            raise ValueError("a drain closes all windows, so its clock cannot stop")
         self.spark = spark
         self.checkpoint = checkpoint
         self.mode = mode
@@ -73,6 +80,9 @@ class StreamJob:
         self.report: Counter[str] = Counter()
         self._interval_seconds = interval_seconds
         self._max_lag_seconds = max_lag_seconds
+        self._clock_end = inf
+        if clock_until is not None:
+            self._clock_end = floor(clock_until.replace(tzinfo=clock_until.tzinfo or UTC).timestamp())
         self._signals = f"{checkpoint}/clock_signals"
         self._signal_writer = files.FolderWriter(spark, self._signals)
         self._ticks: deque[str] = deque()
@@ -140,11 +150,13 @@ class StreamJob:
     def _run(self, writer: DataStreamWriter) -> Report:
         if self.mode is not Mode.DRAIN and files.exists(self.spark, f"{self._signals}/end"):
             raise ValueError(f"{self.checkpoint} was drained and would treat every new record as late")
-        if self.mode is Mode.DRAIN and self._has_clock:
+        is_drain = self.mode is Mode.DRAIN
+        if self._has_clock and (is_drain or (self.mode is Mode.CATCH_UP and self._clock_end < inf)):
             # The signal may share the last micro-batch with data, but must not come before it.
             if self._has_rate_limit:
                 self._run_query(writer)
-            self._signal_writer.write_file_once("end", "Infinity")
+            signal = ("end", "Infinity") if is_drain else (f"until-{self._clock_end}", str(self._clock_end))
+            self._signal_writer.write_file_once(*signal)
         self._run_query(writer)
         return dict(self.report)
 
@@ -171,7 +183,8 @@ class StreamJob:
             return
         passed = "-Infinity"
         if last_batch is not None and self._read_all_there_was(last_batch):
-            passed = str(int(datetime.fromisoformat(last_batch.timestamp).timestamp()) - self._max_lag_seconds)
+            began = int(datetime.fromisoformat(last_batch.timestamp).timestamp())
+            passed = str(min(began - self._max_lag_seconds, self._clock_end))
         self._ticks.append(f"tick-{uuid.uuid4().hex}")
         self._signal_writer.write_file_once(self._ticks[-1], passed)
         if len(self._ticks) > _TICKS_KEPT:
@@ -204,10 +217,12 @@ class Replay(StreamJob):
 
     Large tables are taken in batches of bounded size. A table's files need not be in the order of its
     log, so a job that needs that order, to be right or to forget old rows, takes them ``at_once``.
+    With ``clock_until``, what is not due by then stays open.
     """
 
-    def __init__(self, spark: SparkSession, at_once: bool = False) -> None:
-        super().__init__(spark, files.scratch_folder(spark, "checkpoint"), Mode.DRAIN)
+    def __init__(self, spark: SparkSession, at_once: bool = False, clock_until: datetime | None = None) -> None:
+        mode = Mode.DRAIN if clock_until is None else Mode.CATCH_UP
+        super().__init__(spark, files.scratch_folder(spark, "checkpoint"), mode, clock_until=clock_until)
         self._at_once = at_once
 
     def read(self, source: Source, schema: str, spread: bool = False) -> DataFrame:

@@ -52,7 +52,7 @@ class Progress:
         self,
         job: StreamJob,
         time: str = "arrived_at",
-        disorder_seconds: int | None = None,
+        disorder_seconds: float | None = None,
         also_awaited: Collection[int] = (),
     ) -> None:
         self._job = job
@@ -70,7 +70,7 @@ class Progress:
     ) -> Report:
         """Run the job, passing each micro-batch and its step to ``handle``, which must tolerate a repeat."""
         if self._job.partitions is None and self._job.mode is Mode.CATCH_UP:
-            log.warning("without the number of partitions, open results wait for a live run or a drain")
+            log.warning("without the number of partitions, open results wait for the clock or a drain")
 
         def take_step(batch: DataFrame, batch_id: int) -> None:
             with hold(batch) as held:
