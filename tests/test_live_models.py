@@ -12,6 +12,7 @@ from trunkwatch.operators.models import HttpPost, LiveModel, RequestLimits
 from trunkwatch.plans.detection import backfill, threats
 from trunkwatch.plans.inference.enrichment import enrich_notes
 from trunkwatch.plans.notes import messages
+from trunkwatch.session import default_settings
 from trunkwatch.sources.endpoints import Folder
 from trunkwatch.sources.tables import CALL_EVENTS, NOTE_MESSAGES
 from trunkwatch.streaming.job import Replay
@@ -60,6 +61,16 @@ def test_a_request_that_hangs_times_out_and_holds_up_no_other(spark):
     assert [reply["status"] for reply in others] == [200] * 3
 
 
+def test_a_slow_request_does_not_delay_the_next_arrow_batch(spark):
+    def send(request, timeout_seconds):
+        time.sleep(1.5 if request == "0" else 0)
+        return 200, str(time.monotonic())
+
+    with default_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        slow, *others = (float(reply["body"]) for reply in ask(spark, send, 9, 2))
+    assert len(others) == 8 and max(others) < slow
+
+
 def test_connections_are_reused_until_they_break_and_an_http_error_is_an_answer(monkeypatch):
     connect = Mock()
     connection = connect.return_value

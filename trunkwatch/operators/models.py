@@ -7,10 +7,10 @@ and ``error_text``, and the job decides what an error or a slow answer means.
 import http.client
 import ssl
 import time
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import suppress
 from dataclasses import dataclass, field
-from itertools import islice
+from itertools import chain, islice
 from queue import Empty, SimpleQueue
 from threading import Thread
 from typing import Protocol
@@ -30,6 +30,7 @@ ANSWER = JsonColumn("reply.body")
 OUTCOMES = ("timeouts", "no_response", "http_errors", "bad_bodies", "ok")
 
 _REPLY_FIELDS = {"status": "int", "elapsed_ms": "bigint", "body": "string", "error_text": "string"}
+_REPLIES_PER_BATCH = 1024
 
 Send = Callable[[str, float], tuple[int, str]]
 Reply = tuple[int | None, int, str | None, str | None]
@@ -42,6 +43,10 @@ class RequestLimits:
     timeout_ms: int
     max_in_flight: int
 
+    def __post_init__(self) -> None:
+        if self.timeout_ms < 1 or self.max_in_flight < 1:
+            raise ValueError("the timeout and the number of requests in flight must be positive")
+
     def answered(self) -> Column:
         """Whether a row's ``reply`` is an HTTP answer that came in time; false without a reply."""
         return F.col("reply.status").isNotNull() & (F.col("reply.elapsed_ms") <= self.timeout_ms)
@@ -113,7 +118,7 @@ def _attempt(send: Send, request: str, timeout_seconds: float) -> Reply:
     return status, int((time.monotonic() - started) * 1000), body, error_text
 
 
-def _attempt_all(send: Send, requests: Sequence[str], limits: RequestLimits) -> list[Reply]:
+def _attempt_all(send: Send, requests: Iterable[str], limits: RequestLimits) -> Iterator[Reply]:
     """The replies in the order of the requests, each of which starts as soon as any other ends or runs out of time.
 
     A thread cannot be interrupted, so one that misses its deadline is left behind and its answer ignored.
@@ -124,11 +129,13 @@ def _attempt_all(send: Send, requests: Sequence[str], limits: RequestLimits) ->
     def run(number: int, request: str) -> None:
         finished.put((number, _attempt(send, request, timeout_seconds)))
 
-    unsent, deadlines, replies = enumerate(requests), {}, {}
-    while len(replies) < len(requests):
+    unsent, deadlines, replies, passed_on = enumerate(requests), {}, {}, 0
+    while True:
         for number, request in islice(unsent, limits.max_in_flight - len(deadlines)):
             deadlines[number] = time.monotonic() + timeout_seconds
             Thread(target=run, args=(number, request), daemon=True).start()
+        if not deadlines:
+            return
         oldest = next(iter(deadlines))
         try:
             number, reply = finished.get(timeout=max(deadlines[oldest] - time.monotonic(), 0))
@@ -136,7 +143,9 @@ def _attempt_all(send: Send, requests: Sequence[str], limits: RequestLimits) ->
             number, reply = oldest, timed_out
         if deadlines.pop(number, None) is not None:
             replies[number] = reply
-    return [replies[number] for number in range(len(requests))]
+        while passed_on in replies:
+            yield replies.pop(passed_on)
+            passed_on += 1
 
 
 @dataclass(frozen=True)
@@ -149,9 +158,10 @@ class LiveModel:
         send = self.send
 
         def ask_all(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            for requests in batches:
-                replies = _attempt_all(send, requests.tolist(), limits)
-                yield pd.DataFrame(replies, columns=list(_REPLY_FIELDS)).astype({"status": "Int32"})
+            # Requests run on across Arrow batches, so the slowest of one batch does not delay the next.
+            replies = _attempt_all(send, chain.from_iterable(batches), limits)
+            while ready := list(islice(replies, _REPLIES_PER_BATCH)):
+                yield pd.DataFrame(ready, columns=list(_REPLY_FIELDS)).astype({"status": "Int32"})
 
         reply_type = ",".join(f"{name} {data_type}" for name, data_type in _REPLY_FIELDS.items())
         # A deterministic function could be copied by the optimizer, which would repeat the requests.
