@@ -1,4 +1,6 @@
-"""Every n-th record of each topic partition."""
+"""Numbering the records of each topic partition, and taking every n-th."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,19 +9,34 @@ from trunkwatch.operators.ordered import BEFORE_ALL_IDS, OrderedRows
 from trunkwatch.streaming.job import StreamJob
 
 
-class EveryNth:
-    """Numbers each partition's records in log order, on across batches and restarts, and keeps every n-th."""
+class Positions:
+    """Numbers each partition's records from 1, on across batches and restarts.
 
-    def __init__(self, job: StreamJob, n: int) -> None:
-        self._n = n
+    Within a micro-batch they go by the integer columns ``first_by``, and then in log order.
+    """
+
+    def __init__(self, job: StreamJob, first_by: Sequence[str] = ()) -> None:
+        self._order = [*first_by, "record_id"]
         self._counts = job.state("partition_counts", "topic_partition int, records bigint")
 
-    def sample(self, records: DataFrame, batch_id: int) -> DataFrame:
-        """The micro-batch's records whose ``position`` is a multiple of n."""
+    def number(self, records: DataFrame, batch_id: int) -> DataFrame:
+        """The micro-batch's records with their ``position``."""
         # The count so far enters as one row that stands before the partition's new records.
-        earlier = self._counts.read(before=batch_id).withColumn("record_id", F.lit(BEFORE_ALL_IDS))
+        earlier = self._counts.read(before=batch_id).withColumns(dict.fromkeys(self._order, F.lit(BEFORE_ALL_IDS)))
         log = records.withColumn("records", F.lit(1)).unionByName(earlier, allowMissingColumns=True)
         self._counts.commit(batch_id, log.groupBy("topic_partition").agg(F.sum("records").alias("records")))
-        in_order = OrderedRows(log, ["topic_partition"], [F.col("record_id")])
+        in_order = OrderedRows(log, ["topic_partition"], [F.col(name) for name in self._order])
         numbered = in_order.with_running_sums(position=F.col("records")).drop("records")
-        return numbered.where((F.col("record_id") != BEFORE_ALL_IDS) & (F.col("position") % self._n == 0))
+        return numbered.where(F.col("record_id") != BEFORE_ALL_IDS)
+
+
+class EveryNth:
+    """Keeps every n-th record of each partition, in log order."""
+
+    def __init__(self, job: StreamJob, n: int) -> None:
+        self._n = n
+        self._positions = Positions(job)
+
+    def sample(self, records: DataFrame, batch_id: int) -> DataFrame:
+        """The micro-batch's records whose ``position`` is a multiple of n."""
+        return self._positions.number(records, batch_id).where(F.col("position") % self._n == 0)
