@@ -85,3 +85,24 @@ returned AS (
 SELECT foreign_address, count(*) AS lures, callbacks, count(DISTINCT to_address) AS people_rung, people_returning,
     people_returning / people_rung AS return_rate
 FROM returned JOIN lures ON from_address = foreign_address GROUP BY foreign_address, callbacks, people_returning"""
+
+FRAUD_CALL_LEDGER_JOB = """
+WITH deciding AS (
+    SELECT * FROM caller_reviews WHERE verdict IN ('fraud', 'clean')
+    QUALIFY review_id = max(review_id) OVER (PARTITION BY address)),
+sides AS (
+    SELECT record_id, 'caller' AS side, from_address AS address, to_address AS other_address, record_ts FROM call_events
+    UNION ALL SELECT record_id, 'callee', to_address, from_address, record_ts FROM call_events)
+SELECT record_id, side, address, review_id, other_address, record_ts
+FROM sides JOIN deciding USING (address) WHERE verdict = 'fraud' """
+
+SHARED_VICTIM_PAIRS = f"""
+WITH lists AS (
+    SELECT *, count(*) OVER (PARTITION BY from_address) AS callees
+    FROM (
+        SELECT DISTINCT from_address, to_address FROM call_events
+        WHERE {foreign("from_address")} AND starts_with(to_address, '+1')))
+SELECT a.from_address AS address_a, b.from_address AS address_b, a.callees AS callees_a, b.callees AS callees_b,
+    count(*) AS shared, shared / (a.callees + b.callees - shared) AS similarity
+FROM lists a JOIN lists b ON a.to_address = b.to_address AND a.from_address < b.from_address
+GROUP BY 1, 2, 3, 4 HAVING shared >= 3 AND 5 * shared >= a.callees + b.callees - shared"""

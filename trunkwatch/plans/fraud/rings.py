@@ -1,16 +1,22 @@
 """From one suspect to the numbers around it."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trunkwatch.functions import phone
 from trunkwatch.operators import graph
 from trunkwatch.operators.call_records import latest_verdicts
 from trunkwatch.operators.hot_keys import Lookup
 from trunkwatch.operators.materialize import materialize
+from trunkwatch.operators.similar_sets import similar_sets
 from trunkwatch.sources.tables import CALL_EVENTS, CALLER_REVIEWS
 
 _CALLS_PER_LINK = 3
 _MAX_HOPS = 3
+_MIN_SHARED_VICTIMS = 3
+_MIN_VICTIM_SIMILARITY = Fraction(1, 5)
 
 
 def calling_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,3 +33,14 @@ def fraud_contact_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     edges = materialize(graph.call_graph(CALL_EVENTS.read(spark, data_dir)))
     seeds = latest_verdicts(CALLER_REVIEWS.read(spark, data_dir)).where("is_fraud")
     return graph.nearest_seeds(edges, seeds, _MAX_HOPS)
+
+
+def shared_victim_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of foreign numbers that ring the same home numbers: at least three, and a fifth of all that either rings.
+
+    A robot that spreads one list of victims over several numbers stays below every threshold on volume,
+    but shows here. Direction, time and repeated calls play no part. ``address_a`` is the lesser address.
+    """
+    calls = CALL_EVENTS.read(spark, data_dir).where(phone.is_foreign("from_address") & phone.is_home("to_address"))
+    pairs = similar_sets(calls, "from_address", "to_address", _MIN_VICTIM_SIMILARITY, _MIN_SHARED_VICTIMS)
+    return pairs.toDF("address_a", "address_b", "callees_a", "callees_b", "shared", "similarity")
