@@ -82,6 +82,16 @@ def test_batches_a_lagging_partition_and_a_crash_change_nothing(spark, flood_dir
     assert_same_rows(output.read(spark, RESULT_SCHEMA), one_by_one(flood_dir, room=7))
 
 
+def test_the_clock_releases_the_last_requests_of_a_silent_partition(spark, empty_dir, tmp_path):
+    source, output = Folder(str(tmp_path / "notes")), Folder(str(tmp_path / "results"))
+    land(source.path, NOTE_MESSAGES, [note(1, 0, 0), note(2, 0, 1)])
+    silent = RecordedModel(MODEL_REPLIES.read(spark, empty_dir), "record_id")
+    for seconds, released in ((8, [1]), (9, [1, 2]), (10, [1, 2])):
+        job = StreamJob(spark, str(tmp_path / "checkpoint"), Mode.CATCH_UP, clock_until=at(seconds=seconds))
+        request_under_deadline(job, source, silent, output)
+        assert [row.position for row in output.read(spark, RESULT_SCHEMA).orderBy("record_id").collect()] == released
+
+
 def test_a_partition_falls_into_stretches_at_its_pauses(spark):
     ready = (F.floor(F.col("id") / 100) * 60_000_000).alias("ready_us")
     requests = spark.range(5000).select(F.lit(0).alias("topic_partition"), F.col("id").alias("record_id"), ready)

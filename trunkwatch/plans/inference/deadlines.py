@@ -73,6 +73,8 @@ def request_under_deadline(
         # A repeated batch must see the same durations again, or it would release other rows than it held back.
         outcomes.commit(step.batch_id, _ask(batch.where(is_note), model, limits))
         requests = in_flight.read(before=step.batch_id).unionByName(outcomes.read(before=step.batch_id + 1))
+        if requests.isEmpty():
+            return
         timed = _timeline(requests, limits, step.now)
         unsettled = timed.where("NOT is_settled").withColumn("ready_us", F.col("started_us"))
         in_flight.commit(step.batch_id, unsettled.select(requests.columns))

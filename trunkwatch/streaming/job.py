@@ -80,9 +80,9 @@ class StreamJob:
         self.report: Counter[str] = Counter()
         self._interval_seconds = interval_seconds
         self._max_lag_seconds = max_lag_seconds
-        self._clock_end = inf
+        self.clock_end = inf
         if clock_until is not None:
-            self._clock_end = floor(clock_until.replace(tzinfo=clock_until.tzinfo or UTC).timestamp())
+            self.clock_end = floor(clock_until.replace(tzinfo=clock_until.tzinfo or UTC).timestamp())
         self._signals = f"{checkpoint}/clock_signals"
         self._signal_writer = files.FolderWriter(spark, self._signals)
         self._ticks: deque[str] = deque()
@@ -151,11 +151,11 @@ class StreamJob:
         if self.mode is not Mode.DRAIN and files.exists(self.spark, f"{self._signals}/end"):
             raise ValueError(f"{self.checkpoint} was drained and would treat every new record as late")
         is_drain = self.mode is Mode.DRAIN
-        if self._has_clock and (is_drain or (self.mode is Mode.CATCH_UP and self._clock_end < inf)):
+        if self._has_clock and (is_drain or (self.mode is Mode.CATCH_UP and self.clock_end < inf)):
             # The signal may share the last micro-batch with data, but must not come before it.
             if self._has_rate_limit:
                 self._run_query(writer)
-            signal = ("end", "Infinity") if is_drain else (f"until-{self._clock_end}", str(self._clock_end))
+            signal = ("end", "Infinity") if is_drain else (f"until-{self.clock_end}", str(self.clock_end))
             self._signal_writer.write_file_once(*signal)
         self._run_query(writer)
         return dict(self.report)
@@ -184,7 +184,7 @@ class StreamJob:
         passed = "-Infinity"
         if last_batch is not None and self._read_all_there_was(last_batch):
             began = int(datetime.fromisoformat(last_batch.timestamp).timestamp())
-            passed = str(min(began - self._max_lag_seconds, self._clock_end))
+            passed = str(min(began - self._max_lag_seconds, self.clock_end))
         self._ticks.append(f"tick-{uuid.uuid4().hex}")
         self._signal_writer.write_file_once(self._ticks[-1], passed)
         if len(self._ticks) > _TICKS_KEPT:

@@ -69,7 +69,7 @@ class Progress:
         hold: Callable[[DataFrame], AbstractContextManager[DataFrame]] = cached,
     ) -> Report:
         """Run the job, passing each micro-batch and its step to ``handle``, which must tolerate a repeat."""
-        if self._job.partitions is None and self._job.mode is Mode.CATCH_UP:
+        if self._job.partitions is None and self._job.mode is Mode.CATCH_UP and self._job.clock_end == math.inf:
             log.warning("without the number of partitions, open results wait for the clock or a drain")
 
         def take_step(batch: DataFrame, batch_id: int) -> None:
