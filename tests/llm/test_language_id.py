@@ -1,4 +1,7 @@
+import math
 import zlib
+from collections import Counter, defaultdict
+from statistics import fmean
 
 import pytest
 
@@ -9,6 +12,43 @@ from trunkwatch.llm.language_id import identify_languages, learn_languages
 LABELLED = "text string, lang string"
 
 
+def classify(spark, profiles, texts):
+    rows = in_id_order(identify_languages(texts_frame(spark, texts), profiles))
+    return [row.lang_pred for row in rows], [row.score for row in rows]
+
+
+def features_of(word, order):
+    padded = f" {word} " if order > 1 else word
+    return [padded[start : start + order] for start in range(len(padded) - order + 1)] if order else [word]
+
+
+def classify_by_brute_force(training, texts):
+    """The language and score of texts of lower-case words, from plain counts of everything."""
+    backoff, languages, counts = (0, 5, 4, 3, 2, 1), sorted({row[1] for row in training}), defaultdict(Counter)
+    for text, language in training:
+        for order in backoff:
+            counts[order, language].update(feature for word in text.split() for feature in features_of(word, order))
+    totals = {key: own.total() for key, own in counts.items()}
+    rarest = {
+        order: min(min(counts[order, language].values()) / totals[order, language] for language in languages)
+        for order in backoff
+    }
+
+    def log_frequency(feature, order, language):
+        return math.log(counts[order, language][feature] / totals[order, language] or rarest[order] / 10)
+
+    def word_scores(word):
+        for order in backoff:
+            if known := [f for f in features_of(word, order) if any(f in counts[order, name] for name in languages)]:
+                return {name: fmean(log_frequency(feature, order, name) for feature in known) for name in languages}
+
+    for text in texts:
+        scored = list(filter(None, map(word_scores, text.split())))
+        sums = {language: sum(scores[language] for scores in scored) for language in languages}
+        best = max(sums, key=sums.get)
+        yield best, len(scored) / len(text.split()) / sum(math.exp(value - sums[best]) for value in sums.values())
+
+
 @pytest.fixture(scope="module")
 def profiles(spark):
     rows = [(prose(seed, language=language), language) for seed in range(20) for language in ("aa", "bb")]
@@ -27,11 +67,24 @@ def test_held_out_documents_get_their_language(spark, sample_dir):
 def test_a_known_word_is_scored_by_its_frequency_and_an_unseen_one_by_its_longest_ngrams(spark):
     rows = [("tip tip tip stone", "aa"), ("tip stones stones stones", "bb")]
     profiles = learn_languages(spark.createDataFrame(rows, LABELLED))
-    languages, scores = profiles.classify(["tip", "TIP, tip!", "stone", "stoned", "o"])
+    languages, scores = classify(spark, profiles, ["tip", "TIP, tip!", "stone", "stoned", "o"])
     assert languages == ["aa", "aa", "aa", "bb", "bb"]
     assert scores[:3] == pytest.approx([3 / 4, 9 / 10, 10 / 11])
 
 
+@pytest.mark.usefixtures("without_broadcasts")
+@pytest.mark.parametrize("head_entries", [0, 600, 2**19])
+def test_results_match_brute_force_however_little_of_the_model_the_tasks_hold(spark, head_entries):
+    training = [(prose(seed, language=language), language) for seed in range(20) for language in ("aa", "bb")]
+    mixed = [f"{prose(seed, seed % 5)} {prose(seed, seed % 4 + 1, 'bb')}" for seed in range(10, 70)]
+    # Frequent words of one language are outweighed by rare words of the other.
+    outweighed = " ".join(["th"] * 30 + [word for word in prose(3, 400, "bb").split() if len(word) > 8])
+    texts = [*mixed, outweighed, "th " * 200 + "жук unseenword", training[0][0], "erer", "qqe жук", "erz"]
+    languages, scores = zip(*classify_by_brute_force(training, texts), strict=True)
+    profiles = learn_languages(spark.createDataFrame(training, LABELLED), head_entries=head_entries)
+    assert classify(spark, profiles, texts) == (list(languages), pytest.approx(scores, abs=1e-5))
+
+
 def test_texts_without_letters_are_undetermined_and_an_unlearned_script_scores_zero(spark, profiles):
     texts = [None, "", " 12 ?! ́", "жук 漢字", prose(1, 200_000, "bb"), "th" * 300_000]
     rows = in_id_order(identify_languages(texts_frame(spark, texts), profiles))
@@ -49,5 +102,5 @@ def test_repeated_rows_stay_and_clashing_columns_are_replaced(spark, profiles):
 def test_without_training_rows_everything_is_undetermined(spark):
     nothing = spark.createDataFrame([], LABELLED)
     profiles = learn_languages(nothing)
-    assert profiles.classify(["word"])[0] == ["und"]
+    assert classify(spark, profiles, ["word"]) == (["und"], [0])
     assert identify_languages(nothing, profiles).count() == 0

@@ -37,6 +37,8 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def _sizes(values: pa.Array) -> np.ndarray:
+    if pa.types.is_struct(values.type):
+        return sum(map(_sizes, values.flatten()))
     lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
     return lengths.fill_null(0).to_numpy().astype(np.int64) + 1
 

@@ -3,6 +3,10 @@
 The method is HeLI (Jauhiainen, Lindén and Jauhiainen, 2016). A word that some language knows is scored
 by its log frequency in each language. Any other word gets the mean score of its longest n-grams that
 some language knows. A language that lacks a word or n-gram scores a fixed penalty for it.
+
+The model is a table of all words and n-grams, and nothing is pruned from it. Tasks get only its most
+frequent part, the *head*. That settles every text whose other words are too few to change any digit of
+its result. Each remaining text fetches what the head lacks from the table, by a join.
 """
 
 import unicodedata
@@ -13,18 +17,23 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from trunkwatch.llm.arrays import Characters, SliceHashes, offsets_of, owners_of, ranges, runs, softmax
+from trunkwatch.llm.arrays import Characters, SliceHashes, as_lists, offsets_of, owners_of, ranges, runs, softmax
 from trunkwatch.llm.frames import annotate, count_words_by_label, in_slices, most_frequent, tally, whole_text
+from trunkwatch.operators.hot_keys import Lookup
 from trunkwatch.operators.materialize import materialize
 
 UNDETERMINED = "und"
 
+_RESULT_SCHEMA = "lang_pred string, score double"
+_ENTRY_COLUMNS = ("feature", "order", "label", "count")
 _WHOLE_WORD = 0
 # The penalty for a missing feature is that of one so many times rarer than the rarest of its order in the model.
 _MISSING_FACTOR = 10
+# With these log odds against all other languages together, a probability is exactly 1 in double precision.
+_CERTAIN_LOG_ODDS = 40
 
 
 def _is_in_word(char: str) -> bool:
@@ -53,46 +62,108 @@ class _LetterWords(Characters):
         return (self._hash_of(positions, positions + order) + order).view(np.int64), owners_of(counts)
 
 
-@dataclass(frozen=True)
-class LanguageProfiles:
-    """Sparse log frequencies: entries ``offsets[i]`` to ``offsets[i + 1]`` hold the languages that know feature i.
+class _Gains:
+    """A part of the model in memory: entries ``offsets[i]`` to ``offsets[i + 1]`` are the languages of feature i.
 
-    ``gains`` are measured from the penalty, so that a language without an entry adds nothing.
+    ``gains`` are log frequencies measured from the penalty, so that a language without an entry adds nothing.
     """
 
-    languages: list[str]
-    max_order: int
-    features: pd.Index
-    offsets: np.ndarray
-    entry_languages: np.ndarray
-    gains: np.ndarray
-
-    def classify(self, texts: Sequence[str]) -> tuple[list[str], np.ndarray]:
-        """Each text's language and score."""
-        if not self.languages:
-            return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        words = _LetterWords(texts)
-        totals = np.zeros(len(texts) * len(self.languages))
-        waiting = np.arange(len(words.text))
-        for order in (_WHOLE_WORD, *range(self.max_order, 0, -1)):
+    def __init__(self, entries: pa.Table, languages: list[str], penalties: np.ndarray) -> None:
+        entries = entries.sort_by("feature")
+        features, sizes = np.unique(entries["feature"].to_numpy(), return_counts=True)
+        self.features, self.offsets = pd.Index(features), offsets_of(sizes)
+        self.languages = pc.index_in(entries["label"], pa.array(languages, pa.string())).to_numpy()
+        gains = np.log(entries["count"].to_numpy()) - penalties[self.languages, entries["order"].to_numpy()]
+        self.gains = gains.astype(np.float32)
+
+
+class _Scorer:
+    """What tasks hold: the head, the known letters, and a summary of the counts of each language and order."""
+
+    def __init__(self, summary: Sequence[Row], head: pa.Table, letters: np.ndarray, max_order: int) -> None:
+        word_counts = {row.label: row.total for row in summary if row.order == _WHOLE_WORD}
+        self.languages = sorted(word_counts, key=lambda label: (-word_counts[label], label))
+        log_totals, rarest = np.zeros((len(self.languages), max_order + 1)), np.zeros(max_order + 1)
+        for row in summary:
+            log_totals[self.languages.index(row.label), row.order] = np.log(row.total)
+            rarest[row.order] = min(rarest[row.order], np.log(row.least / row.total / _MISSING_FACTOR))
+        self._penalties = log_totals + rarest
+        self._largest_gain = max((np.log(row.most / row.total) - rarest[row.order] for row in summary), default=0)
+        self._backoff = (_WHOLE_WORD, *range(max_order, 0, -1))
+        self._head = _Gains(head, self.languages, self._penalties)
+        self._letters = pd.Index(letters)
+
+    def _sum(self, words: _LetterWords, parts: list[_Gains], orders: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+        """The gains per text and language, and the words of which the parts know nothing in these orders."""
+        totals, waiting = np.zeros(len(words.per_text) * len(self.languages)), np.arange(len(words.text))
+        for order in orders:
             hashes, word = words.features(waiting, order)
-            feature = self.features.get_indexer(hashes)
-            word, feature = word[feature >= 0], feature[feature >= 0]
-            known = np.bincount(word, minlength=len(waiting))
-            sizes = self.offsets[feature + 1] - self.offsets[feature]
-            entries, word = ranges(self.offsets[feature], sizes), np.repeat(word, sizes)
-            cells = words.text[waiting][word] * len(self.languages) + self.entry_languages[entries]
-            totals += np.bincount(cells, self.gains[entries] / known[word], len(totals))
+            places = [part.features.get_indexer(hashes) for part in parts]
+            known = sum(np.bincount(word[place >= 0], minlength=len(waiting)) for place in places)
+            for part, place in zip(parts, places, strict=True):
+                feature = place[place >= 0]
+                sizes = part.offsets[feature + 1] - part.offsets[feature]
+                entries, owner = ranges(part.offsets[feature], sizes), np.repeat(word[place >= 0], sizes)
+                cells = words.text[waiting][owner] * len(self.languages) + part.languages[entries]
+                totals += np.bincount(cells, part.gains[entries] / known[owner], len(totals))
             waiting = waiting[known == 0]
-        totals = totals.reshape(len(texts), -1)
-        recognised = 1 - np.bincount(words.text[waiting], minlength=len(texts)) / np.maximum(words.per_text, 1)
+        return totals.reshape(len(words.per_text), -1), waiting
+
+    def _results(self, words: _LetterWords, totals: np.ndarray, unscored: np.ndarray) -> list[np.ndarray]:
+        """Each text's language and score. The backoff ends at letters, so only words without a known one fail."""
+        hashes, word = words.features(unscored, 1)
+        foreign = unscored[np.bincount(word[self._letters.get_indexer(hashes) >= 0], minlength=len(unscored)) == 0]
+        recognised = 1 - np.bincount(words.text[foreign], minlength=len(totals)) / np.maximum(words.per_text, 1)
         has_letter = np.logical_or.reduceat(words.map(str.isalpha, bool), words.text_starts[:-1])
         best = np.array(self.languages, object)[totals.argmax(1)]
-        return np.where(has_letter, best, UNDETERMINED).tolist(), softmax(totals, 1).max(1) * recognised * has_letter
+        return [np.where(has_letter, best, UNDETERMINED), softmax(totals, 1).max(1) * recognised * has_letter]
+
+    def settle(self, texts: pa.Array) -> list[np.ndarray]:
+        """The results by the head's words. The language is null where the other words could change anything."""
+        words = _LetterWords(texts.to_pylist())
+        totals, unscored = self._sum(words, [self._head], [_WHOLE_WORD])
+        swing = np.bincount(words.text[unscored], minlength=len(texts)) * self._largest_gain
+        out_of_reach = totals.max(1) - swing - _CERTAIN_LOG_ODDS - np.log(len(self.languages))
+        is_settled = (swing == 0) | ((totals > out_of_reach[:, None]).sum(1) == 1)
+        languages, scores = self._results(words, totals, unscored)
+        return [np.where(is_settled, languages, None), scores]
+
+    def lacking(self, texts: pa.Array) -> list[pa.Array]:
+        """Each text's features outside the head, down to the order at which the head ends a word's backoff."""
+        words = _LetterWords(texts.to_pylist())
+        waiting, found = np.arange(len(words.text)), []
+        for order in self._backoff:
+            hashes, word = words.features(waiting, order)
+            in_head = self._head.features.get_indexer(hashes) >= 0
+            found.append((words.text[waiting][word[~in_head]], hashes[~in_head]))
+            waiting = waiting[np.bincount(word[in_head], minlength=len(waiting)) == 0]
+        owners, features = map(np.concatenate, zip(*found, strict=True))
+        return [as_lists(features[np.argsort(owners, kind="stable")], np.bincount(owners, minlength=len(texts)))]
+
+    def classify(self, cases: pa.StructArray) -> list[np.ndarray]:
+        """The results for each ``text``, given the model's ``entries`` for all that it is :meth:`lacking`."""
+        entries = pa.Table.from_struct_array(cases.field("entries").flatten())
+        distinct = entries.group_by(list(_ENTRY_COLUMNS), use_threads=False).aggregate([])
+        parts = [self._head, _Gains(distinct, self.languages, self._penalties)]
+        words = _LetterWords(cases.field("text").to_pylist())
+        return self._results(words, *self._sum(words, parts, self._backoff))
+
+
+@dataclass(frozen=True)
+class LanguageProfiles:
+    """The table of all learned ``features``, and the bounded ``scorer`` that is sent to the tasks."""
+
+    features: Lookup
+    scorer: _Scorer
+
+    @property
+    def languages(self) -> list[str]:
+        """The learned languages, by falling number of training words and then by name."""
+        return self.scorer.languages
 
 
 def _feature_counts(vocabulary: DataFrame, max_order: int) -> DataFrame:
-    """Counts per ``label``, ``order`` and ``feature``. N-grams are taken from each distinct word only once."""
+    """Each ``feature``, its ``order``, ``frequency`` and ``counts`` by label. Each distinct word is cut only once."""
 
     def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         for part in in_slices(batches, "item", 2**18):
@@ -105,37 +176,55 @@ def _feature_counts(vocabulary: DataFrame, max_order: int) -> DataFrame:
 
     keys, schema = ["label", "order", "feature"], "label string, order byte, feature long, count long"
     partial = vocabulary.mapInArrow(lambda batches: tally(tables(batches), keys), schema)
-    return partial.groupBy(*keys).agg(F.sum("count").alias("count"))
+    # Tasks have summed their own counts already, and one shuffle by feature serves both groupings.
+    entries = partial.repartition("feature").groupBy(*keys).agg(F.sum("count").alias("count"))
+    by_label = F.collect_list(F.struct("label", "count")).alias("counts")
+    return entries.groupBy("feature", "order").agg(F.sum("count").alias("frequency"), by_label)
 
 
 def learn_languages(
-    rows: DataFrame, text: str = "text", language: str = "lang", max_order: int = 5, max_features: int = 2**20
+    rows: DataFrame, text: str = "text", language: str = "lang", max_order: int = 5, head_entries: int = 2**19
 ) -> LanguageProfiles:
-    """Count the words and n-grams of all rows that have a language, and keep the most frequent.
+    """Count all words and n-grams of all rows that have a language.
 
-    ``max_features`` bounds the model, at about 24 bytes each, and is shared equally by languages and
-    orders. A word that is too rare for the model is scored by its n-grams like any unseen word.
+    ``head_entries`` bounds the pairs of feature and language that are sent to the tasks, at 24 bytes
+    each, and does not change any result. The known letters go with them, which Unicode bounds.
     """
     labelled = rows.select(F.col(language).cast("string").alias("label"), whole_text(text).alias("text"))
     words = count_words_by_label(labelled.where(F.col("label").isNotNull()))
-    counts = materialize(_feature_counts(words.groupBy("label", "item").agg(F.sum("count").alias("count")), max_order))
-    sums = {(label, order): total for label, order, total in counts.groupBy("label", "order").sum("count").collect()}
-    languages = sorted({label for label, _ in sums}, key=lambda label: (-sums[label, _WHOLE_WORD], label))
-    totals = np.array([sums.get((label, order), 0) for label in languages for order in range(max_order + 1)])
-
-    kept = most_frequent(counts, "count", max_features, per=["label", "order"]).toArrow().sort_by("feature")
-    labels = pc.index_in(kept["label"], pa.array(languages, pa.string())).to_numpy()
-    orders = kept["order"].to_numpy()
-    log_frequencies = np.log(kept["count"].to_numpy() / totals[labels * (max_order + 1) + orders])
-    rarest = np.zeros(max_order + 1)
-    np.minimum.at(rarest, orders, log_frequencies)
-    gains = (log_frequencies - rarest[orders] + np.log(_MISSING_FACTOR)).astype(np.float32)
-    features, sizes = np.unique(kept["feature"].to_numpy(), return_counts=True)
-    return LanguageProfiles(languages, max_order, pd.Index(features), offsets_of(sizes), labels, gains)
+    vocabulary = words.groupBy("label", "item").agg(F.sum("count").alias("count"))
+    features = Lookup(_feature_counts(vocabulary, max_order), ["feature"])
+
+    is_word = (F.col("order") == _WHOLE_WORD).alias("is_word")
+    entries = features.table.select("feature", "order", "frequency", is_word, F.inline("counts"))
+    summary = entries.groupBy("label", "order").agg(
+        F.sum("count").alias("total"), F.min("count").alias("least"), F.max("count").alias("most")
+    )
+    # The entries of a feature have one frequency, so the head holds all of them or none.
+    head = most_frequent(entries, "frequency", head_entries, per=["is_word"]).select(*_ENTRY_COLUMNS)
+    letters = features.table.where(F.col("order") == 1).select("feature").toArrow()["feature"].to_numpy()
+    return LanguageProfiles(features, _Scorer(summary.collect(), head.toArrow(), letters, max_order))
+
+
+def _identify_by_join(rows: DataFrame, profiles: LanguageProfiles, text: str) -> DataFrame:
+    """Replace the rows' ``lang_pred`` and ``score`` by those of the whole model."""
+    number = F.monotonically_increasing_id().alias("number")
+    texts = materialize(rows.select(F.struct("*").alias("row"), whole_text(text).alias("text"), number))
+    lacking = annotate(texts, F.col("text"), profiles.scorer.lacking, "features array<long>")
+    wanted = lacking.select("number", F.explode(F.array_distinct("features")).alias("feature"))
+    found = profiles.features.join(wanted, spread_by="number").select("number", "feature", "order", F.inline("counts"))
+    fetched = found.groupBy("number").agg(F.collect_list(F.struct(*_ENTRY_COLUMNS)).alias("entries"))
+    cases = texts.join(fetched, "number", "left")
+    judged = annotate(cases, F.struct("text", "entries"), profiles.scorer.classify, _RESULT_SCHEMA)
+    row = F.col("row").withField("lang_pred", F.col("lang_pred")).withField("score", F.col("score"))
+    return judged.select(row.alias("row")).select("row.*")
 
 
 def identify_languages(rows: DataFrame, profiles: LanguageProfiles, text: str = "text") -> DataFrame:
-    """Add ``lang_pred`` and ``score``, judged from the whole text and nothing else. No rows are shuffled.
+    """Add ``lang_pred`` and ``score``, judged from the whole text and nothing else.
+
+    The rows are read twice, and only those that the head cannot settle are stored and shuffled: short
+    texts, mixed ones, and those made mostly of rare or unseen words.
 
     The score is the best language's probability among the learned ones, times the share of words of
     which anything is known, so a text in an unlearned script scores 0. Ties go to the language with the
@@ -143,5 +232,8 @@ def identify_languages(rows: DataFrame, profiles: LanguageProfiles, text: str =
     text if no language was learned, get ``und`` and 0. Repeated rows get the same result, an empty input
     gives no rows, and existing columns of the two names are replaced.
     """
-    schema = "lang_pred string, score double"
-    return annotate(rows, whole_text(text), lambda texts: profiles.classify(texts.to_pylist()), schema)
+    if not profiles.languages:
+        return rows.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+    by_head = annotate(rows, whole_text(text), profiles.scorer.settle, _RESULT_SCHEMA)
+    is_settled = F.col("lang_pred").isNotNull()
+    return by_head.where(is_settled).union(_identify_by_join(by_head.where(~is_settled), profiles, text))
