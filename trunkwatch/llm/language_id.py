@@ -220,11 +220,14 @@ def _identify_by_join(rows: DataFrame, profiles: LanguageProfiles, text: str) ->
     return judged.select(row.alias("row")).select("row.*")
 
 
-def identify_languages(rows: DataFrame, profiles: LanguageProfiles, text: str = "text") -> DataFrame:
+def identify_languages(
+    rows: DataFrame, profiles: LanguageProfiles, text: str = "text", keep_text: bool = True
+) -> DataFrame:
     """Add ``lang_pred`` and ``score``, judged from the whole text and nothing else.
 
-    The rows are read twice, and only those that the head cannot settle are stored and shuffled: short
-    texts, mixed ones, and those made mostly of rare or unseen words.
+    Only texts that the head cannot settle are stored and shuffled: short ones, mixed ones, and those made
+    mostly of rare or unseen words. The others are read a second time, unless ``keep_text`` is false, which
+    leaves the text column out of the result.
 
     The score is the best language's probability among the learned ones, times the share of words of
     which anything is known, so a text in an unlearned script scores 0. Ties go to the language with the
@@ -233,7 +236,11 @@ def identify_languages(rows: DataFrame, profiles: LanguageProfiles, text: str =
     gives no rows, and existing columns of the two names are replaced.
     """
     if not profiles.languages:
-        return rows.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
-    by_head = annotate(rows, whole_text(text), profiles.scorer.settle, _RESULT_SCHEMA)
-    is_settled = F.col("lang_pred").isNotNull()
-    return by_head.where(is_settled).union(_identify_by_join(by_head.where(~is_settled), profiles, text))
+        judged = rows.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+    else:
+        by_head = annotate(rows, whole_text(text), profiles.scorer.settle, _RESULT_SCHEMA)
+        is_settled = F.col("lang_pred").isNotNull()
+        if not keep_text:
+            by_head = materialize(by_head.withColumn(text, F.when(~is_settled, F.col(text))))
+        judged = by_head.where(is_settled).union(_identify_by_join(by_head.where(~is_settled), profiles, text))
+    return judged if keep_text else judged.drop(text)

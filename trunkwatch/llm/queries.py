@@ -58,7 +58,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's predicted language, with a quarter of the documents held out of training to judge it by."""
     documents = read_table(spark, data_dir, "documents").withColumn("held_out", _in_fold(4, 2))
     profiles = language_id.learn_languages(documents.where(~F.col("held_out")))
-    return language_id.identify_languages(documents, profiles).select("doc_id", "held_out", "lang_pred", "score")
+    return language_id.identify_languages(documents.select("doc_id", "held_out", "text"), profiles, keep_text=False)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
