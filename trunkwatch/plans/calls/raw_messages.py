@@ -23,6 +23,9 @@ SUMMARY_DEFAULTS = {
     "to_location": "Unknown Location",
     "capture_zone": "Unknown Zone",
 }
+# The shorter line for messages that must have all of its fields.
+ROUTE_LINE = "CALL: {} ({}) -> {} ({})"
+ROUTE_FIELDS = ("from_address", "from_location", "to_address", "to_location")
 LOGGED_CHARACTERS = 100
 DEAD_LETTER_REASONS = ("empty", "broken_json", "not_json", "not_object", "missing_field")
 
@@ -103,6 +106,34 @@ def call_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return output.read(spark, "record_id bigint, kind string, summary string")
 
 
+def describe_routes(records: DataFrame) -> DataFrame:
+    """Each message's ``route``, from caller to callee, or else an ``excerpt`` of its payload.
+
+    Nothing is filled in: a message that is not JSON, or lacks one of the fields, has no route. A field
+    that is a JSON null reads ``null``.
+    """
+    fields = [PAYLOAD.text(name) for name in ROUTE_FIELDS]
+    is_complete = F.least(*(PAYLOAD.has(name) for name in ROUTE_FIELDS))
+    return PAYLOAD.parse(records).select(
+        "record_id",
+        F.when(is_complete, fill_in(ROUTE_LINE, *fields)).alias("route"),
+        F.when(~is_complete, F.substring("payload", 1, LOGGED_CHARACTERS)).alias("excerpt"),
+    )
+
+
+def list_call_routes(job: StreamJob, source: Source, output: Sink, failure_log: Sink) -> Report:
+    """Write who called whom for every complete call message, and log the start of all others."""
+    is_complete = F.col("route").isNotNull()
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch) as lines:
+            output.write_batch(lines.where(is_complete).drop("excerpt"), batch_id, value="route")
+            failure_log.write_batch(lines.where(~is_complete).drop("route"), batch_id)
+
+    routes = describe_routes(job.read(source, SIP_RAW.schema, spread=True))
+    return job.for_each_batch(job.counting(routes, routes=is_complete, incomplete=~is_complete), write)
+
+
 def _unusable(records: DataFrame, topic: str, is_usable: Column) -> DataFrame:
     payload = F.col("payload")
     reason = (
