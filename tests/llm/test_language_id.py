@@ -99,6 +99,12 @@ def test_repeated_rows_stay_and_clashing_columns_are_replaced(spark, profiles):
     assert list(map(tuple, identify_languages(rows, profiles).collect())) == [(None, row[1], 1, 7, "kept", "bb")] * 2
 
 
+def test_leaving_the_texts_out_changes_no_result(spark, profiles):
+    rows = texts_frame(spark, [None, "", "unseenword", "unseenword", prose(1), prose(2, language="bb")])
+    with_texts = identify_languages(rows, profiles).drop("text")
+    assert in_id_order(identify_languages(rows, profiles, keep_text=False)) == in_id_order(with_texts)
+
+
 def test_without_training_rows_everything_is_undetermined(spark):
     nothing = spark.createDataFrame([], LABELLED)
     profiles = learn_languages(nothing)
