@@ -1,9 +1,13 @@
 """The fraud ledger follows verdicts back in time, whichever stream runs ahead."""
 
+import pytest
+
 from tests.support import assert_same_rows, call_rows, crash, land, read_table, run_sql, sql_of
+from trunkwatch.operators import hot_keys
 from trunkwatch.plans.fraud.ledger import fraud_call_ledger_job, keep_fraud_ledger, read_ledger
 from trunkwatch.sources.endpoints import Folder
 from trunkwatch.sources.tables import CALL_EVENTS, CALLER_REVIEWS
+from trunkwatch.streaming.changes import ChangeLog
 from trunkwatch.streaming.job import Mode, StreamJob
 
 
@@ -13,6 +17,17 @@ def catch_up(spark, root):
     return read_ledger(spark, str(root / "ledger"))
 
 
+def land_batch(root, calls, reviews):
+    """Add call records, and reviews as (id, address, verdict). All numbers are made up for the tests."""
+    land(root / "calls", CALL_EVENTS, calls)
+    rows = [dict(zip(("review_id", "address", "verdict"), review, strict=True)) for review in reviews]
+    land(root / "reviews", CALLER_REVIEWS, rows)
+
+
+def entries_of(ledger):
+    return sorted((row.record_id, row.side, row.review_id) for row in ledger.collect())
+
+
 def test_the_ledger_is_right_after_every_batch_and_every_repeat_of_one(spark, tmp_path):
     ends = [("+44", "+49"), (None, "+44"), ("+44", "+44"), ("+44 ", None)]
     calls = call_rows(*({"from_address": caller, "to_address": callee} for caller, callee in ends))
@@ -38,3 +53,46 @@ def test_batches_in_any_order_and_compaction_change_nothing(spark, awkward_dir,
         for piece in range(pieces):
             land(tmp_path / name, table, read_table(awkward_dir, table)[piece::pieces])
     assert_same_rows(catch_up(spark, tmp_path), run_sql(sql_of(fraud_call_ledger_job), awkward_dir))
+
+
+def test_a_verdict_on_a_foreign_number_reads_no_home_sides_and_no_verdicts_are_recomputed(spark, tmp_path, monkeypatch):
+    ends = [("+44", "+1306"), ("+1306", "+1639")]
+    land_batch(tmp_path, call_rows(*({"from_address": caller, "to_address": callee} for caller, callee in ends)), [])
+    land_batch(tmp_path, [], [(1, "+44", "fraud")])
+    searched, copied, merge, materialize = set(), [], ChangeLog.merge, hot_keys.materialize
+
+    def noting_files(log, rows, *args, **options):
+        searched.update(path for path in rows.inputFiles() if "_sides/" in path)
+        merge(log, rows, *args, **options)
+
+    def noting_plans(rows):
+        copied.append(rows._jdf.queryExecution().optimizedPlan().toString())
+        return materialize(rows)
+
+    monkeypatch.setattr(ChangeLog, "merge", noting_files)
+    monkeypatch.setattr(hot_keys, "materialize", noting_plans)
+    assert entries_of(catch_up(spark, tmp_path)) == [(1, "caller", 1)]
+    assert [row.address for row in spark.read.parquet(*searched).collect()] == ["+44"]
+    assert ["InMemoryRelation" in plan for plan in copied] == [False, False]
+
+
+def test_a_home_number_among_many_verdicts_gets_its_calls_despite_odd_rows_and_a_failure(spark, tmp_path, monkeypatch):
+    ends = [("+44", "+1306"), ("+1306", None), (None, None), ("", "+1306 ")]
+    calls = call_rows(*({"from_address": caller, "to_address": callee} for caller, callee in ends))
+    others = [(number, f"+49{number}", "fraud") for number in range(10, 3000)]
+    odd = [(1, "", "fraud"), (2, None, "fraud"), (3, "+44", None), (None, "+44", "fraud")]
+    land_batch(tmp_path, calls * 2, odd)
+    land_batch(tmp_path, calls[:1], [*others, *odd, *[(4, "+1306", "fraud")] * 2])
+    merge = ChangeLog.merge
+
+    def fail_after_merging(log, rows, batch_id, **options):
+        merge(log, rows, batch_id, **options)
+        if batch_id == 1:
+            raise OSError("disk gone")
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="disk gone"):
+        patch.setattr(ChangeLog, "merge", fail_after_merging)
+        catch_up(spark, tmp_path)
+    assert entries_of(catch_up(spark, tmp_path)) == [(1, "callee", 4), (2, "caller", 4), (4, "caller", 1)]
+    land_batch(tmp_path, [], [(5, "+1306", "clean")])
+    assert entries_of(catch_up(spark, tmp_path)) == [(4, "caller", 1)]

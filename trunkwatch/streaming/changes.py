@@ -42,8 +42,12 @@ class ChangeLog:
         """The uncombined changes of all batches, or of those ``before`` one."""
         return self._rows(spark, self._current(self._pieces(spark), before))
 
-    def merge(self, rows: DataFrame, batch_id: int) -> None:
-        """Add a micro-batch, unless it already has been."""
+    def written_by(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The changes of the batch that was merged last, with any earlier ones that it compacted."""
+        return self._rows(spark, [piece for piece in self._pieces(spark) if piece.last == batch_id])
+
+    def merge(self, rows: DataFrame, batch_id: int, as_is: bool = False) -> None:
+        """Add a micro-batch, unless it already has been. Rows added ``as_is`` are combined only when compacted."""
         spark = rows.sparkSession
         files.claim_for_stream(spark, self._path)
         stored = self._pieces(spark)
@@ -53,9 +57,10 @@ class ChangeLog:
         while [piece.level for piece in current[absorbed : absorbed + _FAN_IN - 1]] == [level] * (_FAN_IN - 1):
             absorbed, level = absorbed + _FAN_IN - 1, level + 1
         piece = _Piece(batch_id, current[absorbed - 1].first if absorbed else batch_id, level)
-        combined = self._combine(rows.unionByName(self._rows(spark, current[:absorbed])))
+        if absorbed or not as_is:
+            rows = self._combine(rows.unionByName(self._rows(spark, current[:absorbed])))
         self._writer = self._writer or files.FolderWriter(spark, self._path)
-        self._writer.write_once(piece.name, combined.write.format("parquet"))
+        self._writer.write_once(piece.name, rows.write.format("parquet"))
         # Pieces stay for one more batch after they are absorbed, for readers and for a repeat of that batch.
         for outdated in set(stored) - set(current):
             self._writer.discard_if_own(outdated.name)
