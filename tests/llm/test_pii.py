@@ -1,5 +1,6 @@
 """All names, addresses, numbers and credentials in this file are made up for the tests."""
 
+import dataclasses
 import hashlib
 import itertools
 import random
@@ -50,6 +51,13 @@ def test_the_linear_patterns_find_what_the_plain_ones_do():
     assert {span.kind for text in texts for span in pii.pattern_spans(text)} == set(pii.PATTERN_KINDS)
 
 
+def test_patterns_are_found_on_any_line_but_never_across_lines():
+    pieces = [*"a@. -+\n\n\r\u2028", "a@b.c", "1", "1.2.3.4", "4111 1111", "4111111111111111", "+1 555 0109"]
+    draw = random.Random(1)
+    texts = ["".join(draw.choices(pieces, k=draw.randint(0, 20))) for _ in range(5000)]
+    assert all(pii.pattern_spans(text) == plain_matches(text) for text in texts)
+
+
 def test_sample_documents_keep_their_matches_and_gain_little_but_secrets(spark, sample_dir):
     documents = in_id_order(spark.read.parquet(f"{sample_dir}/documents.parquet"))
     needless = 0
@@ -90,6 +98,54 @@ def test_one_cue_reaches_any_number_of_repeats_but_repetition_alone_tags_nothing
     assert tagged(tagger, repeats + "That " * 200) == []
 
 
+def test_ordinary_words_get_neither_features_nor_messages(tagger, monkeypatch):
+    featured, reached = [], []
+    features, pass_messages = skip_chain._Graph.features, skip_chain._Edges.pass_messages
+
+    def counting_features(*args):
+        hashes = features(*args)
+        featured.append(len(hashes[0]))
+        return hashes
+
+    def counting_messages(edges, beliefs):
+        reached.append(beliefs.shape[1])
+        pass_messages(edges, beliefs)
+
+    monkeypatch.setattr(skip_chain._Graph, "features", counting_features)
+    monkeypatch.setattr(skip_chain._Edges, "pass_messages", counting_messages)
+    text = f"{prose(1, 2000)} Dr. Okonkwo {prose(2, 2000)} Okonkwo {prose(3, 2000)}"
+    assert tagged(tagger, text) == [("person", "Okonkwo")] * 2
+    assert sum(featured) < 100 and max(reached) < 100
+
+
+@pytest.mark.parametrize("min_probability", [0, 0.01, 0.5, 0.9])
+@pytest.mark.parametrize("model", ["learned", "long spans", "small letters"])
+def test_leaving_words_out_changes_no_label(tagger, model, min_probability):
+    if model == "long spans":
+        weights, kinds = tagger.weights.copy(), np.arange(1, len(tagger.kinds) + 1)
+        weights[kinds, kinds] = weights[0, 0] + 6
+        tagger = dataclasses.replace(tagger, weights=weights)
+    elif model == "small letters":
+        examples, spans = make_examples([prose(seed, 12) for seed in range(200)], 200)
+        tagger = skip_chain.SkipChainCrf.fit([example.lower() for example in examples], spans)
+    texts, _ = make_examples([f"{prose(seed, 150)}\n{prose(seed + 1, 50)}" for seed in range(150)], 150, seed=7)
+    texts += ["", "\n", "?!", "a", "Dr.", "Okonkwo", "漢字 ١٢٣ é" * 9, " ".join(texts[:40])]
+
+    graph = skip_chain._Graph(texts)
+    active = [tagger.features.get_indexer(hashes) for hashes in graph.features(graph.all_words)]
+    beliefs, _ = skip_chain._propagate(graph, active, tagger.weights)
+    wanted = np.where(beliefs[1:].max(0) >= min_probability, beliefs[1:].argmax(0) + 1, 0)
+    found = skip_chain._LabelledGraph(texts, tagger.tag(texts, min_probability), tagger.kinds).truth.argmax(0)
+    assert wanted.any() and np.array_equal(found, wanted)
+
+
+def test_null_empty_and_repeated_rows_without_any_cue_stay_and_have_no_spans(spark, tagger):
+    given = [(None, None), (1, ""), (1, "\n"), (2, "plain words"), (2, "plain words")]
+    found = pii.find_personal_data(spark.createDataFrame(given, "doc_id long, text string").coalesce(1), tagger)
+    assert list(map(tuple, found.collect())) == [(*row, []) for row in given]
+    assert tagger.tag([]) == [] and tagger.tag([""]) == [[]]
+
+
 @pytest.mark.parametrize(("text", "tolerance"), [("Ann b\nc d Ann", 1e-5), ("Ann b c d Ann", 0.02)])
 def test_beliefs_are_the_marginals_on_a_tree_and_near_them_on_a_loop(text, tolerance):
     weights = np.random.default_rng(0).normal(size=(11, 3)).astype(np.float32)

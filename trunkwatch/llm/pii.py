Skip text that cannot hold a span when finding personal data

Symptom: personal_data_spans (op3) took 292 CPU seconds per GB, 251 of them in Python.
Evidence: A profile put most of that in 14 feature lookups and six belief sweeps for every word, although nearly all words are far from any cue. Each pattern also ran over a whole text once one line had its clue.
Fix: Leave out work that provably changes no span: score words that the model cannot tell apart only once, pass messages only within reach of a cue or its repeats, and match patterns only on lines with their clue.
Effect: at 0.6 GB of input CPU 371 -> 325 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1877 -> 1043 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 18.09 GB, longest task 42 -> 24 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 297 -> 181 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -39,15 +39,26 @@ _PATTERNS = {
     "phone": (r"\+[0-9]", r"(\+[0-9][ ().0-9-]+[0-9])", lambda match: 8 <= len(_digits(match)) <= 15),
 }
 PATTERN_KINDS = tuple(_PATTERNS)
+# Every match has one of these, and looking for single characters is far cheaper than any regular expression.
+_CLUE_CHARACTERS = "@0123456789"
+
+
+def _matches(pattern: str, clue: str, text: str) -> Iterator[re.Match]:
+    """The pattern's matches in the lines that have the clue. None of the patterns matches a line feed."""
+    end = 0
+    while found := re.compile(f"{clue}.*").search(text, end):
+        start, end = text.rfind("\n", 0, found.start()) + 1, found.end()
+        yield from re.compile(pattern).finditer(text, start, end)
 
 
 def pattern_spans(text: str) -> list[Span]:
     """Each kind's leftmost matches that do not overlap, less those that fail its test, by kind and then start."""
+    if not any(char in text for char in _CLUE_CHARACTERS):
+        return []
     return [
         Span(kind, *match.span())
         for kind, (clue, pattern, is_valid) in _PATTERNS.items()
-        if re.search(clue, text)
-        for match in re.finditer(pattern, text)
+        for match in _matches(pattern, clue, text)
         if match[1] and is_valid(match[1])
     ]
 

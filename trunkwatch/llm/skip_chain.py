@@ -5,6 +5,9 @@ digit-bearing word in a text, in any case and however far apart, and all share t
 has loops, so marginals come from loopy belief propagation, in training as in tagging. A name that its
 context gives away once is thereby also tagged where it stands alone. A word only gets skip edges if the
 chain alone suspects one of its occurrences, so that being repeated never makes a word an entity.
+
+Evidence travels one word along the chain per sweep. Tagging therefore leaves out the stretches that are out of
+reach of every word whose own features could start a span, and finds the same spans as it would with them.
 """
 
 from collections.abc import Iterator, Sequence
@@ -21,6 +24,7 @@ from trunkwatch.llm.fitting import minimise, sum_by_index
 
 _UPPER, _LOWER, _DIGIT = 1, 2, 4
 _CHAIN_SWEEPS, _LOOPY_SWEEPS = 3, 3
+_SWEEPS = _CHAIN_SWEEPS + _LOOPY_SWEEPS
 _SUSPICION = 0.4
 _MIN_SUPPORT = 4
 _TEXTS_PER_STEP = 200
@@ -28,6 +32,7 @@ _L2_PENALTY = 0.1
 _PREFIX_LENGTH, _KEY_LENGTH = 4, 16
 
 # Each feature joins attributes of the words at these distances. A gap is what lies before a word, a tail after it.
+# All but the first and the prefix hold the word's own case or shape, which ``_Graph.stand_ins`` relies on.
 _FEATURES = (
     (),
     (("shape", 0),),
@@ -44,7 +49,6 @@ _FEATURES = (
     (("shape", -1), ("gap", 0), ("shape", 0), ("tail", 0), ("shape", 1)),
     (("shape", 0), ("tail", 0), ("shape", 1), ("tail", 1), ("shape", 2)),
 )
-_REACH = max(abs(distance) for parts in _FEATURES for _, distance in parts)
 
 
 class Span(NamedTuple):
@@ -65,53 +69,92 @@ class _Graph(Words):
     def __init__(self, texts: Sequence[str]) -> None:
         super().__init__(texts)
         self.text = owners_of(self.per_text)
-        classes = self.map(_character_class, np.uint8)
-        self._first_class, self._classes = classes[self.starts], np.bitwise_or.reduceat(classes, self.starts)
-        line = np.searchsorted(np.flatnonzero(self.codes == ord("\n")), self.starts)
-        self.line_ends = np.flatnonzero(np.diff(line))
-
-        is_marked = (self._first_class == _UPPER) | (self._classes & _DIGIT > 0)
-        marked = np.flatnonzero(is_marked & (self.ends - self.starts > 2))
-        self._marked = marked = marked[np.argsort(self.hashes[marked], kind="stable")]
-        self._repeats = (np.diff(self.hashes[marked]) == 0) & (np.diff(self.text[marked]) == 0)
-
-    def skips(self, is_suspect: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """The earlier and later ends of the suspect words' first skip edges, then of their second, and so on."""
-        word = offsets_of(~self._repeats)[: len(self._marked)]
-        places = np.searchsorted(word, np.unique(word[is_suspect[self._marked]]))
-        recurs = np.append(self._repeats, False)
+        self.all_words = np.arange(len(self.starts))
+        self._line_feeds = np.flatnonzero(self.codes == ord("\n"))
+        by_character, lengths = self.map(_character_class, np.uint8), self.ends - self.starts
+        first_class, classes = by_character[self.starts], np.bitwise_or.reduceat(by_character, self.starts)
+        # All mixtures of letters and digits are one case.
+        self.case = np.where(classes > _DIGIT, _DIGIT + 1, classes + 8 * first_class)
+        self._is_number = classes == _DIGIT
+        self._is_like_a_key = (lengths >= _KEY_LENGTH) & ((classes > _DIGIT) | (classes == _UPPER))
+        self._is_marked = (lengths > 2) & ((first_class == _UPPER) | (classes & _DIGIT > 0))
+
+    def stand_ins(self, known_cases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The words to score, and each word's place among them, for a model with features of only these cases.
+
+        It cannot tell words of other cases apart unless they have a prefix, so one of them stands for all.
+        """
+        is_distinct = np.isin(self.case, known_cases) | self._is_like_a_key
+        distinct = np.flatnonzero(is_distinct)
+        places = np.full(len(is_distinct), len(distinct))
+        places[distinct] = np.arange(len(distinct))
+        return np.append(distinct, np.flatnonzero(~is_distinct)[:1]), places
+
+    def around(self, words: np.ndarray, distance: int) -> np.ndarray:
+        """In order, the words that lie at most that far from any of these."""
+        is_near = np.zeros(len(self.starts), bool)
+        for shift in range(-distance, distance + 1):
+            is_near.put(words + shift, True, mode="clip")
+        return np.flatnonzero(is_near)
+
+    def repeats_of(self, words: np.ndarray) -> np.ndarray:
+        """All the words that skip edges may join to any of these."""
+        marked, chosen = np.flatnonzero(self._is_marked), words[self._is_marked[words]]
+        return marked[np.isin(self.hashes[marked], self.hashes[chosen]) & np.isin(self.text[marked], self.text[chosen])]
+
+    def chain_ends(self, words: np.ndarray) -> np.ndarray:
+        """The places among ascending words after which the line ends or a word is left out."""
+        line = np.searchsorted(self._line_feeds, self.starts[words])
+        return np.flatnonzero((np.diff(line) > 0) | (np.diff(words) > 1))
+
+    def skips(self, words: np.ndarray, is_suspect: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The ends of the suspect words' first skip edges, then of their second, and so on, as places among words."""
+        marked = np.flatnonzero(self._is_marked[words])
+        marked = marked[np.argsort(self.hashes[words[marked]], kind="stable")]
+        repeats = (np.diff(self.hashes[words[marked]]) == 0) & (np.diff(self.text[words[marked]]) == 0)
+        word = offsets_of(~repeats)[: len(marked)]
+        places = np.searchsorted(word, np.unique(word[is_suspect[marked]]))
+        recurs = np.append(repeats, False)
         while len(places := places[recurs[places]]):
-            yield self._marked[places], self._marked[places + 1]
+            yield marked[places], marked[places + 1]
             places += 1
 
-    def features(self) -> list[np.ndarray]:
-        """For each of ``_FEATURES``, its hash at every word."""
-        lengths = self.ends - self.starts
-        # All mixtures of letters and digits are one case.
-        case = np.where(self._classes > _DIGIT, _DIGIT + 1, self._classes + 8 * self._first_class.astype(np.int64))
-        size = np.where(self._classes == _DIGIT, np.minimum(lengths, 20), np.digitize(lengths, [2, _KEY_LENGTH]))
-        gap_starts = np.maximum(np.append(0, self.ends)[:-1], self.text_starts[self.text] - 1)
-        tail_ends = np.minimum(np.append(self.starts, len(self.codes))[1:], self.text_starts[self.text + 1])
-        is_like_a_key = (lengths >= _KEY_LENGTH) & ((self._classes > _DIGIT) | (self._classes == _UPPER))
+    def _shapes(self, words: np.ndarray) -> np.ndarray:
+        lengths = self.ends[words] - self.starts[words]
+        size = np.where(self._is_number[words], np.minimum(lengths, 20), np.digitize(lengths, [2, _KEY_LENGTH]))
+        return mix((self.case[words] + 64 * size).astype(np.uint64) + 1)
+
+    def _prefixes(self, words: np.ndarray) -> np.ndarray:
+        return self.hash_of(self.starts[words], self.starts[words] + _PREFIX_LENGTH * self._is_like_a_key[words])
+
+    def _gaps(self, words: np.ndarray) -> np.ndarray:
+        previous_ends = np.append(0, self.ends)[words]
+        return self.hash_of(np.maximum(previous_ends, self.text_starts[self.text[words]] - 1), self.starts[words])
+
+    def _tails(self, words: np.ndarray) -> np.ndarray:
+        next_starts = np.append(self.starts, len(self.codes))[words + 1]
+        return self.hash_of(self.ends[words], np.minimum(next_starts, self.text_starts[self.text[words] + 1]))
+
+    def features(self, words: np.ndarray) -> list[np.ndarray]:
+        """For each of ``_FEATURES``, its hash at each of the words."""
         attributes = {
-            "word": self.hashes,
-            "prefix": self.hash_of(self.starts, self.starts + _PREFIX_LENGTH * is_like_a_key),
-            "case": mix(case.astype(np.uint64) + 1),
-            "shape": mix((case + 64 * size).astype(np.uint64) + 1),
-            "gap": self.hash_of(gap_starts, self.starts),
-            "tail": self.hash_of(self.ends, tail_ends),
+            "word": self.hashes.take,
+            "prefix": self._prefixes,
+            "case": lambda chosen: mix(self.case[chosen].astype(np.uint64) + 1),
+            "shape": self._shapes,
+            "gap": self._gaps,
+            "tail": self._tails,
         }
-        # Empty places around every text stand for the words that are not there.
-        places = np.arange(len(lengths)) + _REACH * (self.text + 1)
+        firsts = offsets_of(self.per_text)
+        first, last = firsts[self.text[words]], firsts[self.text[words] + 1] - 1
         shifted = {}
-        for name, values in attributes.items():
-            padded = np.zeros(len(places) + _REACH * (len(self.per_text) + 1), np.uint64)
-            padded[places] = values
-            wanted = {distance for parts in _FEATURES for used, distance in parts if used == name}
-            shifted |= {(name, distance): padded[places + distance] for distance in wanted}
+        for name, distance in set().union(*_FEATURES):
+            nearest = np.clip(words + distance, first, last)
+            # Zero stands for the words before and after a text, which are not there.
+            shifted[name, distance] = np.where(nearest == words + distance, attributes[name](nearest), 0)
         hashes = []
         for number, parts in enumerate(_FEATURES):
-            hashes.append(np.full(len(places), number, np.uint64))
+            hashes.append(np.full(len(words), number, np.uint64))
             for part in parts:
                 hashes[-1] *= 0x9E3779B97F4A7C15
                 hashes[-1] += shifted[part]
@@ -133,7 +176,7 @@ class _LabelledGraph(_Graph):
         """The features of the words in spans, once for each text that has them there."""
         words = np.flatnonzero(self.truth[0] == 0)
         texts = np.tile(self.text[words].astype(np.uint64), len(_FEATURES))
-        return np.unique([np.take(self.features(), words, 1).ravel(), texts], axis=1)[0]
+        return np.unique([np.concatenate(self.features(words)), texts], axis=1)[0]
 
 
 class _Edges:
@@ -167,15 +210,45 @@ class _Edges:
         return self._potentials * (from_left @ from_right.T) - true_left @ truth[:, self._right].T
 
 
-def _propagate(graph: _Graph, active: Sequence[np.ndarray], weights: np.ndarray) -> tuple[np.ndarray, list[_Edges]]:
-    """The marginals, as labels by words, and the chain and then the skip edges with their final messages."""
+def _logits(active: Sequence[np.ndarray], weights: np.ndarray) -> np.ndarray:
+    """What the words' own features say, as labels by words."""
+    by_feature = weights[2 * weights.shape[1] :]
+    return np.ascontiguousarray(sum(by_feature.take(ids, 0) for ids in active).T)
+
+
+def _harmless_log_odds(weights: np.ndarray, probability: float) -> float:
+    """Log odds of a kind against no span so low that a chain of words below them lifts none to that probability.
+
+    Each message is bounded, relative to its entry for no span, as if every word had these odds for every kind.
+    """
+    potentials = np.exp(weights[: weights.shape[1]] - weights[0, 0], dtype=float)
+    begins, ends, goes_on = potentials[0, 1:], potentials[1:, 0], potentials[1:, 1:]
+    for log_odds in np.arange(0, -20, -0.5):
+        odds = np.exp(log_odds)
+        from_left = from_right = np.ones(len(begins))
+        for _ in range(_SWEEPS):
+            from_left = np.maximum(from_left, begins + odds * from_left @ goes_on)
+            from_right = np.maximum(from_right, ends + odds * goes_on @ from_right)
+        if odds * from_left @ from_right < probability:
+            return log_odds
+    return -np.inf
+
+
+def _propagate(
+    graph: _Graph, active: Sequence[np.ndarray], weights: np.ndarray, words: np.ndarray | None = None
+) -> tuple[np.ndarray, list[_Edges]]:
+    """The marginals, as labels by words, and the chain and then the skip edges with their final messages.
+
+    Only the ascending ``words`` take part, by default all. ``active`` holds their features.
+    """
+    words = graph.all_words if words is None else words
     labels = weights.shape[1]
-    chain, skip, by_feature = weights[:labels], weights[labels : 2 * labels], weights[2 * labels :]
-    beliefs = softmax(np.ascontiguousarray(sum(by_feature.take(ids, 0) for ids in active).T), 0)
-    neighbours = _Edges(chain, (slice(None, -1), slice(1, None)), graph.line_ends)
+    chain, skip = weights[:labels], weights[labels : 2 * labels]
+    beliefs = softmax(_logits(active, weights), 0)
+    neighbours = _Edges(chain, (slice(None, -1), slice(1, None)), graph.chain_ends(words))
     for _ in range(_CHAIN_SWEEPS):
         neighbours.pass_messages(beliefs)
-    repeats = [_Edges(skip, ends) for ends in graph.skips(beliefs[0] < (1 - _SUSPICION) * beliefs.sum(0))]
+    repeats = [_Edges(skip, ends) for ends in graph.skips(words, beliefs[0] < (1 - _SUSPICION) * beliefs.sum(0))]
     # Forwards and then backwards, one sweep carries evidence across all the occurrences of a word.
     for family in [*repeats, *repeats[-2::-1], neighbours] * _LOOPY_SWEEPS:
         family.pass_messages(beliefs)
@@ -186,12 +259,14 @@ def _propagate(graph: _Graph, active: Sequence[np.ndarray], weights: np.ndarray)
 class SkipChainCrf:
     """``weights`` has a column per label, 0 being no span, and rows for chain edges, skip edges and features.
 
-    Its last row is zero, and is what a feature adds that the model does not know.
+    Its last row is zero, and is what a feature adds that the model does not know. All the ``features`` come
+    from words inside spans, and ``cases`` are the mixtures of capitals, small letters and digits seen there.
     """
 
     kinds: list[str]
     features: pd.Index
     weights: np.ndarray
+    cases: np.ndarray
 
     @classmethod
     def fit(cls, texts: Sequence[str], spans: Sequence[Sequence[Span]], epochs: int = 20) -> "SkipChainCrf":
@@ -204,7 +279,10 @@ class SkipChainCrf:
         batches = [_LabelledGraph(texts[first::count], spans[first::count], kinds) for first in range(count)]
         seen, support = np.unique(np.concatenate([batch.span_features() for batch in batches]), return_counts=True)
         features = pd.Index(seen[support >= _MIN_SUPPORT])
-        steps = cycle((batch, np.array(list(map(features.get_indexer, batch.features())))) for batch in batches)
+        cases = np.unique(np.concatenate([batch.case[batch.truth[0] == 0] for batch in batches]))
+        steps = cycle(
+            (batch, np.array(list(map(features.get_indexer, batch.features(batch.all_words))))) for batch in batches
+        )
 
         def gradient(weights: np.ndarray) -> np.ndarray:
             batch, active = next(steps)
@@ -216,15 +294,31 @@ class SkipChainCrf:
             return np.concatenate([chain, skip + skip.T, by_feature]) * count + _L2_PENALTY * weights
 
         labels = len(kinds) + 1
-        return cls(kinds, features, minimise(gradient, (2 * labels + len(features) + 1, labels), epochs * count, 0.3))
+        weights = minimise(gradient, (2 * labels + len(features) + 1, labels), epochs * count, 0.3)
+        return cls(kinds, features, weights, cases)
+
+    def _contested(self, graph: _Graph, min_probability: float) -> tuple[np.ndarray, list[np.ndarray]]:
+        """The words that could reach that probability or sway one that could, and their features."""
+        scored, places = graph.stand_ins(self.cases)
+        active = [self.features.get_indexer(values) for values in graph.features(scored)]
+        logits = _logits(active, self.weights)
+        is_cue = (logits[1:] - logits[0] >= _harmless_log_odds(self.weights, min(min_probability, _SUSPICION))).any(0)
+        cues = np.flatnonzero(is_cue[places])
+        repeats = graph.repeats_of(graph.around(cues, _CHAIN_SWEEPS))
+        # These can lift words up to ``_SWEEPS`` away, whose beliefs depend on words as far away again.
+        words = graph.around(np.append(cues, repeats), 2 * _SWEEPS)
+        return words, [ids[places[words]] for ids in active]
 
     def tag(self, texts: Sequence[str], min_probability: float = 0.5) -> list[list[Span]]:
         """Each text's spans: the runs of words on one line whose likeliest label is one kind, and likely enough."""
         graph = _Graph(texts)
-        beliefs, _ = _propagate(graph, [self.features.get_indexer(values) for values in graph.features()], self.weights)
-        words = np.flatnonzero(beliefs[1:].max(0, initial=0) >= min_probability)
-        kinds = beliefs[1:, words].argmax(0) if len(words) else words
-        continues = (np.diff(words) == 1) & (np.diff(kinds) == 0) & ~np.isin(words[:-1], graph.line_ends)
+        contested, active = self._contested(graph, min_probability)
+        beliefs, _ = _propagate(graph, active, self.weights, contested)
+        is_tagged = beliefs[1:].max(0, initial=0) >= min_probability
+        words = contested[is_tagged]
+        kinds = beliefs[1:, is_tagged].argmax(0) if len(words) else words
+        continues = np.diff(kinds) == 0
+        continues[graph.chain_ends(words)] = False
         spans: list[list[Span]] = [[] for _ in texts]
         for word, kind, extends in zip(words, kinds, [False, *continues], strict=False):
             found, first = spans[graph.text[word]], graph.text_starts[graph.text[word]]
